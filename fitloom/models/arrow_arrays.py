@@ -1,0 +1,25 @@
+"""Conversions between Arrow columns and the NumPy arrays that tasks compute on."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of arrays of equal `width`, one per matrix row. Null elements become NaN."""
+    chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in chunks]).reshape(-1, width)
+
+
+def to_doubles(values: np.ndarray) -> pa.Array:
+    """A column of doubles in which NaN and infinities are null."""
+    return pa.array(values, pa.float64(), mask=~np.isfinite(values))
+
+
+def to_lists(elements: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """A column of arrays that cuts `elements` into runs of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), elements)
+
+
+def to_double_lists(matrix: np.ndarray) -> pa.Array:
+    """A column with one array of doubles per matrix row."""
+    return to_lists(to_doubles(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
