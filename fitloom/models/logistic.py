@@ -27,8 +27,10 @@ from fitloom.plans.lineage import cached, pin
 
 PILOT_ROWS = 100_000
 MAX_STEPS = 100
-# Converged when a step would change the linear predictor by less than this, as a weighted root mean square.
-_TOLERANCE = 1e-9
+# Converged when a step would change the linear predictor of no row that carries weight by more than this.
+_TOLERANCE = 1e-7
+# Predictors depend on each other when the scaled information matrix has a larger condition number.
+_MAX_CONDITION = 1e10
 # The pilot pulls in values further than this many interdecile ranges from the median.
 _PILOT_REACH = 100
 
@@ -148,6 +150,7 @@ def _step(rows: DataFrame, searches: DataFrame, by: Sequence[str], features: Seq
         "log_likelihood": "sum(least(_margin, 0) - log1p(_odds))",
         "gradient": array_of(f"sum(_residual * _z{i})" for i in terms),
         "information": array_of(f"sum(_weight * _z{i} * _z{j})" for i, j in scatter_pairs(len(terms))),
+        "extents": array_of(f"max(if(_weight > 0, abs(_z{i}), 0))" for i in terms),
     }
     search_type = to_arrow_schema(StructType.fromDDL(_SEARCH))[0].type
 
@@ -161,7 +164,9 @@ def _step(rows: DataFrame, searches: DataFrame, by: Sequence[str], features: Seq
     return look_up(summed, searches, by).mapInArrow(lambda batches: map(advance, batches), schema)
 
 
-def _advance(search: _Search, log_likelihood: float, gradient: Sequence, information: Sequence) -> _Search:
+def _advance(
+    search: _Search, log_likelihood: float, gradient: Sequence, information: Sequence, extents: Sequence
+) -> _Search:
     """One safeguarded Newton step, given the totals at the search's point."""
     point, accepted = np.array(search.point), np.array(search.accepted)
     if not log_likelihood >= search.log_likelihood * (1 + 1e-9):
@@ -170,7 +175,7 @@ def _advance(search: _Search, log_likelihood: float, gradient: Sequence, informa
     matrix = scatter_matrices(np.array(information), len(point))
     with np.errstate(all="ignore"):
         scale = np.sqrt(np.outer(np.diag(matrix), np.diag(matrix)))
-        if not np.isfinite(matrix / scale).all() or np.linalg.cond(matrix / scale) > 1e14:
+        if not np.isfinite(matrix / scale).all() or np.linalg.cond(matrix / scale) > _MAX_CONDITION:
             return replace(search, status="no_fit")
     covariance = np.linalg.inv(matrix / scale) / scale
     step = covariance @ gradient
@@ -178,7 +183,7 @@ def _advance(search: _Search, log_likelihood: float, gradient: Sequence, informa
     uncentre[0, 1:] = np.negative(search.centre)
     return replace(
         search,
-        status="ok" if step @ gradient < _TOLERANCE**2 * matrix[0, 0] else "running",
+        status="ok" if np.abs(step) @ extents < _TOLERANCE else "running",
         point=(point + step).tolist(),
         accepted=search.point,
         log_likelihood=log_likelihood,
@@ -191,7 +196,7 @@ def _pilot(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float] | None
     low, centre, high = np.quantile(x, [0.1, 0.5, 0.9], axis=0, method="nearest")
     reach = np.where(high > low, _PILOT_REACH * (high - low), np.inf)
     design = np.vstack([np.ones(len(y)), np.clip(x - centre, -reach, reach).T])
-    sign, origin = 2 * y - 1, [0.0] * len(design)
+    sign, origin, extents = 2 * y - 1, [0.0] * len(design), np.abs(design).max(axis=1)
     search = _Search("running", centre.tolist(), origin, origin, -np.inf)
     for _ in range(MAX_STEPS):
         with np.errstate(all="ignore"):
@@ -200,7 +205,7 @@ def _pilot(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float] | None
             log_likelihood = (np.minimum(margin, 0) - np.log1p(odds)).sum()
             gradient = np.einsum("tr,r->t", design, sign * np.where(margin > 0, odds, 1) / (1 + odds))
             information = np.einsum("sr,tr->st", design * (odds / (1 + odds) ** 2), design)
-        search = _advance(search, log_likelihood, gradient, information[np.triu_indices(len(design))])
+        search = _advance(search, log_likelihood, gradient, information[np.triu_indices(len(design))], extents)
         if search.status != "running":
             break
     return centre, search.point if search.status == "ok" else None

@@ -84,7 +84,8 @@ def _cells(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     )
 
     def varies(measure: str) -> str:
-        return f"_lows[{measure}] < _highs[{measure}]"
+        """Whether to trust the sums, which for a constant measure would leave rounding error in place of 0."""
+        return "true" if "scatter" in parts.columns else f"_lows[{measure}] < _highs[{measure}]"
 
     squares = array_of(f"_products[{pairs.index((i, i))}]" for i in measures)
     return sums.where("n > 0").selectExpr(
