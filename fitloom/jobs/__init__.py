@@ -1,5 +1,18 @@
 """Ready-made jobs, by subject.
 
-A job takes `(spark, data_dir)` and returns a DataFrame. One that saves tables also takes `output_dir`, its
-workspace; without it, every run gets a new one in the shared folder.
+A job takes the session and where its input lies, usually `data_dir`, and returns a DataFrame. One that saves
+tables also takes `output_dir`, its workspace; without it, every run gets a new one in the shared folder.
 """
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Offer a function on the command line, as `<subject>.<module>.<function>`."""
+    subject, module = function.__module__.split(".")[-2:]
+    JOBS[f"{subject}.{module}.{function.__name__}"] = function
+    return function

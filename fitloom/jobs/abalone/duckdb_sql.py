@@ -1,10 +1,29 @@
 """The results of the shellfish jobs that plain SQL can state, for DuckDB."""
 
-from fitloom.jobs.abalone.tables import RINGS
-from fitloom.jobs.duckdb_sql import each, finite
+from fitloom.jobs.abalone.tables import RINGS, SAMPLE_FEED, SAMPLE_LINES
+from fitloom.jobs.duckdb_sql import each, finite, parsed_feed, typed
+
+INFERRED_COLUMNS = f"""
+    WITH fields AS (
+        SELECT unnest({list(RINGS.columns)}) AS column_name, unnest([{", ".join(RINGS.columns)}]) AS field, line_no
+        FROM ({parsed_feed(SAMPLE_FEED, SAMPLE_LINES)}) WHERE outcome = 'loaded'
+    )
+    SELECT list_position({list(RINGS.columns)}, column_name) AS column_no, column_name,
+           CASE WHEN count(field) = 0 OR count(number) < count(field) THEN 'string'
+                WHEN count(whole) < count(field) THEN 'double' ELSE 'int' END AS inferred_type,
+           count(field) AS n_values, count(line_no) - count(field) AS n_null,
+           if(inferred_type = 'string', NULL, min(number)) AS min_value,
+           if(inferred_type = 'string', NULL, max(number)) AS max_value,
+           if(inferred_type = 'string', NULL, avg(number)) AS mean_value
+    FROM unnest({list(RINGS.columns)}) names(column_name)
+    LEFT JOIN (SELECT *, {typed("field", "int")} AS whole, {typed("field", "double")} AS number FROM fields)
+    USING (column_name)
+    GROUP BY column_name
+"""
 
 PACKED_COLUMNS = f"""
-    SELECT site_id, count(*) AS n, list(sample_id ORDER BY sample_id) AS sample_ids, list(sex ORDER BY sample_id) AS sex,
+    SELECT site_id, count(*) AS n, list(sample_id ORDER BY sample_id) AS sample_ids,
+           list(sex ORDER BY sample_id) AS sex,
            {each(RINGS.measures, lambda name: f"list({finite(name)} ORDER BY sample_id) AS {name}")}
     FROM abalone_samples WHERE site_id IS NOT NULL GROUP BY site_id
 """
@@ -29,3 +48,11 @@ SITE_LINE_SCORES = f"""
                  avg(abs({finite("rings")} - prediction)) OVER (PARTITION BY site_id) AS error
           FROM abalone_samples JOIN ({SITE_LINES}) USING (site_id) WHERE status = 'ok')
 """
+
+REGION_LINE_ERRORS = f"""
+    SELECT region_no, count(*) AS n_samples, count(error) AS n_scored,
+           avg(error) AS mean_error, avg(abs(error)) AS mean_absolute_error
+    FROM (SELECT region_no, {finite("rings")} - intercept - slope * {finite("shell_weight")} AS error
+          FROM abalone_samples LEFT JOIN ({SITE_LINES}) USING (site_id) WHERE site_id IS NOT NULL)
+    GROUP BY region_no
+"""

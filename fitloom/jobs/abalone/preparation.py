@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import array_of, literal, rows_of
 from fitloom.functions.values import finite_or_null
+from fitloom.jobs import job
 from fitloom.jobs.abalone.tables import BY_SITE, MEASURES, RINGS, SAMPLE_LINES, SAMPLES
-from fitloom.operators.packing import pack_columns, pack_matrix, unpack_matrix
+from fitloom.operators.packing import pack_columns, pack_matrix, unpack_columns, unpack_matrix
 from fitloom.operators.placement import spread_evenly
-from fitloom.plans.lineage import cached
+from fitloom.plans.lineage import cut_lineage
 from fitloom.sources.delimited import loaded_records, rejected_lines, with_inferred_types
 from fitloom.sources.text_files import parse_files
 from fitloom.sources.workspace import Workspace
 
 
+@job
 def load_untyped_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of headerless files into `samples`, with types inferred from all lines, and describe them.
 
     Lines with the wrong number of fields go to `samples_rejected`.
     """
     workspace = Workspace.for_job(spark, "abalone_load", output_dir)
-    with cached(parse_files(spark, folder, SAMPLE_LINES)) as parsed:
-        typed = with_inferred_types(loaded_records(parsed, SAMPLE_LINES))
-        samples, _ = workspace.save_all({"samples": typed, "samples_rejected": rejected_lines(parsed, SAMPLE_LINES)})
+    parsed = parse_files(spark, folder, SAMPLE_LINES)
+    typed = with_inferred_types(cut_lineage(loaded_records(parsed, SAMPLE_LINES)))
+    samples, _ = workspace.save_all({"samples": typed, "samples_rejected": rejected_lines(parsed, SAMPLE_LINES)})
 
     def describe(column_no: int, name: str, data_type: str) -> dict[str, str]:
         number = "double(NULL)" if data_type == "string" else f"double({name})"
@@ -40,6 +42,7 @@ def load_untyped_files(spark: SparkSession, folder: str, output_dir: str | None
     return samples.agg(F.expr(rows_of(describe(i, *column) for i, column in enumerate(samples.dtypes, start=1))))
 
 
+@job
 def packed_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each site's samples as one row of parallel arrays in sample order, missing values as nulls."""
     arrays = {"sample_ids": "sample_id", "sex": "sex", **{name: finite_or_null(name) for name in RINGS.measures}}
@@ -48,10 +51,13 @@ def packed_columns(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Workspace.for_job(spark, "abalone_pack", output_dir).save("site_arrays", spread_evenly(named))
 
 
+@job
 def packed_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each site's measures as one row-major `matrix` in sample order, with its `width`."""
     packed = pack_matrix(site_samples(spark, data_dir), BY_SITE, "sample_id", array_of(map(finite_or_null, MEASURES)))
-    return Workspace.for_job(spark, "abalone_pack", output_dir).save("site_matrices", packed.select(*BY_SITE, "width", "matrix"))
+    return Workspace.for_job(spark, "abalone_pack", output_dir).save(
+        "site_matrices", packed.select(*BY_SITE, "width", "matrix")
+    )
 
 
 def unpack_measures(matrices: DataFrame) -> DataFrame:
@@ -59,6 +65,11 @@ def unpack_measures(matrices: DataFrame) -> DataFrame:
     return unpack_matrix(matrices, BY_SITE, MEASURES)
 
 
+def unpack_samples(arrays: DataFrame) -> DataFrame:
+    """The rows of `packed_columns`, numbered within each site."""
+    return unpack_columns(arrays.withColumnRenamed("sample_ids", "sample_id"), BY_SITE, ["sample_id", *RINGS.columns])
+
+
 def site_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples whose dive site is known."""
     return SAMPLES.read(spark, data_dir).where("site_id IS NOT NULL")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.values import ratio, zero_below
+from fitloom.jobs import job
 from fitloom.jobs.abalone.preparation import site_samples
 from fitloom.jobs.abalone.tables import BY_REGION, BY_SITE, RINGS, SAMPLES
 from fitloom.models import resampling
@@ -19,17 +20,20 @@ BOOTSTRAP_REPLICATES = 64
 _SMALLEST_RMSE = 1e-4
 
 
+@job
 def whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of one model over all complete samples."""
     return estimates(fit_least_squares(SAMPLES.read(spark, data_dir), RINGS))
 
 
+@job
 def by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one model per region as `region_models`, and list their coefficients."""
     models = fit_least_squares(_regional_samples(spark, data_dir), RINGS, BY_REGION, need_spare_rows=True)
     return estimates(Workspace.for_job(spark, "abalone_regions", output_dir).save("region_models", models), *BY_REGION)
 
 
+@job
 def by_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one small model per dive site as `site_models`, and report how well each fits."""
     models = fit_least_squares(site_samples(spark, data_dir), RINGS, BY_SITE, need_spare_rows=True)
@@ -39,6 +43,7 @@ def by_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     )
 
 
+@job
 def replicated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save keyed copies of the table as `copies` and fit a model on each, to exercise a cluster with many fits."""
     # Spreading the rows before copying them shuffles each once instead of once per copy.
@@ -47,21 +52,26 @@ def replicated(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return estimates(fit_least_squares(copies, RINGS, ["distkey"]), "distkey")
 
 
+@job
 def pooled_against_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the error of its own model next to that of one model for all regions, from a single pass."""
     cells = summarise(_regional_samples(spark, data_dir), RINGS, BY_REGION)
     pooled = cell_errors(cells, solve_cells(pool(cells, RINGS), RINGS), RINGS).groupBy(*BY_REGION)
-    pooled_errors = pooled.agg(F.expr(zero_below("sqrt(sum(squared_error) / sum(n))", _SMALLEST_RMSE)).alias("rmse_pooled"))
+    pooled_errors = pooled.agg(
+        F.expr(zero_below("sqrt(sum(squared_error) / sum(n))", _SMALLEST_RMSE)).alias("rmse_pooled")
+    )
     own = solve_cells(cells, RINGS, BY_REGION, need_spare_rows=True)
     return own.join(pooled_errors, list(BY_REGION)).selectExpr(
         *BY_REGION,
         "n",
         "rmse_pooled",
         f"{zero_below('rmse', _SMALLEST_RMSE)} AS rmse_own",
-        f"CASE WHEN rmse_own > rmse_pooled AND rmse_pooled > 0 THEN 1D ELSE {ratio('rmse_own', 'rmse_pooled')} END AS error_ratio",
+        # A region's own model is the best for its rows, so anything above 1 is rounding error.
+        f"{ratio('if(rmse_own > rmse_pooled, rmse_pooled, rmse_own)', 'rmse_pooled')} AS error_ratio",
     )
 
 
+@job
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-table coefficients with bootstrap standard errors and 95% percentile intervals."""
     return resampling.bootstrap_intervals(SAMPLES.read(spark, data_dir), RINGS, "sample_id", BOOTSTRAP_REPLICATES)

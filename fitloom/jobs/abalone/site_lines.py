@@ -3,34 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.values import zero_below
+from fitloom.functions.values import finite_or_null, zero_below
+from fitloom.jobs import job
 from fitloom.jobs.abalone.preparation import site_samples
 from fitloom.jobs.abalone.tables import BY_SITE
 from fitloom.models.resistant_line import ResistantLine
 from fitloom.operators.joins import look_up
-from fitloom.operators.routines import describe_models, score_by_group
+from fitloom.operators.routines import describe_models, register_model_function, score_by_group
+from fitloom.plans.lineage import cut_lineage
 from fitloom.sources.workspace import Workspace
 
 LINE = ResistantLine(x="shell_weight", y="rings", key="sample_id")
 _SMALLEST_ERROR = 1e-9
 
+_REGION_ERRORS = f"""
+    SELECT region_no, count(*) AS n_samples, count(error) AS n_scored,
+           avg(error) AS mean_error, avg(abs(error)) AS mean_absolute_error
+    FROM (
+        SELECT region_no, {finite_or_null("rings")} - predict_rings(model, shell_weight) AS error
+        FROM {{samples}} LEFT JOIN {{models}} USING (site_id)
+    )
+    GROUP BY region_no
+"""
+
 
+@job
 def fit_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each site's line as opaque bytes in `site_lines`, and list the lines read back."""
-    workspace = Workspace.for_job(spark, "abalone_lines", output_dir)
-    models = workspace.save("site_lines", LINE.fit(site_samples(spark, data_dir), BY_SITE))
+    models = _save_lines(Workspace.for_job(spark, "abalone_lines", output_dir), site_samples(spark, data_dir))
     lines = describe_models(models, lambda model: [model], "n bigint, slope double, intercept double")
     return lines.selectExpr(*BY_SITE, "n", "if(slope IS NULL, 'no_fit', 'ok') AS status", "slope", "intercept")
 
 
+@job
 def score_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every sample's rings from its site's stored line, beside the site's mean absolute error."""
     workspace = Workspace.for_job(spark, "abalone_lines", output_dir)
     samples = site_samples(spark, data_dir).select(*BY_SITE, LINE.key, LINE.x, LINE.y)
-    models = workspace.save("site_lines", LINE.fit(samples, BY_SITE))
+    models = _save_lines(workspace, samples)
     schema = "sample_id bigint, prediction double, error double"
     scored = workspace.save(
         "predictions", score_by_group(samples, models, BY_SITE, LINE.score_points, schema, split_large_groups=True)
     )
     site_errors = scored.groupBy(*BY_SITE).agg(F.expr(zero_below("avg(error)", _SMALLEST_ERROR)).alias("site_mae"))
-    return look_up(scored, site_errors, BY_SITE).select("sample_id", *BY_SITE, "prediction", "site_mae")
+    return look_up(scored, cut_lineage(site_errors), BY_SITE).select("sample_id", *BY_SITE, "prediction", "site_mae")
+
+
+@job
+def region_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per region, how far the rings lie from their sites' lines, computed in SQL.
+
+    Afterwards any SQL in the session can call `predict_rings(model, shell_weight)` on the stored lines.
+    """
+    samples = site_samples(spark, data_dir)
+    models = _save_lines(Workspace.for_job(spark, "abalone_lines", output_dir), samples)
+    register_model_function(spark, "predict_rings", LINE.predict)
+    return spark.sql(_REGION_ERRORS, samples=samples, models=models)
+
+
+def _save_lines(workspace: Workspace, samples: DataFrame) -> DataFrame:
+    return workspace.save("site_lines", LINE.fit(samples, BY_SITE))

@@ -9,7 +9,13 @@ RINGS = ModelSpec("rings", ("sex", *MEASURES), categories=("sex",))
 
 SAMPLES = InputTable(
     "abalone_samples",
-    {"sample_id": "bigint", "region_no": "int", "site_id": "bigint", "sex": "string", **dict.fromkeys(RINGS.measures, "double")},
+    {
+        "sample_id": "bigint",
+        "region_no": "int",
+        "site_id": "bigint",
+        "sex": "string",
+        **dict.fromkeys(RINGS.measures, "double"),
+    },
 )
 SAMPLE_FEED = "abalone"
 # The files declare neither names nor types, so every field is first read as text.

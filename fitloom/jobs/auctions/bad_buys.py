@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.values import zero_below
+from fitloom.jobs import job
 from fitloom.jobs.auctions.preparation import large_states, save_clean_table
 from fitloom.jobs.auctions.tables import BAD_BUY, BY_STATE, PURCHASES, STATE_TREES, clean, with_tree_features
 from fitloom.models.metrics import class_recall, confusion_counts, full_confusion
@@ -11,10 +12,11 @@ from fitloom.models.trees.leaf_rules import leaf_rules
 from fitloom.models.trees.spec import GrowthRule
 from fitloom.models.trees.splits import screen_features
 from fitloom.models.trees.walk import predict_with_trees
-from fitloom.operators.joins import group_sizes, look_up
+from fitloom.operators.joins import drop_copies, group_sizes, look_up
 from fitloom.operators.placement import spread_evenly
 from fitloom.operators.sampling import stratified_split, with_each_split
-from fitloom.plans.lineage import cached, pin
+from fitloom.plans.execution import use_all_cores
+from fitloom.plans.lineage import cut_lineage, pin
 from fitloom.sources.workspace import Workspace
 
 # About one purchase in nine is bad, so without balanced classes a tree would call them all good.
@@ -23,6 +25,7 @@ TRAIN_SHARE = 0.8
 _SMALLEST_GAIN = 1e-9
 
 
+@job
 def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the purchases, train and store a tree per large state, score its purchases and count the outcomes.
 
@@ -42,46 +45,53 @@ def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return full_confusion(confusion_counts(predictions, BY_STATE), modelled, BAD_BUY.classes)
 
 
+@job
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned tree of every large state, with the good and bad buys that reach each node."""
-    with cached(_feature_rows(spark, data_dir)) as rows:
-        trees = fit_trees(_training_rows(rows, large_states(rows)), BAD_BUY, TREE_RULE, BY_STATE)
+    rows = cut_lineage(_feature_rows(spark, data_dir))
+    trees = fit_trees(_training_rows(rows, large_states(rows)), BAD_BUY, TREE_RULE, BY_STATE)
     return trees.selectExpr(
         "vnst", "node_no", "feature", "threshold", "class_counts[0] AS n_good", "class_counts[1] AS n_bad", "node_class"
     )
 
 
+@job
 def holdout_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check for overfitting: each large state's recall per class on training and on held-out vehicles."""
-    with cached(_feature_rows(spark, data_dir)) as rows:
-        states = pin(large_states(rows).select(*BY_STATE))
-        # A vehicle that is listed twice must not end up on both sides.
-        vehicles = _training_rows(rows, states).dropDuplicates(["refid"])
-        with cached(stratified_split(vehicles, "refid", [*BY_STATE, BAD_BUY.label], TRAIN_SHARE)) as split:
-            trees = fit_trees(split.where("split_name = 'train'"), BAD_BUY, TREE_RULE, BY_STATE)
-            scored = score(split, trees, "split_name", how="left")
-            counts = pin(confusion_counts(scored, [*BY_STATE, "split_name"]))
+    rows = cut_lineage(_feature_rows(spark, data_dir))
+    states = pin(large_states(rows).select(*BY_STATE))
+    # A vehicle that is listed twice must not end up on both sides.
+    vehicles = drop_copies(_training_rows(rows, states), "refid")
+    split = cut_lineage(stratified_split(vehicles, "refid", [*BY_STATE, BAD_BUY.label], TRAIN_SHARE))
+    trees = fit_trees(split.where("split_name = 'train'"), BAD_BUY, TREE_RULE, BY_STATE)
+    counts = confusion_counts(score(split, trees, "split_name", how="left"), [*BY_STATE, "split_name"])
     return class_recall(counts, with_each_split(states), BAD_BUY.classes)
 
 
+@job
 def root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and feature, the single threshold that best separates good from bad buys."""
     splits = screen_features(_feature_rows(spark, data_dir), BAD_BUY, TREE_RULE, BY_STATE)
-    return splits.selectExpr("vnst", "feature", "threshold", f"{zero_below('gain', _SMALLEST_GAIN)} AS gain", "n_left", "n_right")
+    return splits.selectExpr(
+        "vnst", "feature", "threshold", f"{zero_below('gain', _SMALLEST_GAIN)} AS gain", "n_left", "n_right"
+    )
 
 
+@job
 def stored_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save as `predictions` what its state's stored tree says of every clean purchase."""
     scored = score(_feature_rows(spark, data_dir), STATE_TREES.read(spark, data_dir))
     return Workspace.for_job(spark, "auction_scoring", output_dir).save("predictions", spread_evenly(scored))
 
 
+@job
 def stored_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of each state's stored tree on the current labelled purchases."""
     labelled = _feature_rows(spark, data_dir).where(BAD_BUY.has_class)
     return confusion_counts(score(labelled, STATE_TREES.read(spark, data_dir)), BY_STATE)
 
 
+@job
 def stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trees as rules: the range of each feature that leads to each leaf."""
     return leaf_rules(STATE_TREES.read(spark, data_dir), BY_STATE)
@@ -94,7 +104,7 @@ def score(rows: DataFrame, trees: DataFrame, *keep: str, how: str = "inner") ->
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    purchases = PURCHASES.read(spark, data_dir).where("vnst IS NOT NULL")
+    purchases = use_all_cores(PURCHASES.read(spark, data_dir).where("vnst IS NOT NULL"))
     return with_tree_features(clean(purchases)).selectExpr("refid", "vnst", BAD_BUY.label, *BAD_BUY.features)
 
 

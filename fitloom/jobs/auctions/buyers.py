@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.values import is_finite
+from fitloom.jobs import job
 from fitloom.jobs.auctions.tables import PRICES, PURCHASES, clean
 from fitloom.models.fixed_effects import fit_fixed_effects
 from fitloom.models.spec import ModelSpec
@@ -15,13 +16,17 @@ COST_SLOPES = {"slope_age": "vehicleage", "slope_odo": "vehodo", "slope_price":
 SMOOTHING = 0.1
 
 
+@job
 def cost_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who overpays: each buyer's own intercept in a regression of the cost on age, mileage and market price."""
     spec = ModelSpec("vehbcost", tuple(COST_SLOPES.values()))
     effects = fit_fixed_effects(clean(PURCHASES.read(spark, data_dir)), spec, "byrno")
-    return effects.selectExpr("byrno", "n", "intercept", *(f"slopes.{column} AS {name}" for name, column in COST_SLOPES.items()))
+    return effects.selectExpr(
+        "byrno", "n", "intercept", *(f"slopes.{column} AS {name}" for name, column in COST_SLOPES.items())
+    )
 
 
+@job
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, in vehicle order: the exponentially smoothed cost and the longest run of bad buys."""
     purchases = PURCHASES.read(spark, data_dir).where(f"byrno IS NOT NULL AND {is_finite('vehbcost')}")

@@ -36,7 +36,9 @@ CLEAN_PURCHASES = f"""
     FROM auction_purchases WHERE {_IS_CLEAN}
 """
 
-FEATURE_ROWS = f"SELECT * REPLACE (try_cast(round_even({finite('vehbcost')}, 0) AS int) AS vehbcost) FROM ({CLEAN_PURCHASES})"
+FEATURE_ROWS = f"""
+    SELECT * REPLACE (try_cast(round_even({finite("vehbcost")}, 0) AS int) AS vehbcost) FROM ({CLEAN_PURCHASES})
+"""
 
 LARGE_STATE_ROWS = f"""
     SELECT refid, vnst, isbadbuy, count(*) OVER (PARTITION BY vnst) AS state_rows

@@ -5,16 +5,26 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import array_of
 from fitloom.functions.values import finite_or_null
-from fitloom.jobs.auctions.tables import AUCTION_FEED, AUCTION_LINES, BAD_BUY, BY_STATE, PURCHASES, clean, with_tree_features
-from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, feed_lines
+from fitloom.jobs import job
+from fitloom.jobs.auctions.tables import (
+    AUCTION_FEED,
+    AUCTION_LINES,
+    BAD_BUY,
+    BY_STATE,
+    PURCHASES,
+    clean,
+    with_tree_features,
+)
+from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.models.features import balanced_weights
-from fitloom.operators.joins import large_groups, latest_per_key, look_up, upsert
+from fitloom.operators.joins import drop_copies, large_groups, latest_per_key, look_up, upsert
 from fitloom.operators.ordering import number_in_file_order
 from fitloom.operators.packing import pack_matrix
 from fitloom.operators.placement import in_total_order, together_by
-from fitloom.plans.lineage import cached, cut_lineage
+from fitloom.plans.execution import run_together
+from fitloom.plans.lineage import cut_lineage
 from fitloom.sources import text_files
-from fitloom.sources.delimited import loaded_records, parse_lines, reject_where, rejected_lines
+from fitloom.sources.delimited import loaded_records, reject_where, rejected_lines
 from fitloom.sources.workspace import Workspace
 
 # A state is modelled when it has strictly more clean purchases than this.
@@ -22,12 +32,14 @@ SMALL_STATE_ROWS = 1_000
 MATRIX_BLOCK_ROWS = 1_000
 
 
+@job
 def load_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of purchase CSV files into `purchases`, and the unreadable lines into `purchases_rejected`."""
     workspace = Workspace.for_job(spark, "auction_load", output_dir)
     return text_files.load_files(workspace, "purchases", folder, AUCTION_LINES, key="refid")
 
 
+@job
 def apply_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table `purchases` up to date: each vehicle's latest delivered line replaces or adds its row.
 
@@ -35,18 +47,22 @@ def apply_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     `change_kind` says how a row relates to that start. Applying the same deliveries again changes nothing.
     """
     workspace = Workspace.for_job(spark, "auction_upsert", output_dir)
-    known = PURCHASES.read(spark, data_dir)
-    target = workspace.save_once("purchases", lambda: known.distinct().withColumn("change_kind", F.lit("kept")))
-    lines = parse_lines(feed_lines(DELIVERY_LINES.read(spark, data_dir), AUCTION_FEED), AUCTION_LINES)
-    with cached(reject_where(lines, "refid IS NULL", "no refid")) as parsed:
-        workspace.save("purchases_rejected", rejected_lines(parsed, AUCTION_LINES))
-        latest = latest_per_key(loaded_records(parsed, AUCTION_LINES, *LINE_ORIGIN), ["refid"], LINE_ORIGIN)
-        matched = latest.join(target.select("refid", "change_kind"), "refid", "left")
-        kind = F.expr("if(change_kind IN ('kept', 'updated'), 'updated', 'inserted')")
-        changes = cut_lineage(matched.withColumn("change_kind", kind))
+    known = drop_copies(PURCHASES.read(spark, data_dir), "refid").withColumn("change_kind", F.lit("kept"))
+    lines = parse_feed(DELIVERY_LINES.read(spark, data_dir), AUCTION_FEED, AUCTION_LINES)
+    parsed = reject_where(lines, "refid IS NULL", "no refid")
+    delivered = loaded_records(parsed, AUCTION_LINES, *LINE_ORIGIN)
+    target, latest, _ = run_together(
+        spark,
+        lambda: workspace.save_once("purchases", lambda: known),
+        lambda: cut_lineage(latest_per_key(delivered, ["refid"], LINE_ORIGIN)),
+        lambda: workspace.save("purchases_rejected", rejected_lines(parsed, AUCTION_LINES)),
+    )
+    matched = latest.join(target.select("refid", "change_kind"), "refid", "left")
+    changes = matched.withColumn("change_kind", F.expr("if(change_kind != 'inserted', 'updated', 'inserted')"))
     return workspace.save("purchases", upsert(target, changes, ["refid"]))
 
 
+@job
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the purchases that have a transmission and readable prices as `clean_purchases`, stored by state."""
     return save_clean_table(Workspace.for_job(spark, "auction_clean", output_dir), PURCHASES.read(spark, data_dir))
@@ -62,18 +78,20 @@ def large_states(cleaned: DataFrame) -> DataFrame:
     return large_groups(cleaned.where("vnst IS NOT NULL"), BY_STATE, SMALL_STATE_ROWS, "state_rows")
 
 
+@job
 def large_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean purchases of the states that have enough of them to model."""
-    cleaned = clean(PURCHASES.read(spark, data_dir)).select("refid", "vnst", "isbadbuy")
+    cleaned = _clean_labels(spark, data_dir)
     return look_up(cleaned, large_states(cleaned), BY_STATE)
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for every clean purchase with which good and bad buys count equally within each state."""
-    cleaned = clean(PURCHASES.read(spark, data_dir).where("vnst IS NOT NULL")).select("refid", "vnst", "isbadbuy")
-    return balanced_weights(cleaned, BAD_BUY.label, BAD_BUY.classes, BY_STATE)
+    return balanced_weights(_clean_labels(spark, data_dir), BAD_BUY.label, BAD_BUY.classes, BY_STATE)
 
 
+@job
 def packed_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each state's labels and tree features as row-major matrices, in blocks of bounded size by vehicle."""
     rows = with_tree_features(clean(PURCHASES.read(spark, data_dir)))
@@ -84,6 +102,7 @@ def packed_matrices(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Workspace.for_job(spark, "auction_pack", output_dir).save("packed_purchases", together_by(named, *BY_STATE))
 
 
+@job
 def sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all purchases by state (nulls last), falling cost (nulls first) and vehicle; return their positions.
 
@@ -93,3 +112,9 @@ def sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ordered = in_total_order(purchases, [F.asc_nulls_last("vnst"), F.desc_nulls_first("vehbcost"), "refid"])
     exported = Workspace.for_job(spark, "auction_export", output_dir).save("sorted_purchases", ordered)
     return number_in_file_order(exported).select("row_no", "vnst", "vehbcost", "refid")
+
+
+def _clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle, state and label of the clean purchases, kept so that counting them does not clean them twice."""
+    cleaned = clean(PURCHASES.read(spark, data_dir).where("vnst IS NOT NULL"))
+    return cut_lineage(cleaned.select("refid", "vnst", "isbadbuy"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.auctions.tables import BY_STATE, PURCHASES
 from fitloom.operators import profiling
 
@@ -11,6 +12,7 @@ TEXT_COLUMNS = tuple(name for name, data_type in PURCHASES.columns.items() if da
 SEGMENTS = 96
 
 
+@job
 def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle age, the good and bad buys and the share of bad ones among all purchases."""
     by_age = PURCHASES.read(spark, data_dir).groupBy("vehicleage")
@@ -22,22 +24,28 @@ def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the text and date columns that exposes nulls, the word NULL and overlong values."""
     texts = PURCHASES.read(spark, data_dir).selectExpr("date(purchdate) AS purchdate", *TEXT_COLUMNS)
     return profiling.text_summary(texts, sentinel="NULL")
 
 
+@job
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mileage and costs per state, with approximate distinct counts and quartiles."""
-    return profiling.approximate_summary(PURCHASES.read(spark, data_dir), ["vehodo", "vehbcost", "warrantycost"], BY_STATE)
+    return profiling.approximate_summary(
+        PURCHASES.read(spark, data_dir), ["vehodo", "vehbcost", "warrantycost"], BY_STATE
+    )
 
 
+@job
 def key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly each candidate distribution key groups the purchases."""
     return profiling.key_skew(PURCHASES.read(spark, data_dir), CANDIDATE_KEYS)
 
 
+@job
 def segment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each storage segment would hold when purchases are placed by state, by vehicle or evenly."""
     return profiling.segment_balance(PURCHASES.read(spark, data_dir), ["vnst", "refid"], SEGMENTS)

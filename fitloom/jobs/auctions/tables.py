@@ -30,7 +30,9 @@ PURCHASES = InputTable(
         "purchdate": "timestamp_ntz",
         "auction": "string",
         **dict.fromkeys(("vehyear", "vehicleage"), "int"),
-        **dict.fromkeys(("make", "model", "trim", "submodel", "color", "transmission", "wheeltypeid", "wheeltype"), "string"),
+        **dict.fromkeys(
+            ("make", "model", "trim", "submodel", "color", "transmission", "wheeltypeid", "wheeltype"), "string"
+        ),
         "vehodo": "int",
         **dict.fromkeys(("nationality", "size", "topthreeamericanname", *PRICES, "primeunit", "aucguart"), "string"),
         "byrno": "bigint",

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.cars.preparation import with_car_ids
 from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, CAR_SPECS, FUEL_ECONOMY
-from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, feed_lines
+from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.models.metrics import regression_metrics
 from fitloom.models.ridge import fit_ridge, predict_ridge
 from fitloom.operators.joins import group_sizes, look_up, upsert
 from fitloom.operators.placement import together_by
 from fitloom.plans.execution import run_together
-from fitloom.plans.lineage import cached, pin
-from fitloom.sources.delimited import loaded_records, parse_lines, rejected_lines
+from fitloom.plans.lineage import pin
+from fitloom.sources.delimited import loaded_records, rejected_lines
 from fitloom.sources.workspace import Workspace
 
 MODEL_TABLE = "ridge_models"
@@ -23,6 +24,7 @@ def fit_styles(cars: DataFrame) -> DataFrame:
     return fit_ridge(cars.where("body_style IS NOT NULL"), FUEL_ECONOMY, BY_STYLE)
 
 
+@job
 def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the models, then report each one's penalty, coefficients and R-squared on its own cars."""
     cars = CAR_SPECS.read(spark, data_dir)
@@ -34,14 +36,18 @@ def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body style's coefficients and cross-validation score at each penalty, with the best one marked."""
     steps = fit_styles(CAR_SPECS.read(spark, data_dir)).selectExpr(*BY_STYLE, "n", "best", "inline(path)")
     return steps.selectExpr(
-        *BY_STYLE, "step_no", "penalty", "n", "df", "gcv", *_coefficients("coefficients"), "step_no = best.step_no AS is_best"
+        *BY_STYLE, "step_no", "penalty", "n", "df", "gcv", *_coefficients(
+            "coefficients"
+        ), "step_no = best.step_no AS is_best"
     )
 
 
+@job
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted fuel economy of every car whose body style has a model."""
     cars = CAR_SPECS.read(spark, data_dir)
@@ -49,6 +55,7 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("car_id", *BY_STYLE, FUEL_ECONOMY.label, "prediction")
 
 
+@job
 def refresh_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the delivered cars to the table `cars` and refit only the body styles that gained a complete one.
 
@@ -58,16 +65,16 @@ def refresh_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     workspace = Workspace.for_job(spark, "car_refresh", output_dir)
     known = CAR_SPECS.read(spark, data_dir).selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LINE_ORIGIN))
-    with cached(parse_lines(feed_lines(DELIVERY_LINES.read(spark, data_dir), CAR_FEED), CAR_LINES)) as parsed:
-        cars, models, _ = run_together(
-            spark,
-            lambda: workspace.save_once("cars", lambda: together_by(known, *BY_STYLE)),
-            lambda: workspace.save_once(MODEL_TABLE, lambda: fit_styles(known).selectExpr("*", "0L AS n_new")),
-            lambda: workspace.save("cars_rejected", rejected_lines(parsed, CAR_LINES)),
-        )
-        unseen = loaded_records(parsed, CAR_LINES, *LINE_ORIGIN).join(cars, list(LINE_ORIGIN), "left_anti")
-        numbered = with_car_ids(unseen, after=cars.agg(F.max("car_id")).first()[0] or 0)
-        cars = workspace.append("cars", together_by(numbered, *BY_STYLE))
+    parsed = parse_feed(DELIVERY_LINES.read(spark, data_dir), CAR_FEED, CAR_LINES)
+    cars, models, _ = run_together(
+        spark,
+        lambda: workspace.save_once("cars", lambda: together_by(known, *BY_STYLE)),
+        lambda: workspace.save_once(MODEL_TABLE, lambda: fit_styles(known).selectExpr("*", "0L AS n_new")),
+        lambda: workspace.save("cars_rejected", rejected_lines(parsed, CAR_LINES)),
+    )
+    unseen = loaded_records(parsed, CAR_LINES, *LINE_ORIGIN).join(cars, list(LINE_ORIGIN), "left_anti")
+    numbered = with_car_ids(unseen, after=cars.agg(F.max("car_id")).first()[0] or 0)
+    cars = workspace.append("cars", together_by(numbered, *BY_STYLE))
 
     delivered = group_sizes(FUEL_ECONOMY.complete_cases(cars.where("file_id IS NOT NULL")), BY_STYLE, "n_new")
     outdated = pin(delivered.join(models, [*BY_STYLE, "n_new"], "left_anti"))

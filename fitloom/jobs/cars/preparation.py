@@ -5,34 +5,37 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import all_of
 from fitloom.functions.values import is_finite
+from fitloom.jobs import job
 from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, CAR_SPECS, FUEL_ECONOMY
-from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, feed_lines
+from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.models.features import scale_features
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.placement import together_by
-from fitloom.plans.lineage import cached
-from fitloom.sources.delimited import loaded_records, parse_lines, rejected_lines
+from fitloom.plans.lineage import cut_lineage
+from fitloom.sources.delimited import loaded_records, rejected_lines
 from fitloom.sources.workspace import Workspace
 
 
+@job
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered car lines into the table `cars`, numbered from 1 in delivery order.
 
     Unreadable lines go to `cars_rejected`, with their origin and the reason.
     """
     workspace = Workspace.for_job(spark, "cars", output_dir, in_catalog=True)
-    with cached(parse_lines(feed_lines(DELIVERY_LINES.read(spark, data_dir), CAR_FEED), CAR_LINES)) as parsed:
-        workspace.save("cars_rejected", rejected_lines(parsed, CAR_LINES))
-        cars = with_car_ids(loaded_records(parsed, CAR_LINES, *LINE_ORIGIN))
-        return workspace.save("cars", together_by(cars, *BY_STYLE))
+    parsed = parse_feed(DELIVERY_LINES.read(spark, data_dir), CAR_FEED, CAR_LINES)
+    cars = together_by(with_car_ids(loaded_records(parsed, CAR_LINES, *LINE_ORIGIN)), *BY_STYLE)
+    return workspace.save_all({"cars": cars, "cars_rejected": rejected_lines(parsed, CAR_LINES)})[0]
 
 
 def with_car_ids(records: DataFrame, after: int = 0) -> DataFrame:
     """Give delivered cars the serial `car_id` that follows `after`, by file and line."""
-    numbered = number_rows(records, LINE_ORIGIN)
+    # Sorting reads its input twice, and parsing is too costly for that.
+    numbered = number_rows(cut_lineage(records), LINE_ORIGIN)
     return numbered.selectExpr(f"row_no + {after}L AS car_id", "* EXCEPT (row_no, group_rows)")
 
 
+@job
 def complete_case_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per body style, how many cars a fit loses to missing values, and in which columns."""
     by_style = CAR_SPECS.read(spark, data_dir).groupBy(*BY_STYLE)
@@ -44,6 +47,7 @@ def complete_case_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engine features of every complete car, in units of their spread within its body style."""
     scaled = scale_features(CAR_SPECS.read(spark, data_dir).where("body_style IS NOT NULL"), FUEL_ECONOMY, BY_STYLE)

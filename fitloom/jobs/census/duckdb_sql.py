@@ -13,7 +13,8 @@ PERSONS_AND_HOMES = f"""
 PREVIEW = f"SELECT row_id, h_state, earns, hours, wage FROM ({WAGES}) ORDER BY row_id LIMIT 10"
 
 STATE_WAGES = f"""
-    SELECT h_state, count(*) AS n_persons, count(wage) AS n_wages, avg(wage) AS mean_wage FROM ({WAGES}) GROUP BY h_state
+    SELECT h_state, count(*) AS n_persons, count(wage) AS n_wages, avg(wage) AS mean_wage
+    FROM ({WAGES}) GROUP BY h_state
 """
 
 PARENTS = f"SELECT row_id, h_state, {finite('earns')} AS earns, children FROM census_persons WHERE children > 0"

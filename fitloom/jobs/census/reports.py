@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.census.tables import PERSONS, persons_with_wage
 from fitloom.operators.profiling import numeric_summary
 
@@ -10,17 +11,20 @@ PREVIEW_ROWS = 10
 PREVIEW_COLUMNS = 4
 
 
+@job
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading columns and the wage of the persons with the lowest ids, the same on every run."""
     persons = persons_with_wage(spark, data_dir)
     return persons.select(*persons.columns[:PREVIEW_COLUMNS], "wage").orderBy("row_id").limit(PREVIEW_ROWS)
 
 
+@job
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact descriptive statistics of every column of the persons."""
     return numeric_summary(PERSONS.read(spark, data_dir))
 
 
+@job
 def state_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean hourly wage in each state."""
     return mean_wage_by_state(persons_with_wage(spark, data_dir))

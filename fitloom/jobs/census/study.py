@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.jobs import job
 from fitloom.jobs.census.reports import mean_wage_by_state
 from fitloom.jobs.census.tables import HOMES, PERSONS, with_wage
 from fitloom.jobs.census.wage_models import PROFESSIONAL, WAGE, WAGE_ON_ALL, WAGE_WITH_HOME, WAGE_WITH_STATE
@@ -26,6 +27,7 @@ STAGES = {
 }
 
 
+@job
 def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the wage study and list each saved stage with its rows and, for a model, its fit.
 
@@ -33,6 +35,8 @@ def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     and a stage whose table is complete is not run again: give the same `output_dir` to resume after a stop,
     and a new one to study other data.
     """
+    for table in (PERSONS, HOMES):
+        table.check(spark, data_dir)
     persons, homes = PERSONS.read(spark, data_dir), HOMES.read(spark, data_dir)
     workspace = Workspace.for_job(spark, "wage_study", output_dir)
     wages = workspace.save_once("wage_table", lambda: with_wage(persons))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.jobs import job
 from fitloom.jobs.census.tables import PERSONS, persons_and_homes, persons_with_wage
 from fitloom.models.least_squares import fit_least_squares, regression_summary
 from fitloom.models.logistic import fit_logistic, predict_probability, wald_tests
@@ -15,27 +16,32 @@ WAGE_WITH_STATE = ModelSpec("wage", ("h_state_x", *WAGE_WITH_HOME.predictors), c
 PROFESSIONAL = ModelSpec("professional", ("wage",))
 
 
+@job
 def basic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wage on profession and rooms, with significance tests and the condition number."""
     model = fit_least_squares(persons_with_wage(spark, data_dir), WAGE, with_condition_no=True)
     return regression_summary(model, "condition_no")
 
 
+@job
 def regression_on_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wage on every answer. Household size is adults plus children, so it gets no estimate."""
     return regression_summary(fit_least_squares(persons_with_wage(spark, data_dir), WAGE_ON_ALL))
 
 
+@job
 def regression_with_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wage on profession and rooms, and on renting and marriage from the second table."""
     return regression_summary(fit_least_squares(persons_and_homes(spark, data_dir), WAGE_WITH_HOME))
 
 
+@job
 def regression_with_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """`regression_with_homes` with an intercept shift for each state against the one with the lowest code."""
     return regression_summary(fit_least_squares(persons_and_homes(spark, data_dir), WAGE_WITH_STATE))
 
 
+@job
 def professional_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of being a professional on the wage, with Wald tests and odds ratios."""
     return wald_tests(fit_logistic(persons_with_wage(spark, data_dir), PROFESSIONAL)).select(
@@ -43,6 +49,7 @@ def professional_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def professional_odds_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same logistic regression for every state on its own."""
     persons = persons_with_wage(spark, data_dir).where("h_state IS NOT NULL")
@@ -57,6 +64,7 @@ def professional_odds_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def professional_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's probability of being a professional, given the wage."""
     persons = persons_with_wage(spark, data_dir)

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.plans.execution import use_all_cores
+from fitloom.sources.delimited import LineFormat, parse_lines
 from fitloom.sources.tables import InputTable
 
-DELIVERY_LINES = InputTable("delivery_lines", {"file_id": "bigint", "line_no": "bigint", "feed": "string", "line": "string"})
+DELIVERY_LINES = InputTable(
+    "delivery_lines", {"file_id": "bigint", "line_no": "bigint", "feed": "string", "line": "string"}
+)
 # Where a line came from. A higher file id is a later delivery.
 LINE_ORIGIN = ("file_id", "line_no")
 
@@ -13,3 +17,8 @@ LINE_ORIGIN = ("file_id", "line_no")
 def feed_lines(deliveries: DataFrame, feed: str) -> DataFrame:
     """The lines of one feed, with their origin."""
     return deliveries.where(F.col("feed") == feed).select(*LINE_ORIGIN, "line")
+
+
+def parse_feed(deliveries: DataFrame, feed: str, line_format: LineFormat) -> DataFrame:
+    """The lines of one feed with their outcomes and typed columns."""
+    return parse_lines(use_all_cores(feed_lines(deliveries, feed)), line_format)

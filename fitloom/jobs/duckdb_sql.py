@@ -70,8 +70,10 @@ def walk_ends(starts: str, nodes: str, tree: Sequence[str], features: Sequence[s
             SELECT row_number() OVER () AS walk_no, w.*, n.node_no, n.feature, n.threshold, n.node_class
             FROM ({starts}) w JOIN {nodes} n ON {same_tree} AND n.node_no = 1
             UNION ALL
-            SELECT w.* EXCLUDE (node_no, feature, threshold, node_class), n.node_no, n.feature, n.threshold, n.node_class
+            SELECT w.* EXCLUDE (node_no, feature, threshold, node_class),
+                   n.node_no, n.feature, n.threshold, n.node_class
             FROM walks w JOIN {nodes} n ON {same_tree} AND n.node_no = 2 * w.node_no::hugeint
                  + (w.x[list_position({list(features)}, w.feature)] > {finite("w.threshold")})::int
         )
-        SELECT * EXCLUDE (x, feature, threshold) FROM walks QUALIFY node_no = max(node_no) OVER (PARTITION BY walk_no)"""
+        SELECT * EXCLUDE (x, feature, threshold) FROM walks
+        QUALIFY node_no = max(node_no) OVER (PARTITION BY walk_no)"""

@@ -87,6 +87,7 @@ FEATURE_RELIANCE = f"""
     )
     SELECT {list(FEATURES)}[shuffled] AS feature, (SELECT count(*) FROM paired) AS n,
            (SELECT hits FROM scores WHERE shuffled = 0) AS n_correct, hits AS n_correct_shuffled,
-           ((SELECT hits FROM scores WHERE shuffled = 0) - hits) / (SELECT nullif(count(*), 0) FROM paired) AS accuracy_drop
+           ((SELECT hits FROM scores WHERE shuffled = 0) - hits)
+           / (SELECT nullif(count(*), 0) FROM paired) AS accuracy_drop
     FROM scores WHERE shuffled > 0
 """

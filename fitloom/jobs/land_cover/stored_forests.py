@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.land_cover.forests import unlabeled_patches
 from fitloom.jobs.land_cover.tables import COVER, FEATURES, PATCHES, STORED_FORESTS
 from fitloom.models.metrics import confusion_counts
@@ -11,11 +12,15 @@ from fitloom.models.trees.voting import vote
 from fitloom.plans.execution import use_all_cores
 
 
+@job
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forest's majority vote on every unlabelled patch."""
-    return vote(unlabeled_patches(spark, data_dir), STORED_FORESTS.read(spark, data_dir), FEATURES, ["id"], ["forest_id"])
+    return vote(
+        unlabeled_patches(spark, data_dir), STORED_FORESTS.read(spark, data_dir), FEATURES, ["id"], ["forest_id"]
+    )
 
 
+@job
 def confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forest's confusion matrix on the labelled patches; `class_share` is the recall on the diagonal."""
     patches = use_all_cores(PATCHES.read(spark, data_dir).where(COVER.has_class))
@@ -24,6 +29,7 @@ def confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", "n / sum(n) OVER (PARTITION BY forest_id, actual_label) AS class_share")
 
 
+@job
 def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that the first stored forest loses when each feature in turn is shuffled."""
     nodes = STORED_FORESTS.read(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.patients.preparation import drawn_patients, save_sides
 from fitloom.jobs.patients.tables import COST, COST_MODELS, patients_with_cost
 from fitloom.models.least_squares import fit_least_squares, regression_summary
@@ -17,6 +18,7 @@ REGISTRY = "cost_models"
 FOLDS = 5
 
 
+@job
 def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split, fit, register the model, and report how the registered model does on the test patients.
 
@@ -41,17 +43,37 @@ def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on the training patients, save the model as `cost_model`, and list its terms with significance tests."""
     model = fit_least_squares(drawn_patients(spark, data_dir).where("split_name = 'train'"), COST)
     return regression_summary(Workspace.for_job(spark, "patient_cost", output_dir).save("cost_model", model))
 
 
+@job
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on each of five folds when it is fitted on the other four."""
     return cross_validate(patients_with_cost(spark, data_dir), COST, "patientid", FOLDS)
 
 
+@job
+def by_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save one model per hospital as `hospital_models`, and compare its fit on training and on test patients.
+
+    A hospital whose training R-squared is far above the other has too few patients for a model of its own.
+    """
+    patients, hospital = drawn_patients(spark, data_dir).where("hospital_no IS NOT NULL"), ["hospital_no"]
+    fitted = fit_least_squares(patients.where("split_name = 'train'"), COST, hospital, need_spare_rows=True)
+    models = Workspace.for_job(spark, "patient_cost", output_dir).save("hospital_models", fitted)
+    scored = predict(patients.where("split_name = 'test'"), models, COST, hospital)
+    tested = regression_metrics(scored, COST.label, hospital).selectExpr(
+        "hospital_no", "n_scored", "rmse AS test_rmse", "r_square AS test_r_square"
+    )
+    trained = models.selectExpr("hospital_no", "status", "n AS n_train", "r_square AS train_r_square")
+    return trained.join(tested, hospital, "left").fillna({"n_scored": 0})
+
+
+@job
 def register_new_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_key: str | None = None
 ) -> DataFrame:
@@ -63,5 +85,7 @@ def register_new_model(
     workspace = Workspace.for_job(spark, "patient_registry", output_dir)
     if not workspace.exists(REGISTRY):
         create_registry(workspace, REGISTRY, COST_MODELS.read(spark, data_dir))
-    register_model(workspace, REGISTRY, fit_least_squares(patients_with_cost(spark, data_dir), COST), run_key or data_dir)
+    register_model(
+        workspace, REGISTRY, fit_least_squares(patients_with_cost(spark, data_dir), COST), run_key or data_dir
+    )
     return workspace.read(REGISTRY).select(*TERM_COLUMNS)

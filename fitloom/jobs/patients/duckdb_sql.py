@@ -16,13 +16,14 @@ SHUFFLED_NUMBERS = f"""
 """
 
 CATEGORY_LEVELS = f"""
-    SELECT column_name, level_value, (row_number() OVER (PARTITION BY column_name ORDER BY level_value))::int AS level_no,
+    SELECT column_name, level_value,
+           (row_number() OVER (PARTITION BY column_name ORDER BY level_value))::int AS level_no,
            count(*) AS n, level_no = 1 AS is_baseline
     FROM patient_history UNPIVOT (level_value FOR column_name IN ({", ".join(CATEGORIES)}))
     GROUP BY column_name, level_value
 """
 
-_INDICATORS = "list_transform((SELECT list(DISTINCT {0} ORDER BY {0}) FROM kept)[2:], lambda level: ({0} = level)::double)"
+_INDICATORS = "list_transform((SELECT list(DISTINCT {0} ORDER BY {0}) FROM kept)[2:], lambda v: ({0} = v)::double)"
 DESIGN_MATRIX = f"""
     WITH kept AS (
         FROM patient_history WHERE {_HAS_COST} AND {all_finite(COST.numeric)}
@@ -30,7 +31,8 @@ DESIGN_MATRIX = f"""
     )
     SELECT *, len(features)::int AS num_features FROM (
         SELECT patientid, infection_cost,
-               [1, age::double] || {each(CATEGORIES, _INDICATORS.format, " || ")} || [bmi, {", ".join(CONDITIONS)}] AS features
+               [1, age::double] || {each(CATEGORIES, _INDICATORS.format, " || ")}
+               || [bmi, {", ".join(CONDITIONS)}] AS features
         FROM kept)
 """
 

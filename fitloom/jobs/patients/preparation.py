@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.jobs import job
 from fitloom.jobs.patients.tables import CATEGORIES, COST, PATIENTS, patients_with_cost
 from fitloom.models import features
 from fitloom.operators.placement import together_by
@@ -12,6 +13,7 @@ from fitloom.sources.workspace import Workspace
 TRAIN_SHARE = 0.2
 
 
+@job
 def split_at_random(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the patients with a cost as `drawn`, split them into `train` and `test`, and list each one's side."""
     workspace = Workspace.for_job(spark, "patient_split", output_dir)
@@ -30,19 +32,24 @@ def save_sides(workspace: Workspace, drawn: DataFrame) -> list[DataFrame]:
     return workspace.save_all({name: drawn.where(f"split_name = '{name}'") for name in SPLIT_NAMES})
 
 
+@job
 def shuffled_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients numbered from 1 in a random order that is the same on any run or cluster."""
     numbered = shuffled_numbers(PATIENTS.read(spark, data_dir).select("patientid"), "patientid")
     return numbered.selectExpr("patientid", "row_no AS instance_num")
 
 
+@job
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of each categorical predictor, in the order that makes the first the baseline."""
     return features.category_levels(PATIENTS.read(spark, data_dir), CATEGORIES)
 
 
+@job
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each complete patient's cost and dummy-coded feature vector; `design_layout` keeps what each position means."""
     patients = COST.complete_cases(patients_with_cost(spark, data_dir))
-    layout = Workspace.for_job(spark, "patient_design", output_dir).save("design_layout", features.design_layout(patients, COST))
+    layout = Workspace.for_job(spark, "patient_design", output_dir).save(
+        "design_layout", features.design_layout(patients, COST)
+    )
     return features.design_matrix(patients, layout).select("patientid", "infection_cost", "features", "num_features")

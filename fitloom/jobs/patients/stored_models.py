@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import name_list
+from fitloom.jobs import job
 from fitloom.jobs.patients.tables import COST, COST_MODELS, PATIENTS, patients_with_cost
 from fitloom.models import registry
 from fitloom.models.linear_scoring import predict_with_each, register_sql_scorer
@@ -25,24 +26,30 @@ _HOSPITAL_COMPARISON = f"""
 """
 
 
+@job
 def coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of every stored model, with t statistics and p-values."""
     return registry.coefficient_table(COST_MODELS.read(spark, data_dir))
 
 
+@job
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's prediction for every patient."""
     models = registry.stored_models(COST_MODELS.read(spark, data_dir))
     return predict_with_each(PATIENTS.read(spark, data_dir), models, COST).select("patientid", "model_id", "prediction")
 
 
+@job
 def comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's errors and R-squared on the patients with a cost."""
     models = registry.stored_models(COST_MODELS.read(spark, data_dir))
-    fit = regression_metrics(predict_with_each(patients_with_cost(spark, data_dir), models, COST), COST.label, ["model_id"])
+    fit = regression_metrics(
+        predict_with_each(patients_with_cost(spark, data_dir), models, COST), COST.label, ["model_id"]
+    )
     return models.select("model_id").join(fit, "model_id", "left").fillna({"n_scored": 0, "n_unscored": 0})
 
 
+@job
 def hospital_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean actual and predicted cost per hospital under the newest model, computed in SQL.
 

@@ -76,7 +76,9 @@ def scale_features(df: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> Da
     pairs = scatter_pairs(len(spec.measures))
     deviations = array_of(f"sqrt(scatter[{pairs.index((i, i))}] / n)" for i in range(len(spec.numeric)))
     scales = summarise(df, spec, by).selectExpr(*map(quoted, by), f"{deviations} AS _scales")
-    scaled = (f"{ratio(quoted(name), f'_scales[{i}]')} AS {quoted('scaled_' + name)}" for i, name in enumerate(spec.numeric))
+    scaled = (
+        f"{ratio(quoted(name), f'_scales[{i}]')} AS {quoted('scaled_' + name)}" for i, name in enumerate(spec.numeric)
+    )
     return look_up(spec.complete_cases(df), scales, by).selectExpr("* EXCEPT (_scales)", *scaled)
 
 

@@ -27,7 +27,9 @@ def fit_fixed_effects(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
         fit = solve(scatter_matrices(np.array([within]), width), max_terms=np.array([spare_rows]))
     slopes = [literal(float(slope)) for slope in fit.slopes[0]]
     explained = " + ".join(f"{slope} * means[{i}]" for i, slope in enumerate(slopes))
-    reported = {name: slope if kept else "double(NULL)" for name, slope, kept in zip(spec.predictors, slopes, fit.kept[0])}
+    reported = {
+        name: slope if kept else "double(NULL)" for name, slope, kept in zip(spec.predictors, slopes, fit.kept[0])
+    }
     return cells.selectExpr(
         quoted(group), "n", f"means[{width - 1}] - ({explained}) AS intercept", f"{struct_of(reported)} AS slopes"
     )

@@ -170,7 +170,9 @@ def _models_of_one_shape(n_cells: np.ndarray, n_levels: np.ndarray, n_slots: np.
         yield from np.split(models, range(portion, len(models), portion))
 
 
-def _design(spec: ModelSpec, means: np.ndarray, ranks: np.ndarray, n_levels: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def _design(
+    spec: ModelSpec, means: np.ndarray, ranks: np.ndarray, n_levels: np.ndarray
+) -> tuple[np.ndarray, list[int]]:
     """Each cell's mean row of the design matrix with the label last, and where the measures lie in it.
 
     A baseline keeps a column of zeros, so that it is left out like any constant term.

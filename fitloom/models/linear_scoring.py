@@ -86,7 +86,8 @@ def _coefficients(models: DataFrame, spec: ModelSpec, keys: Sequence[str]) -> Da
         levels = f"transform_keys({own}, (term, estimate) -> substr(term, {len(name) + 2}))"
         fields[name] = f"if(cardinality({own}) > 0, {levels}, NULL)"
     estimates = "map_from_entries(transform(terms, entry -> struct(entry.term, coalesce(entry.estimate, 0D))))"
-    return models.withColumn("_estimates", F.expr(estimates)).selectExpr(
+    fitted = models.where("exists(terms, entry -> entry.estimate IS NOT NULL)")
+    return fitted.withColumn("_estimates", F.expr(estimates)).selectExpr(
         *map(quoted, keys), f"{struct_of(fields)} AS _model"
     )
 
@@ -99,6 +100,8 @@ def _prediction(spec: ModelSpec) -> str:
     parts = [f"_model.{INTERCEPT}"]
     for name in spec.predictors:
         value, coefficient = quoted(name), f"_model.{quoted(name)}"
-        effect = f"try_element_at({coefficient}, string({value}))" if name in spec.categories else f"{coefficient} * {value}"
+        effect = (
+            f"try_element_at({coefficient}, string({value}))" if name in spec.categories else f"{coefficient} * {value}"
+        )
         parts.append(f"if({coefficient} IS NULL, 0D, {effect})")
     return finite_or_null(" + ".join(parts))

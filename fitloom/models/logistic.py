@@ -75,7 +75,9 @@ def fit_logistic(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), pilot_r
             running = searches.where("_search.status = 'running'")
             if running.isEmpty():
                 break
-            searches = pin(_step(rows, running, by, features).unionByName(searches.where("_search.status != 'running'")))
+            searches = pin(
+                _step(rows, running, by, features).unionByName(searches.where("_search.status != 'running'"))
+            )
     return _model_table(look_up(groups, searches, by, "left"), spec, by)
 
 
@@ -107,7 +109,9 @@ def _describe_groups(rows: DataFrame, by: Sequence[str], features: Sequence[str]
     )
 
 
-def _start(rows: DataFrame, groups: DataFrame, by: Sequence[str], features: Sequence[str], pilot_rows: int) -> DataFrame:
+def _start(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], features: Sequence[str], pilot_rows: int
+) -> DataFrame:
     """A search per group, from its pilot fit, or from the intercept-only model where there is none."""
     schema = StructType([*rows.select(*by).schema, *StructType.fromDDL("_centre array<double>, _pilot array<double>")])
 

@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import array_of, quoted
+from fitloom.functions.sql_text import array_of, literal, quoted
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
-from fitloom.plans.lineage import cut_lineage
+from fitloom.plans.lineage import cut_lineage, pin
 
 # The estimated relative rounding error of a model's variances above which its rows are summed again.
 _MAX_ROUNDING_ERROR = 1e-10
@@ -40,12 +40,16 @@ def summarise(
         *(f"coalesce(double({quoted(name)}), 0D) AS _x{i}" for i, name in enumerate(spec.measures)),
     )
     cells = cut_lineage(_cells(rows, keys, width))
-    imprecise = _imprecise_models(cells, by, width).where(f"n >= {min_rows}")
+    if cells.where("array_max(_excess_error) > 0").isEmpty():
+        return cells.drop("_excess_error")
+    worst = f"array_max({array_of(f'sum(_excess_error[{i}])' for i in range(width))})"
+    models = cells.groupBy(*by).agg(F.expr(f"{worst} > 0 AND sum(n) >= {min_rows} AS _imprecise"))
+    imprecise = pin(models.where("_imprecise"))
     if not imprecise.isEmpty():
         origins = look_up(cells, imprecise, by, "left_semi").selectExpr(*map(quoted, keys), "means AS _origin")
         precise = look_up(cells, imprecise, by, "left_anti")
         cells = cut_lineage(precise.unionByName(_cells_around(rows, origins, keys, width)))
-    return cells.drop("_error")
+    return cells.drop("_excess_error")
 
 
 def pool(cells: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +57,7 @@ def pool(cells: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame
     keys, width = [*by, *spec.categories], len(spec.measures)
     origins = cells.groupBy(*keys).agg(F.expr(array_of(f"min(means[{i}])" for i in range(width))).alias("_origin"))
     parts = cells.selectExpr(*map(quoted, keys), "n", "scatter", *(f"means[{i}] AS _x{i}" for i in range(width)))
-    return _cells_around(parts, origins, keys, width).drop("_error")
+    return _cells_around(parts, origins, keys, width).drop("_excess_error")
 
 
 def scatter_pairs(width: int) -> list[tuple[int, int]]:
@@ -88,27 +92,21 @@ def _cells(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
         return "true" if "scatter" in parts.columns else f"_lows[{measure}] < _highs[{measure}]"
 
     squares = array_of(f"_products[{pairs.index((i, i))}]" for i in measures)
+    error = f"square * {2**-53}D * sqrt(least(n, {_ROWS_PER_TASK}D))"
+    tolerated = f"{_MAX_ROUNDING_ERROR}D * (square - _sums[i] / n * _sums[i])"
     return sums.where("n > 0").selectExpr(
         *map(quoted, keys),
         "n",
         f"transform(_origins, (origin, i) -> origin + if({varies('i')}, _sums[i] / n, _lows[i])) AS means",
-        f"""zip_with(_products, {array_of(f"array({i}, {j})" for i, j in pairs)}, (product, pair) ->
+        f"""zip_with(_products, {literal(pairs)}, (product, pair) ->
             if({varies("pair[0]")} AND {varies("pair[1]")}, product - _sums[pair[0]] / n * _sums[pair[1]], 0D)
         ) AS scatter""",
-        f"""transform({squares}, (square, i) ->
-            if({varies("i")}, square * {2**-53}D * sqrt(least(n, {_ROWS_PER_TASK}D)), 0D)
-        ) AS _error""",
+        f"transform({squares}, (square, i) -> if({varies('i')}, {error} - {tolerated}, 0D)) AS _excess_error",
     )
 
 
 def _cells_around(parts: DataFrame, origins: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    shifted = look_up(parts, origins, keys).withColumns({f"_x{i}": F.expr(f"_x{i} - _origin[{i}]") for i in range(width)})
-    return _cells(shifted, keys, width)
-
-
-def _imprecise_models(cells: DataFrame, by: Sequence[str], width: int) -> DataFrame:
-    pairs = scatter_pairs(width)
-    lost_digits = " OR ".join(
-        f"sum(_error[{i}]) > {_MAX_ROUNDING_ERROR}D * sum(scatter[{pairs.index((i, i))}])" for i in range(width)
+    shifted = look_up(parts, origins, keys).withColumns(
+        {f"_x{i}": F.expr(f"_x{i} - _origin[{i}]") for i in range(width)}
     )
-    return cells.groupBy(*by).agg(F.expr("sum(n) AS n"), F.expr(f"{lost_digits} AS _imprecise")).where("_imprecise")
+    return _cells(shifted, keys, width)

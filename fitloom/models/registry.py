@@ -33,7 +33,9 @@ def register_model(workspace: Workspace, table: str, model: DataFrame, run_key:
     The model's terms go into a single file, which appears whole or not at all.
     """
     highest, earlier = (
-        workspace.read(table).agg(F.max("model_id"), F.max(F.when(F.col("run_key") == run_key, F.col("model_id")))).first()
+        workspace.read(table).agg(
+            F.max("model_id"), F.max(F.when(F.col("run_key") == run_key, F.col("model_id")))
+        ).first()
     )
     if earlier is not None:
         return earlier

@@ -31,7 +31,9 @@ def cross_validate(df: DataFrame, spec: ModelSpec, key: str, folds: int, seed: i
     )
     centred = errors.withColumn("offset", F.expr("mean - min(mean) OVER (PARTITION BY fold_no)"))
     label_squares = "sum(within + scored * offset * offset) - try_divide(pow(sum(scored * offset), 2), sum(scored))"
-    every_fold = df.sparkSession.range(1, folds + 1, numPartitions=1).selectExpr("int(id) AS fold_no", "0L AS n", "0L AS scored")
+    every_fold = df.sparkSession.range(1, folds + 1, numPartitions=1).selectExpr(
+        "int(id) AS fold_no", "0L AS n", "0L AS scored"
+    )
     per_fold = (
         centred.unionByName(every_fold, allowMissingColumns=True)
         .groupBy("fold_no")

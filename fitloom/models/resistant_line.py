@@ -33,7 +33,9 @@ class ResistantLine:
 
     def fit(self, df: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
         """A table of pickled models, one per group that has a point with both coordinates."""
-        points = df.where(all_of(is_finite(quoted(name)) for name in (self.x, self.y))).select(*by, self.key, self.x, self.y)
+        points = df.where(
+            all_of(is_finite(quoted(name)) for name in (self.x, self.y))
+        ).select(*by, self.key, self.x, self.y)
         return fit_by_group(points, by, self.fit_points, self.fit_large_groups, max_rows)
 
     def fit_points(self, points: pd.DataFrame) -> dict:
@@ -51,9 +53,15 @@ class ResistantLine:
         """The same models from distributed ranks and exact medians."""
         x, y = quoted(self.x), quoted(self.y)
         side = "CASE WHEN row_no <= group_rows DIV 3 THEN -1 WHEN row_no > group_rows - group_rows DIV 3 THEN 1 END"
-        coordinates = rows_of([{"_axis": "'x'", "_coordinate": f"double({x})"}, {"_axis": "'y'", "_coordinate": f"double({y})"}])
-        outer = number_rows(points, [self.x, self.key], by).selectExpr(*map(quoted, by), f"{side} AS _side", coordinates)
-        medians = exact_quantiles(outer.where("_side IS NOT NULL"), "_coordinate", {"_median": 0.5}, [*by, "_side", "_axis"])
+        coordinates = rows_of(
+            [{"_axis": "'x'", "_coordinate": f"double({x})"}, {"_axis": "'y'", "_coordinate": f"double({y})"}]
+        )
+        outer = number_rows(points, [self.x, self.key], by).selectExpr(
+            *map(quoted, by), f"{side} AS _side", coordinates
+        )
+        medians = exact_quantiles(
+            outer.where("_side IS NOT NULL"), "_coordinate", {"_median": 0.5}, [*by, "_side", "_axis"]
+        )
         rise, run = (f"sum(if(_axis = '{axis}', _side * _median, 0))" for axis in "yx")
         slopes = pin(medians.groupBy(*by).agg(F.expr(f"{ratio(rise, run)} AS slope")))
         intercepts = exact_quantiles(look_up(points, slopes, by), f"{y} - slope * {x}", {"intercept": 0.5}, by)
@@ -63,6 +71,17 @@ class ResistantLine:
         """Each point's key, `prediction` and absolute `error`; no rows when the model has no line."""
         if model["slope"] is None:
             return pd.DataFrame(columns=[self.key, "prediction", "error"])
-        x, y = (np.where(np.isfinite(v), v, np.nan) for v in (points[self.x].to_numpy(float), points[self.y].to_numpy(float)))
-        prediction = model["intercept"] + model["slope"] * x
-        return pd.DataFrame({self.key: points[self.key].to_numpy(), "prediction": prediction, "error": abs(y - prediction)})
+        prediction = self.predict(model, points[self.x].to_numpy(float))
+        error = abs(_nan_if_missing(points[self.y].to_numpy(float)) - prediction)
+        return pd.DataFrame({self.key: points[self.key].to_numpy(), "prediction": prediction, "error": error})
+
+    @staticmethod
+    def predict(model: dict, x: np.ndarray) -> np.ndarray:
+        """The line's height at each x; NaN where x is missing or the model has no line."""
+        if model["slope"] is None:
+            return np.full(len(x), np.nan)
+        return model["intercept"] + model["slope"] * _nan_if_missing(x)
+
+
+def _nan_if_missing(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(values), values, np.nan)

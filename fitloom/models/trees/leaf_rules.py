@@ -43,7 +43,9 @@ def _rules_of_tree(tree: pd.DataFrame) -> pd.DataFrame:
         if all(split for split, _ in path):
             for feature in {split.feature for split, _ in path}:
                 above, below = ([s.threshold for s, side in path if s.feature == feature and side == k] for k in (1, 0))
-                rules.append((leaf.node_no, feature, max(above, default=None), min(below, default=None), depth, leaf.node_class))
+                rules.append(
+                    (leaf.node_no, feature, max(above, default=None), min(below, default=None), depth, leaf.node_class)
+                )
     return pd.DataFrame(rules, columns=list(_RULE_COLUMNS))
 
 

@@ -55,6 +55,15 @@ def merge(
     return left.join(right, list(on))
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for a table in which rows of equal key are copies.
+
+    Spark drops a partition's copies before the shuffle, and unlike `distinct` it compares only the key.
+    """
+    copy_no = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(key)})"
+    return df.withColumn("_copy", F.expr(copy_no)).where("_copy = 1").drop("_copy")
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, without the `order` columns. Reduced before the shuffle, unlike a window."""
     values = [name for name in changes.columns if name not in (*keys, *order)]

@@ -45,7 +45,9 @@ def number_stored_rows(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def number_in_file_order(table: DataFrame) -> DataFrame:
     """Number the rows of a Parquet table as they lie in its files, taken in name order."""
-    return number_stored_rows(table.selectExpr("*", "_metadata.file_name AS _slice", "_metadata.row_index AS _position"))
+    return number_stored_rows(
+        table.selectExpr("*", "_metadata.file_name AS _slice", "_metadata.row_index AS _position")
+    )
 
 
 def running_totals(
@@ -64,7 +66,9 @@ def running_totals(
         sliced = _range_slices(df, [*by, *order]).drop("_position")
     else:
         sliced = df.withColumn("_slice", F.expr(slice_by))
-    slices = sliced.groupBy(*by, "_slice").agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
+    slices = sliced.groupBy(*by, "_slice").agg(
+        *(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
+    )
     earlier = f"{_partition(by)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = slices.selectExpr(
         *map(quoted, by),

@@ -29,20 +29,27 @@ def numeric_summary(df: DataFrame) -> DataFrame:
     """Per numeric column: counts, mean, sample variance, extremes, exact quartiles and the most frequent value."""
     entries = (
         # Doubles cannot tell all 64-bit integers apart, so those are counted under their exact value too.
-        {"position": str(i), "value": finite_or_null(f"double({quoted(name)})"), "exact": quoted(name) if kind == "bigint" else "0L"}
+        {
+            "position": str(i),
+            "value": finite_or_null(f"double({quoted(name)})"),
+            "exact": quoted(name) if kind == "bigint" else "0L",
+        }
         for i, (name, kind) in enumerate(df.dtypes)
     )
     counts = df.selectExpr(rows_of(entries)).groupBy("position", "value", "exact").agg(F.expr("count(*) AS n"))
-    present = "if(value IS NULL, 0, n)"
+    present, mean = "if(value IS NULL, 0, n)", "try_divide(mass_total, rank_total)"
     ranked = running_totals(counts.drop("exact"), {"rank": present, "mass": "n * value"}, ["value"], ["position"])
     figures = {
         "n_rows": "coalesce(sum(n), 0)",
         "n_missing": "coalesce(sum(if(value IS NULL, n, 0)), 0)",
         "n_distinct": "count(value)",
-        "mean_value": "try_divide(max(mass_total), max(rank_total))",
-        "sample_variance": "try_divide(sum(n * pow(value - try_divide(mass_total, rank_total), 2)), max(rank_total) - 1)",
+        "mean_value": f"max({mean})",
+        "sample_variance": f"try_divide(sum(n * pow(value - {mean}, 2)), max(rank_total) - 1)",
         "min_value": "min(value)",
-        **{name: interpolated_quantile("value", "rank - n + 1", "rank", "rank_total", p) for name, p in QUARTILES.items()},
+        **{
+            name: interpolated_quantile("value", "rank - n + 1", "rank", "rank_total", p)
+            for name, p in QUARTILES.items()
+        },
         "max_value": "max(value)",
         "most_frequent": "min(if(value IS NULL, NULL, struct(-n, value))).value",
     }
@@ -72,7 +79,9 @@ def approximate_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     """
     # Adding 0 turns a negative zero into the same value as a positive one.
     values = df.selectExpr(
-        *map(quoted, by), *(f"{finite_or_null(f'double({quoted(name)})')} + 0D AS _v{i}" for i, name in enumerate(columns))
+        *map(quoted, by), *(
+            f"{finite_or_null(f'double({quoted(name)})')} + 0D AS _v{i}" for i, name in enumerate(columns)
+        )
     )
     summaries = (
         {
@@ -81,7 +90,7 @@ def approximate_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]
             "min_value": f"min(_v{i})",
             "max_value": f"max(_v{i})",
             "mean_value": f"avg(_v{i})",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(nvl2(_v{i}, xxhash64(_v{i}), NULL), {_DISTINCT_SKETCH_BITS}))",
+            "approx_distinct": _approximate_distinct(f"_v{i}"),
             "_quartiles": f"percentile_approx(_v{i}, {literal(QUARTILES.values())}, {_QUANTILE_ACCURACY})",
         }
         for i, name in enumerate(columns)
@@ -136,7 +145,9 @@ def segment_balance(df: DataFrame, keys: Sequence[str], segments: int) -> DataFr
 
 def class_balance(df: DataFrame, label: str, classes: Sequence[int], is_complete: str) -> DataFrame:
     """`n`, `n_complete` and `row_share` for every declared class, and under a null label for all other rows."""
-    rows = df.selectExpr(f"{declared_or_null(quoted(label), literal(classes))} AS {quoted(label)}", f"{is_complete} AS _complete")
+    rows = df.selectExpr(
+        f"{declared_or_null(quoted(label), literal(classes))} AS {quoted(label)}", f"{is_complete} AS _complete"
+    )
     every_class = df.sparkSession.sql(f"SELECT explode(array_append({literal(classes)}, NULL)) AS {quoted(label)}")
     counts = rows.unionByName(every_class, allowMissingColumns=True).groupBy(label)
     return counts.agg(F.expr("count(_complete) AS n"), F.expr("count_if(_complete) AS n_complete")).selectExpr(
@@ -160,6 +171,11 @@ def check_rows(df: DataFrame, checks: Mapping[str, str], by: Sequence[str] = ())
     return outcomes.groupBy(*by).agg(F.expr(rows_of(tallies)))
 
 
+def _approximate_distinct(value: str) -> str:
+    """Unlike `approx_count_distinct`, this sketch is exact for small counts and stays compact at high precision."""
+    return f"hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_DISTINCT_SKETCH_BITS}))"
+
+
 def _as_text(columns: Sequence[str]) -> list[str]:
     return [f"string({quoted(name)})" for name in columns]
 

@@ -5,14 +5,15 @@ counted first. A group beyond the limit is never handed over whole: it takes the
 for large groups, and without one the job stops before any routine runs.
 """
 
-from collections.abc import Callable, Sequence
+import functools
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +23,8 @@ from fitloom.operators.joins import large_groups, look_up
 from fitloom.plans.execution import task_count
 from fitloom.plans.lineage import cut_lineage, pin
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 250_000
+_MODELS_KEPT_PER_TASK = 1_024
 
 GroupedQuery = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -84,7 +86,9 @@ def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], sch
         listed = [routine(cloudpickle.loads(model)) for model in batch["model"].to_pylist()]
         rows = pa.RecordBatch.from_pylist([row for own in listed for row in own], arrow_schema)
         owner = np.repeat(np.arange(len(batch)), [len(own) for own in listed])
-        return pa.record_batch([*(batch[key].take(owner) for key in keys.names), *rows.columns], keys.names + declared.names)
+        return pa.record_batch(
+            [*(batch[key].take(owner) for key in keys.names), *rows.columns], keys.names + declared.names
+        )
 
     return models.mapInArrow(lambda batches: map(describe, batches), StructType([*keys, *declared]))
 
@@ -110,7 +114,9 @@ def score_by_group(
     if large_rows is not None:
         # The checkpoint fixes the pieces, which a retried task could otherwise draw differently.
         pieces = cut_lineage(
-            large_rows.selectExpr("* EXCEPT (_group_rows)", f"int(rand() * ceil(2 * _group_rows / {max_rows})) AS _piece")
+            large_rows.selectExpr(
+                "* EXCEPT (_group_rows)", f"int(rand() * ceil(2 * _group_rows / {max_rows})) AS _piece"
+            )
         )
         further = look_up(models.drop("_piece"), pieces.groupBy(*by).agg(F.max("_piece").alias("_last")), by)
         further = further.selectExpr("* EXCEPT (_last)", "explode(sequence(0, _last)) AS _piece").where("_piece > 0")
@@ -127,6 +133,27 @@ def score_by_group(
     return paired.applyInArrow(score, StructType([*df.select(*by).schema, *declared]))
 
 
+def register_model_function(
+    spark: SparkSession, name: str, routine: Callable[..., np.ndarray], return_type: str = "double"
+) -> None:
+    """Let SQL call `name(model, column, ...)`, where `model` is a pickled model that the query has joined on.
+
+    `routine(model, *columns)` gets NumPy arrays with all rows of a batch that share a model, and each task
+    unpickles a model once, not once per row. A null model gives null. Unpickling runs code, so pass only
+    models that you trust.
+    """
+
+    def call(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        load = functools.lru_cache(_MODELS_KEPT_PER_TASK)(cloudpickle.loads)
+        for models, *columns in batches:
+            arrays, results = [column.to_numpy() for column in columns], np.full(len(models), None)
+            for model, rows in models.groupby(models, sort=False).indices.items():
+                results[rows] = routine(load(model), *(array[rows] for array in arrays))
+            yield pd.Series(results)
+
+    spark.udf.register(name, F.pandas_udf(call, return_type))
+
+
 def _by_group(
     df: DataFrame,
     by: Sequence[str],
@@ -145,7 +172,9 @@ def _by_group(
     return result if large_rows is None else result.unionByName(for_large_groups(large_rows.drop("_group_rows"), by))
 
 
-def _separate_large(df: DataFrame, by: Sequence[str], max_rows: int, allowed: bool) -> tuple[DataFrame, DataFrame | None]:
+def _separate_large(
+    df: DataFrame, by: Sequence[str], max_rows: int, allowed: bool
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups within the limit and, if there are any, those of the others with `_group_rows`."""
     large = pin(large_groups(df, by, max_rows, "_group_rows"))
     example = large.first()
@@ -154,7 +183,9 @@ def _separate_large(df: DataFrame, by: Sequence[str], max_rows: int, allowed: bo
     if not allowed:
         raise GroupTooLarge(f"the group with {name_list(by)} = {example[:-1]} has {example[-1]} rows, over {max_rows}")
     sized = look_up(df, large, by, "left")
-    return sized.where("_group_rows IS NULL").selectExpr(*map(quoted, df.columns)), sized.where("_group_rows IS NOT NULL")
+    return sized.where("_group_rows IS NULL").selectExpr(*map(quoted, df.columns)), sized.where(
+        "_group_rows IS NOT NULL"
+    )
 
 
 def _to_pandas(group: pa.Table) -> pd.DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED, fast_draw, poisson_count, portable_draw
 from fitloom.functions.sql_text import literal, name_list, quoted

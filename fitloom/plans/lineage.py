@@ -41,6 +41,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def lookup_limit(spark: SparkSession) -> int:
+    """The most rows of per-group figures that may be broadcast."""
+    return int(spark.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS)))
+
+
 def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of `df` when there are at most `max_rows`, else None."""
     head = df.limit(max_rows + 1).toArrow()
@@ -55,11 +60,10 @@ def pin(df: DataFrame) -> DataFrame:
     """
     if df.isLocal():
         return df
-    spark = df.sparkSession
-    rows = fetch_if_small(df, int(spark.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS))))
+    rows = fetch_if_small(df, lookup_limit(df.sparkSession))
     if rows is None or rows.nbytes > MAX_LOOKUP_BYTES:
         return cut_lineage(df)
-    return spark.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 @contextmanager

@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The moments of a dozen columns need more than the default 100 fields to stay in generated code.
     "spark.sql.codegen.maxFields": "200",
+    # The JVM does not compile longer methods, so Spark had better split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative fits and streams run the same few dozen generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

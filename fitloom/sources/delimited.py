@@ -4,6 +4,7 @@ Spark's CSV reader skips blank lines and repairs stray quotes without a trace, s
 every line of a delivery. This module does, with built-in string and array functions, in batches and streams.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,15 @@ from fitloom.plans.execution import evaluate_once
 # A field is wholly in double quotes, with inner quotes doubled, or holds no quote or comma at all.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_QUOTED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Spellings that are certainly valid for a type. Nearly all fields have one, but a valid field need not.
+_ORDINARY = {
+    "string": r'[^",\r\n]*+',
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "double": "-?[0-9]{1,18}+(?:[.][0-9]++)?",
+    **dict.fromkeys(("date", "timestamp_ntz"), "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"),
+}
+_ORDINARY_QUOTED_TEXT = r'(?:"[^"\r\n]*+")++|[^",\r\n]*+'
 
 
 @dataclass(frozen=True)
@@ -35,13 +45,13 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, is_first_line: str =
     The outcome is 'header', 'rejected' or 'loaded'. Only rejected lines have a reason, and only loaded
     lines have values: a line with one bad field is rejected whole.
     """
-    split = evaluate_once(lines, {"_fields": _fields(line_format)})
     is_header = is_first_line if line_format.header else "false"
-    judged = evaluate_once(split, {"reason": f"if({is_header}, NULL, {_rejection(line_format)})"})
-    accepted = judged.selectExpr(
-        "* EXCEPT (_fields)",
-        f"CASE WHEN {is_header} THEN 'header' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS outcome",
-        f"if({is_header} OR reason IS NOT NULL, NULL, _fields) AS _fields",
+    examined = f"transform(array({_fields(line_format)}), fields -> {_rejection('fields', line_format)})[0]"
+    judged = evaluate_once(lines, {"reason": f"if({is_header} OR {_is_ordinary(line_format)}, NULL, {examined})"})
+    outcome = f"CASE WHEN {is_header} THEN 'header' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END"
+    accepted = evaluate_once(
+        judged.withColumn("outcome", F.expr(outcome)),
+        {"_fields": f"if(outcome = 'loaded', {_fields(line_format)}, NULL)"},
     )
     return accepted.selectExpr(
         "* EXCEPT (_fields)",
@@ -56,7 +66,10 @@ def reject_where(parsed: DataFrame, condition: str, reason: str) -> DataFrame:
     """Also reject the readable lines whose record meets `condition`."""
     refused = f"outcome = 'loaded' AND ({condition})"
     return parsed.withColumns(
-        {"outcome": F.expr(f"if({refused}, 'rejected', outcome)"), "reason": F.expr(f"if({refused}, {literal(reason)}, reason)")}
+        {
+            "outcome": F.expr(f"if({refused}, 'rejected', outcome)"),
+            "reason": F.expr(f"if({refused}, {literal(reason)}, reason)"),
+        }
     )
 
 
@@ -101,20 +114,25 @@ def _fields(line_format: LineFormat) -> str:
     return f"transform({fields}, field -> if(field IN ({markers}), NULL, field))"
 
 
-def _rejection(line_format: LineFormat) -> str:
-    """Why the line cannot be read, or null when it can."""
-    columns = line_format.columns
-    misfits = " ".join(
-        f"WHEN '{data_type}' THEN {from_text('field', data_type)} IS NULL" for data_type in dict.fromkeys(columns.values())
-    )
-    first_misfit = f"""array_position(
-        zip_with(_fields, {literal(columns.values())}, (field, kind) -> field IS NOT NULL AND CASE kind {misfits} END),
-        true)"""
-    complaints = literal(f"{name} is not a valid {data_type}" for name, data_type in columns.items())
+def _is_ordinary(line_format: LineFormat) -> str:
+    """One pattern that spares most lines the much slower examination field by field."""
+    spellings = _ORDINARY | ({"string": _ORDINARY_QUOTED_TEXT} if line_format.quoting else {})
+    nulls = "|".join(map(re.escape, (*line_format.null_markers, "")))
+    # Atomic groups: a field that has matched is never tried another way, so a failure takes linear time.
+    fields = "".join(f"(?>(?:{spellings[data_type]}|{nulls}),)" for data_type in line_format.columns.values())
+    return f"line || ',' RLIKE {literal(rf'^{fields}\z')}"
+
+
+def _rejection(fields: str, line_format: LineFormat) -> str:
+    """Why a line with these fields cannot be read, or null when it can."""
+    types = list(line_format.columns.values())
+    misfits = " ".join(f"WHEN '{kind}' THEN {from_text('field', kind)} IS NULL" for kind in dict.fromkeys(types))
+    is_misfit = f"zip_with({fields}, {literal(types)}, (field, kind) -> field IS NOT NULL AND CASE kind {misfits} END)"
+    complaints = literal(f"{name} is not a valid {kind}" for name, kind in line_format.columns.items())
     return f"""
         CASE WHEN line IS NULL THEN 'no line'
              WHEN contains(line, chr(10)) OR contains(line, chr(13)) THEN 'line break'
-             WHEN _fields IS NULL THEN 'misplaced quote'
-             WHEN size(_fields) != {len(columns)} THEN concat(size(_fields), ' fields instead of {len(columns)}')
-             ELSE get({complaints}, int({first_misfit}) - 1)
+             WHEN {fields} IS NULL THEN 'misplaced quote'
+             WHEN size({fields}) != {len(types)} THEN concat(size({fields}), ' fields instead of {len(types)}')
+             ELSE get({complaints}, int(array_position({is_misfit}, true)) - 1)
         END"""

@@ -27,10 +27,17 @@ class InputTable:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
+        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Open the table, after checking its stored schema against the declared one."""
-        table = spark.read.parquet(f"{data_dir.rstrip('/')}/{self.name}.parquet")
-        found = dict(table.dtypes)
+        """Open the table under its declared schema."""
+        return spark.read.schema(self.ddl).parquet(self.path(data_dir))
+
+    def check(self, spark: SparkSession, data_dir: str) -> None:
+        """Raise `SchemaMismatch` unless the stored table has every declared column under its declared type."""
+        found = dict(spark.read.parquet(self.path(data_dir)).dtypes)
         problems = [
             f"{name} should be {data_type} but is {found.get(name, 'absent')}"
             for name, data_type in self.columns.items()
@@ -38,7 +45,6 @@ class InputTable:
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return table if list(found) == list(self.columns) else table.selectExpr(*map(quoted, self.columns))
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the Parquet files that arrive in `folder`, under the declared schema."""

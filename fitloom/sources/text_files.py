@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.placement import together_by
-from fitloom.plans.lineage import cached
 from fitloom.sources.delimited import LineFormat, loaded_records, parse_lines, rejected_lines
 from fitloom.sources.workspace import Workspace
 
@@ -32,9 +31,9 @@ def parse_files(spark: SparkSession, folder: str, line_format: LineFormat) -> Da
 
 def load_files(workspace: Workspace, table: str, folder: str, line_format: LineFormat, key: str) -> DataFrame:
     """Replace `table` by the readable lines, stored by `key`, and `<table>_rejected` by the others."""
-    with cached(parse_files(workspace.spark, folder, line_format)) as parsed:
-        workspace.save(f"{table}_rejected", rejected_lines(parsed, line_format))
-        return workspace.save(table, together_by(loaded_records(parsed, line_format), key))
+    parsed = parse_files(workspace.spark, folder, line_format)
+    records, rejected = together_by(loaded_records(parsed, line_format), key), rejected_lines(parsed, line_format)
+    return workspace.save_all({table: records, f"{table}_rejected": rejected})[0]
 
 
 def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,7 +102,9 @@ class Workspace:
             stored = self.read(table)
             shape = (len(stored.columns), stored.count())
             rows += [(table, number, column, *shape) for number, column in enumerate(stored.columns, start=1)]
-        return local_table(self.spark, rows, "table_name string, column_no int, column_name string, n_columns int, n_rows bigint")
+        return local_table(
+            self.spark, rows, "table_name string, column_no int, column_name string, n_columns int, n_rows bigint"
+        )
 
     def folder(self, table: str) -> str | None:
         """The folder that holds a table's current files."""

@@ -1,5 +1,6 @@
 """Jobs that keep tables current while Parquet files arrive in a folder.
 
-Each takes a streaming DataFrame and a workspace, works through what has arrived and stops. Progress is kept
-in the workspace, so the next run, scheduled or after a failure, goes on with no row lost or doubled.
+Each works through what has arrived in `arrivals`, at most `files_per_batch` files at a time, and stops.
+Progress is kept in the workspace `output_dir`, so the next run there, scheduled or after a failure, goes on
+with no row lost or doubled.
 """

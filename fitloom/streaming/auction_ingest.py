@@ -1,24 +1,39 @@
 """Loading and cleaning auction deliveries continuously."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.jobs.auctions.tables import AUCTION_FEED, AUCTION_LINES, PURCHASES, REQUIRED_WHEN_CLEAN, with_integer_prices
-from fitloom.jobs.deliveries import LINE_ORIGIN, feed_lines
-from fitloom.sources.delimited import parse_lines
+from fitloom.jobs import job
+from fitloom.jobs.auctions.tables import (
+    AUCTION_FEED,
+    AUCTION_LINES,
+    PURCHASES,
+    REQUIRED_WHEN_CLEAN,
+    with_integer_prices,
+)
+from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.sources.workspace import Workspace
 from fitloom.streaming.sinks import append_stream
 
 OUTCOMES = ("header", "rejected", "unclean", "loaded")
 
 
+@job
+def ingest_and_report(
+    spark: SparkSession, arrivals: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load and clean the auction lines that have arrived, and account for the lines of every file so far."""
+    deliveries = DELIVERY_LINES.stream(spark, arrivals, files_per_batch)
+    return file_report(ingest_purchases(deliveries, Workspace.for_job(spark, "auction_ingest", output_dir)))
+
+
 def ingest_purchases(deliveries: DataFrame, workspace: Workspace) -> DataFrame:
     """Append every arriving auction line to `ingested_purchases` under its outcome, and return that table.
 
     The cleaned purchases and the quarantine are partitions of the one table. A batch therefore reaches both
     in a single commit, and each line is parsed once and accounted for exactly once.
     """
-    lines = with_integer_prices(parse_lines(feed_lines(deliveries, AUCTION_FEED), AUCTION_LINES))
+    lines = with_integer_prices(parse_feed(deliveries, AUCTION_FEED, AUCTION_LINES))
     flaws = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing or unreadable'" for name in REQUIRED_WHEN_CLEAN)
     judged = lines.withColumn("reason", F.expr(f"CASE WHEN outcome != 'loaded' THEN reason {flaws} END")).withColumns(
         {

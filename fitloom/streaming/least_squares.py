@@ -2,25 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.jobs import job
 from fitloom.jobs.abalone.ring_models import estimates
-from fitloom.jobs.abalone.tables import BY_REGION, RINGS
+from fitloom.jobs.abalone.tables import BY_REGION, RINGS, SAMPLES
 from fitloom.models.least_squares import solve_cells
 from fitloom.models.moments import pool, summarise
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
 from fitloom.plans.lineage import pin
-from fitloom.sources.tables import local_table
 from fitloom.sources.workspace import Workspace
-from fitloom.streaming.sinks import update_stream
+from fitloom.streaming.sinks import no_rows, update_stream
 
 
-def maintain_region_models(samples: DataFrame, workspace: Workspace) -> DataFrame:
+@job
+def maintain_region_models(
+    spark: SparkSession, arrivals: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep one model of shell rings per region current in `region_models`, and list the coefficients."""
-    regional = samples.where("region_no IS NOT NULL")
-    return estimates(maintain_models(regional, RINGS, BY_REGION, workspace, "region_models"), *BY_REGION)
+    samples = SAMPLES.stream(spark, arrivals, files_per_batch).where("region_no IS NOT NULL")
+    workspace = Workspace.for_job(spark, "abalone_regions", output_dir)
+    return estimates(maintain_models(samples, RINGS, BY_REGION, workspace, "region_models"), *BY_REGION)
 
 
 def maintain_models(rows: DataFrame, spec: ModelSpec, by: Sequence[str], workspace: Workspace, table: str) -> DataFrame:
@@ -30,16 +33,11 @@ def maintain_models(rows: DataFrame, spec: ModelSpec, by: Sequence[str], workspa
     arrives late can still become the baseline. They carry the last `batch_id` in them: a repeated
     batch is not added twice, and the models are a function of the moments, so solving twice does no harm.
     """
-    moments_table = f"{table}_moments"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         cells = summarise(batch, spec, by)
+        moments = _add_moments(workspace, f"{table}_moments", cells, batch_id, spec, by)
         touched = pin(cells.groupBy(*by).count())
-        if not workspace.exists(moments_table):
-            moments = workspace.save(moments_table, cells.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        elif (moments := workspace.read(moments_table)).where(f"batch_id >= {batch_id}").isEmpty():
-            merged = pool(moments.drop("batch_id").unionByName(cells), spec, by)
-            moments = workspace.save(moments_table, merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         models = solve_cells(look_up(moments, touched, by, "left_semi"), spec, by, need_spare_rows=True)
         if workspace.exists(table):
             models = look_up(workspace.read(table), touched, by, "left_anti").unionByName(models)
@@ -47,5 +45,16 @@ def maintain_models(rows: DataFrame, spec: ModelSpec, by: Sequence[str], workspa
 
     update_stream(rows, workspace, table, absorb)
     if not workspace.exists(table):
-        absorb(local_table(workspace.spark, [], rows.schema.toDDL()), batch_id=-1)
+        absorb(no_rows(rows), batch_id=-1)
     return workspace.read(table)
+
+
+def _add_moments(
+    workspace: Workspace, table: str, cells: DataFrame, batch_id: int, spec: ModelSpec, by: Sequence[str]
+) -> DataFrame:
+    if workspace.exists(table):
+        earlier = workspace.read(table)
+        if not earlier.where(f"batch_id >= {batch_id}").isEmpty():
+            return earlier
+        cells = pool(earlier.drop("batch_id").unionByName(cells), spec, by)
+    return workspace.save(table, cells.selectExpr("*", f"{batch_id}L AS batch_id"))

@@ -1,31 +1,43 @@
 """Scoring records as they arrive, with models that stay fixed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.jobs import job
 from fitloom.jobs.cars.fuel_economy import MODEL_TABLE, fit_styles
-from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, FUEL_ECONOMY
-from fitloom.jobs.deliveries import LINE_ORIGIN, feed_lines
-from fitloom.jobs.patients.tables import COST
+from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, CAR_SPECS, FUEL_ECONOMY
+from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
+from fitloom.jobs.patients.tables import COST, COST_MODELS, PATIENTS
 from fitloom.models.linear_scoring import predict_with_each
 from fitloom.models.registry import newest_model
 from fitloom.models.ridge import predict_ridge
-from fitloom.sources.delimited import loaded_records, parse_lines
+from fitloom.sources.delimited import loaded_records
 from fitloom.sources.workspace import Workspace
 from fitloom.streaming.sinks import append_stream
 
 
-def score_patients(patients: DataFrame, cost_models: DataFrame, workspace: Workspace) -> DataFrame:
+@job
+def score_patients(
+    spark: SparkSession, data_dir: str, arrivals: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Append the newest stored cost model's prediction for every arriving patient to `cost_predictions`."""
-    scored = predict_with_each(patients, newest_model(cost_models), COST)
-    return append_stream(scored.select("patientid", "admitted_at", "model_id", "prediction"), workspace, "cost_predictions")
+    patients = PATIENTS.stream(spark, arrivals, files_per_batch)
+    scored = predict_with_each(patients, newest_model(COST_MODELS.read(spark, data_dir)), COST)
+    workspace = Workspace.for_job(spark, "cost_scoring", output_dir)
+    return append_stream(
+        scored.select("patientid", "admitted_at", "model_id", "prediction"), workspace, "cost_predictions"
+    )
 
 
-def score_delivered_cars(deliveries: DataFrame, known_cars: DataFrame, workspace: Workspace) -> DataFrame:
+@job
+def score_delivered_cars(
+    spark: SparkSession, data_dir: str, arrivals: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Append the predicted fuel economy of every readable car line to `fuel_predictions`.
 
-    The first run fits the models on `known_cars` and stores them; later runs keep using those.
+    The first run fits the models on the known cars and stores them; later runs keep using those.
     """
-    models = workspace.save_once(MODEL_TABLE, lambda: fit_styles(known_cars))
-    cars = loaded_records(parse_lines(feed_lines(deliveries, CAR_FEED), CAR_LINES), CAR_LINES, *LINE_ORIGIN)
-    scored = predict_ridge(cars, models, FUEL_ECONOMY, BY_STYLE, how="left")
+    workspace = Workspace.for_job(spark, "ridge_scoring", output_dir)
+    models = workspace.save_once(MODEL_TABLE, lambda: fit_styles(CAR_SPECS.read(spark, data_dir)))
+    parsed = parse_feed(DELIVERY_LINES.stream(spark, arrivals, files_per_batch), CAR_FEED, CAR_LINES)
+    scored = predict_ridge(loaded_records(parsed, CAR_LINES, *LINE_ORIGIN), models, FUEL_ECONOMY, BY_STYLE, how="left")
     return append_stream(scored.select(*LINE_ORIGIN, *BY_STYLE, "prediction"), workspace, "fuel_predictions")

@@ -5,8 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fitloom.sources.tables import local_table
 from fitloom.sources.workspace import Workspace
 
+# State is kept on disk, so that it may outgrow the executors' memory, and only its changes are checkpointed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_stream(rows: DataFrame, workspace: Workspace, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the new rows to the Parquet table `<table>/rows`, and return the whole table read back.
@@ -18,14 +27,36 @@ def append_stream(rows: DataFrame, workspace: Workspace, table: str, partition_b
     return workspace.spark.read.schema(rows.schema).parquet(folder)
 
 
+def replace_stream(totals: DataFrame, workspace: Workspace, table: str) -> DataFrame:
+    """Replace `table` by a streaming aggregation's totals after every batch, and return it read back."""
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: workspace.save(table, batch))
+    _run(writer, workspace, table)
+    return workspace.save_once(table, lambda: no_rows(totals))
+
+
 def update_stream(rows: DataFrame, workspace: Workspace, table: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call `apply(batch, batch_id)` to update `table` after every batch.
 
     After a failure the last batch may come again, so `apply` must be safe to repeat.
     """
-    _run(rows.writeStream.outputMode("update").foreachBatch(apply), workspace, table)
+    _run(rows.writeStream.foreachBatch(apply), workspace, table)
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a stream."""
+    return local_table(stream.sparkSession, [], stream.schema.toDDL())
 
 
 def _run(writer: DataStreamWriter, workspace: Workspace, table: str) -> None:
-    progress = f"{workspace.location}/{table}/progress"
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    """A query copies the session's settings when it starts, so the defaults are set for that moment only."""
+    settings = workspace.spark.conf
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+    writer = writer.option("checkpointLocation", f"{workspace.location}/{table}/progress").trigger(availableNow=True)
+    try:
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
+        query = writer.start()
+    finally:
+        for name in unset:
+            settings.unset(name)
+    query.awaitTermination()

@@ -1,45 +1,36 @@
 """Watching how the stored bad-buy trees do on the purchases that keep arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.jobs import job
 from fitloom.jobs.auctions.bad_buys import score
-from fitloom.jobs.auctions.tables import BAD_BUY, clean, with_tree_features
-from fitloom.operators.joins import upsert
-from fitloom.plans.lineage import cut_lineage
-from fitloom.sources.tables import local_table
+from fitloom.jobs.auctions.tables import BAD_BUY, PURCHASES, STATE_TREES, clean, with_tree_features
 from fitloom.sources.workspace import Workspace
-from fitloom.streaming.sinks import update_stream
+from fitloom.streaming.sinks import replace_stream
 
-TABLE = "monthly_confusion"
-_KEYS = ("vnst", "month_start")
 
-
-def monitor_trees(purchases: DataFrame, trees: DataFrame, workspace: Workspace) -> DataFrame:
+@job
+def monitor_trees(
+    spark: SparkSession, data_dir: str, arrivals: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep `monthly_confusion` current: true and false positives and negatives per state and month.
 
     A vehicle counts once however far apart its repeats arrive, and a late purchase counts in its own month.
-    That rules out a watermark, so the state holds one key per vehicle; use the RocksDB state store for it.
+    That rules out a watermark, so the stream's state holds one key per vehicle.
     """
-    labelled = with_tree_features(clean(purchases.where(f"{BAD_BUY.has_class} AND purchdate IS NOT NULL")))
-    outcomes = score(labelled, trees, "purchdate").selectExpr(
-        "refid", "vnst", "trunc(date(purchdate), 'month') AS month_start", "actual_label = 1 AS bad", "pred_label = 1 AS flagged"
+    labelled = PURCHASES.stream(spark, arrivals, files_per_batch).where(
+        f"{BAD_BUY.has_class} AND purchdate IS NOT NULL"
     )
+    scored = score(with_tree_features(clean(labelled)), STATE_TREES.read(spark, data_dir), "purchdate")
     totals = (
-        outcomes.dropDuplicates(["refid"])
-        .groupBy(*_KEYS)
+        scored.dropDuplicates(["refid"])
+        .groupBy("vnst", F.expr("trunc(date(purchdate), 'month') AS month_start"))
         .agg(
-            F.expr("count_if(flagged AND bad) AS true_pos"),
-            F.expr("count_if(flagged AND NOT bad) AS false_pos"),
-            F.expr("count_if(NOT flagged AND NOT bad) AS true_neg"),
-            F.expr("count_if(NOT flagged AND bad) AS false_neg"),
+            F.expr("count_if(pred_label = 1 AND actual_label = 1) AS true_pos"),
+            F.expr("count_if(pred_label = 1 AND actual_label = 0) AS false_pos"),
+            F.expr("count_if(pred_label != 1 AND actual_label = 0) AS true_neg"),
+            F.expr("count_if(pred_label != 1 AND actual_label = 1) AS false_neg"),
         )
     )
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        # A batch brings totals, not increments, so storing it twice does no harm.
-        workspace.save(TABLE, upsert(workspace.read(TABLE), cut_lineage(changed), _KEYS))
-
-    workspace.save_once(TABLE, lambda: local_table(workspace.spark, [], totals.schema.toDDL()))
-    update_stream(totals, workspace, TABLE, store)
-    return workspace.read(TABLE)
+    return replace_stream(totals, Workspace.for_job(spark, "tree_monitor", output_dir), "monthly_confusion")

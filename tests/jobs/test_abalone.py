@@ -35,7 +35,9 @@ def snapped(rmse: float) -> float:
 
 
 def test_whole_table(spark, data):
-    assert_same_rows(ring_models.whole_table(spark, data.dir), estimates(textbook.least_squares(complete_samples(data), RINGS)))
+    assert_same_rows(
+        ring_models.whole_table(spark, data.dir), estimates(textbook.least_squares(complete_samples(data), RINGS))
+    )
 
 
 def test_each_region_equals_a_separate_fit(spark, data):
@@ -55,7 +57,9 @@ def test_each_site_equals_a_separate_fit(spark, data):
 
 def test_every_copy_equals_the_whole_table(spark, data):
     terms = estimates(textbook.least_squares(complete_samples(data), RINGS))
-    assert_same_rows(ring_models.replicated(spark, data.dir), [{"distkey": k} | term for k in range(1, 65) for term in terms])
+    assert_same_rows(
+        ring_models.replicated(spark, data.dir), [{"distkey": k} | term for k in range(1, 65) for term in terms]
+    )
 
 
 def test_pooled_errors_equal_those_of_scored_rows(spark, data):
@@ -67,7 +71,13 @@ def test_pooled_errors_equal_those_of_scored_rows(spark, data):
         rmse_own = snapped(own.rmse) if own.n > len(own.terms) else None
         error_ratio = rmse_own / rmse_pooled if rmse_own is not None and rmse_pooled else None
         expected.append(
-            {"region_no": int(region), "n": own.n, "rmse_pooled": rmse_pooled, "rmse_own": rmse_own, "error_ratio": error_ratio}
+            {
+                "region_no": int(region),
+                "n": own.n,
+                "rmse_pooled": rmse_pooled,
+                "rmse_own": rmse_own,
+                "error_ratio": error_ratio,
+            }
         )
     assert_same_rows(ring_models.pooled_against_regional(spark, data.dir), expected)
 
@@ -78,9 +88,13 @@ def test_bootstrap_equals_refits_on_repeated_rows(spark, data):
     cumulative = list(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(20)))
     refits = []
     for replicate in range(1, 65):
-        counts = np.searchsorted(cumulative, [textbook.draw(replicate, key) for key in samples["sample_id"]], side="right")
+        counts = np.searchsorted(
+            cumulative, [textbook.draw(replicate, key) for key in samples["sample_id"]], side="right"
+        )
         if counts.sum():
-            refits.append(textbook.LeastSquares(samples.iloc[np.repeat(range(len(samples)), counts)], RINGS, whole.levels))
+            refits.append(
+                textbook.LeastSquares(samples.iloc[np.repeat(range(len(samples)), counts)], RINGS, whole.levels)
+            )
     expected = []
     for term in whole.terms if whole else []:
         values = [refit.estimates[term] for refit in refits if refit.kept == whole.terms]
@@ -99,7 +113,9 @@ def test_unpacking_inverts_packing(spark, data):
         "FROM abalone_samples WHERE site_id IS NOT NULL"
     )
     expected = [
-        {"site_id": sample["site_id"], "row_no": sample["row_no"]} | {name: textbook.number(sample[name]) for name in MEASURES}
+        {"site_id": sample["site_id"], "row_no": sample["row_no"]} | {
+            name: textbook.number(sample[name]) for name in MEASURES
+        }
         for sample in samples
     ]
     assert_same_rows(preparation.unpack_measures(preparation.packed_matrices(spark, data.dir)), expected)

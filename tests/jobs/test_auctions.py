@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitloom.jobs.auctions import bad_buys, buyers, preparation, reports
-from fitloom.jobs.auctions.duckdb_sql import CLEAN_PURCHASES, FEATURE_ROWS, LARGE_STATE_ROWS, SORTED_POSITIONS, UPDATED_PURCHASES
+from fitloom.jobs.auctions.duckdb_sql import (
+    CLEAN_PURCHASES,
+    FEATURE_ROWS,
+    LARGE_STATE_ROWS,
+    SORTED_POSITIONS,
+    UPDATED_PURCHASES,
+)
 from fitloom.jobs.auctions.tables import BAD_BUY, PURCHASES
 from fitloom.models.spec import ModelSpec
 from fitloom.sources.workspace import Workspace
@@ -20,7 +26,9 @@ FEATURES = list(BAD_BUY.features)
 
 
 def large_states(data):
-    rows = data.frame(f"FROM ({FEATURE_ROWS}) WHERE isbadbuy IN (0, 1) AND vnst IN (SELECT vnst FROM ({LARGE_STATE_ROWS}))")
+    rows = data.frame(
+        f"FROM ({FEATURE_ROWS}) WHERE isbadbuy IN (0, 1) AND vnst IN (SELECT vnst FROM ({LARGE_STATE_ROWS}))"
+    )
     return rows.dropna(subset=FEATURES).groupby("vnst")
 
 
@@ -28,7 +36,12 @@ def tree_of(rows) -> dict[int, dict]:
     grown = textbook.balanced_tree(rows[FEATURES].to_numpy(float), rows["isbadbuy"].to_numpy())
     return {
         node_no: {"node_no": node_no, "feature": None if node.feature is None else FEATURES[node.feature]}
-        | {"threshold": node.threshold, "n_good": node.counts[0], "n_bad": node.counts[1], "node_class": node.node_class}
+        | {
+            "threshold": node.threshold,
+            "n_good": node.counts[0],
+            "n_bad": node.counts[1],
+            "node_class": node.node_class,
+        }
         for node_no, node in grown.items()
     }
 
@@ -46,7 +59,11 @@ def test_trees_equal_those_grown_in_full_and_then_pruned(spark, data):
 def test_confusion_matrices_add_up_the_leaves(spark, data, tmp_path):
     expected = [
         {"vnst": state, "actual_label": actual, "pred_label": predicted, "class_rows": tree[1][count]}
-        | {"n": sum(node[count] for node in tree.values() if node["feature"] is None and node["node_class"] == predicted)}
+        | {
+            "n": sum(
+                node[count] for node in tree.values() if node["feature"] is None and node["node_class"] == predicted
+            )
+        }
         for state, tree in state_trees(data).items()
         for actual, count in enumerate(("n_good", "n_bad"))
         for predicted in (0, 1)
@@ -64,7 +81,10 @@ def test_holdout_trees_see_only_the_training_vehicles(spark, data):
         tree = tree_of(vehicles[trains])
         for name, side in (("train", vehicles[trains]), ("test", vehicles[~trains])):
             for label in (0, 1):
-                hits = [textbook.majority([tree], row) == label for row in side[side["isbadbuy"] == label].to_dict("records")]
+                hits = [
+                    textbook.majority([tree], row) == label
+                    for row in side[side["isbadbuy"] == label].to_dict("records")
+                ]
                 expected.append(
                     {"vnst": state, "split_name": name, "actual_label": label}
                     | {"n_rows": len(hits), "n_correct": sum(hits), "recall": sum(hits) / len(hits) if hits else None}
@@ -78,7 +98,7 @@ def test_buyer_effects_equal_a_regression_on_buyer_centred_rows(spark, data):
     spec = ModelSpec("vehbcost", ("byrno", *buyers.COST_SLOPES.values()), ("byrno",))
     by_buyer = textbook.complete(data.frame(CLEAN_PURCHASES), spec).astype({name: float for name in spec.measures})
     by_buyer = by_buyer.groupby("byrno")[list(spec.measures)]
-    centred = by_buyer.transform(lambda column: column - column.mean()).to_numpy(float)
+    centred = np.vstack([np.empty((0, len(spec.measures))), *(rows - rows.mean() for _, rows in by_buyer)])
     kept = []
     for position in range(len(spec.numeric)):
         if len(centred) and np.linalg.matrix_rank(centred[:, [*kept, position]]) > len(kept):
@@ -86,7 +106,11 @@ def test_buyer_effects_equal_a_regression_on_buyer_centred_rows(spark, data):
     slopes = dict(zip(kept, np.linalg.lstsq(centred[:, kept], centred[:, -1])[0].tolist()))
     expected = [
         {"byrno": int(buyer), "n": len(rows)}
-        | {"intercept": float(rows["vehbcost"].mean() - sum(slope * rows.iloc[:, i].mean() for i, slope in slopes.items()))}
+        | {
+            "intercept": float(
+                rows["vehbcost"].mean() - sum(slope * rows.iloc[:, i].mean() for i, slope in slopes.items())
+            )
+        }
         | {name: slopes.get(i) for i, name in enumerate(buyers.COST_SLOPES)}
         for buyer, rows in by_buyer
     ]
@@ -96,7 +120,8 @@ def test_buyer_effects_equal_a_regression_on_buyer_centred_rows(spark, data):
 def test_approximate_summary_stays_within_its_error(spark, data):
     groups = data.rows("""
         SELECT vnst, column_name, list(value) AS found
-        FROM (SELECT vnst, vehodo::double AS vehodo, vehbcost, warrantycost::double AS warrantycost FROM auction_purchases)
+        FROM (SELECT vnst, vehodo::double AS vehodo, vehbcost, warrantycost::double AS warrantycost
+              FROM auction_purchases)
         UNPIVOT (value FOR column_name IN (vehodo, vehbcost, warrantycost)) WHERE isfinite(value) GROUP BY ALL""")
     summaries = {(row["vnst"], row["column_name"]): row for row in rows_of(reports.state_summary(spark, data.dir))}
     assert len(summaries) == len(groups)
@@ -112,7 +137,9 @@ def test_approximate_summary_stays_within_its_error(spark, data):
 
 
 def test_segments_add_up_and_are_balanced_without_a_hot_key(spark, data):
-    purchases, segments = data.rows("SELECT vnst, refid FROM auction_purchases"), rows_of(reports.segment_balance(spark, data.dir))
+    purchases, segments = data.rows("SELECT vnst, refid FROM auction_purchases"), rows_of(
+        reports.segment_balance(spark, data.dir)
+    )
     most_copies = max(Counter(row["refid"] for row in purchases).values(), default=0)
     for layout in ("vnst", "refid", "even"):
         own = [segment for segment in segments if segment["layout"] == layout]

@@ -73,7 +73,9 @@ def test_refresh_that_stopped_after_the_append_can_be_retried(spark, small_data,
 
     assert_same_rows(retried, fuel_economy.refresh_models(spark, small_data.dir))
     car_ids = [car["car_id"] for car in rows_of(Workspace(spark, tmp_path).read("cars"))]
-    assert len(set(car_ids)) == len(car_ids) == len(small_data.rows("FROM car_specs")) + len(small_data.rows(LOADED_CARS))
+    assert len(set(car_ids)) == len(car_ids) == len(small_data.rows("FROM car_specs")) + len(
+        small_data.rows(LOADED_CARS)
+    )
 
 
 def test_load_accounts_for_every_line_and_names_the_table(spark, small_data, tmp_path):

@@ -73,7 +73,9 @@ def test_professional_odds(spark, data):
         if fit:
             estimate, std_error = float(fit[0][position]), float(fit[1][position])
             p = math.erfc(abs(estimate / std_error) / math.sqrt(2))
-            figures = dict(zip(figures, (estimate, std_error, estimate / std_error, p * (p >= 1e-9), math.exp(estimate))))
+            figures = dict(
+                zip(figures, (estimate, std_error, estimate / std_error, p * (p >= 1e-9), math.exp(estimate)))
+            )
         outcome = {"n": len(persons), "log_likelihood": fit and fit[2], "status": "ok" if fit else "no_fit"}
         expected.append({"term": term} | figures | outcome)
     assert_same_rows(wage_models.professional_odds(spark, data.dir), expected)

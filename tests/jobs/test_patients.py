@@ -24,7 +24,9 @@ def held_out(train, test) -> dict:
         "n_test": len(test),
         "n_scored": len(scored),
         "rmse": mean_square and math.sqrt(mean_square),
-        "r_square": float(1 - mean_square / scored[COST.label].var(ddof=0)) if scored[COST.label].nunique() > 1 else None,
+        "r_square": float(
+            1 - mean_square / scored[COST.label].var(ddof=0)
+        ) if scored[COST.label].nunique() > 1 else None,
     }
 
 
@@ -49,6 +51,21 @@ def test_cross_validation_equals_five_separate_fits(spark, data):
     assert_same_rows(cost_model.cross_validation(spark, data.dir), expected)
 
 
+def test_each_hospital_is_scored_by_its_own_model(spark, data):
+    expected = []
+    for hospital, patients in drawn_patients(data).groupby("hospital_no"):
+        train, test = patients[patients["draw"] < 0.2], patients[patients["draw"] >= 0.2]
+        if fit := textbook.least_squares(train, COST):
+            has_spare_rows = fit.n > len(fit.terms)
+            tested = held_out(train, test if has_spare_rows else test[:0])
+            expected.append(
+                {"hospital_no": int(hospital), "status": "ok" if has_spare_rows else "too_few", "n_train": fit.n}
+                | {"train_r_square": fit.r_square if has_spare_rows else None, "n_scored": tested["n_scored"]}
+                | {"test_rmse": tested["rmse"], "test_r_square": tested["r_square"]}
+            )
+    assert_same_rows(cost_model.by_hospital(spark, data.dir), expected)
+
+
 def test_new_model_is_appended_once(spark, data, tmp_path):
     registry, fit = data.rows("FROM cost_model_terms"), textbook.least_squares(drawn_patients(data), COST)
     if fit:

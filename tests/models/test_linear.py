@@ -37,8 +37,12 @@ def estimates(model) -> dict:
 
 def test_summary_agrees_with_mllib(spark, points):
     rows = spark.createDataFrame(points)
-    theirs = GeneralizedLinearRegression(labelCol="y").fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows))
-    figures = zip([*theirs.coefficients, theirs.intercept], theirs.summary.coefficientStandardErrors, theirs.summary.pValues)
+    theirs = GeneralizedLinearRegression(labelCol="y").fit(
+        VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    )
+    figures = zip(
+        [*theirs.coefficients, theirs.intercept], theirs.summary.coefficientStandardErrors, theirs.summary.pValues
+    )
     expected = [
         {"term": term, "estimate": float(estimate), "std_error": std_error, "p_value": p_value}
         for term, (estimate, std_error, p_value) in zip(("a", "b", "intercept"), figures)
@@ -60,7 +64,9 @@ def test_a_huge_mean_costs_no_precision(spark, points, either_lookup, by):
     expected = []
     for key, rows in points.groupby(by) if by else [((), points)]:
         fit = textbook.LeastSquares(rows.assign(a=rows["a"] - rows["a"].iloc[0]), WITH_LEVELS)
-        expected += [dict(zip(by, map(int, key))) | {"term": term, "estimate": fit.estimates[term]} for term in fit.terms[1:]]
+        expected += [
+            dict(zip(by, map(int, key))) | {"term": term, "estimate": fit.estimates[term]} for term in fit.terms[1:]
+        ]
     assert_same_rows(found.select(*by, "term", "estimate"), expected, tolerance=1e-6)
 
 
@@ -83,7 +89,9 @@ def test_degenerate_groups_do_not_fail_the_job(table):
     rows = table("g string, a double, b double, y double", [(g, *row) for g in groups for row in groups[g]])
     models = {model.g: model for model in fit_least_squares(rows, PLAIN, ["g"]).collect()}
     assert set(models) == set(groups) - {"incomplete"}
-    assert [(term.estimate, term.std_error) for term in models["one row"].terms] == [(3, None), (None, None), (None, None)]
+    assert [(term.estimate, term.std_error) for term in models["one row"].terms] == [
+        (3, None), (None, None), (None, None)
+    ]
     assert (models["exact"].r_square, models["exact"].rmse) == (1, 0)
     assert models["constant"].r_square is None
     assert [term.estimate for term in models["constant"].terms] == [0.1, 0, 0]
@@ -124,20 +132,31 @@ def test_fixed_effects_equal_a_fit_with_dummy_columns(spark, points):
 
 
 def test_each_stored_model_uses_only_its_own_terms(spark, table, either_lookup):
-    terms = [(1, "intercept", 1.0), (1, "a", 2.0), (1, "other", 9.0), (5, "code=2", 0.0), (5, "code=10", 4.0), (5, "b", 0.0)]
+    terms = [
+        (1, "intercept", 1.0), (1, "a", 2.0), (1, "other", 9.0), (5, "code=2", 0.0), (5, "code=10", 4.0), (5, "b", 0.0)
+    ]
     models = stored_models(table("model_id bigint, term string, estimate double", terms))
-    rows = table("id int, a double, code int, b double", [(1, 3.0, 10, 1.0), (2, None, 2, 1.0), (3, 1.0, 7, 1.0), (4, 1e308, 2, math.inf)])
+    rows = table(
+        "id int, a double, code int, b double",
+        [(1, 3.0, 10, 1.0), (2, None, 2, 1.0), (3, 1.0, 7, 1.0), (4, 1e308, 2, math.inf)],
+    )
     predictions = {1: [7.0, None, 3.0, None], 5: [4.0, 0.0, None, None]}
-    expected = [{"id": i + 1, "model_id": model, "prediction": own[i]} for model, own in predictions.items() for i in range(4)]
+    expected = [
+        {"id": i + 1, "model_id": model, "prediction": own[i]} for model, own in predictions.items() for i in range(4)
+    ]
     assert_same_rows(predict_with_each(rows, models, WITH_LEVELS).select(*expected[0]), expected)
 
     register_sql_scorer("score", models, WITH_LEVELS, dict(rows.dtypes))
-    in_sql = rows.selectExpr("*", "explode(array(1, 5, 6)) AS model_id").selectExpr("id", "model_id", "score(model_id, a, code, b) AS prediction")
+    in_sql = rows.selectExpr("*", "explode(array(1, 5, 6)) AS model_id").selectExpr(
+        "id", "model_id", "score(model_id, a, code, b) AS prediction"
+    )
     assert_same_rows(in_sql, expected + [{"id": i + 1, "model_id": 6, "prediction": None} for i in range(4)])
 
 
 def test_levels_are_numbered_by_code_point(table, either_lookup):
-    levels = category_levels(table("c string, never string", [(v, None) for v in ("😀", "ｚ", "a", "B", "", "a", None)]), ["c", "never"])
+    levels = category_levels(
+        table("c string, never string", [(v, None) for v in ("😀", "ｚ", "a", "B", "", "a", None)]), ["c", "never"]
+    )
     found = [(row.level_value, row.n, row.is_baseline) for row in levels.orderBy("level_no").collect()]
     assert found == [("", 1, True), ("B", 1, False), ("a", 2, False), ("ｚ", 1, False), ("😀", 1, False)]
 

@@ -10,8 +10,9 @@ import pytest
 from fitloom.models.trees import forest
 from fitloom.models.trees.growth import TASK_VALUES_SETTING, fit_trees
 from fitloom.models.trees.leaf_rules import leaf_rules
+from fitloom.models.trees.linked import BROADCAST_NODES_SETTING
 from fitloom.models.trees.spec import ClassifierSpec, GrowthRule
-from fitloom.models.trees.voting import BROADCAST_NODES_SETTING, vote
+from fitloom.models.trees.voting import vote
 from fitloom.models.trees.walk import predict_with_trees
 from tests.support import textbook
 from tests.support.tables import assert_same_rows, rows_of
@@ -27,11 +28,25 @@ NODE_SCHEMA = "tree_no int, node_no bigint, feature string, threshold double, no
 # Made up for the tests: trees that are damaged in every way that stops a walk.
 DAMAGED_NODES = [
     *[(1, 1, "a", 1.0, 5), (1, 2, None, None, 2), (1, 3, "b", 0.0, 9), (1, 7, None, None, 2), (1, 12, None, None, 5)],
-    *[(2, 1, "b", 0.0, 9), (2, 2, "unknown", 1.0, 5), (2, 3, "a", math.nan, 2), (2, 4, None, None, 9), (2, 6, None, None, 9)],
+    *[
+        (2, 1, "b", 0.0, 9),
+        (2, 2, "unknown", 1.0, 5),
+        (2, 3, "a", math.nan, 2),
+        (2, 4, None, None, 9),
+        (2, 6, None, None, 9),
+    ],
     *[(3, 2, None, None, 2), (3, 0, None, None, 2)],
     *[(4, 2 ** (depth + 1) - 1, "a", float(depth), 5 + 4 * (depth % 2)) for depth in range(63)],
 ]
-ODD_ROWS = [(1, 1.0, 0.0), (2, 2.0, 0.0), (3, 8.0, 1.0), (4, None, 1.0), (5, 16.5, math.nan), (6, math.inf, None), (7, 99.0, -1.0)]
+ODD_ROWS = [
+    (1, 1.0, 0.0),
+    (2, 2.0, 0.0),
+    (3, 8.0, 1.0),
+    (4, None, 1.0),
+    (5, 16.5, math.nan),
+    (6, math.inf, None),
+    (7, 99.0, -1.0),
+]
 
 
 @pytest.fixture
@@ -46,10 +61,14 @@ def points():
     ).astype(dict.fromkeys(FEATURES, "int32"))
 
 
-@pytest.mark.parametrize(("task_rows", "feature_type"), [(1_000, "int"), (1_000, "double"), (120, "int"), (200, "double")])
+@pytest.mark.parametrize(
+    ("task_rows", "feature_type"), [(1_000, "int"), (1_000, "double"), (120, "int"), (200, "double")]
+)
 def test_pruned_trees_equal_a_plain_recursion(spark, points, configure, task_rows, feature_type):
     configure(TASK_VALUES_SETTING, task_rows * len(FEATURES))
-    rows = spark.createDataFrame(points).selectExpr("g", "y", *(f"{feature_type}({name}) AS {name}" for name in FEATURES))
+    rows = spark.createDataFrame(points).selectExpr(
+        "g", "y", *(f"{feature_type}({name}) AS {name}" for name in FEATURES)
+    )
     expected = [
         {"g": own["g"].iloc[0], "node_no": node_no, "feature": None if node.feature is None else FEATURES[node.feature]}
         | {"threshold": node.threshold, "node_class": node.node_class, "class_counts": list(node.counts)}
@@ -69,7 +88,9 @@ def test_a_forest_does_not_depend_on_how_much_fits_a_task(spark, points, configu
 @pytest.mark.parametrize("task_rows", [1, 1_000])
 def test_nodes_that_cannot_be_split_are_leaves_and_ties_go_to_the_lowest_class(table, configure, task_rows):
     configure(TASK_VALUES_SETTING, task_rows)
-    rows = [("pure", a, 1) for a in range(30)] + [("constant", 3, int(a < 25)) for a in range(30)] + [("unusable", None, 1)]
+    rows = [("pure", a, 1) for a in range(30)] + [
+        ("constant", 3, int(a < 25)) for a in range(30)
+    ] + [("unusable", None, 1)]
     nodes = fit_trees(table("g string, a int, y int", rows), replace(TWO_CLASSES, features=("a",)), PRUNED, ["g"])
     assert {(node.g, node.node_no, node.feature, node.node_class) for node in nodes.collect()} == {
         ("pure", 1, None, 1),
@@ -87,7 +108,9 @@ def test_a_full_tree_separates_even_adjacent_doubles(table):
 def test_walks_stop_where_a_tree_or_a_row_is_damaged(table, either_lookup):
     nodes = table(NODE_SCHEMA, DAMAGED_NODES)
     trees = textbook.trees_of(rows_of(nodes), "tree_no")
-    rows = table("tree_no int, id int, a double, b double", [(tree_no, *row) for tree_no in range(1, 6) for row in ODD_ROWS])
+    rows = table(
+        "tree_no int, id int, a double, b double", [(tree_no, *row) for tree_no in range(1, 6) for row in ODD_ROWS]
+    )
     expected = []
     for row in rows_of(rows):
         tree = trees.get(row["tree_no"], {})
@@ -106,7 +129,9 @@ def test_votes_of_nested_forests(table, configure, broadcast_nodes):
             voters = [tree for tree_no, tree in trees.items() if tree_no <= size and 1 in tree]
             winner = textbook.majority(voters, row)
             n_votes = sum(textbook.majority([tree], row) == winner for tree in voters)
-            expected.append({"id": row["id"], "forest_size": size, "pred_label": winner, "n_votes": n_votes, "n_trees": len(voters)})
+            expected.append(
+                {"id": row["id"], "forest_size": size, "pred_label": winner, "n_votes": n_votes, "n_trees": len(voters)}
+            )
     assert_same_rows(vote(rows, nodes, ["a", "b"], ["id"], sizes=[4, 1, 2]), expected)
 
 
@@ -117,9 +142,14 @@ def test_out_of_bag_votes_come_from_the_trees_whose_sample_lacks_the_row(spark,
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, BAGGING)
     trees, drawn = textbook.trees_of(rows_of(nodes), "tree_no"), BAGGING.draw(rows).toPandas()
     in_bag = set(zip(drawn["tree_no"], drawn["id"]))
-    assert {tree_no: sum(tree[1]["class_counts"]) for tree_no, tree in trees.items()} == dict(drawn.groupby("tree_no")["times_drawn"].sum())
+    assert {tree_no: sum(tree[1]["class_counts"]) for tree_no, tree in trees.items()} == dict(
+        drawn.groupby("tree_no")["times_drawn"].sum()
+    )
     expected = [
-        {"id": row["id"], "pred_label": textbook.majority([trees[t] for t in trees if (t, row["id"]) not in in_bag], row)}
+        {
+            "id": row["id"],
+            "pred_label": textbook.majority([trees[t] for t in trees if (t, row["id"]) not in in_bag], row),
+        }
         for row in rows_of(rows)
     ]
     assert_same_rows(forest.out_of_bag_votes(rows, nodes, THREE_CLASSES, BAGGING).select("id", "pred_label"), expected)
@@ -129,14 +159,19 @@ def test_planted_features_outrank_noise(spark, points):
     rows, bagging = spark.createDataFrame(points), replace(BAGGING, trees=20)
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, bagging)
     shares = {row.feature: row.gini_share for row in forest.impurity_importance(nodes, FEATURES).collect()}
-    drops = {row.feature: row.accuracy_drop for row in forest.permutation_importance(rows, nodes, THREE_CLASSES, "id", bagging).collect()}
+    drops = {
+        row.feature: row.accuracy_drop
+        for row in forest.permutation_importance(rows, nodes, THREE_CLASSES, "id", bagging).collect()
+    }
     assert shares["a"] > 0.3 > 0.1 > shares["flag"]
     assert drops["a"] > 0.2 > 0.05 > abs(drops["flag"])
 
 
 @pytest.mark.parametrize("max_nodes", [1, 1_000])
 def test_rules_keep_the_tightest_bounds_of_reachable_leaves(table, max_nodes):
-    nested = [(5, 1, "a", 9.0, 0), (5, 2, "a", 1.0, 0), (5, 5, "a", 4.0, 0), (5, 10, None, None, 1), (6, 1, None, None, 1)]
+    nested = [
+        (5, 1, "a", 9.0, 0), (5, 2, "a", 1.0, 0), (5, 5, "a", 4.0, 0), (5, 10, None, None, 1), (6, 1, None, None, 1)
+    ]
     rules = leaf_rules(table(NODE_SCHEMA, DAMAGED_NODES + nested), ["tree_no"], max_nodes)
     assert set(map(tuple, rules.collect())) == {
         (1, 2, "a", None, 1.0, 1, 2),

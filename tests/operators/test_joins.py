@@ -17,7 +17,9 @@ from tests.support.tables import assert_same_rows, physical_plan
     ],
 )
 def test_null_is_a_group_key_like_any_other(table, either_lookup, how, expected):
-    rows, per_group = table("g string", [("a",), ("A",), (None,)]), table("g string, n int", [("a", 1), (None, 2), ("", 3)])
+    rows, per_group = table("g string", [("a",), ("A",), (None,)]), table(
+        "g string, n int", [("a", 1), (None, 2), ("", 3)]
+    )
     assert set(map(tuple, look_up(rows, per_group, ["g"], how).collect())) == expected
 
 

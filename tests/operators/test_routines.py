@@ -40,7 +40,9 @@ def test_large_groups_are_scored_in_pieces_and_groups_without_a_model_drop_out(t
 
     rows = table("g string, v int", ROWS)
     models = fit_by_group(rows.where("g IS DISTINCT FROM 'one'"), ["g"], lambda group: group["v"].mean())
-    scored = score_by_group(rows, models, ["g"], centre, "centred double, piece_rows int", split_large_groups=True, max_rows=40)
+    scored = score_by_group(
+        rows, models, ["g"], centre, "centred double, piece_rows int", split_large_groups=True, max_rows=40
+    )
     expected = [{"g": g, "centred": v - {"big": 29.5, None: 2.0}[g]} for g, v in ROWS if g != "one"]
     assert_same_rows(scored.drop("piece_rows"), expected)
     assert scored.where("piece_rows > 40").isEmpty()
@@ -71,6 +73,10 @@ def test_a_fold_sees_rows_in_order_across_batches(table, configure):
 def test_merging_runs_equals_folding_in_one_go(table, many_partitions):
     rng = random.Random(3)
     labels = {1: [1] * 150, 2: [0] * 20 + [1] * 130 + [None] + [1] * 50, 3: rng.choices([0, 1, 1, None], k=90), 4: [1]}
-    purchases = [(buyer, refid, rng.uniform(1, 9), label) for buyer in labels for refid, label in enumerate(labels[buyer])]
+    purchases = [
+        (buyer, refid, rng.uniform(1, 9), label) for buyer in labels for refid, label in enumerate(labels[buyer])
+    ]
     rows = table("byrno bigint, refid bigint, vehbcost double, isbadbuy int", purchases)
-    assert_same_rows(*(fold_by_group(rows, ["byrno"], ["refid"], fold) for fold in (HISTORY, replace(HISTORY, merge=None))))
+    assert_same_rows(
+        *(fold_by_group(rows, ["byrno"], ["refid"], fold) for fold in (HISTORY, replace(HISTORY, merge=None)))
+    )

@@ -17,7 +17,9 @@ def test_every_stratum_trains_exactly_its_share_rounded_down(table):
 def test_membership_depends_on_the_seed_but_not_on_partitioning(spark):
     def training_ids(partitions, seed):
         rows = spark.range(300).selectExpr("id", "id % 3 AS label").repartition(partitions)
-        return {row.id for row in stratified_split(rows, "id", ["label"], 0.5, seed).collect() if row.split_name == "train"}
+        return {
+            row.id for row in stratified_split(rows, "id", ["label"], 0.5, seed).collect() if row.split_name == "train"
+        }
 
     assert training_ids(1, seed=1) == training_ids(7, seed=1) != training_ids(7, seed=2)
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from fitloom.jobs.abalone import preparation as abalone
+from fitloom.jobs.abalone.duckdb_sql import INFERRED_COLUMNS
 from fitloom.jobs.auctions import preparation as auctions
 from fitloom.jobs.auctions.duckdb_sql import LOADED_PURCHASES
 from fitloom.jobs.land_cover import preparation as patches
@@ -17,7 +18,9 @@ FORMAT = LineFormat({"id": "int", "note": "string"}, header=True, quoting=True)
 
 def write_feed(data, feed: str, folder: Path) -> str:
     folder.mkdir()
-    for file in data.rows(f"SELECT file_id, list(line ORDER BY line_no) AS lines FROM delivery_lines WHERE feed = '{feed}' GROUP BY 1"):
+    for file in data.rows(
+        f"SELECT file_id, list(line ORDER BY line_no) AS lines FROM delivery_lines WHERE feed = '{feed}' GROUP BY 1"
+    ):
         (folder / f"{file['file_id']}.csv").write_text("".join(f"{line}\n" for line in file["lines"]), encoding="utf-8")
     return str(folder)
 
@@ -49,7 +52,9 @@ def test_without_quoting_a_quote_is_ordinary_text(table):
 
 
 def test_a_single_value_decides_the_type(table):
-    texts = table("a string, b string, c string, d string", [("1", "1", "1", None)] * 50 + [(" -2 ", "2147483648", "1e3", None)])
+    texts = table(
+        "a string, b string, c string, d string", [("1", "1", "1", None)] * 50 + [(" -2 ", "2147483648", "1e3", None)]
+    )
     assert infer_types(texts) == {"a": "int", "b": "double", "c": "string", "d": "string"}
 
 
@@ -78,6 +83,11 @@ def test_patch_files(spark, small_data, tmp_path):
     assert_same_rows(patches.load_files(spark, folder), small_data.rows(LOADED_PATCHES))
 
 
+def test_shellfish_files(spark, small_data, tmp_path):
+    folder = write_feed(small_data, "abalone", tmp_path / "files")
+    assert_same_rows(abalone.load_untyped_files(spark, folder), small_data.rows(INFERRED_COLUMNS))
+
+
 def test_untyped_files_are_typed_named_and_described(spark, tmp_path):
     (tmp_path / "samples.txt").write_text("F,0.5,1,x,NA,1,1,1,7\nNA,1.5,2,3,,1,1,1,9\ntoo,short\n")
     report = sorted(map(tuple, abalone.load_untyped_files(spark, str(tmp_path)).collect()))

@@ -92,7 +92,8 @@ _DAMAGE = """
     UPDATE forest_tree_nodes SET threshold = 'nan' WHERE node_no % 97 = 0;
     UPDATE forest_tree_nodes SET feature = 'colour' WHERE node_no % 89 = 0;
     DELETE FROM forest_tree_nodes WHERE node_no % 83 = 0 OR (tree_no = 3 AND node_no = 1) OR tree_no > 12;
-    INSERT INTO forest_tree_nodes VALUES (0, 1, 2, NULL, NULL, 1), (7, -4, 1, NULL, NULL, -9), (7, 0, 1, NULL, NULL, 12);
+    INSERT INTO forest_tree_nodes VALUES
+        (0, 1, 2, NULL, NULL, 1), (7, -4, 1, NULL, NULL, -9), (7, 0, 1, NULL, NULL, 12);
 """
 
 

@@ -38,5 +38,7 @@ def _close(found, wanted, tolerance: float) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance / 100) or (math.isnan(found) and math.isnan(wanted))
+        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance / 100) or (
+            math.isnan(found) and math.isnan(wanted)
+        )
     return found == wanted

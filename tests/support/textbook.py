@@ -75,7 +75,9 @@ class LeastSquares:
         columns = {"intercept": np.ones(len(rows))}
         for name in self.spec.predictors:
             if name in self.levels:
-                columns |= {f"{name}={_spelt(level)}": (rows[name] == level).to_numpy(float) for level in self.levels[name][1:]}
+                columns |= {
+                    f"{name}={_spelt(level)}": (rows[name] == level).to_numpy(float) for level in self.levels[name][1:]
+                }
             else:
                 columns[name] = rows[name].to_numpy(float)
         return pd.DataFrame(columns)
@@ -85,7 +87,9 @@ class LeastSquares:
         return rows[np.all([rows[name].isin(levels) for name, levels in self.levels.items()], axis=0)]
 
     def errors(self, rows: pd.DataFrame) -> np.ndarray:
-        return rows[self.spec.label].to_numpy(float) - self.design(rows)[self.kept].to_numpy() @ list(self.estimates.values())
+        return rows[self.spec.label].to_numpy(float) - self.design(rows)[self.kept].to_numpy() @ list(
+            self.estimates.values()
+        )
 
     def summary(self) -> list[dict]:
         return [
@@ -184,7 +188,9 @@ def balanced_tree(x: np.ndarray, y: np.ndarray, min_split=20, min_leaf=7, max_de
             is_low = x[rows, split[0]] <= split[1]
             (low_cost, low), (high_cost, high) = grow(2 * node_no, rows[is_low]), grow(2 * node_no + 1, rows[~is_low])
             if split_cost + low_cost + high_cost < min(good, bad):
-                return split_cost + low_cost + high_cost, {node_no: TreeNode(counts, int(bad > good), *split)} | low | high
+                return split_cost + low_cost + high_cost, {
+                    node_no: TreeNode(counts, int(bad > good), *split)
+                } | low | high
         return min(good, bad), {node_no: TreeNode(counts, int(bad > good))}
 
     return grow(1, np.arange(len(y)))[1]

@@ -35,7 +35,11 @@ def evaluate(table):
             [None, "", " ", "NULL", "2147483648", "1.0", "1e3", "\t1", "1\n", "١٢", "- 1", "1 2"],
         ),
         ("bigint", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808"]),
-        ("double", {" -1.50 ": -1.5, "3": 3.0, "1" + "0" * 30: 1e30}, ["1.", ".5", "1e3", "NaN", "Infinity", "1d", "9" * 400]),
+        (
+            "double",
+            {" -1.50 ": -1.5, "3": 3.0, "1" + "0" * 30: 1e30},
+            ["1.", ".5", "1e3", "NaN", "Infinity", "1d", "9" * 400],
+        ),
         (
             "timestamp_ntz",
             {"2024-02-29": datetime.datetime(2024, 2, 29)},

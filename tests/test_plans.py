@@ -59,4 +59,6 @@ def test_numbering_a_whole_table_uses_no_single_partition(spark, small_data):
 
 
 def test_scans_read_only_the_columns_in_use(spark, small_data):
-    assert "ReadSchema: struct<h_state:int,earns:double,hours:double>" in physical_plan(reports.state_wages(spark, small_data.dir))
+    assert "ReadSchema: struct<h_state:int,earns:double,hours:double>" in physical_plan(
+        reports.state_wages(spark, small_data.dir)
+    )
