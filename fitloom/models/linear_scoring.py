@@ -6,7 +6,6 @@ does not list. Predictors that a model does not name play no role for it, nor do
 Models are rows with an array `terms` of (term, estimate), as fitted or from `registry.stored_models`.
 """
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -59,8 +58,8 @@ def register_sql_scorer(
     """
     spark = models.sparkSession
     coefficients = pin(_coefficients(models, spec, [model_key]).withColumnRenamed(model_key, "_key"))
-    view = f"{name}_models_{uuid.uuid4().hex[:8]}"
-    coefficients.createTempView(view)
+    view = f"{name}_models"
+    coefficients.createOrReplaceTempView(view)
     if coefficients.isLocal():
         model = f"try_element_at((SELECT map_from_entries(collect_list(struct(_key, _model))) FROM {view}), _model_id)"
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import name_list, quoted
 from fitloom.functions.values import is_finite
+from fitloom.models.trees.spec import NODE_DEPTH
 from fitloom.operators.joins import join_on
 from fitloom.operators.routines import MAX_GROUP_ROWS, apply_by_group
 
@@ -51,7 +52,7 @@ def _rules_of_tree(tree: pd.DataFrame) -> pd.DataFrame:
 
 def _rules_by_joins(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     leaves = nodes.where("feature IS NULL AND node_no > 1").selectExpr(
-        *map(quoted, by), "node_no", "node_class", "length(bin(node_no)) - 1 AS leaf_depth"
+        *map(quoted, by), "node_no", "node_class", f"{NODE_DEPTH} AS leaf_depth"
     )
     steps = leaves.withColumn("_up", F.expr("explode(sequence(1, leaf_depth))")).selectExpr(
         "*", "shiftright(node_no, _up) AS _ancestor", "getbit(node_no, _up - 1) = 1 AS _above"

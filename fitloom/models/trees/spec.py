@@ -15,6 +15,10 @@ GAIN_TOLERANCE = 1e-12
 # Node numbers double with each level and must fit 63 bits.
 MAX_DEPTH = 62
 
+# Expressions over a node table: a node's number of ancestors, and its training rows.
+NODE_DEPTH = "(length(bin(node_no)) - 1)"
+NODE_ROWS = "aggregate(class_counts, 0L, (total, count) -> total + count)"
+
 
 @dataclass(frozen=True)
 class ClassifierSpec:

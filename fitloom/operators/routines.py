@@ -62,16 +62,22 @@ def fit_by_group(
     `for_large_groups(rows, by)` returns one row per group over `max_rows`; its other columns, as a dict, are
     the model.
     """
+    model = StructType.fromDDL("model binary")
 
     def fit(rows: pd.DataFrame) -> pa.Table:
         return pa.table({"model": [cloudpickle.dumps(routine(rows))]})
 
     def fit_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         fitted = for_large_groups(rows, keys)
-        dump = F.udf(lambda model: cloudpickle.dumps(model.asDict(recursive=True)), "binary", useArrow=False)
-        return fitted.select(*keys, dump(F.struct(*fitted.drop(*keys).columns)).alias("model"))
+        return fitted.mapInArrow(
+            lambda batches: map(pickle_rows, batches), StructType([*df.select(*by).schema, *model])
+        )
+
+    def pickle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pickled = [cloudpickle.dumps(row) for row in batch.drop_columns(list(by)).to_pylist()]
+        return batch.select(by).append_column("model", pa.array(pickled, pa.binary()))
 
-    return _by_group(df, by, fit, StructType.fromDDL("model binary"), for_large_groups and fit_large, max_rows)
+    return _by_group(df, by, fit, model, for_large_groups and fit_large, max_rows)
 
 
 def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], schema: str) -> DataFrame:

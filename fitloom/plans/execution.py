@@ -7,20 +7,33 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql_text import quoted, rows_of
+from fitloom.sources.files import file_size
+
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALL_FILE_BYTES = 32 * 2**20
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine instead of a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage has on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage should have. Spark's default of 200 is meant for a cluster, not one machine."""
+    partitions = spark.conf.get(PARTITIONS_SETTING, "1") if runs_locally(spark) else spark.conf.get(PARTITIONS_SETTING)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores, ahead of costly work per row.
+    """Spread the rows of a few small files, which Spark would read with few tasks, ahead of costly work per row.
 
-    A table of many files already keeps the cluster busy and is not shuffled.
+    Anything larger keeps the cluster busy as it is and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if not df.isStreaming and 0 < len(df.inputFiles()) < cores else df
+    spark, files = df.sparkSession, [] if df.isStreaming else df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and all(file_size(spark, file) < _SMALL_FILE_BYTES for file in files):
+        return df.repartition(cores)
+    return df
 
 
 def evaluate_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

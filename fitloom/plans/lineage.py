@@ -8,6 +8,8 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.plans.execution import runs_locally
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOOKUP_ROWS_SETTING = "spark.fitloom.lookup.maxRows"
 DEFAULT_LOOKUP_ROWS = 100_000
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="fitloom-")
     if not context.getCheckpointDir():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans.execution import run_together
 from fitloom.plans.lineage import fresh_folder
+from fitloom.sources import files
 from fitloom.sources.tables import local_table
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -31,10 +32,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
         self.spark = spark
         self.schema = schema
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(str(location))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.location = self._files.makeQualified(root).toString()
+        self.location = files.qualified(spark, str(location))
         if schema:
             spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [schema, self.location])
 
@@ -82,7 +80,7 @@ class Workspace:
     def drop(self, table: str) -> None:
         """Make a table cease to exist, if it does."""
         if self.exists(table):
-            self._files.create(self._hadoop_path(f"{self._next_folder(table)}/{_DROPPED}")).close()
+            files.touch(self.spark, f"{self._next_folder(table)}/{_DROPPED}")
         if self.schema:
             self._unregister(table)
 
@@ -124,9 +122,7 @@ class Workspace:
         return f"{self.location}/{table}/v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
 
     def _find(self, pattern: str) -> list[str]:
-        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location)
-        found = self._files.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
-        return sorted(found[position].getPath().toString() for position in range(len(found)))
+        return files.find(self.spark, self.location, pattern)
 
     def _unregister(self, table: str) -> None:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [f"{self.schema}.{table}"])

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fitloom.plans.execution import PARTITIONS_SETTING, task_count
 from fitloom.sources.tables import local_table
 from fitloom.sources.workspace import Workspace
 
@@ -49,12 +50,12 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 def _run(writer: DataStreamWriter, workspace: Workspace, table: str) -> None:
     """A query copies the session's settings when it starts, so the defaults are set for that moment only."""
-    settings = workspace.spark.conf
-    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+    settings, defaults = workspace.spark.conf, _STATE_DEFAULTS | {PARTITIONS_SETTING: str(task_count(workspace.spark))}
+    unset = [name for name in defaults if settings.get(name, None) is None]
     writer = writer.option("checkpointLocation", f"{workspace.location}/{table}/progress").trigger(availableNow=True)
     try:
         for name in unset:
-            settings.set(name, _STATE_DEFAULTS[name])
+            settings.set(name, defaults[name])
         query = writer.start()
     finally:
         for name in unset:
