@@ -3,11 +3,13 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from fitloom import jobs, streaming
 from fitloom.session import build_session
+from fitloom.sources.tables import CHECK_INPUTS_SETTING
 
 _OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int}
 
@@ -16,7 +18,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     name, master, rows, result_dir = (options.pop(key) for key in ("job", "master", "show", "result_dir"))
-    result = jobs.JOBS[name](build_session(master), **options)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fitloom").setLevel(logging.INFO)
+    result = jobs.JOBS[name](build_session(master, {CHECK_INPUTS_SETTING: "true"}), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -1,7 +1,22 @@
 """Conversions between Arrow columns and the NumPy arrays that tasks compute on."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def keyed_schema(df: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    """The schema of a task's result that passes `keys` on from `df` and adds the declared `columns`."""
+    return StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(columns)])
+
+
+def arrow_schema(columns: str | StructType) -> pa.Schema:
+    """Declared columns as Spark expects them from a task."""
+    return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

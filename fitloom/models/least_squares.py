@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import keyed_schema, to_doubles, to_lists, to_matrix
 from fitloom.functions.distributions import student_p_value
 from fitloom.functions.sql_text import array_of, literal, quoted, struct_of
 from fitloom.functions.values import ratio, zero_below
-from fitloom.models.arrow_arrays import to_doubles, to_lists, to_matrix
 from fitloom.models.moments import scatter_matrices, scatter_pairs, summarise
 from fitloom.models.normal_equations import combine_cells, condition_number, solve
 from fitloom.models.spec import INTERCEPT, ModelSpec
@@ -58,7 +57,7 @@ def solve_cells(
 ) -> DataFrame:
     """`fit_least_squares` from cells that have been aggregated already."""
     gathered = _gather(cells, spec, by)
-    schema = StructType([*gathered.drop("_cells").schema, *StructType.fromDDL(_SOLVED)])
+    schema = keyed_schema(gathered, [*by, "_levels"], _SOLVED)
     solved = gathered.mapInArrow(lambda batches: (_solve_batch(b, spec, with_condition_no) for b in batches), schema)
     judged = solved.selectExpr(
         "*",

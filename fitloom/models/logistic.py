@@ -5,54 +5,30 @@ data are what costs, so the steps start from a pilot fit on a bounded sample of
 decides where the search starts: estimates, standard errors and likelihoods come from all rows.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import arrow_schema, keyed_schema
 from fitloom.functions.distributions import normal_p_value
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.sql_text import all_of, array_of, literal, quoted, struct_of
 from fitloom.functions.values import finite_or_null, is_finite, ratio, zero_below
+from fitloom.models import newton
 from fitloom.models.least_squares import SMALLEST_P_VALUE
-from fitloom.models.moments import scatter_matrices, scatter_pairs
+from fitloom.models.moments import scatter_pairs
 from fitloom.models.spec import INTERCEPT, ModelSpec
 from fitloom.operators.joins import look_up
 from fitloom.plans.lineage import cached, pin
 
 PILOT_ROWS = 100_000
-MAX_STEPS = 100
-# Converged when a step would change the linear predictor of no row that carries weight by more than this.
-_TOLERANCE = 1e-7
-# Predictors depend on each other when the scaled information matrix has a larger condition number.
-_MAX_CONDITION = 1e10
-# The pilot pulls in values further than this many interdecile ranges from the median.
-_PILOT_REACH = 100
 
-_SEARCH = (
-    "_search struct<status string, centre array<double>, point array<double>, accepted array<double>, "
-    "log_likelihood double, std_errors array<double>>"
-)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """One model's Newton search: the `point` to evaluate next and the best one `accepted` so far.
-
-    Coefficients are for predictors minus `centre`, with the intercept first.
-    """
-
-    status: str
-    centre: list[float]
-    point: list[float]
-    accepted: list[float]
-    log_likelihood: float
-    std_errors: list[float] | None = None
+_log = logging.getLogger(__name__)
 
 
 def fit_logistic(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), pilot_rows: int = PILOT_ROWS) -> DataFrame:
@@ -71,10 +47,11 @@ def fit_logistic(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), pilot_r
     with cached(labelled.selectExpr(*map(quoted, by), *columns)) as rows:
         groups = pin(_describe_groups(rows, by, features))
         searches = pin(_start(rows, groups.where("_overlap"), by, features, pilot_rows))
-        for _ in range(MAX_STEPS):
+        for step_no in range(1, newton.MAX_STEPS + 1):
             running = searches.where("_search.status = 'running'")
             if running.isEmpty():
                 break
+            _log.info("logistic regression of %s: Newton step %d", spec.label, step_no)
             searches = pin(
                 _step(rows, running, by, features).unionByName(searches.where("_search.status != 'running'"))
             )
@@ -113,11 +90,12 @@ def _start(
     rows: DataFrame, groups: DataFrame, by: Sequence[str], features: Sequence[str], pilot_rows: int
 ) -> DataFrame:
     """A search per group, from its pilot fit, or from the intercept-only model where there is none."""
-    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL("_centre array<double>, _pilot array<double>")])
+    schema = keyed_schema(rows, by, "_centre array<double>, _pilot array<double>")
 
     def fit_pilot(sample: pa.Table) -> pa.Table:
-        centre, point = _pilot(np.column_stack([sample[x].to_numpy() for x in features]), sample["_y"].to_numpy())
-        fitted = {"_centre": [centre], "_pilot": pa.array([point], pa.list_(pa.float64()))}
+        search = newton.pilot(np.column_stack([sample[x].to_numpy() for x in features]), sample["_y"].to_numpy())
+        point = search.point if search.status == "ok" else None
+        fitted = {"_centre": [search.centre], "_pilot": pa.array([point], pa.list_(pa.float64()))}
         return pa.table({key: sample[key][:1] for key in by} | fitted)
 
     # The draw is taken before the join, where a retried task reads the same rows in the same order.
@@ -156,65 +134,18 @@ def _step(rows: DataFrame, searches: DataFrame, by: Sequence[str], features: Seq
         "information": array_of(f"sum(_weight * _z{i} * _z{j})" for i, j in scatter_pairs(len(terms))),
         "extents": array_of(f"max(if(_weight > 0, abs(_z{i}), 0))" for i in terms),
     }
-    search_type = to_arrow_schema(StructType.fromDDL(_SEARCH))[0].type
+    schema = keyed_schema(rows, by, f"_search {newton.SEARCH_TYPE}")
+    search_type = arrow_schema(schema).field("_search").type
 
     def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
         pairs = zip(batch["_search"].to_pylist(), batch["_totals"].to_pylist())
-        moved = [asdict(_advance(_Search(**search), **found)) for search, found in pairs]
+        moved = [asdict(newton.advance(newton.Search(**search), **found)) for search, found in pairs]
         return pa.record_batch({key: batch[key] for key in by} | {"_search": pa.array(moved, search_type)})
 
     summed = evaluated.groupBy(*by).agg(F.expr(f"{struct_of(totals)} AS _totals"))
-    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(_SEARCH)])
     return look_up(summed, searches, by).mapInArrow(lambda batches: map(advance, batches), schema)
 
 
-def _advance(
-    search: _Search, log_likelihood: float, gradient: Sequence, information: Sequence, extents: Sequence
-) -> _Search:
-    """One safeguarded Newton step, given the totals at the search's point."""
-    point, accepted = np.array(search.point), np.array(search.accepted)
-    if not log_likelihood >= search.log_likelihood * (1 + 1e-9):
-        # A pilot that is worse than no slopes at all is given up; a later step that overshot is halved.
-        return replace(search, point=(accepted if search.std_errors is None else (point + accepted) / 2).tolist())
-    matrix = scatter_matrices(np.array(information), len(point))
-    with np.errstate(all="ignore"):
-        scale = np.sqrt(np.outer(np.diag(matrix), np.diag(matrix)))
-        if not np.isfinite(matrix / scale).all() or np.linalg.cond(matrix / scale) > _MAX_CONDITION:
-            return replace(search, status="no_fit")
-    covariance = np.linalg.inv(matrix / scale) / scale
-    step = covariance @ gradient
-    uncentre = np.eye(len(point))
-    uncentre[0, 1:] = np.negative(search.centre)
-    return replace(
-        search,
-        status="ok" if np.abs(step) @ extents < _TOLERANCE else "running",
-        point=(point + step).tolist(),
-        accepted=search.point,
-        log_likelihood=log_likelihood,
-        std_errors=np.sqrt(np.diag(uncentre @ covariance @ uncentre.T)).tolist(),
-    )
-
-
-def _pilot(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float] | None]:
-    """The sample's medians and, if it has one, its fit. Extreme values are pulled in: they stall Newton steps."""
-    low, centre, high = np.quantile(x, [0.1, 0.5, 0.9], axis=0, method="nearest")
-    reach = np.where(high > low, _PILOT_REACH * (high - low), np.inf)
-    design = np.vstack([np.ones(len(y)), np.clip(x - centre, -reach, reach).T])
-    sign, origin, extents = 2 * y - 1, [0.0] * len(design), np.abs(design).max(axis=1)
-    search = _Search("running", centre.tolist(), origin, origin, -np.inf)
-    for _ in range(MAX_STEPS):
-        with np.errstate(all="ignore"):
-            margin = sign * np.einsum("t,tr->r", search.point, design)
-            odds = np.exp(-np.abs(margin))
-            log_likelihood = (np.minimum(margin, 0) - np.log1p(odds)).sum()
-            gradient = np.einsum("tr,r->t", design, sign * np.where(margin > 0, odds, 1) / (1 + odds))
-            information = np.einsum("sr,tr->st", design * (odds / (1 + odds) ** 2), design)
-        search = _advance(search, log_likelihood, gradient, information[np.triu_indices(len(design))], extents)
-        if search.status != "running":
-            break
-    return centre, search.point if search.status == "ok" else None
-
-
 def _model_table(groups: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
     slopes = [f"_search.point[{i + 1}]" for i in range(len(spec.predictors))]
     intercept = " - ".join(["_search.point[0]", *(f"{slope} * _search.centre[{i}]" for i, slope in enumerate(slopes))])

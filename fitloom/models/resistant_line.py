@@ -67,13 +67,13 @@ class ResistantLine:
         intercepts = exact_quantiles(look_up(points, slopes, by), f"{y} - slope * {x}", {"intercept": 0.5}, by)
         return look_up(look_up(group_sizes(points, by, "n"), slopes, by, "left"), intercepts, by, "left")
 
-    def score_points(self, model: dict, points: pd.DataFrame) -> pd.DataFrame:
+    def score_points(self, model: dict, points: pd.DataFrame) -> dict:
         """Each point's key, `prediction` and absolute `error`; no rows when the model has no line."""
         if model["slope"] is None:
-            return pd.DataFrame(columns=[self.key, "prediction", "error"])
+            return {self.key: [], "prediction": [], "error": []}
         prediction = self.predict(model, points[self.x].to_numpy(float))
         error = abs(_nan_if_missing(points[self.y].to_numpy(float)) - prediction)
-        return pd.DataFrame({self.key: points[self.key].to_numpy(), "prediction": prediction, "error": error})
+        return {self.key: points[self.key].to_numpy(), "prediction": prediction, "error": error}
 
     @staticmethod
     def predict(model: dict, x: np.ndarray) -> np.ndarray:

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import keyed_schema, to_double_lists, to_doubles, to_lists, to_matrix
 from fitloom.functions.sql_text import quoted, struct_of
 from fitloom.functions.values import finite_or_null
-from fitloom.models.arrow_arrays import to_double_lists, to_doubles, to_lists, to_matrix
 from fitloom.models.moments import scatter_matrices, scatter_pairs, summarise
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
@@ -44,7 +43,7 @@ def fit_ridge(
     if not penalties or min(penalties) < 0:
         raise ValueError("give at least one penalty, and none below 0")
     cells, grid = summarise(df, spec, by), np.sort(np.array(penalties, float))
-    schema = StructType([*cells.select(*by).schema, *StructType.fromDDL(_MODEL)])
+    schema = keyed_schema(cells, by, _MODEL)
     return cells.mapInArrow(lambda batches: (_fit_batch(b, by, len(spec.measures), grid) for b in batches), schema)
 
 

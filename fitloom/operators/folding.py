@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import arrow_schema, keyed_schema
 from fitloom.operators.placement import in_total_order
 
 _GROUPS_PER_BATCH = 10_000
@@ -61,8 +60,8 @@ def _reduce_runs(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], reducer: Callable[[Iterable[tuple]], tuple], schema: str
 ) -> DataFrame:
     """Reduce each run of consecutive rows with equal keys in a partition to one row."""
-    result = StructType([*df.select(*by).schema, *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
+    result = keyed_schema(df, by, schema)
+    batch_schema = arrow_schema(result)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = namedtuple("Row", columns, rename=True)
@@ -72,7 +71,7 @@ def _reduce_runs(
         )
         reduced = ((*key, *reducer(entry[1] for entry in run)) for key, run in itertools.groupby(keyed, lambda e: e[0]))
         while rows := list(itertools.islice(reduced, _GROUPS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema=batch_schema)
 
     return df.mapInArrow(reduce_partition, result)
 

@@ -3,6 +3,8 @@
 A routine sees a group as a pandas DataFrame, so the group has to fit a task. Group sizes are therefore
 counted first. A group beyond the limit is never handed over whole: it takes the way that the caller gave
 for large groups, and without one the job stops before any routine runs.
+
+Models are pickled. Unpickling runs code, so use only model tables that you trust.
 """
 
 import functools
@@ -15,16 +17,16 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fitloom.functions.sql_text import name_list, quoted
+from fitloom.functions.arrow import arrow_schema, keyed_schema
+from fitloom.functions.sql_text import name_list
 from fitloom.operators.joins import large_groups, look_up
 from fitloom.plans.execution import task_count
 from fitloom.plans.lineage import cut_lineage, pin
 
 MAX_GROUP_ROWS = 250_000
 _MODELS_KEPT_PER_TASK = 1_024
+_MODEL = "model binary"
 
 GroupedQuery = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -36,18 +38,26 @@ class GroupTooLarge(ValueError):
 def apply_by_group(
     df: DataFrame,
     by: Sequence[str],
-    routine: Callable[[pd.DataFrame], pd.DataFrame],
+    routine: Callable[[pd.DataFrame], pd.DataFrame | dict],
     schema: str,
     for_large_groups: GroupedQuery | None = None,
     max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """The rows of the declared `schema` that `routine` makes from each group, after the group's keys.
 
-    `for_large_groups(rows, by)` computes the same with DataFrame operations for groups over `max_rows`.
+    The routine returns a pandas DataFrame or a dict of columns. `for_large_groups(rows, by)` computes the
+    same with DataFrame operations for the groups over `max_rows`.
     """
-    declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
-    return _by_group(df, by, lambda rows: _to_arrow(routine(rows), arrow_schema), declared, for_large_groups, max_rows)
+    declared = arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return _keyed_rows(group, by, routine(group.to_pandas(use_threads=False)), declared)
+
+    rows, large_rows = _separate_large(df, by, max_rows, allowed=for_large_groups is not None)
+    # A fixed number of partitions: adaptive execution would merge them by bytes, though the cost is computation.
+    groups = rows.repartition(task_count(df.sparkSession), *by).groupBy(*by)
+    result = groups.applyInArrow(run, keyed_schema(df, by, schema))
+    return result if large_rows is None else result.unionByName(for_large_groups(large_rows.drop("_group_rows"), by))
 
 
 def fit_by_group(
@@ -57,53 +67,44 @@ def fit_by_group(
     for_large_groups: GroupedQuery | None = None,
     max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per group, with whatever `routine` returns for it pickled into the binary column `model`.
+    """One row per group, with whatever `routine` returns for it in the binary column `model`.
 
     `for_large_groups(rows, by)` returns one row per group over `max_rows`; its other columns, as a dict, are
     the model.
     """
-    model = StructType.fromDDL("model binary")
 
-    def fit(rows: pd.DataFrame) -> pa.Table:
-        return pa.table({"model": [cloudpickle.dumps(routine(rows))]})
-
-    def fit_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        fitted = for_large_groups(rows, keys)
-        return fitted.mapInArrow(
-            lambda batches: map(pickle_rows, batches), StructType([*df.select(*by).schema, *model])
-        )
+    def fit(group: pd.DataFrame) -> dict:
+        return {"model": [cloudpickle.dumps(routine(group))]}
 
     def pickle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         pickled = [cloudpickle.dumps(row) for row in batch.drop_columns(list(by)).to_pylist()]
         return batch.select(by).append_column("model", pa.array(pickled, pa.binary()))
 
-    return _by_group(df, by, fit, model, for_large_groups and fit_large, max_rows)
+    def fit_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        fitted = for_large_groups(rows, keys)
+        return fitted.mapInArrow(lambda batches: map(pickle_rows, batches), keyed_schema(fitted, keys, _MODEL))
 
+    return apply_by_group(df, by, fit, _MODEL, fit_large if for_large_groups else None, max_rows)
 
-def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], schema: str) -> DataFrame:
-    """Replace each `model` by the rows of the declared `schema` that `routine` lists for it.
 
-    Unpickling runs code, so read only model tables that you trust.
-    """
-    declared, keys = StructType.fromDDL(schema), models.drop("model").schema
-    arrow_schema = to_arrow_schema(declared)
+def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], schema: str) -> DataFrame:
+    """Replace each `model` by the rows of the declared `schema` that `routine` lists for it."""
+    declared, keys = arrow_schema(schema), [name for name in models.columns if name != "model"]
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         listed = [routine(cloudpickle.loads(model)) for model in batch["model"].to_pylist()]
-        rows = pa.RecordBatch.from_pylist([row for own in listed for row in own], arrow_schema)
-        owner = np.repeat(np.arange(len(batch)), [len(own) for own in listed])
-        return pa.record_batch(
-            [*(batch[key].take(owner) for key in keys.names), *rows.columns], keys.names + declared.names
-        )
+        rows = pa.RecordBatch.from_pylist([row for own in listed for row in own], declared)
+        owners = batch.select(keys).take(np.repeat(np.arange(len(batch)), [len(own) for own in listed]))
+        return pa.record_batch([*owners.columns, *rows.columns], [*keys, *declared.names])
 
-    return models.mapInArrow(lambda batches: map(describe, batches), StructType([*keys, *declared]))
+    return models.mapInArrow(lambda batches: map(describe, batches), keyed_schema(models, keys, schema))
 
 
 def score_by_group(
     df: DataFrame,
     models: DataFrame,
     by: Sequence[str],
-    routine: Callable[[Any, pd.DataFrame], pd.DataFrame],
+    routine: Callable[[Any, pd.DataFrame], pd.DataFrame | dict],
     schema: str,
     split_large_groups: bool = False,
     max_rows: int = MAX_GROUP_ROWS,
@@ -111,42 +112,36 @@ def score_by_group(
     """The rows that `routine(model, rows)` makes for each group; groups without a model drop out.
 
     With `split_large_groups`, which suits a routine that treats each row on its own, a group over `max_rows`
-    is handed over in pieces of about half that. Unpickling runs code, so read only model tables that you trust.
+    is handed over in random pieces of about half that.
     """
-    declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
-    rows, large_rows = _separate_large(df, by, max_rows, allowed=split_large_groups)
-    rows, models = rows.withColumn("_piece", F.lit(0)), models.select(*by, "model", F.lit(0).alias("_piece"))
-    if large_rows is not None:
-        # The checkpoint fixes the pieces, which a retried task could otherwise draw differently.
-        pieces = cut_lineage(
-            large_rows.selectExpr(
-                "* EXCEPT (_group_rows)", f"int(rand() * ceil(2 * _group_rows / {max_rows})) AS _piece"
-            )
+    declared = arrow_schema(schema)
+
+    def score(group: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(group) or not len(stored):
+            return _keyed_rows(group, by, {name: [] for name in declared.names}, declared)
+        model = cloudpickle.loads(stored["model"][0].as_py())
+        return _keyed_rows(
+            group, by, routine(model, group.drop_columns("_piece").to_pandas(use_threads=False)), declared
         )
-        further = look_up(models.drop("_piece"), pieces.groupBy(*by).agg(F.max("_piece").alias("_last")), by)
-        further = further.selectExpr("* EXCEPT (_last)", "explode(sequence(0, _last)) AS _piece").where("_piece > 0")
-        rows, models = rows.unionByName(pieces), models.unionByName(further)
-
-    def score(group: pa.Table, model: pa.Table) -> pa.Table:
-        if not len(group) or not len(model):
-            return _with_keys(group, by, arrow_schema.empty_table())
-        scored = routine(cloudpickle.loads(model["model"][0].as_py()), _to_pandas(group.drop_columns("_piece")))
-        return _with_keys(group, by, _to_arrow(scored, arrow_schema))
 
-    rows, models = (side.repartition(task_count(df.sparkSession), *by, "_piece") for side in (rows, models))
-    paired = rows.groupBy(*by, "_piece").cogroup(models.groupBy(*by, "_piece"))
-    return paired.applyInArrow(score, StructType([*df.select(*by).schema, *declared]))
+    rows, large_rows = _separate_large(df, by, max_rows, allowed=split_large_groups)
+    rows, models = (side.withColumn("_piece", F.lit(0)) for side in (rows, models.select(*by, "model")))
+    if large_rows is not None:
+        pieces, piece_models = _cut_into_pieces(large_rows, models, by, max_rows / 2)
+        rows, models = rows.unionByName(pieces), models.unionByName(piece_models)
+    rows, models = (
+        side.repartition(task_count(df.sparkSession), *by, "_piece").groupBy(*by, "_piece") for side in (rows, models)
+    )
+    return rows.cogroup(models).applyInArrow(score, keyed_schema(df, by, schema))
 
 
 def register_model_function(
     spark: SparkSession, name: str, routine: Callable[..., np.ndarray], return_type: str = "double"
 ) -> None:
-    """Let SQL call `name(model, column, ...)`, where `model` is a pickled model that the query has joined on.
+    """Let SQL call `name(model, column, ...)`, where `model` is a stored model that the query has joined on.
 
-    `routine(model, *columns)` gets NumPy arrays with all rows of a batch that share a model, and each task
-    unpickles a model once, not once per row. A null model gives null. Unpickling runs code, so pass only
-    models that you trust.
+    `routine(model, *columns)` gets NumPy arrays with all rows of a batch that share a model, and a task keeps
+    the models it has unpickled. A null model gives null.
     """
 
     def call(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -160,24 +155,6 @@ def register_model_function(
     spark.udf.register(name, F.pandas_udf(call, return_type))
 
 
-def _by_group(
-    df: DataFrame,
-    by: Sequence[str],
-    routine: Callable[[pd.DataFrame], pa.Table],
-    declared: StructType,
-    for_large_groups: GroupedQuery | None,
-    max_rows: int,
-) -> DataFrame:
-    def run(group: pa.Table) -> pa.Table:
-        return _with_keys(group, by, routine(_to_pandas(group)))
-
-    rows, large_rows = _separate_large(df, by, max_rows, allowed=for_large_groups is not None)
-    # A fixed number of partitions: adaptive execution would merge them by bytes, though the cost is computation.
-    groups = rows.repartition(task_count(df.sparkSession), *by).groupBy(*by)
-    result = groups.applyInArrow(run, StructType([*df.select(*by).schema, *declared]))
-    return result if large_rows is None else result.unionByName(for_large_groups(large_rows.drop("_group_rows"), by))
-
-
 def _separate_large(
     df: DataFrame, by: Sequence[str], max_rows: int, allowed: bool
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -188,20 +165,20 @@ def _separate_large(
         return df, None
     if not allowed:
         raise GroupTooLarge(f"the group with {name_list(by)} = {example[:-1]} has {example[-1]} rows, over {max_rows}")
-    sized = look_up(df, large, by, "left")
-    return sized.where("_group_rows IS NULL").selectExpr(*map(quoted, df.columns)), sized.where(
-        "_group_rows IS NOT NULL"
-    )
-
-
-def _to_pandas(group: pa.Table) -> pd.DataFrame:
-    return group.to_pandas(use_threads=False)
+    return look_up(df, large, by, "left_anti"), look_up(df, large, by)
 
 
-def _to_arrow(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
-    return pa.table([pa.array(rows[field.name], field.type, from_pandas=True) for field in schema], schema=schema)
+def _cut_into_pieces(
+    large_rows: DataFrame, models: DataFrame, by: Sequence[str], piece_rows: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_piece` from 1, checkpointed so that it is drawn only once, and a model for each piece."""
+    piece = f"1 + int(rand() * ceil(_group_rows / {piece_rows})) AS _piece"
+    pieces = cut_lineage(large_rows.selectExpr("* EXCEPT (_group_rows)", piece))
+    counted = look_up(models, pieces.groupBy(*by).agg(F.max("_piece").alias("_pieces")), by)
+    return pieces, counted.selectExpr("* EXCEPT (_piece, _pieces)", "explode(sequence(1, _pieces)) AS _piece")
 
 
-def _with_keys(group: pa.Table, by: Sequence[str], rows: pa.Table) -> pa.Table:
-    keys = [group[key].take(np.zeros(len(rows), int)) for key in by]
-    return pa.table([*keys, *rows.columns], [*by, *rows.column_names])
+def _keyed_rows(group: pa.Table, by: Sequence[str], rows: pd.DataFrame | dict, declared: pa.Schema) -> pa.Table:
+    columns = [pa.array(rows[field.name], field.type, from_pandas=True) for field in declared]
+    keys = group.select(by).take(np.zeros(len(columns[0]), int))
+    return pa.table([*keys.columns, *columns], [*by, *declared.names])

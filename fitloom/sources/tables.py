@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import arrow_schema
 from fitloom.functions.sql_text import quoted
 
+CHECK_INPUTS_SETTING = "spark.fitloom.checkInputs"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it under another type."""
@@ -32,7 +33,9 @@ class InputTable:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Open the table under its declared schema."""
+        """Open the table under its declared schema, after a `check` if the session asks for those."""
+        if spark.conf.get(CHECK_INPUTS_SETTING, "false") == "true":
+            self.check(spark, data_dir)
         return spark.read.schema(self.ddl).parquet(self.path(data_dir))
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
@@ -56,6 +59,6 @@ class InputTable:
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame. Going through Arrow spares every query on it a Python stage."""
-    declared = StructType.fromDDL(schema)
+    declared = arrow_schema(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return spark.createDataFrame(pa.Table.from_pylist(records, declared), schema)

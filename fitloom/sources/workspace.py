@@ -1,5 +1,6 @@
 """Where a job keeps the tables it writes."""
 
+import logging
 import re
 import zlib
 from collections.abc import Callable, Mapping
@@ -17,6 +18,8 @@ _VERSIONS = "v" + "[0-9]" * 8
 _COMPLETE = "_SUCCESS"
 _DROPPED = "_DROPPED"
 
+_log = logging.getLogger(__name__)
+
 
 class Workspace:
     """Named Parquet tables under one location on any file system that Spark can reach.
@@ -49,6 +52,7 @@ class Workspace:
         """Create or replace a table, whole or not at all, and return its rows read back."""
         folder = self._next_folder(table)
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        _log.info("saved %s in %s", table, folder)
         if self.schema:
             self._unregister(table)
             self.spark.catalog.createTable(f"{self.schema}.{table}", folder, "parquet", df.schema)
