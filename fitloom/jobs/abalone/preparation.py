@@ -14,6 +14,9 @@ from fitloom.sources.delimited import loaded_records, rejected_lines, with_infer
 from fitloom.sources.text_files import parse_files
 from fitloom.sources.workspace import Workspace
 
+# About 14 MB of measures in one row.
+SITE_BLOCK_ROWS = 250_000
+
 
 @job
 def load_untyped_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -43,21 +46,32 @@ def load_untyped_files(spark: SparkSession, folder: str, output_dir: str | None
 
 
 @job
-def packed_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save each site's samples as one row of parallel arrays in sample order, missing values as nulls."""
+def packed_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, block_rows: int | None = None
+) -> DataFrame:
+    """Save each site's samples as one row of parallel arrays in sample order, missing values as nulls.
+
+    Where a site can be too large for one row, give `block_rows`: the site then continues in further rows,
+    which `rows_before` puts in order.
+    """
     arrays = {"sample_ids": "sample_id", "sex": "sex", **{name: finite_or_null(name) for name in RINGS.measures}}
-    packed = pack_columns(site_samples(spark, data_dir), BY_SITE, "sample_id", arrays)
-    named = packed.selectExpr(*BY_SITE, "bigint(n_rows) AS n", *arrays)
+    packed = pack_columns(site_samples(spark, data_dir), BY_SITE, "sample_id", arrays, block_rows)
+    named = packed.selectExpr(*BY_SITE, *(["rows_before"] if block_rows else []), "bigint(n_rows) AS n", *arrays)
     return Workspace.for_job(spark, "abalone_pack", output_dir).save("site_arrays", spread_evenly(named))
 
 
 @job
-def packed_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save each site's measures as one row-major `matrix` in sample order, with its `width`."""
-    packed = pack_matrix(site_samples(spark, data_dir), BY_SITE, "sample_id", array_of(map(finite_or_null, MEASURES)))
-    return Workspace.for_job(spark, "abalone_pack", output_dir).save(
-        "site_matrices", packed.select(*BY_SITE, "width", "matrix")
-    )
+def packed_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, block_rows: int = SITE_BLOCK_ROWS
+) -> DataFrame:
+    """Save each site's measures as one row-major `matrix` in sample order, with its `width`.
+
+    A site of more than `block_rows` samples continues in further rows, which `rows_before` puts in order.
+    """
+    vector = array_of(map(finite_or_null, MEASURES))
+    packed = pack_matrix(site_samples(spark, data_dir), BY_SITE, "sample_id", vector, block_rows)
+    matrices = packed.select(*BY_SITE, "rows_before", "width", "matrix")
+    return Workspace.for_job(spark, "abalone_pack", output_dir).save("site_matrices", matrices)
 
 
 def unpack_measures(matrices: DataFrame) -> DataFrame:

@@ -14,10 +14,8 @@ from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
 
 DEFAULT_PENALTIES = tuple(step / 100 for step in range(51))
-# Penalty 0 is skipped when the smallest eigenvalue is under this share of the largest.
+# An eigenvalue under this share of the largest is too weak to divide by, so penalty 0 is skipped.
 _SINGULAR = 1e-9
-# Eigenvalues under this share of the largest are rounding error around 0.
-_NEGLIGIBLE = 1e-13
 # Residual squares under this share of the label's count as an exact fit.
 _EXACT_FIT = 1e-9
 
@@ -98,22 +96,27 @@ def _paths(n: np.ndarray, scatter: np.ndarray, penalties: np.ndarray) -> tuple[d
     label_squares, features = scatter[:, -1, -1, None], scales.shape[1]
     eigenvalues, axes = np.linalg.eigh(scatter[:, :-1, :-1] / scales[:, :, None] / scales[:, None, :])
     # Eigenvalues ascend, and n centred rows span at most n - 1 directions.
-    spanned = (eigenvalues > _NEGLIGIBLE * eigenvalues[:, -1:]) & (np.arange(features, 0, -1) < n[:, None])
-    eigenvalues = np.where(spanned, eigenvalues, 0)[:, None, :]
+    spanned = np.arange(features, 0, -1) < n[:, None]
+    eigenvalues = np.where(spanned, np.maximum(eigenvalues, 0), 0)[:, None, :]
     loadings = np.where(spanned, np.einsum("mfa,mf->ma", axes, scatter[:, :-1, -1] / scales), 0)[:, None, :]
-    explained = np.where(spanned[:, None, :], loadings**2 / eigenvalues, 0)
-    has_spare_rows = spanned.sum(axis=1, keepdims=True) < n[:, None] - 1
-    unexplained = np.where(has_spare_rows, np.maximum(label_squares - explained.sum(axis=2), 0), 0)
-
     damped = eigenvalues + penalties[:, None]
     rotated = loadings / damped
-    residual_squares = unexplained + (explained * (penalties[:, None] / damped) ** 2).sum(axis=2)
+
+    # The residual squares are what the strong directions leave without a penalty, plus what the penalty gives
+    # up in them, less what the weak ones explain. Taken in this order, a near-exact fit keeps its digits.
+    strong = eigenvalues >= _SINGULAR * eigenvalues[:, :, -1:]
+    explained = np.where(strong, loadings**2 / eigenvalues, 0)
+    has_spare_rows = strong.sum(axis=2) < n[:, None] - 1
+    unexplained = np.where(has_spare_rows, label_squares - explained.sum(axis=2), 0)
+    given_up = (explained * (penalties[:, None] / damped) ** 2).sum(axis=2)
+    weakly_explained = np.where(strong, 0, rotated**2 * (damped + penalties[:, None])).sum(axis=2)
+    residual_squares = unexplained + given_up - weakly_explained
     residual_squares[residual_squares < _EXACT_FIT * label_squares] = 0
+
     df = (eigenvalues / damped).sum(axis=2)
     figures = {
         "df": df,
         "gcv": residual_squares / (n[:, None] - df) ** 2,
         "r_square": (rotated * loadings).sum(axis=2) ** 2 / (label_squares * (rotated**2 * eigenvalues).sum(axis=2)),
     }
-    invertible = eigenvalues[:, :, 0] >= _SINGULAR * eigenvalues[:, :, -1]
-    return figures, rotated @ axes.transpose(0, 2, 1), invertible | (penalties > 0)
+    return figures, rotated @ axes.transpose(0, 2, 1), strong.all(axis=2) | (penalties > 0)

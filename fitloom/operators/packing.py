@@ -1,7 +1,7 @@
 """Rows packed into arrays, for routines that take whole matrices, and arrays back into rows.
 
-Nothing in this package needs packed data to fit or score. A packed row holds a whole group, so give
-`block_rows` wherever a group can outgrow a task.
+Nothing in this package needs packed data to fit or score. A packed row holds a whole group unless
+`block_rows` is given, so give it wherever a group can outgrow a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,28 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import quoted, struct_of
+from fitloom.operators.joins import large_groups, look_up
 from fitloom.operators.ordering import number_rows
+from fitloom.plans.lineage import cut_lineage, pin
 
 
 def pack_columns(
     df: DataFrame, by: Sequence[str], order: str, columns: Mapping[str, str], block_rows: int | None = None
 ) -> DataFrame:
-    """One row per group with its `n_rows` and an array per named expression, all in `order`, nulls in place.
+    """One row per group and block, with an array per named expression, all in `order` and with nulls in place.
 
-    With `block_rows` there is one row per group and `block_no`, from 1, of at most that many rows.
+    A group is cut into consecutive blocks of at most `block_rows` rows, or else is a single block. Each has
+    its `block_no` from 1, the number of `rows_before` it in the group, and its own `n_rows`.
     """
     rows = df.selectExpr(*map(quoted, by), f"{quoted(order)} AS _order", f"{struct_of(columns)} AS _values")
-    if block_rows:
-        rows = number_rows(rows, ["_order"], by).withColumn("block_no", F.expr(f"(row_no - 1) DIV {block_rows} + 1"))
-        by = [*by, "block_no"]
-    packed = rows.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(_order, _values)))._values AS _rows"))
-    arrays = (f"_rows.{quoted(name)} AS {quoted(name)}" for name in columns)
-    return packed.selectExpr(*map(quoted, by), "size(_rows) AS n_rows", *arrays)
+    blocks = _cut_into_blocks(rows, by, block_rows) if block_rows else rows.selectExpr("*", "1L AS block_no")
+    in_order = F.expr("sort_array(collect_list(struct(_order, _values)))._values AS _rows")
+    return (
+        blocks.groupBy(*by, "block_no")
+        .agg(in_order)
+        .selectExpr(
+            "* EXCEPT (_rows)",
+            f"(block_no - 1) * {block_rows or 0} AS rows_before",
+            "size(_rows) AS n_rows",
+            *(f"_rows.{quoted(name)} AS {quoted(name)}" for name in columns),
+        )
+    )
 
 
-def pack_matrix(
-    df: DataFrame, by: Sequence[str], order: str, vector: str, block_rows: int | None = None
-) -> DataFrame:
+def pack_matrix(df: DataFrame, by: Sequence[str], order: str, vector: str, block_rows: int | None = None) -> DataFrame:
     """Like `pack_columns`, with each row's `vector` end to end in a row-major `matrix`.
 
     `width` is the longest vector's length and `first_key` the lowest value of `order`.
@@ -46,19 +53,34 @@ def pack_matrix(
 
 
 def unpack_columns(packed: DataFrame, keep: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    """One row per position of the parallel `arrays`, with its `row_no` from 1."""
-    rows = packed.select(*keep, F.posexplode(F.arrays_zip(*arrays)).alias("_position", "_row"))
-    return rows.selectExpr(*map(quoted, keep), "_position + 1L AS row_no", "_row.*")
+    """One row per position of the parallel `arrays`, with its `row_no` from 1, after `rows_before` if present."""
+    rows = packed.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("_position", "_row"))
+    return rows.selectExpr(*map(quoted, keep), _row_no(packed), "_row.*")
 
 
 def unpack_matrix(packed: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per row of each `matrix`, with its `row_no` from 1 and its values under `columns`.
+    """One row per row of each `matrix`, numbered as by `unpack_columns`, with its values under `columns`.
 
     The job fails on a matrix whose `width` is not the number of columns or does not divide its length.
     """
     width = len(columns)
     complaint = f"format_string('%s values of width %s do not make rows of {width} columns', size(matrix), width)"
     n_rows = f"if(width = {width} AND size(matrix) % {width} = 0, size(matrix) DIV {width}, raise_error({complaint}))"
-    rows = packed.where("size(matrix) > 0").selectExpr("*", f"explode(sequence(1L, {n_rows})) AS row_no")
-    values = (f"matrix[int(row_no - 1) * {width} + {i}] AS {quoted(name)}" for i, name in enumerate(columns))
-    return rows.selectExpr(*map(quoted, keep), "row_no", *values)
+    rows = packed.where("size(matrix) > 0").selectExpr("*", f"explode(sequence(0, int({n_rows}) - 1)) AS _position")
+    values = (f"matrix[_position * {width} + {i}] AS {quoted(name)}" for i, name in enumerate(columns))
+    return rows.selectExpr(*map(quoted, keep), _row_no(packed), *values)
+
+
+def _cut_into_blocks(rows: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
+    """Add `block_no`. Only the groups that need several blocks are sorted and numbered."""
+    rows = cut_lineage(rows)
+    large = pin(large_groups(rows, by, block_rows))
+    if large.isEmpty():
+        return rows.selectExpr("*", "1L AS block_no")
+    numbered = number_rows(look_up(rows, large, by, "left_semi"), ["_order"], by)
+    all_rows = numbered.unionByName(look_up(rows, large, by, "left_anti"), allowMissingColumns=True)
+    return all_rows.selectExpr("*", f"coalesce((row_no - 1) DIV {block_rows}, 0) + 1 AS block_no")
+
+
+def _row_no(packed: DataFrame) -> str:
+    return f"{'rows_before' if 'rows_before' in packed.columns else '0L'} + _position + 1 AS row_no"

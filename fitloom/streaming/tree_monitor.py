@@ -7,6 +7,7 @@ from fitloom.jobs import job
 from fitloom.jobs.auctions.bad_buys import score
 from fitloom.jobs.auctions.tables import BAD_BUY, PURCHASES, STATE_TREES, clean, with_tree_features
 from fitloom.sources.workspace import Workspace
+from fitloom.streaming.copies import first_arrivals
 from fitloom.streaming.sinks import replace_stream
 
 
@@ -24,7 +25,7 @@ def monitor_trees(
     )
     scored = score(with_tree_features(clean(labelled)), STATE_TREES.read(spark, data_dir), "purchdate")
     totals = (
-        scored.dropDuplicates(["refid"])
+        first_arrivals(scored, "refid")
         .groupBy("vnst", F.expr("trunc(date(purchdate), 'month') AS month_start"))
         .agg(
             F.expr("count_if(pred_label = 1 AND actual_label = 1) AS true_pos"),

@@ -49,6 +49,8 @@ def open_data_set(tmp_path_factory):
             if name in data_sets.DERIVED:
                 folder = tmp_path_factory.mktemp(name)
                 data_sets.derive(name, data_sets.DataSet("sf0.01", root / "sf0.01"), folder)
+            elif not folder.is_dir():
+                pytest.fail(f"there is no data set {folder}")
             opened[name] = data_sets.DataSet(name, folder)
         return opened[name]
 

@@ -10,23 +10,25 @@ SCHEMA = "g string, id bigint, a int, b int"
 ROWS = [("x", 3, None, None), ("x", 1, 5, None), ("x", 2, 5, 6), (None, 1, 7, 8)]
 
 
-def test_parallel_arrays_round_trip(table):
-    packed = pack_columns(table(SCHEMA, ROWS), ["g"], "id", {"a": "a", "b": "b"})
+@pytest.mark.parametrize("block_rows", [None, 2, 3])
+def test_parallel_arrays_round_trip(table, block_rows):
+    packed = pack_columns(table(SCHEMA, ROWS), ["g"], "id", {"a": "a", "b": "b"}, block_rows)
     assert_same_rows(unpack_columns(packed, ["g"], ["a", "b"]).withColumnRenamed("row_no", "id"), table(SCHEMA, ROWS))
 
 
-def test_matrices_round_trip(table):
-    packed = pack_matrix(table(SCHEMA, ROWS), ["g"], "id", "array(a, b)")
+@pytest.mark.parametrize("block_rows", [None, 2, 3])
+def test_matrices_round_trip(table, block_rows):
+    packed = pack_matrix(table(SCHEMA, ROWS), ["g"], "id", "array(a, b)", block_rows)
     assert_same_rows(unpack_matrix(packed, ["g"], ["a", "b"]).withColumnRenamed("row_no", "id"), table(SCHEMA, ROWS))
 
 
 def test_blocks_bound_the_rows_and_join_up_to_the_whole_matrix(table):
     blocks = pack_matrix(table(SCHEMA, ROWS), ["g"], "id", "array(a, b)", block_rows=2).where("g = 'x'")
     expected = [
-        {"g": "x", "block_no": 1, "n_rows": 2, "first_key": 1, "width": 2, "matrix": [5, None, 5, 6]},
-        {"g": "x", "block_no": 2, "n_rows": 1, "first_key": 3, "width": 2, "matrix": [None, None]},
+        {"block_no": 1, "rows_before": 0, "n_rows": 2, "first_key": 1, "width": 2, "matrix": [5, None, 5, 6]},
+        {"block_no": 2, "rows_before": 2, "n_rows": 1, "first_key": 3, "width": 2, "matrix": [None, None]},
     ]
-    assert_same_rows(blocks, expected)
+    assert_same_rows(blocks.drop("g"), expected)
 
 
 @pytest.mark.parametrize(("width", "matrix"), [(2, [1, 2, 3]), (4, [1, 2, 3, 4]), (None, [1, 2])])

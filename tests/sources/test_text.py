@@ -1,14 +1,20 @@
 """Delimited lines and folders of text files."""
 
+import random
 from pathlib import Path
 
+import duckdb
+import pandas as pd
+import pytest
+
 from fitloom.jobs.abalone import preparation as abalone
 from fitloom.jobs.abalone.duckdb_sql import INFERRED_COLUMNS
 from fitloom.jobs.auctions import preparation as auctions
 from fitloom.jobs.auctions.duckdb_sql import LOADED_PURCHASES
+from fitloom.jobs.duckdb_sql import parsed_feed
 from fitloom.jobs.land_cover import preparation as patches
 from fitloom.jobs.land_cover.duckdb_sql import LOADED_PATCHES
-from fitloom.sources.delimited import LineFormat, infer_types, parse_lines
+from fitloom.sources.delimited import LineFormat, infer_types, loaded_records, parse_lines
 from fitloom.sources.text_files import load_files
 from fitloom.sources.workspace import Workspace
 from tests.support.tables import assert_same_rows
@@ -45,6 +51,29 @@ def test_every_line_has_one_outcome(table):
     assert {row.line: (row.outcome, row.reason, row.id, row.note) for row in parsed.collect()} == outcomes
 
 
+@pytest.mark.parametrize("quoting", [False, True])
+def test_randomly_damaged_lines_are_read_as_sql_reads_them(spark, quoting):
+    # Made up for the test: fields, valid or not, thrown together at random.
+    pieces = [*'7 -7 +7 0.5 2024-02-29 2023-02-29 2023-01-05 ? x é " "" "a,b" , . - 2147483648'.split(), "", " ", "\n"]
+    columns = {"a": "int", "b": "string", "c": "double", "d": "timestamp_ntz", "e": "bigint"}
+    rng, line_format = random.Random(4), LineFormat(columns, header=True, quoting=quoting, null_markers=("?",))
+
+    def damaged(field):
+        field = rng.choice([field] * 9 + [rng.choice(pieces), field + rng.choice(pieces), rng.choice(pieces) + field])
+        return f'"{field}"' if rng.random() < 0.1 else field
+
+    texts = [",".join(map(damaged, ["1", "note", "2.5", "2022-12-28", "3"])) for _ in range(5_000)]
+    lines = pd.DataFrame({"file_id": 1, "line_no": range(1, len(texts) + 1), "feed": "any", "line": texts})
+    in_sql = duckdb.from_df(lines).query(
+        "delivery_lines", f"FROM ({parsed_feed('any', line_format)}) WHERE outcome = 'loaded'"
+    )
+    expected = in_sql.select("line_no", *columns).to_arrow_table().to_pylist()
+    assert 1_000 < len(expected) < 4_000
+    assert_same_rows(
+        loaded_records(parse_lines(spark.createDataFrame(lines), line_format), line_format, "line_no"), expected
+    )
+
+
 def test_without_quoting_a_quote_is_ordinary_text(table):
     plain = LineFormat({"id": "int", "note": "string"}, null_markers=("?",))
     parsed = parse_lines(table("line string", [('?,17" rims',), ("1,?",), ("2, ?",)]), plain)
