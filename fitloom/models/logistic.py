@@ -24,9 +24,10 @@ from fitloom.models.least_squares import SMALLEST_P_VALUE
 from fitloom.models.moments import scatter_pairs
 from fitloom.models.spec import INTERCEPT, ModelSpec
 from fitloom.operators.joins import look_up
-from fitloom.plans.lineage import cached, pin
+from fitloom.plans.lineage import cached, cut_lineage, pin
 
 PILOT_ROWS = 100_000
+_RUNNING = "(_search.status = 'running')"
 
 _log = logging.getLogger(__name__)
 
@@ -46,15 +47,15 @@ def fit_logistic(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), pilot_r
     columns = (f"double({quoted(name)}) AS {alias}" for name, alias in zip(spec.columns, [*features, "_y"]))
     with cached(labelled.selectExpr(*map(quoted, by), *columns)) as rows:
         groups = pin(_describe_groups(rows, by, features))
-        searches = pin(_start(rows, groups.where("_overlap"), by, features, pilot_rows))
+        # `pin` would evaluate a pass twice to find out again that the groups are many.
+        settle = pin if groups.isLocal() else cut_lineage
+        searches = settle(_start(rows, groups.where("_overlap"), by, features, pilot_rows))
         for step_no in range(1, newton.MAX_STEPS + 1):
-            running = searches.where("_search.status = 'running'")
+            running, finished = searches.where(_RUNNING), searches.where(f"NOT {_RUNNING}")
             if running.isEmpty():
                 break
             _log.info("logistic regression of %s: Newton step %d", spec.label, step_no)
-            searches = pin(
-                _step(rows, running, by, features).unionByName(searches.where("_search.status != 'running'"))
-            )
+            searches = settle(_step(rows, running, by, features).unionByName(finished))
     return _model_table(look_up(groups, searches, by, "left"), spec, by)
 
 
@@ -78,6 +79,7 @@ def predict_probability(df: DataFrame, models: DataFrame, spec: ModelSpec, by: S
 
 
 def _describe_groups(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Each group's rows `n`, its `_rate` of label 1, and whether the classes `_overlap` on every feature."""
     overlaps = all_of(
         f"max(if(_y = {label}, {x}, NULL)) > min(if(_y != {label}, {x}, NULL))" for x in features for label in (0, 1)
     )
@@ -160,7 +162,7 @@ def _model_table(groups: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataF
     return groups.selectExpr(
         *map(quoted, by),
         "n",
-        "if(_search.status = 'running', 'not_converged', coalesce(_search.status, 'no_fit')) AS status",
+        f"if({_RUNNING}, 'not_converged', coalesce(_search.status, 'no_fit')) AS status",
         f"{if_fitted('_search.log_likelihood')} AS log_likelihood",
         f"{array_of(map(struct_of, terms))} AS terms",
     )

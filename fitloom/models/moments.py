@@ -12,15 +12,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import array_of, literal, quoted
+from fitloom.functions.sql_text import aliased, array_of, literal, quoted
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
 from fitloom.plans.lineage import cut_lineage, pin
 
 # The estimated relative rounding error of a model's variances above which its rows are summed again.
 _MAX_ROUNDING_ERROR = 1e-10
-# Rounding error grows with the root of the rows that one task adds up, not of the whole table.
-_ROWS_PER_TASK = 1e6
+# Rounding error grows with the root of the rows that one task adds up, about a million at most. Small models
+# are often badly conditioned, so they are held to the standard of ten thousand rows.
+_ERROR_GROWTH = "sqrt(greatest(least(n, 1000000), 10000))"
 
 
 def summarise(
@@ -32,32 +33,29 @@ def summarise(
     spread is tiny next to its mean. The models where that happened, and only those, get a second pass
     around their cell means. Models of fewer than `min_rows` rows are spared it.
     """
-    keys, width = [*by, *spec.categories], len(spec.measures)
-    rows = spec.complete_cases(df).selectExpr(
-        *map(quoted, keys),
-        f"bigint({quoted(weight) if weight else 1}) AS n",
-        # No value is null here; saying so removes the null checks from the generated sums.
-        *(f"coalesce(double({quoted(name)}), 0D) AS _x{i}" for i, name in enumerate(spec.measures)),
-    )
-    cells = cut_lineage(_cells(rows, keys, width))
-    if cells.where("array_max(_excess_error) > 0").isEmpty():
-        return cells.drop("_excess_error")
-    worst = f"array_max({array_of(f'sum(_excess_error[{i}])' for i in range(width))})"
-    models = cells.groupBy(*by).agg(F.expr(f"{worst} > 0 AND sum(n) >= {min_rows} AS _imprecise"))
-    imprecise = pin(models.where("_imprecise"))
-    if not imprecise.isEmpty():
-        origins = look_up(cells, imprecise, by, "left_semi").selectExpr(*map(quoted, keys), "means AS _origin")
-        precise = look_up(cells, imprecise, by, "left_anti")
-        cells = cut_lineage(precise.unionByName(_cells_around(rows, origins, keys, width)))
+    keys, rows = [*by, *spec.categories], spec.complete_cases(df)
+    frequency = f"bigint({quoted(weight) if weight else 1})"
+    # No value is null here; saying so removes the null checks from the generated sums.
+    values = [f"coalesce(double({quoted(name)}), 0D)" for name in spec.measures]
+    cells = cut_lineage(_aggregate(rows, keys, frequency, values, origin=["0D"] * len(values)))
+
+    imprecise = _imprecise_models(cells, by, len(values), min_rows)
+    if imprecise is not None:
+        rough_means = look_up(cells, imprecise, by, "left_semi").selectExpr(*map(quoted, keys), "means AS _origin")
+        redone = _aggregate(
+            look_up(rows, rough_means, keys), keys, frequency, values, _elements("_origin", len(values))
+        )
+        cells = cut_lineage(look_up(cells, imprecise, by, "left_anti").unionByName(redone))
     return cells.drop("_excess_error")
 
 
 def pool(cells: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame:
     """Merge cells into those that `summarise` would give for all their rows grouped `by`."""
     keys, width = [*by, *spec.categories], len(spec.measures)
-    origins = cells.groupBy(*keys).agg(F.expr(array_of(f"min(means[{i}])" for i in range(width))).alias("_origin"))
-    parts = cells.selectExpr(*map(quoted, keys), "n", "scatter", *(f"means[{i}] AS _x{i}" for i in range(width)))
-    return _cells_around(parts, origins, keys, width).drop("_excess_error")
+    means, scatter = _elements("means", width), _elements("scatter", len(scatter_pairs(width)))
+    lowest_means = cells.groupBy(*keys).agg(F.expr(array_of(f"min({mean})" for mean in means)).alias("_origin"))
+    merged = _aggregate(look_up(cells, lowest_means, keys), keys, "n", means, _elements("_origin", width), scatter)
+    return merged.drop("_excess_error")
 
 
 def scatter_pairs(width: int) -> list[tuple[int, int]]:
@@ -73,40 +71,60 @@ def scatter_matrices(triangles: np.ndarray, width: int) -> np.ndarray:
     return triangles[..., position]
 
 
-def _cells(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Aggregate parts of `n` rows at the point `_x0, _x1, ...`, which may have a `scatter` and an `_origin`."""
-    measures, pairs = range(width), scatter_pairs(width)
-    within = (f" + scatter[{index}]" if "scatter" in parts.columns else "" for index in range(len(pairs)))
-    origins = (f"min(_origin[{i}])" if "_origin" in parts.columns else "0D" for i in measures)
-    sums = parts.groupBy(*keys).agg(
-        F.expr("sum(n) AS n"),
-        F.expr(f"{array_of(origins)} AS _origins"),
-        F.expr(f"{array_of(f'sum(n * _x{i})' for i in measures)} AS _sums"),
-        F.expr(f"{array_of(f'min(_x{i})' for i in measures)} AS _lows"),
-        F.expr(f"{array_of(f'max(_x{i})' for i in measures)} AS _highs"),
-        F.expr(f"{array_of(f'sum(n * _x{i} * _x{j}{own})' for (i, j), own in zip(pairs, within))} AS _products"),
-    )
+def _aggregate(
+    parts: DataFrame,
+    keys: Sequence[str],
+    frequency: str,
+    values: Sequence[str],
+    origin: Sequence[str],
+    own_scatter: Sequence[str] = (),
+) -> DataFrame:
+    """Cells from parts that each stand for `frequency` rows with the mean `values` and perhaps their `own_scatter`.
 
-    def varies(measure: str) -> str:
-        """Whether to trust the sums, which for a constant measure would leave rounding error in place of 0."""
-        return "true" if "scatter" in parts.columns else f"_lows[{measure}] < _highs[{measure}]"
+    Sums are taken around `origin`, which must be the same throughout a cell. Per measure, `_excess_error` is
+    the estimated rounding error of its scatter less what is tolerated.
+    """
+    pairs, offsets = scatter_pairs(len(values)), [f"_offset{i}" for i in range(len(values))]
+    products = [f"{frequency} * {offsets[i]} * {offsets[j]}" for i, j in pairs]
+    if own_scatter:
+        products = [f"{product} + {own}" for product, own in zip(products, own_scatter)]
+    totals = {
+        "n": f"sum({frequency})",
+        "_origins": array_of(f"min({start})" if start != "0D" else start for start in origin),
+        "_sums": array_of(f"sum({frequency} * {offset})" for offset in offsets),
+        "_products": array_of(f"sum({product})" for product in products),
+        # The sums of a constant measure would leave rounding error where the scatter must be exactly 0.
+        "_lows": array_of(f"min({offset})" for offset in offsets),
+        "_varies": array_of("true" if own_scatter else f"min({offset}) < max({offset})" for offset in offsets),
+    }
+    shifted = parts.selectExpr(
+        "*", *(f"{value} - {start} AS {name}" for value, start, name in zip(values, origin, offsets))
+    )
+    sums = shifted.groupBy(*keys).agg(*map(F.expr, aliased(totals))).where("n > 0")
 
-    squares = array_of(f"_products[{pairs.index((i, i))}]" for i in measures)
-    error = f"square * {2**-53}D * sqrt(least(n, {_ROWS_PER_TASK}D))"
+    squares = array_of(f"_products[{pairs.index((i, i))}]" for i in range(len(values)))
+    error = f"square * {2**-53}D * {_ERROR_GROWTH}"
     tolerated = f"{_MAX_ROUNDING_ERROR}D * (square - _sums[i] / n * _sums[i])"
-    return sums.where("n > 0").selectExpr(
+    return sums.selectExpr(
         *map(quoted, keys),
         "n",
-        f"transform(_origins, (origin, i) -> origin + if({varies('i')}, _sums[i] / n, _lows[i])) AS means",
+        "transform(_origins, (origin, i) -> origin + if(_varies[i], _sums[i] / n, _lows[i])) AS means",
         f"""zip_with(_products, {literal(pairs)}, (product, pair) ->
-            if({varies("pair[0]")} AND {varies("pair[1]")}, product - _sums[pair[0]] / n * _sums[pair[1]], 0D)
+            if(_varies[pair[0]] AND _varies[pair[1]], product - _sums[pair[0]] / n * _sums[pair[1]], 0D)
         ) AS scatter""",
-        f"transform({squares}, (square, i) -> if({varies('i')}, {error} - {tolerated}, 0D)) AS _excess_error",
+        f"transform({squares}, (square, i) -> if(_varies[i], {error} - {tolerated}, 0D)) AS _excess_error",
     )
 
 
-def _cells_around(parts: DataFrame, origins: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    shifted = look_up(parts, origins, keys).withColumns(
-        {f"_x{i}": F.expr(f"_x{i} - _origin[{i}]") for i in range(width)}
-    )
-    return _cells(shifted, keys, width)
+def _imprecise_models(cells: DataFrame, by: Sequence[str], width: int, min_rows: int) -> DataFrame | None:
+    """The keys of the models whose cells together have too much rounding error, or None if there are none."""
+    if cells.where("array_max(_excess_error) > 0").isEmpty():
+        return None
+    worst = f"array_max({array_of(f'sum({excess})' for excess in _elements('_excess_error', width))})"
+    models = cells.groupBy(*by).agg(F.expr(f"{worst} > 0 AND sum(n) >= {min_rows} AS _imprecise"))
+    imprecise = models.where("_imprecise")
+    return None if imprecise.isEmpty() else pin(imprecise)
+
+
+def _elements(array: str, length: int) -> list[str]:
+    return [f"{array}[{position}]" for position in range(length)]

@@ -11,6 +11,7 @@ from fitloom.models.moments import summarise
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.sampling import assign_folds, bootstrap, replicate
 from fitloom.plans.execution import run_together, use_all_cores
+from fitloom.sources.tables import local_table
 
 
 def cross_validate(df: DataFrame, spec: ModelSpec, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -29,11 +30,10 @@ def cross_validate(df: DataFrame, spec: ModelSpec, key: str, folds: int, seed: i
         "if(scored > 0, element_at(scatter, -1), NULL) AS within",
         "if(scored > 0, element_at(means, -1), NULL) AS mean",
     )
+    # The label's scatter lies within the cells and between their means, here measured from the lowest.
     centred = errors.withColumn("offset", F.expr("mean - min(mean) OVER (PARTITION BY fold_no)"))
     label_squares = "sum(within + scored * offset * offset) - try_divide(pow(sum(scored * offset), 2), sum(scored))"
-    every_fold = df.sparkSession.range(1, folds + 1, numPartitions=1).selectExpr(
-        "int(id) AS fold_no", "0L AS n", "0L AS scored"
-    )
+    every_fold = local_table(df.sparkSession, [(k + 1, 0, 0) for k in range(folds)], "fold_no int, n long, scored long")
     per_fold = (
         centred.unionByName(every_fold, allowMissingColumns=True)
         .groupBy("fold_no")

@@ -14,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.maxFields": "200",
     # The JVM does not compile longer methods, so Spark had better split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Iterative fits and streams run the same few dozen generated classes again and again.
+    # A job compiles a few hundred classes, and iterative fits and streams use them again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
