@@ -19,10 +19,11 @@ def arrow_schema(columns: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of arrays of equal `width`, one per matrix row. Null elements become NaN."""
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of arrays of equal length, one per matrix row. Null elements become NaN."""
     chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
-    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in chunks]).reshape(-1, width)
+    elements = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in chunks])
+    return elements.reshape(len(lists), len(lists[0]))
 
 
 def to_doubles(values: np.ndarray) -> pa.Array:

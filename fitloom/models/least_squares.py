@@ -11,7 +11,7 @@ from fitloom.functions.arrow import keyed_schema, to_doubles, to_lists, to_matri
 from fitloom.functions.distributions import student_p_value
 from fitloom.functions.sql_text import array_of, literal, quoted, struct_of
 from fitloom.functions.values import ratio, zero_below
-from fitloom.models.moments import scatter_matrices, scatter_pairs, summarise
+from fitloom.models.moments import scatter_matrices, summarise
 from fitloom.models.normal_equations import combine_cells, condition_number, solve
 from fitloom.models.spec import INTERCEPT, ModelSpec
 
@@ -130,9 +130,7 @@ def _solve_batch(batch: pa.RecordBatch, spec: ModelSpec, with_condition_no: bool
     width, categories = len(spec.measures), len(spec.categories)
     cells = batch["_cells"].flatten()
     counts = cells.field("n").to_numpy()
-    means = to_matrix(cells.field("means"), width)
-    scatter = to_matrix(cells.field("scatter"), len(scatter_pairs(width)))
-    ranks = cells.field("ranks").flatten().to_numpy().reshape(len(cells), categories)
+    means, scatter, ranks = (to_matrix(cells.field(name)) for name in ("means", "scatter", "ranks"))
     n_cells = batch["_cells"].value_lengths().to_numpy()
     n_levels = batch["_levels"].flatten().value_lengths().to_numpy().reshape(len(batch), categories)
     n_slots = width + n_levels.sum(axis=1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fitloom.functions.arrow import keyed_schema, to_double_lists, to_doubles, to_lists, to_matrix
 from fitloom.functions.sql_text import quoted, struct_of
 from fitloom.functions.values import finite_or_null
-from fitloom.models.moments import scatter_matrices, scatter_pairs, summarise
+from fitloom.models.moments import scatter_matrices, summarise
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
 
@@ -61,8 +61,8 @@ def predict_ridge(
 
 
 def _fit_batch(cells: pa.RecordBatch, by: Sequence[str], width: int, penalties: np.ndarray) -> pa.RecordBatch:
-    n, means = cells["n"].to_numpy(), to_matrix(cells["means"], width)
-    scatter = scatter_matrices(to_matrix(cells["scatter"], len(scatter_pairs(width))), width)
+    n, means = cells["n"].to_numpy(), to_matrix(cells["means"])
+    scatter = scatter_matrices(to_matrix(cells["scatter"]), width)
     with np.errstate(all="ignore"):
         deviations = np.sqrt(np.einsum("mii->mi", scatter) / n[:, None])
         varies = (deviations > 0).all(axis=1) & np.isfinite(scatter).all(axis=(1, 2))

@@ -1,37 +1,84 @@
-"""Forests as broadcast arrays, for walking Arrow batches of rows where they lie."""
+"""Forests as linked arrays, which tasks walk Arrow batches of rows through, and how they reach the tasks.
 
-from collections.abc import Sequence
+A task gets a list of forests. A forest has its `key` (the values of the columns that tell forests apart),
+the sorted `classes` and its `trees` by number. A lone forest, without key columns, exists even without trees.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from fitloom.functions.arrow import arrow_schema
 from fitloom.functions.sql_text import quoted
-from fitloom.models.trees.spec import feature_position
+from fitloom.models.trees.spec import feature_position, rows_per_task
+from fitloom.operators.sampling import replicate
 
-BROADCAST_NODES_SETTING = "spark.fitloom.trees.maxBroadcastNodes"
-# A node takes 27 bytes in each Python worker.
-DEFAULT_BROADCAST_NODES = 10_000_000
+TASK_NODES_SETTING = "spark.fitloom.trees.maxNodesPerTask"
+# A linked node takes 27 bytes.
+DEFAULT_TASK_NODES = 2_000_000
 # Rows that have stopped step in place, which is cheaper than sorting them out after every step.
 _STEPS_AT_ONCE = 4
+_ROWS_AT_ONCE = 10_000
+
+ForestTask = Callable[[Iterable[pa.RecordBatch], list[SimpleNamespace]], Iterator[pa.RecordBatch]]
+
+
+def all_trees_fit(nodes: DataFrame) -> bool:
+    """Whether one task can hold all the nodes."""
+    return nodes.count() <= _nodes_per_task(nodes)
+
+
+def each_tree_fits(nodes: DataFrame, forest: Sequence[str]) -> bool:
+    """Whether one task can hold any one tree."""
+    return nodes.groupBy(*forest, "tree_no").count().where(f"count > {_nodes_per_task(nodes)}").isEmpty()
+
+
+def with_all_trees(
+    rows: DataFrame, nodes: DataFrame, features: Sequence[str], forest: Sequence[
+        str
+    ], task: ForestTask, schema: StructType
+) -> DataFrame:
+    """Run `task` on the rows where they lie, with the forests broadcast. Check `all_trees_fit` first."""
+    linked = _link_forests(_encoded(nodes, features, forest).toArrow(), forest)
+    forests = rows.sparkSession.sparkContext.broadcast(linked)
+    return rows.mapInArrow(lambda batches: task(batches, forests.value), schema)
 
 
-def broadcast_forests(nodes: DataFrame, features: Sequence[str], forest: Sequence[str]) -> Broadcast | None:
-    """A broadcast list of forests, or None when the nodes are too many.
+def with_bundles_of_trees(
+    rows: DataFrame, nodes: DataFrame, features: Sequence[str], forest: Sequence[
+        str
+    ], task: ForestTask, schema: StructType
+) -> DataFrame:
+    """Run `task` on each block of rows with each bundle of whole trees. Check `each_tree_fits` first.
 
-    A forest has its `key` (the values of the `forest` columns), the sorted `classes` and its `trees` by
-    number. A lone forest, without key columns, exists even if it has no tree.
+    Blocks and bundles are sized for a task, so a row is shuffled once per bundle instead of once per tree.
     """
-    spark = nodes.sparkSession
-    if nodes.count() > int(spark.conf.get(BROADCAST_NODES_SETTING, str(DEFAULT_BROADCAST_NODES))):
-        return None
-    tested = f"smallint(coalesce({feature_position(features)}, -1)) AS tested"
-    table = nodes.where("node_no >= 1").selectExpr(
-        *map(quoted, forest), "tree_no", "node_no", tested, "threshold", "node_class"
+    bundles = math.ceil(nodes.count() / _nodes_per_task(nodes))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(rows.count() / rows_per_task(rows.sparkSession, features)), cores // bundles, 1)
+    # The partition is part of the hash, so that equal rows do not all fall into one block.
+    block = f"pmod(hash(_features, spark_partition_id()), {blocks})"
+    bundle = f"pmod(tree_no + bigint(hash({', '.join(['0', *map(quoted, forest)])})), {bundles})"
+    row_copies = replicate(rows, bundles, "_copy").selectExpr("*", f"(_copy - 1) * {blocks} + {block} AS _task")
+    node_copies = replicate(_encoded(nodes, features, forest), blocks, "_copy")
+    node_copies = node_copies.selectExpr("*", f"int({bundle}) * {blocks} + _copy - 1 AS _task")
+    no_result = arrow_schema(schema).empty_table()
+
+    def run(own_rows: pa.Table, own_nodes: pa.Table) -> pa.Table:
+        if not len(own_rows) or not len(own_nodes):
+            return no_result
+        results = list(task(own_rows.to_batches(_ROWS_AT_ONCE), _link_forests(own_nodes, forest)))
+        return pa.Table.from_batches(results) if results else no_result
+
+    left, right = (
+        side.repartitionById(bundles * blocks, "_task").groupBy("_task") for side in (row_copies, node_copies)
     )
-    return spark.sparkContext.broadcast(_link_forests(table.toArrow(), forest))
+    return left.cogroup(right).applyInArrow(run, schema)
 
 
 def descend(tree: SimpleNamespace, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -50,6 +97,16 @@ def descend(tree: SimpleNamespace, x: np.ndarray, rows: np.ndarray) -> np.ndarra
     return stops
 
 
+def _nodes_per_task(nodes: DataFrame) -> int:
+    return int(nodes.sparkSession.conf.get(TASK_NODES_SETTING, str(DEFAULT_TASK_NODES)))
+
+
+def _encoded(nodes: DataFrame, features: Sequence[str], forest: Sequence[str]) -> DataFrame:
+    tested = f"smallint(coalesce({feature_position(features)}, -1)) AS tested"
+    reachable = nodes.where("node_no >= 1")
+    return reachable.selectExpr(*map(quoted, forest), "tree_no", "node_no", tested, "threshold", "node_class")
+
+
 def _link_forests(nodes: pa.Table, forest: Sequence[str]) -> list[SimpleNamespace]:
     tree_key = [*forest, "tree_no"]
     numbered = nodes.select(tree_key).append_column("row", pa.array(np.arange(len(nodes))))

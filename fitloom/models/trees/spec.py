@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.sql_text import all_of, array_of, literal, quoted
 from fitloom.functions.values import finite_or_null, is_finite
 
+TASK_VALUES_SETTING = "spark.fitloom.trees.maxValuesPerTask"
+DEFAULT_TASK_VALUES = 2**24
 # Gains closer than this tie, and a split must gain more than this.
 GAIN_TOLERANCE = 1e-12
 # Node numbers double with each level and must fit 63 bits.
@@ -85,6 +87,11 @@ class GrowthRule:
         return np.sort(np.argpartition(priority, self.features_per_split, axis=1)[:, : self.features_per_split], axis=1)
 
 
+def rows_per_task(spark: SparkSession, features: Sequence[str]) -> int:
+    """The most feature vectors that one task may hold in memory."""
+    return max(1, int(spark.conf.get(TASK_VALUES_SETTING, str(DEFAULT_TASK_VALUES))) // len(features))
+
+
 def feature_vector(df: DataFrame, features: Sequence[str]) -> str:
     """The features of `df` as one array with nulls for missing values: of integers if all are, else of doubles."""
     if _all_int(df, features):

@@ -1,6 +1,7 @@
 """Trees and forests: the distributed ways give exactly what the one-task ways and a plain recursion give."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,10 +9,10 @@ import pandas as pd
 import pytest
 
 from fitloom.models.trees import forest
-from fitloom.models.trees.growth import TASK_VALUES_SETTING, fit_trees
+from fitloom.models.trees.growth import fit_trees
 from fitloom.models.trees.leaf_rules import leaf_rules
-from fitloom.models.trees.linked import BROADCAST_NODES_SETTING
-from fitloom.models.trees.spec import ClassifierSpec, GrowthRule
+from fitloom.models.trees.linked import TASK_NODES_SETTING
+from fitloom.models.trees.spec import TASK_VALUES_SETTING, ClassifierSpec, GrowthRule
 from fitloom.models.trees.voting import vote
 from fitloom.models.trees.walk import predict_with_trees
 from tests.support import textbook
@@ -23,6 +24,7 @@ THREE_CLASSES = ClassifierSpec("kind", FEATURES, (2, 5, 9))
 PRUNED = GrowthRule("entropy", balanced=True, min_split=20, min_leaf=7, max_depth=30, complexity=0.01)
 RANDOM = GrowthRule(features_per_split=2)
 BAGGING = forest.Bagging("id", trees=4)
+WAYS = ("joins", "bundles", "broadcast")
 
 NODE_SCHEMA = "tree_no int, node_no bigint, feature string, threshold double, node_class int"
 # Made up for the tests: trees that are damaged in every way that stops a walk.
@@ -119,9 +121,9 @@ def test_walks_stop_where_a_tree_or_a_row_is_damaged(table, either_lookup):
     assert_same_rows(predict_with_trees(rows, nodes, ["a", "b"], ["tree_no"], how="left"), expected)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 1_000])
-def test_votes_of_nested_forests(table, configure, broadcast_nodes):
-    configure(BROADCAST_NODES_SETTING, broadcast_nodes)
+@pytest.mark.parametrize("task_nodes", [0, 70, 1_000], ids=WAYS)
+def test_votes_of_nested_forests(table, configure, task_nodes):
+    configure(TASK_NODES_SETTING, task_nodes)
     nodes, rows = table(NODE_SCHEMA, DAMAGED_NODES), table("id int, a double, b double", ODD_ROWS)
     trees, expected = textbook.trees_of(rows_of(nodes), "tree_no"), []
     for row in rows_of(rows):
@@ -135,12 +137,13 @@ def test_votes_of_nested_forests(table, configure, broadcast_nodes):
     assert_same_rows(vote(rows, nodes, ["a", "b"], ["id"], sizes=[4, 1, 2]), expected)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 100_000])
-def test_out_of_bag_votes_come_from_the_trees_whose_sample_lacks_the_row(spark, points, configure, broadcast_nodes):
-    configure(BROADCAST_NODES_SETTING, broadcast_nodes)
+@pytest.mark.parametrize("task_nodes", [0, 150, 100_000], ids=WAYS)
+def test_out_of_bag_votes_come_from_the_trees_whose_sample_lacks_the_row(spark, points, configure, task_nodes):
+    configure(TASK_NODES_SETTING, task_nodes)
     rows = spark.createDataFrame(points)
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, BAGGING)
     trees, drawn = textbook.trees_of(rows_of(nodes), "tree_no"), BAGGING.draw(rows).toPandas()
+    assert max(map(len, trees.values())) < 150 < sum(map(len, trees.values()))
     in_bag = set(zip(drawn["tree_no"], drawn["id"]))
     assert {tree_no: sum(tree[1]["class_counts"]) for tree_no, tree in trees.items()} == dict(
         drawn.groupby("tree_no")["times_drawn"].sum()
@@ -155,6 +158,29 @@ def test_out_of_bag_votes_come_from_the_trees_whose_sample_lacks_the_row(spark,
     assert_same_rows(forest.out_of_bag_votes(rows, nodes, THREE_CLASSES, BAGGING).select("id", "pred_label"), expected)
 
 
+@pytest.mark.parametrize("task_nodes", [0, 70, 1_000], ids=WAYS)
+def test_forests_do_not_affect_each_other(table, configure, task_nodes):
+    nodes, rows = table(NODE_SCHEMA, DAMAGED_NODES), table("id int, a double, b double", ODD_ROWS)
+    nodes = nodes.selectExpr("*", "CASE tree_no WHEN 2 THEN 'two' WHEN 3 THEN 'no tree' END AS name")
+    alone = [
+        {"id": result.pop("id"), "name": name} | result
+        for name in ("two", None)
+        for result in rows_of(vote(rows, nodes.where(nodes["name"].eqNullSafe(name)), ["a", "b"], ["id"]))
+    ]
+    configure(TASK_NODES_SETTING, task_nodes)
+    assert_same_rows(vote(rows, nodes, ["a", "b"], ["id"], forest=["name"]), alone)
+
+
+@pytest.mark.parametrize("task_nodes", [0, 70, 1_000], ids=WAYS)
+def test_rows_are_counted_at_every_node_they_pass(table, configure, task_nodes):
+    configure(TASK_NODES_SETTING, task_nodes)
+    nodes, rows = table(NODE_SCHEMA, DAMAGED_NODES), table("id int, a double, b double", ODD_ROWS * 2)
+    trees = {tree_no: tree for tree_no, tree in textbook.trees_of(rows_of(nodes), "tree_no").items() if 1 in tree}
+    visits = Counter((t, node_no) for t in trees for row in rows_of(rows) for node_no in textbook.walk(trees[t], row))
+    expected = [node | {"n_rows": visits[node["tree_no"], node["node_no"]]} for node in rows_of(nodes)]
+    assert_same_rows(forest.rows_per_node(rows, nodes, ["a", "b"]), expected)
+
+
 def test_planted_features_outrank_noise(spark, points):
     rows, bagging = spark.createDataFrame(points), replace(BAGGING, trees=20)
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, bagging)
