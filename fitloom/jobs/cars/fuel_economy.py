@@ -8,8 +8,9 @@ from fitloom.jobs.cars.preparation import with_car_ids
 from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, CAR_SPECS, FUEL_ECONOMY
 from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.models.metrics import regression_metrics
-from fitloom.models.ridge import fit_ridge, predict_ridge
-from fitloom.operators.joins import group_sizes, look_up, upsert
+from fitloom.models.moments import pool, summarise
+from fitloom.models.ridge import fit_ridge, predict_ridge, solve_ridge
+from fitloom.operators.joins import look_up, upsert
 from fitloom.operators.placement import together_by
 from fitloom.plans.execution import run_together
 from fitloom.plans.lineage import pin
@@ -61,25 +62,21 @@ def refresh_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The first run in a workspace sets up the cars and their models. Later runs take only the lines that are
     not in the table yet, so the job can be retried after a stop at any point, or rerun for new deliveries.
-    `n_new` counts the delivered cars in a model.
+    `n_new` counts the delivered cars in a model. The cars known at the start enter a refit through their saved
+    `known_moments`, so they are not read again.
     """
     workspace = Workspace.for_job(spark, "car_refresh", output_dir)
-    known = CAR_SPECS.read(spark, data_dir).selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LINE_ORIGIN))
-    parsed = parse_feed(DELIVERY_LINES.read(spark, data_dir), CAR_FEED, CAR_LINES)
-    cars, models, _ = run_together(
+    known = CAR_SPECS.read(spark, data_dir)
+    cars, (known_moments, models) = run_together(
         spark,
-        lambda: workspace.save_once("cars", lambda: together_by(known, *BY_STYLE)),
-        lambda: workspace.save_once(MODEL_TABLE, lambda: fit_styles(known).selectExpr("*", "0L AS n_new")),
-        lambda: workspace.save("cars_rejected", rejected_lines(parsed, CAR_LINES)),
+        lambda: _append_deliveries(workspace, known, DELIVERY_LINES.read(spark, data_dir)),
+        lambda: _starting_models(workspace, known),
     )
-    unseen = loaded_records(parsed, CAR_LINES, *LINE_ORIGIN).join(cars, list(LINE_ORIGIN), "left_anti")
-    numbered = with_car_ids(unseen, after=cars.agg(F.max("car_id")).first()[0] or 0)
-    cars = workspace.append("cars", together_by(numbered, *BY_STYLE))
-
-    delivered = group_sizes(FUEL_ECONOMY.complete_cases(cars.where("file_id IS NOT NULL")), BY_STYLE, "n_new")
-    outdated = pin(delivered.join(models, [*BY_STYLE, "n_new"], "left_anti"))
-    refitted = look_up(fit_styles(look_up(cars, outdated, BY_STYLE)), outdated, BY_STYLE)
-    return workspace.save(MODEL_TABLE, upsert(models, refitted, BY_STYLE)).selectExpr(
+    new_moments = _style_moments(cars.where("file_id IS NOT NULL"))
+    outdated = pin(new_moments.selectExpr(*BY_STYLE, "n AS n_new").join(models, [*BY_STYLE, "n_new"], "left_anti"))
+    moments = look_up(known_moments.unionByName(new_moments), outdated, BY_STYLE, "left_semi")
+    refitted = look_up(solve_ridge(pool(moments, FUEL_ECONOMY, BY_STYLE), FUEL_ECONOMY, BY_STYLE), outdated, BY_STYLE)
+    return workspace.save(MODEL_TABLE, upsert(models, pin(refitted), BY_STYLE)).selectExpr(
         *BY_STYLE,
         "n",
         "n_new",
@@ -91,5 +88,25 @@ def refresh_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def _append_deliveries(workspace: Workspace, known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    without_origin = known.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in LINE_ORIGIN))
+    parsed = parse_feed(deliveries, CAR_FEED, CAR_LINES)
+    workspace.save("cars_rejected", rejected_lines(parsed, CAR_LINES))
+    cars = workspace.save_once("cars", lambda: together_by(without_origin, *BY_STYLE))
+    unseen = loaded_records(parsed, CAR_LINES, *LINE_ORIGIN).join(cars, list(LINE_ORIGIN), "left_anti")
+    numbered = with_car_ids(unseen, after=cars.agg(F.max("car_id")).first()[0] or 0)
+    return workspace.append("cars", together_by(numbered, *BY_STYLE))
+
+
+def _starting_models(workspace: Workspace, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    moments = workspace.save_once("known_moments", lambda: _style_moments(known))
+    models = solve_ridge(moments, FUEL_ECONOMY, BY_STYLE).selectExpr("*", "0L AS n_new")
+    return moments, workspace.save_once(MODEL_TABLE, lambda: models)
+
+
+def _style_moments(cars: DataFrame) -> DataFrame:
+    return summarise(cars.where("body_style IS NOT NULL"), FUEL_ECONOMY, BY_STYLE)
+
+
 def _coefficients(array: str) -> list[str]:
     return [f"{array}[{position}] AS coef_{name}" for position, name in enumerate(FUEL_ECONOMY.predictors)]

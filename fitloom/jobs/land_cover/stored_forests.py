@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import job
-from fitloom.jobs.land_cover.forests import unlabeled_patches
-from fitloom.jobs.land_cover.tables import COVER, FEATURES, PATCHES, STORED_FORESTS
+from fitloom.jobs.land_cover.tables import COVER, FEATURES, PATCHES, STORED_FORESTS, UNLABELED_PATCHES
 from fitloom.models.metrics import confusion_counts
 from fitloom.models.trees.forest import permutation_importance
 from fitloom.models.trees.voting import vote
@@ -15,9 +14,8 @@ from fitloom.plans.execution import use_all_cores
 @job
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forest's majority vote on every unlabelled patch."""
-    return vote(
-        unlabeled_patches(spark, data_dir), STORED_FORESTS.read(spark, data_dir), FEATURES, ["id"], ["forest_id"]
-    )
+    patches, nodes = use_all_cores(UNLABELED_PATCHES.read(spark, data_dir)), STORED_FORESTS.read(spark, data_dir)
+    return vote(patches, nodes, FEATURES, ["id"], ["forest_id"], collapse_copies=True)
 
 
 @job

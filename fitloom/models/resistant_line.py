@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import all_of, quoted, rows_of
 from fitloom.functions.values import is_finite, ratio
 from fitloom.operators.joins import group_sizes, look_up
-from fitloom.operators.ordering import exact_quantiles, number_rows
+from fitloom.operators.ordering import number_rows
+from fitloom.operators.quantiles import exact_quantiles
 from fitloom.operators.routines import MAX_GROUP_ROWS, fit_by_group
 from fitloom.plans.lineage import pin
 

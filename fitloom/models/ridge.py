@@ -36,12 +36,18 @@ def fit_ridge(
     GCV score, ties to the smaller penalty. A group with a constant label or feature has status 'degenerate',
     an empty path and no best step.
     """
+    return solve_ridge(summarise(df, spec, by), spec, by, penalties)
+
+
+def solve_ridge(
+    cells: DataFrame, spec: ModelSpec, by: Sequence[str] = (), penalties: Sequence[float] = DEFAULT_PENALTIES
+) -> DataFrame:
+    """`fit_ridge` from cells that have been aggregated already, one per group."""
     if spec.categories:
         raise ValueError("ridge regression takes numeric predictors only")
     if not penalties or min(penalties) < 0:
         raise ValueError("give at least one penalty, and none below 0")
-    cells, grid = summarise(df, spec, by), np.sort(np.array(penalties, float))
-    schema = keyed_schema(cells, by, _MODEL)
+    grid, schema = np.sort(np.array(penalties, float)), keyed_schema(cells, by, _MODEL)
     return cells.mapInArrow(lambda batches: (_fit_batch(b, by, len(spec.measures), grid) for b in batches), schema)
 
 

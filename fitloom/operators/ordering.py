@@ -1,4 +1,4 @@
-"""Row numbers, running totals and quantiles for groups of any size.
+"""Row numbers and running totals for groups of any size.
 
 A window over a whole group runs in one task. Here a group is cut into consecutive *slices* of its order,
 each slice is handled on its own, and the totals of the earlier slices are added as an offset.
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import literal, name_list, quoted
+from fitloom.functions.sql_text import name_list, quoted
 from fitloom.operators.joins import look_up
 from fitloom.operators.placement import in_total_order
 from fitloom.plans.lineage import cut_lineage
@@ -24,7 +24,7 @@ def number_rows(
     task. Without it the rows are sorted into ranges and checkpointed, which suits any distribution.
     """
     if slice_by is None:
-        return number_stored_rows(_range_slices(df, [*by, *order]), by)
+        return number_stored_rows(range_slices(df, [*by, *order]), by)
     numbered = running_totals(df, {"row_no": "1"}, order, by, slice_by)
     return numbered.withColumnRenamed("row_no_total", "group_rows").drop("_slice")
 
@@ -63,52 +63,40 @@ def running_totals(
     no new shuffle.
     """
     if slice_by is None:
-        sliced = _range_slices(df, [*by, *order]).drop("_position")
+        sliced = range_slices(df, [*by, *order]).drop("_position")
     else:
         sliced = df.withColumn("_slice", F.expr(slice_by))
-    slices = sliced.groupBy(*by, "_slice").agg(
-        *(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
-    )
-    earlier = f"{_partition(by)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = slices.selectExpr(
-        *map(quoted, by),
-        "_slice",
-        *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS _before_{name}" for name in amounts),
-        *(f"sum({name}) OVER ({_partition(by)}) AS {name}_total" for name in amounts),
-    )
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumns({name: F.expr(f"sum({amount})").over(in_slice) for name, amount in amounts.items()})
-    scaffolding = [*amounts, *(f"_before_{name}" for name in amounts)]
-    return look_up(within, offsets, [*by, "_slice"]).selectExpr(
-        f"* EXCEPT ({name_list(scaffolding)})", *(f"_before_{name} + {name} AS {name}" for name in amounts)
+    scaffolding = [f"{name}{suffix}" for name in amounts for suffix in ("", "_before", "_through")]
+    return look_up(within, slice_offsets(sliced, amounts, by), [*by, "_slice"]).selectExpr(
+        f"* EXCEPT ({name_list(scaffolding)})", *(f"{name}_before + {name} AS {name}" for name in amounts)
     )
 
 
-def interpolated_quantile(value: str, first: str, last: str, total: str, probability: float) -> str:
-    """An aggregate for the exact quantile, over rows that hold the ranks `first` to `last` of `total` values."""
-    position = f"({literal(float(probability))} * ({total} - 1))"
-    lower, upper = (
-        f"max(if({edge}({position}) + 1 BETWEEN {first} AND {last}, {value}, NULL))" for edge in ("floor", "ceil")
+def slice_offsets(sliced: DataFrame, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Per group and `_slice`, each amount's sum `<name>_before` the slice, `<name>_through` it and `<name>_total`."""
+    sums = sliced.groupBy(*by, "_slice").agg(
+        *(F.expr(f"sum({amount})").alias(name) for name, amount in amounts.items())
     )
-    share = f"max({position} - floor({position}))"
-    return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"
-
-
-def exact_quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with the named, linearly interpolated quantiles of the expression `value`."""
-    values = df.selectExpr(*map(quoted, by), f"double({value}) AS _value").where("_value IS NOT NULL")
-    counts = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _count"))
-    ranked = running_totals(counts, {"_rank": "_count"}, ["_value"], by)
-    return ranked.groupBy(*by).agg(
-        *(
-            F.expr(interpolated_quantile("_value", "_rank - _count + 1", "_rank", "_rank_total", p)).alias(name)
-            for name, p in probabilities.items()
-        )
+    frames = {
+        "before": "ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+        "through": "ORDER BY _slice",
+        "total": "",
+    }
+    offsets = (
+        f"coalesce(sum({quoted(name)}) OVER ({_partition(by)} {frame}), 0) AS {name}_{suffix}"
+        for name in amounts
+        for suffix, frame in frames.items()
     )
+    return sums.selectExpr(*map(quoted, by), "_slice", *offsets)
 
 
-def _range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are checkpointed for every reader to see the same ones."""
+def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted into slices of similar size, with their `_slice` and `_position`.
+
+    The bounds come from a sample, so the slices are checkpointed for every reader to see the same ones.
+    """
     return cut_lineage(
         in_total_order(df, order).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"

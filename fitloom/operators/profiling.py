@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import aliased, array_of, literal, quoted, rows_of
 from fitloom.functions.values import declared_or_null, finite_or_null, ratio
-from fitloom.operators.ordering import interpolated_quantile, running_totals
+from fitloom.operators.quantiles import read_quantiles, sorted_distribution
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # Sketch sizes: ranks are off by at most 0.1%, and distinct counts have a standard error of 0.8%.
@@ -37,23 +37,21 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         for i, (name, kind) in enumerate(df.dtypes)
     )
     counts = df.selectExpr(rows_of(entries)).groupBy("position", "value", "exact").agg(F.expr("count(*) AS n"))
-    present, mean = "if(value IS NULL, 0, n)", "try_divide(mass_total, rank_total)"
-    ranked = running_totals(counts.drop("exact"), {"rank": present, "mass": "n * value"}, ["value"], ["position"])
+    distribution, mean = sorted_distribution(counts.drop("exact"), ["position"]), "try_divide(mass_total, values_total)"
     figures = {
         "n_rows": "coalesce(sum(n), 0)",
         "n_missing": "coalesce(sum(if(value IS NULL, n, 0)), 0)",
         "n_distinct": "count(value)",
         "mean_value": f"max({mean})",
-        "sample_variance": f"try_divide(sum(n * pow(value - {mean}, 2)), max(rank_total) - 1)",
+        "sample_variance": f"try_divide(sum(n * pow(value - {mean}, 2)), max(values_total) - 1)",
         "min_value": "min(value)",
-        **{
-            name: interpolated_quantile("value", "rank - n + 1", "rank", "rank_total", p)
-            for name, p in QUARTILES.items()
-        },
+        **{name: f"max({name})" for name in QUARTILES},
         "max_value": "max(value)",
         "most_frequent": "min(if(value IS NULL, NULL, struct(-n, value))).value",
     }
-    return _per_column(ranked, df.columns, figures).selectExpr("position + 1 AS column_no", "* EXCEPT (position)")
+    quartiles = read_quantiles(distribution, QUARTILES, ["position"])
+    summary = _per_column(distribution.unionByName(quartiles, allowMissingColumns=True), df.columns, figures)
+    return summary.selectExpr("position + 1 AS column_no", "* EXCEPT (position)")
 
 
 def text_summary(df: DataFrame, sentinel: str) -> DataFrame:

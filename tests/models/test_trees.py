@@ -159,7 +159,7 @@ def test_out_of_bag_votes_come_from_the_trees_whose_sample_lacks_the_row(spark,
 
 
 @pytest.mark.parametrize("task_nodes", [0, 70, 1_000], ids=WAYS)
-def test_forests_do_not_affect_each_other(table, configure, task_nodes):
+def test_neither_other_forests_nor_copies_of_a_row_affect_its_votes(table, configure, task_nodes):
     nodes, rows = table(NODE_SCHEMA, DAMAGED_NODES), table("id int, a double, b double", ODD_ROWS)
     nodes = nodes.selectExpr("*", "CASE tree_no WHEN 2 THEN 'two' WHEN 3 THEN 'no tree' END AS name")
     alone = [
@@ -168,7 +168,7 @@ def test_forests_do_not_affect_each_other(table, configure, task_nodes):
         for result in rows_of(vote(rows, nodes.where(nodes["name"].eqNullSafe(name)), ["a", "b"], ["id"]))
     ]
     configure(TASK_NODES_SETTING, task_nodes)
-    assert_same_rows(vote(rows, nodes, ["a", "b"], ["id"], forest=["name"]), alone)
+    assert_same_rows(vote(rows.union(rows), nodes, ["a", "b"], ["id"], forest=["name"], collapse_copies=True), alone)
 
 
 @pytest.mark.parametrize("task_nodes", [0, 70, 1_000], ids=WAYS)
