@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.jobs import job
 from fitloom.jobs.land_cover.tables import COVER, FEATURES, PATCHES, STORED_FORESTS, UNLABELED_PATCHES
 from fitloom.models.metrics import confusion_counts
-from fitloom.models.trees.forest import permutation_importance
+from fitloom.models.trees.importance import permutation_importance
 from fitloom.models.trees.voting import vote
 from fitloom.plans.execution import use_all_cores
 

@@ -32,11 +32,8 @@ def register_model(workspace: Workspace, table: str, model: DataFrame, run_key:
     A run whose `run_key` is registered already gets its earlier id back, so a retry adds no second copy.
     The model's terms go into a single file, which appears whole or not at all.
     """
-    highest, earlier = (
-        workspace.read(table).agg(
-            F.max("model_id"), F.max(F.when(F.col("run_key") == run_key, F.col("model_id")))
-        ).first()
-    )
+    own_id = F.when(F.col("run_key") == run_key, F.col("model_id"))
+    highest, earlier = workspace.read(table).agg(F.max("model_id"), F.max(own_id)).first()
     if earlier is not None:
         return earlier
     model_id = 1 if highest is None else highest + 1

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import all_of, quoted, rows_of
+from fitloom.functions.sql_text import all_of, literal, quoted
 from fitloom.functions.values import is_finite, ratio
 from fitloom.operators.joins import group_sizes, look_up
 from fitloom.operators.ordering import number_rows
@@ -34,9 +34,8 @@ class ResistantLine:
 
     def fit(self, df: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
         """A table of pickled models, one per group that has a point with both coordinates."""
-        points = df.where(
-            all_of(is_finite(quoted(name)) for name in (self.x, self.y))
-        ).select(*by, self.key, self.x, self.y)
+        has_both = all_of(is_finite(quoted(name)) for name in (self.x, self.y))
+        points = df.where(has_both).select(*by, self.key, self.x, self.y)
         return fit_by_group(points, by, self.fit_points, self.fit_large_groups, max_rows)
 
     def fit_points(self, points: pd.DataFrame) -> dict:
@@ -53,17 +52,12 @@ class ResistantLine:
     def fit_large_groups(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
         """The same models from distributed ranks and exact medians."""
         x, y = quoted(self.x), quoted(self.y)
+        # The low third has side -1 and the high third 1, so that summing side times median subtracts them.
         side = "CASE WHEN row_no <= group_rows DIV 3 THEN -1 WHEN row_no > group_rows - group_rows DIV 3 THEN 1 END"
-        coordinates = rows_of(
-            [{"_axis": "'x'", "_coordinate": f"double({x})"}, {"_axis": "'y'", "_coordinate": f"double({y})"}]
-        )
-        outer = number_rows(points, [self.x, self.key], by).selectExpr(
-            *map(quoted, by), f"{side} AS _side", coordinates
-        )
-        medians = exact_quantiles(
-            outer.where("_side IS NOT NULL"), "_coordinate", {"_median": 0.5}, [*by, "_side", "_axis"]
-        )
-        rise, run = (f"sum(if(_axis = '{axis}', _side * _median, 0))" for axis in "yx")
+        thirds = number_rows(points, [self.x, self.key], by).withColumn("_side", F.expr(side)).dropna(subset="_side")
+        coordinates = thirds.unpivot([*by, "_side"], [self.x, self.y], "_axis", "_coordinate")
+        medians = exact_quantiles(coordinates, "_coordinate", {"_median": 0.5}, [*by, "_side", "_axis"])
+        rise, run = (f"sum(if(_axis = {literal(axis)}, _side * _median, 0))" for axis in (self.y, self.x))
         slopes = pin(medians.groupBy(*by).agg(F.expr(f"{ratio(rise, run)} AS slope")))
         intercepts = exact_quantiles(look_up(points, slopes, by), f"{y} - slope * {x}", {"intercept": 0.5}, by)
         return look_up(look_up(group_sizes(points, by, "n"), slopes, by, "left"), intercepts, by, "left")

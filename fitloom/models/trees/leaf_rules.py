@@ -35,21 +35,27 @@ def leaf_rules(nodes: DataFrame, by: Sequence[str], max_nodes: int = MAX_GROUP_R
 
 
 def _rules_of_tree(tree: pd.DataFrame) -> pd.DataFrame:
-    nodes = list(tree.itertuples())
-    splits = {node.node_no: node for node in nodes if pd.notna(node.feature) and math.isfinite(node.threshold)}
-    rules = []
-    for leaf in (node for node in nodes if pd.isna(node.feature)):
-        depth = leaf.node_no.bit_length() - 1
-        path = [(splits.get(leaf.node_no >> up + 1), leaf.node_no >> up & 1) for up in range(depth)]
-        if all(split for split, _ in path):
-            for feature in {split.feature for split, _ in path}:
-                above, below = ([s.threshold for s, side in path if s.feature == feature and side == k] for k in (1, 0))
-                rules.append(
-                    (leaf.node_no, feature, max(above, default=None), min(below, default=None), depth, leaf.node_class)
-                )
+    is_leaf = tree["feature"].isna()
+    splits = {node.node_no: node for node in tree[~is_leaf].itertuples() if math.isfinite(node.threshold)}
+    rules = [
+        (leaf.node_no, feature, greater_than, at_most, leaf.node_no.bit_length() - 1, leaf.node_class)
+        for leaf in tree[is_leaf].itertuples()
+        for feature, (greater_than, at_most) in _ranges_leading_to(leaf.node_no, splits).items()
+    ]
     return pd.DataFrame(rules, columns=list(_RULE_COLUMNS))
 
 
+def _ranges_leading_to(node_no: int, splits: dict) -> dict[str, tuple[float | None, float | None]]:
+    passed = {}
+    while node_no > 1:
+        node_no, is_high = divmod(node_no, 2)
+        if node_no not in splits:
+            return {}
+        lower_bounds, upper_bounds = passed.setdefault(splits[node_no].feature, ([], []))
+        (lower_bounds if is_high else upper_bounds).append(splits[node_no].threshold)
+    return {name: (max(lower, default=None), min(upper, default=None)) for name, (lower, upper) in passed.items()}
+
+
 def _rules_by_joins(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     leaves = nodes.where("feature IS NULL AND node_no > 1").selectExpr(
         *map(quoted, by), "node_no", "node_class", f"{NODE_DEPTH} AS leaf_depth"

@@ -37,7 +37,8 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         for i, (name, kind) in enumerate(df.dtypes)
     )
     counts = df.selectExpr(rows_of(entries)).groupBy("position", "value", "exact").agg(F.expr("count(*) AS n"))
-    distribution, mean = sorted_distribution(counts.drop("exact"), ["position"]), "try_divide(mass_total, values_total)"
+    distribution = sorted_distribution(counts.drop("exact"), ["position"])
+    mean = "try_divide(mass_total, values_total)"
     figures = {
         "n_rows": "coalesce(sum(n), 0)",
         "n_missing": "coalesce(sum(if(value IS NULL, n, 0)), 0)",
@@ -76,11 +77,8 @@ def approximate_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     Only sketches of fixed size are shuffled, which makes this much cheaper than `numeric_summary`.
     """
     # Adding 0 turns a negative zero into the same value as a positive one.
-    values = df.selectExpr(
-        *map(quoted, by), *(
-            f"{finite_or_null(f'double({quoted(name)})')} + 0D AS _v{i}" for i, name in enumerate(columns)
-        )
-    )
+    numbers = (finite_or_null(f"double({quoted(name)}) + 0D") + f" AS _v{i}" for i, name in enumerate(columns))
+    values = df.selectExpr(*map(quoted, by), *numbers)
     summaries = (
         {
             "column_name": literal(name),
@@ -114,7 +112,8 @@ def key_skew(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def segment_balance(df: DataFrame, keys: Sequence[str], segments: int) -> DataFrame:
     """Rows and distinct keys per segment when the table is hashed on each key, and for the layout 'even'.
 
-    Segments are numbered as Spark's own hash partitioning and bucketing would; 'even' deals rows out in turn.
+    Segments are numbered as Spark's own hash partitioning and bucketing would. The layout 'even' deals the
+    rows out in turn, so its counts follow from the total.
     """
     entries = (
         {"position": str(i), "segment_no": f"pmod(hash({quoted(key)}), {segments})", "value": f"string({quoted(key)})"}

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import secrets
 import zlib
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -69,7 +70,9 @@ class Workspace:
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to an existing table, matching columns by name, and return the whole table read back."""
         schema, folder = self.read(table).schema, self.folder(table)
-        df.to(schema).write.mode("append").parquet(folder)
+        # Under a shared attempt number, this job would also publish the finished tasks of a job that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        df.to(schema).write.mode("append").options(**attempt).parquet(folder)
         if self.schema and self.spark.catalog.tableExists(f"{self.schema}.{table}"):
             self.spark.catalog.refreshTable(f"{self.schema}.{table}")
         return self.spark.read.schema(schema).parquet(folder)
@@ -111,8 +114,9 @@ class Workspace:
     def folder(self, table: str) -> str | None:
         """The folder that holds a table's current files."""
         markers = self._find(f"{table}/{_VERSIONS}/{{{_COMPLETE},{_DROPPED}}}")
-        folder, _, marker = markers[-1].rpartition("/") if markers else ("", "", _DROPPED)
-        return folder if marker == _COMPLETE else None
+        if not markers or markers[-1].endswith(_DROPPED):
+            return None
+        return markers[-1].removesuffix(f"/{_COMPLETE}")
 
     def superseded(self, table: str) -> list[str]:
         """The folders of a table's replaced versions and stopped writes."""

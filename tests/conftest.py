@@ -10,8 +10,6 @@ from fitloom.session import build_session
 from fitloom.sources.tables import local_table
 from tests.support import data_sets
 
-DEFAULT_DATA_SETS = ("sf0.01", "awkward")
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -22,8 +20,10 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
+    """By default a job is tested on the awkward variant of sf0.01, and for its accuracy on sf0.01 itself."""
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("data_set", None) or DEFAULT_DATA_SETS, indirect=True)
+        default = ["awkward", "sf0.01"] if metafunc.definition.get_closest_marker("accuracy") else ["awkward"]
+        metafunc.parametrize("data", metafunc.config.getoption("data_set", None) or default, indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -113,9 +113,8 @@ def test_unpacking_inverts_packing(spark, data):
         "FROM abalone_samples WHERE site_id IS NOT NULL"
     )
     expected = [
-        {"site_id": sample["site_id"], "row_no": sample["row_no"]} | {
-            name: textbook.number(sample[name]) for name in MEASURES
-        }
+        {"site_id": sample["site_id"], "row_no": sample["row_no"]}
+        | {name: textbook.number(sample[name]) for name in MEASURES}
         for sample in samples
     ]
     assert_same_rows(preparation.unpack_measures(preparation.packed_matrices(spark, data.dir)), expected)

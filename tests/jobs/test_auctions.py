@@ -72,6 +72,7 @@ def test_confusion_matrices_add_up_the_leaves(spark, data, tmp_path):
     assert Workspace(spark, tmp_path).tables() == ["class_counts", "clean_purchases", "predictions", "state_trees"]
 
 
+@pytest.mark.accuracy
 def test_holdout_trees_see_only_the_training_vehicles(spark, data):
     expected = []
     for state, rows in large_states(data):

@@ -18,15 +18,14 @@ def drawn_patients(data):
 def held_out(train, test) -> dict:
     fit = textbook.least_squares(train, COST)
     scored = fit.scorable(test) if fit else test[:0]
+    costs = scored[COST.label]
     mean_square = float(np.mean(fit.errors(scored) ** 2)) if len(scored) else None
     return {
         "n_train": fit.n if fit else 0,
         "n_test": len(test),
         "n_scored": len(scored),
         "rmse": mean_square and math.sqrt(mean_square),
-        "r_square": float(
-            1 - mean_square / scored[COST.label].var(ddof=0)
-        ) if scored[COST.label].nunique() > 1 else None,
+        "r_square": float(1 - mean_square / costs.var(ddof=0)) if costs.nunique() > 1 else None,
     }
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.models.trees import forest
+from fitloom.models.trees import forest, importance
 from fitloom.models.trees.growth import fit_trees
 from fitloom.models.trees.leaf_rules import leaf_rules
 from fitloom.models.trees.linked import TASK_NODES_SETTING
@@ -90,9 +90,9 @@ def test_a_forest_does_not_depend_on_how_much_fits_a_task(spark, points, configu
 @pytest.mark.parametrize("task_rows", [1, 1_000])
 def test_nodes_that_cannot_be_split_are_leaves_and_ties_go_to_the_lowest_class(table, configure, task_rows):
     configure(TASK_VALUES_SETTING, task_rows)
-    rows = [("pure", a, 1) for a in range(30)] + [
-        ("constant", 3, int(a < 25)) for a in range(30)
-    ] + [("unusable", None, 1)]
+    rows = [("unusable", None, 1)]
+    for a in range(30):
+        rows += [("pure", a, 1), ("constant", 3, int(a < 25))]
     nodes = fit_trees(table("g string, a int, y int", rows), replace(TWO_CLASSES, features=("a",)), PRUNED, ["g"])
     assert {(node.g, node.node_no, node.feature, node.node_class) for node in nodes.collect()} == {
         ("pure", 1, None, 1),
@@ -184,10 +184,10 @@ def test_rows_are_counted_at_every_node_they_pass(table, configure, task_nodes):
 def test_planted_features_outrank_noise(spark, points):
     rows, bagging = spark.createDataFrame(points), replace(BAGGING, trees=20)
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, bagging)
-    shares = {row.feature: row.gini_share for row in forest.impurity_importance(nodes, FEATURES).collect()}
+    shares = {row.feature: row.gini_share for row in importance.impurity_importance(nodes, FEATURES).collect()}
     drops = {
         row.feature: row.accuracy_drop
-        for row in forest.permutation_importance(rows, nodes, THREE_CLASSES, "id", bagging).collect()
+        for row in importance.permutation_importance(rows, nodes, THREE_CLASSES, "id", bagging).collect()
     }
     assert shares["a"] > 0.3 > 0.1 > shares["flag"]
     assert drops["a"] > 0.2 > 0.05 > abs(drops["flag"])

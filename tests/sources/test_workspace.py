@@ -37,6 +37,13 @@ def test_appends_match_columns_by_name(spark, workspace):
     assert sorted(map(tuple, spark.table(f"{workspace.schema}.pairs").collect())) == [(1, 2), (3, 4)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, workspace):
+    workspace.save("numbers", spark.range(5))
+    # Made up for the test: the output of a task that finished in a job that never did.
+    spark.range(100).write.parquet(f"{workspace.folder('numbers')}/_temporary/0/task_0_0000_m_000000")
+    assert workspace.append("numbers", spark.range(2)).count() == 7
+
+
 def test_a_dropped_table_is_gone_until_it_is_saved_again(spark, workspace):
     workspace.save("numbers", spark.range(5))
     workspace.drop("numbers")

@@ -187,10 +187,8 @@ def balanced_tree(x: np.ndarray, y: np.ndarray, min_split=20, min_leaf=7, max_de
         if split:
             is_low = x[rows, split[0]] <= split[1]
             (low_cost, low), (high_cost, high) = grow(2 * node_no, rows[is_low]), grow(2 * node_no + 1, rows[~is_low])
-            if split_cost + low_cost + high_cost < min(good, bad):
-                return split_cost + low_cost + high_cost, {
-                    node_no: TreeNode(counts, int(bad > good), *split)
-                } | low | high
+            if (cost := split_cost + low_cost + high_cost) < min(good, bad):
+                return cost, {node_no: TreeNode(counts, int(bad > good), *split)} | low | high
         return min(good, bad), {node_no: TreeNode(counts, int(bad > good))}
 
     return grow(1, np.arange(len(y)))[1]
