@@ -1,13 +1,21 @@
 """The command line."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from fitloom import cli
+from fitloom.sources.tables import CHECK_INPUTS_SETTING
 from fitloom.sources.workspace import Workspace
 
 
+@pytest.fixture(autouse=True)
+def restore_input_checks(configure):
+    """The command line turns the checks on in the session that the tests share."""
+    configure(CHECK_INPUTS_SETTING, "false")
+
+
 def test_help_lists_batch_and_streaming_jobs():
     text = cli.build_parser().format_help()
     assert "cars.fuel_economy.train_and_report" in text
@@ -32,7 +40,7 @@ def test_tables_and_the_result_are_saved_where_asked(spark, small_data, tmp_path
     assert saved.count() == spark.read.parquet(f"{tmp_path}/result").count() > 0
 
 
-def test_the_example_in_the_readme_runs(spark, small_data, capsys):
-    example = (Path(__file__).parents[1] / "README.md").read_text().split("```python")[1].split("```")[0]
-    exec(example, {"spark": spark, "data_dir": small_data.dir})
-    assert "r_square_corr" in capsys.readouterr().out
+def test_the_examples_in_the_readme_run(spark, small_data, capsys):
+    examples = re.findall(r"```python(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
+    exec("".join(examples), {"spark": spark, "data_dir": small_data.dir})
+    assert re.search("r_square_corr.*leaf_depth.*excess", capsys.readouterr().out, re.DOTALL)
