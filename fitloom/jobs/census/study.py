@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.jobs import job
 from fitloom.jobs.census.reports import mean_wage_by_state
 from fitloom.jobs.census.tables import HOMES, PERSONS, with_wage
-from fitloom.jobs.census.wage_models import PROFESSIONAL, WAGE, WAGE_ON_ALL, WAGE_WITH_HOME, WAGE_WITH_STATE
+from fitloom.jobs.census.wage_models import PROFESSIONAL, WAGE, WAGE_ON_ALL, WAGE_WITH_HOME
+from fitloom.models.fixed_effects import fixed_effects_terms
 from fitloom.models.least_squares import fit_least_squares
 from fitloom.models.logistic import fit_logistic
 from fitloom.operators.joins import merge
@@ -47,7 +48,7 @@ def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         "logistic": lambda: fit_logistic(wages, PROFESSIONAL),
         "merged_ols": lambda: fit_least_squares(merged, WAGE_WITH_HOME),
         "state_means": lambda: mean_wage_by_state(wages),
-        "state_effects": lambda: fit_least_squares(merged, WAGE_WITH_STATE),
+        "state_effects": lambda: fixed_effects_terms(merged, WAGE_WITH_HOME, "h_state_x"),
     }
     results = run_together(spark, *(partial(workspace.save_once, stage, build) for stage, build in analyses.items()))
     saved = {"wage_table": wages, "merged_table": merged, **dict(zip(analyses, results))}
@@ -59,6 +60,6 @@ def _describe(stage: str, table: DataFrame) -> DataFrame:
     return table.selectExpr(
         f"{list(STAGES).index(stage) + 1} AS stage_no",
         f"'{stage}' AS stage",
-        f"{'coalesce(sum(n), 0)' if measure else 'count(*)'} AS n_rows",
+        f"{'coalesce(max(n), 0)' if measure else 'count(*)'} AS n_rows",
         f"double({f'max({measure})' if measure else 'NULL'}) AS fit_measure",
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.jobs import job
 from fitloom.jobs.census.tables import PERSONS, persons_and_homes, persons_with_wage
-from fitloom.models.least_squares import fit_least_squares, regression_summary
+from fitloom.models.fixed_effects import fixed_effects_terms
+from fitloom.models.least_squares import SUMMARY_COLUMNS, fit_least_squares, regression_summary, with_t_tests
 from fitloom.models.logistic import fit_logistic, predict_probability, wald_tests
 from fitloom.models.spec import ModelSpec
 
@@ -12,7 +13,6 @@ WAGE = ModelSpec("wage", ("professional", "rooms"))
 # The first four columns are the id, the state and the two that the wage is made of.
 WAGE_ON_ALL = ModelSpec.on_all_others("wage", list(PERSONS.columns)[4:], exclude=["row_id"])
 WAGE_WITH_HOME = ModelSpec("wage", (*WAGE.predictors, "rentshouse", "married"))
-WAGE_WITH_STATE = ModelSpec("wage", ("h_state_x", *WAGE_WITH_HOME.predictors), categories=("h_state_x",))
 PROFESSIONAL = ModelSpec("professional", ("wage",))
 
 
@@ -38,7 +38,8 @@ def regression_with_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def regression_with_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """`regression_with_homes` with an intercept shift for each state against the one with the lowest code."""
-    return regression_summary(fit_least_squares(persons_and_homes(spark, data_dir), WAGE_WITH_STATE))
+    terms = fixed_effects_terms(persons_and_homes(spark, data_dir), WAGE_WITH_HOME, "h_state_x")
+    return with_t_tests(terms).select(*SUMMARY_COLUMNS)
 
 
 @job

@@ -1,35 +1,107 @@
-"""Least squares with shared slopes and an intercept for each of any number of groups."""
+"""Least squares with shared slopes and an intercept for each of any number of groups.
+
+By the Frisch-Waugh-Lovell theorem the slopes follow from the scatter within the groups. So no dummy column is
+built, the matrix to solve is as small as without groups, and the groups' own figures stay distributed.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import array_of, literal, quoted, struct_of
-from fitloom.models.moments import scatter_matrices, scatter_pairs, summarise
-from fitloom.models.normal_equations import solve
-from fitloom.models.spec import ModelSpec
+from fitloom.functions.sql_text import aliased, array_of, literal, quoted, struct_of
+from fitloom.models.moments import pool, scatter_matrices, scatter_pairs, summarise
+from fitloom.models.normal_equations import Solution, solve
+from fitloom.models.spec import INTERCEPT, ModelSpec
+from fitloom.operators.joins import look_up
+from fitloom.plans.execution import run_together
+from fitloom.sources.tables import local_table
+
+
+class _SharedFit(NamedTuple):
+    """The groups' cells, the solution for the slopes, and the figures of the model as a whole."""
+
+    cells: DataFrame
+    solution: Solution
+    n: int
+    df_residual: int
+    residual_variance: float
+    r_square: float
 
 
 def fit_fixed_effects(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
     """One row per non-null `group`: its complete rows `n`, its own `intercept` and the shared `slopes`.
 
-    By the Frisch-Waugh-Lovell theorem the slopes follow from the scatter within the groups, so no dummy
-    column is built and the matrix to solve is as small as without groups. `slopes` is a struct by predictor;
-    one that the groups and earlier predictors determine linearly is null.
+    `slopes` is a struct by predictor; one that the groups and earlier predictors determine linearly is null.
     """
+    fit = _fit_slopes(df, spec, group)
+    means = [f"means[{i}]" for i in range(len(spec.measures))]
+    slopes = map(_number, np.where(fit.solution.kept, fit.solution.slopes, np.nan))
+    return fit.cells.selectExpr(
+        quoted(group),
+        "n",
+        f"{_unexplained(means, fit.solution)} AS intercept",
+        f"{struct_of(dict(zip(spec.predictors, slopes)))} AS slopes",
+    )
+
+
+def fixed_effects_terms(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
+    """The same model as if `group` were dummy-coded: `term`, `estimate`, `std_error`, `n`, `df_residual`, `r_square`.
+
+    The terms are the lowest group's 'intercept', a shift '<group>=<level>' for every other group, and the slopes.
+    """
+    fit = _fit_slopes(df, spec, group)
+    lowest = fit.cells.orderBy(group).limit(1).selectExpr(f"struct({quoted(group)} AS level, n, means) AS _base")
+    is_base = f"{quoted(group)} = _base.level"
+    gaps = [f"(means[{i}] - if({is_base}, 0, _base.means[{i}]))" for i in range(len(spec.measures))]
+    slope_leverage = (
+        f"{_number(entry)} * {gaps[i]} * {gaps[j]}" for (i, j), entry in np.ndenumerate(fit.solution.inverse)
+    )
+    leverage = " + ".join(["1 / n", f"if({is_base}, 0, 1 / _base.n)", *slope_leverage])
+    intercepts = look_up(fit.cells, lowest, []).selectExpr(
+        f"if({is_base}, {literal(INTERCEPT)}, {literal(group + '=')} || string({quoted(group)})) AS term",
+        f"{_unexplained(gaps, fit.solution)} AS estimate",
+        f"sqrt({_number(fit.residual_variance)} * ({leverage})) AS std_error",
+    )
+    figures = {"n": f"{fit.n}L", "df_residual": f"{fit.df_residual}L", "r_square": _number(fit.r_square)}
+    return intercepts.union(_slope_terms(fit, spec)).selectExpr("*", *aliased(figures)).where("n > 0")
+
+
+def _fit_slopes(df: DataFrame, spec: ModelSpec, group: str) -> _SharedFit:
     if spec.categories:
         raise ValueError("besides the group, fixed effects take numeric predictors only")
     cells = summarise(df, ModelSpec(spec.label, (group, *spec.predictors), categories=(group,)))
     width = len(spec.measures)
-    pooled = array_of(f"coalesce(sum(scatter[{index}]), 0D)" for index in range(len(scatter_pairs(width))))
-    within, spare_rows = cells.agg(F.expr(pooled), F.expr("coalesce(sum(n - 1), 0)")).first()
-    with np.errstate(all="ignore"):
-        fit = solve(scatter_matrices(np.array([within]), width), max_terms=np.array([spare_rows]))
-    slopes = [literal(float(slope)) for slope in fit.slopes[0]]
-    explained = " + ".join(f"{slope} * means[{i}]" for i, slope in enumerate(slopes))
-    reported = {
-        name: slope if kept else "double(NULL)" for name, slope, kept in zip(spec.predictors, slopes, fit.kept[0])
-    }
-    return cells.selectExpr(
-        quoted(group), "n", f"means[{width - 1}] - ({explained}) AS intercept", f"{struct_of(reported)} AS slopes"
+    summed = array_of(f"coalesce(sum(scatter[{index}]), 0D)" for index in range(len(scatter_pairs(width))))
+    (within, groups), whole = run_together(
+        df.sparkSession, cells.agg(F.expr(summed), F.count("*")).first, lambda: pool(cells, spec).first()
     )
+    n, total = (whole.n, whole.scatter) if whole else (0, within)
+    variances = np.diag(scatter_matrices(np.array(total), width))
+    with np.errstate(all="ignore"):
+        solved = solve(scatter_matrices(np.array([within]), width), np.array([n - groups]), variances[None])
+        solution = Solution(*(part[0] for part in solved))
+        df_residual = n - groups - int(solution.kept.sum())
+        squares = solution.residual_squares
+        return _SharedFit(cells, solution, n, df_residual, squares / df_residual, 1 - squares / variances[-1])
+
+
+def _slope_terms(fit: _SharedFit, spec: ModelSpec) -> DataFrame:
+    rows = []
+    for name, kept, slope, leverage in zip(
+        spec.predictors, fit.solution.kept, fit.solution.slopes, np.diag(fit.solution.inverse)
+    ):
+        std_error = np.sqrt(fit.residual_variance * leverage) if kept and fit.df_residual else None
+        rows.append((name, slope if kept else None, std_error))
+    return local_table(fit.cells.sparkSession, rows, "term string, estimate double, std_error double")
+
+
+def _unexplained(measures: Sequence[str], solution: Solution) -> str:
+    """The last of the measures less the slopes times the others."""
+    return " - ".join([measures[-1], *(f"{_number(slope)} * {x}" for slope, x in zip(solution.slopes, measures))])
+
+
+def _number(value: float) -> str:
+    return literal(float(value)) if np.isfinite(value) else "double(NULL)"

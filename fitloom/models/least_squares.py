@@ -15,6 +15,7 @@ from fitloom.models.moments import scatter_matrices, summarise
 from fitloom.models.normal_equations import combine_cells, condition_number, solve
 from fitloom.models.spec import INTERCEPT, ModelSpec
 
+SUMMARY_COLUMNS = ("term", "estimate", "std_error", "t_value", "p_value", "n", "r_square")
 SMALLEST_P_VALUE = 1e-9
 # A model is solved as a dense matrix. A category with more levels belongs in `fit_fixed_effects`.
 MAX_TERMS = 2_000
@@ -91,9 +92,7 @@ def with_t_tests(terms: DataFrame) -> DataFrame:
 
 def regression_summary(models: DataFrame, *extra_columns: str) -> DataFrame:
     """The usual table of coefficients and significance tests, with `n` and `r_square` on every row."""
-    return with_t_tests(list_terms(models)).select(
-        "term", "estimate", "std_error", "t_value", "p_value", "n", "r_square", *extra_columns
-    )
+    return with_t_tests(list_terms(models)).select(*SUMMARY_COLUMNS, *extra_columns)
 
 
 def _gather(cells: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:

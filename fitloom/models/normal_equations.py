@@ -38,13 +38,15 @@ def combine_cells(
     return cell_means[:, 0] + shift, scatter
 
 
-def solve(scatter: np.ndarray, max_terms: np.ndarray) -> Solution:
+def solve(scatter: np.ndarray, max_terms: np.ndarray, variances: np.ndarray | None = None) -> Solution:
     """Regress the last column on the others with the sweep operator (Goodnight 1979), on the correlation scale.
 
-    Terms enter in order, so of two that depend on each other the later one is left out.
+    Terms enter in order, so of two that depend on each other the later one is left out. Where something has
+    been taken out of `scatter` already, `variances` gives its diagonal from before.
     """
     terms = scatter.shape[1] - 1
-    variances = np.einsum("mii->mi", scatter)
+    if variances is None:
+        variances = np.einsum("mii->mi", scatter)
     scale = np.sqrt(np.where(variances > 0, variances, 1))
     swept = scatter / scale[:, :, None] / scale[:, None, :]
     kept = np.zeros((len(scatter), terms), bool)

@@ -8,11 +8,14 @@ import pytest
 from fitloom.jobs.census import study, wage_models
 from fitloom.jobs.census.duckdb_sql import PERSONS_AND_HOMES, STATE_WAGES, WAGES
 from fitloom.jobs.census.tables import HOMES, PERSONS
+from fitloom.models.spec import ModelSpec
 from fitloom.sources.tables import SchemaMismatch
 from fitloom.sources.workspace import Workspace
 from tests.support import textbook
 from tests.support.tables import assert_same_rows
 
+WAGE_WITH_STATE = ModelSpec("wage", ("h_state_x", *wage_models.WAGE_WITH_HOME.predictors), categories=("h_state_x",))
+
 
 def labelled(data):
     return data.frame(f"FROM ({WAGES}) WHERE wage IS NOT NULL AND professional IN (0, 1)")
@@ -37,7 +40,7 @@ def expected_stages(data) -> list[dict]:
         "merged_table": (len(merged), None),
         "merged_ols": fitted(merged, wage_models.WAGE_WITH_HOME),
         "state_means": (len(data.rows(STATE_WAGES)), None),
-        "state_effects": fitted(merged, wage_models.WAGE_WITH_STATE),
+        "state_effects": fitted(merged, WAGE_WITH_STATE),
     }
     return [
         {"stage_no": number, "stage": stage, "n_rows": n_rows, "fit_measure": measure}
@@ -56,7 +59,7 @@ def test_basic_regression(spark, data):
     [
         (wage_models.regression_on_all_columns, WAGES, wage_models.WAGE_ON_ALL),
         (wage_models.regression_with_homes, PERSONS_AND_HOMES, wage_models.WAGE_WITH_HOME),
-        (wage_models.regression_with_states, PERSONS_AND_HOMES, wage_models.WAGE_WITH_STATE),
+        (wage_models.regression_with_states, PERSONS_AND_HOMES, WAGE_WITH_STATE),
     ],
     ids=["all_columns", "homes", "states"],
 )

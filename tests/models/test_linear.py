@@ -9,8 +9,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
 from fitloom.models.features import category_levels, design_layout, design_matrix
-from fitloom.models.fixed_effects import fit_fixed_effects
-from fitloom.models.least_squares import fit_least_squares, list_terms, regression_summary
+from fitloom.models.fixed_effects import fit_fixed_effects, fixed_effects_terms
+from fitloom.models.least_squares import (
+    SUMMARY_COLUMNS,
+    fit_least_squares,
+    list_terms,
+    regression_summary,
+    with_t_tests,
+)
 from fitloom.models.linear_scoring import predict, predict_with_each, register_sql_scorer
 from fitloom.models.metrics import regression_metrics
 from fitloom.models.moments import pool, summarise
@@ -131,6 +137,15 @@ def test_fixed_effects_equal_a_fit_with_dummy_columns(spark, points):
     assert_same_rows(fit_fixed_effects(rows, ModelSpec("y", ("a", "coded", "b")), "code"), expected)
 
 
+@pytest.mark.parametrize("n_rows", [120, 4, 1])
+def test_absorbed_groups_get_the_standard_errors_of_dummy_columns(spark, points, n_rows):
+    points = points.assign(nearly_coded=points["code"] + 1e-7 * points["y"])[:n_rows]
+    predictors = ("a", "nearly_coded", "b")
+    terms = fixed_effects_terms(spark.createDataFrame(points), ModelSpec("y", predictors), "code")
+    expected = textbook.LeastSquares(points, ModelSpec("y", ("code", *predictors), ("code",))).summary()
+    assert_same_rows(with_t_tests(terms).select(*SUMMARY_COLUMNS), expected)
+
+
 def test_each_stored_model_uses_only_its_own_terms(spark, table, either_lookup):
     terms = [
         (1, "intercept", 1.0), (1, "a", 2.0), (1, "other", 9.0), (5, "code=2", 0.0), (5, "code=10", 4.0), (5, "b", 0.0)
