@@ -41,11 +41,8 @@ def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body style's coefficients and cross-validation score at each penalty, with the best one marked."""
     steps = fit_styles(CAR_SPECS.read(spark, data_dir)).selectExpr(*BY_STYLE, "n", "best", "inline(path)")
-    return steps.selectExpr(
-        *BY_STYLE, "step_no", "penalty", "n", "df", "gcv", *_coefficients(
-            "coefficients"
-        ), "step_no = best.step_no AS is_best"
-    )
+    figures = ("step_no", "penalty", "n", "df", "gcv", *_coefficients("coefficients"))
+    return steps.selectExpr(*BY_STYLE, *figures, "step_no = best.step_no AS is_best")
 
 
 @job

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from fitloom.functions.arrow import arrow_schema
 from fitloom.functions.sql_text import quoted
 from fitloom.models.trees.spec import feature_position, rows_per_task
+from fitloom.operators.joins import group_sizes, look_up
+from fitloom.operators.ordering import running_totals
 from fitloom.operators.sampling import replicate
 
 TASK_NODES_SETTING = "spark.fitloom.trees.maxNodesPerTask"
@@ -39,9 +41,12 @@ def each_tree_fits(nodes: DataFrame, forest: Sequence[str]) -> bool:
 
 
 def with_all_trees(
-    rows: DataFrame, nodes: DataFrame, features: Sequence[str], forest: Sequence[
-        str
-    ], task: ForestTask, schema: StructType
+    rows: DataFrame,
+    nodes: DataFrame,
+    features: Sequence[str],
+    forest: Sequence[str],
+    task: ForestTask,
+    schema: StructType,
 ) -> DataFrame:
     """Run `task` on the rows where they lie, with the forests broadcast. Check `all_trees_fit` first."""
     linked = _link_forests(_encoded(nodes, features, forest).toArrow(), forest)
@@ -50,23 +55,24 @@ def with_all_trees(
 
 
 def with_bundles_of_trees(
-    rows: DataFrame, nodes: DataFrame, features: Sequence[str], forest: Sequence[
-        str
-    ], task: ForestTask, schema: StructType
+    rows: DataFrame,
+    nodes: DataFrame,
+    features: Sequence[str],
+    forest: Sequence[str],
+    task: ForestTask,
+    schema: StructType,
 ) -> DataFrame:
     """Run `task` on each block of rows with each bundle of whole trees. Check `each_tree_fits` first.
 
     Blocks and bundles are sized for a task, so a row is shuffled once per bundle instead of once per tree.
     """
-    bundles = math.ceil(nodes.count() / _nodes_per_task(nodes))
+    bundles, bundled_nodes = _bundle_trees(_encoded(nodes, features, forest), forest)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(rows.count() / rows_per_task(rows.sparkSession, features)), cores // bundles, 1)
     # The partition is part of the hash, so that equal rows do not all fall into one block.
     block = f"pmod(hash(_features, spark_partition_id()), {blocks})"
-    bundle = f"pmod(tree_no + bigint(hash({', '.join(['0', *map(quoted, forest)])})), {bundles})"
     row_copies = replicate(rows, bundles, "_copy").selectExpr("*", f"(_copy - 1) * {blocks} + {block} AS _task")
-    node_copies = replicate(_encoded(nodes, features, forest), blocks, "_copy")
-    node_copies = node_copies.selectExpr("*", f"int({bundle}) * {blocks} + _copy - 1 AS _task")
+    node_copies = replicate(bundled_nodes, blocks, "_copy").selectExpr("*", f"_bundle * {blocks} + _copy - 1 AS _task")
     no_result = arrow_schema(schema).empty_table()
 
     def run(own_rows: pa.Table, own_nodes: pa.Table) -> pa.Table:
@@ -101,6 +107,15 @@ def _nodes_per_task(nodes: DataFrame) -> int:
     return int(nodes.sparkSession.conf.get(TASK_NODES_SETTING, str(DEFAULT_TASK_NODES)))
 
 
+def _bundle_trees(nodes: DataFrame, forest: Sequence[str]) -> tuple[int, DataFrame]:
+    """The number of bundles, and the nodes with their `_bundle`. A bundle exceeds the limit by at most one tree."""
+    tree, n_nodes = [*forest, "tree_no"], max(nodes.count(), 1)
+    bundles = math.ceil(n_nodes / _nodes_per_task(nodes))
+    sizes = running_totals(group_sizes(nodes, tree, "_size"), {"_nodes": "_size"}, order=tree)
+    bundle = f"int((_nodes - _size) * {bundles} DIV {n_nodes}) AS _bundle"
+    return bundles, look_up(nodes, sizes.selectExpr(*map(quoted, tree), bundle), tree)
+
+
 def _encoded(nodes: DataFrame, features: Sequence[str], forest: Sequence[str]) -> DataFrame:
     tested = f"smallint(coalesce({feature_position(features)}, -1)) AS tested"
     reachable = nodes.where("node_no >= 1")

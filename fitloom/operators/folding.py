@@ -5,6 +5,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -38,6 +39,8 @@ def fold_by_group(df: DataFrame, by: Sequence[str], order: Sequence[str], fold:
     Spark sorts, and the rows stream through the fold, so no group is ever held in memory. With `merge`, a large
     group is also folded as many runs in parallel; without it, its steps can only be taken one after another.
     """
+    if not by:
+        raise ValueError("a fold needs a group key; add a constant column to fold a whole table")
     columns = [name for name in df.columns if name not in by]
 
     def fold_rows(rows: Iterable[tuple]) -> Any:
@@ -64,20 +67,24 @@ def _reduce_runs(
     batch_schema = arrow_schema(result)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = namedtuple("Row", columns, rename=True)
-        keyed = itertools.chain.from_iterable(
-            zip(zip(*(_values(batch[key]) for key in by)), map(row, *(_values(batch[name]) for name in columns)))
-            for batch in batches
-        )
-        reduced = ((*key, *reducer(entry[1] for entry in run)) for key, run in itertools.groupby(keyed, lambda e: e[0]))
+        runs = itertools.groupby(_keyed_rows(batches, by, columns), itemgetter(0))
+        reduced = ((*key, *reducer(map(itemgetter(1), run))) for key, run in runs)
         while rows := list(itertools.islice(reduced, _GROUPS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=batch_schema)
 
     return df.mapInArrow(reduce_partition, result)
 
 
+def _keyed_rows(batches: Iterator[pa.RecordBatch], by: Sequence[str], columns: Sequence[str]) -> Iterator[tuple]:
+    """Pairs of a row's key and its other columns as a named tuple."""
+    make_row = namedtuple("Row", columns, rename=True)
+    for batch in batches:
+        keys = zip(*(_values(batch[key]) for key in by))
+        yield from zip(keys, map(make_row, *(_values(batch[name]) for name in columns)))
+
+
 def _values(column: pa.Array) -> list:
-    """A column as Python values; by way of NumPy, where that changes nothing, it is ten times faster."""
+    """A column as Python values; numbers go by way of NumPy, which avoids an Arrow scalar per value."""
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
     if not is_number:
         return column.to_pylist()

@@ -27,8 +27,9 @@ def look_up(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str =
     if by:
         return join_on(rows, F.broadcast(per_group) if per_group.isLocal() else per_group, by, how)
     attached = rows.withColumn("_only", per_group.selectExpr("struct(*)").scalar())
-    kept = attached.where({"left": "true", "left_anti": "_only IS NULL"}.get(how, "_only IS NOT NULL"))
-    return kept.selectExpr("* EXCEPT (_only)", *(["_only.*"] if how in ("inner", "left") else []))
+    if how != "left":
+        attached = attached.where("_only IS NULL" if how == "left_anti" else "_only IS NOT NULL")
+    return attached.selectExpr("* EXCEPT (_only)", "_only.*") if how in ("inner", "left") else attached.drop("_only")
 
 
 def group_sizes(df: DataFrame, by: Sequence[str], name: str = "group_rows") -> DataFrame:

@@ -46,6 +46,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, is_first_line: str =
     lines have values: a line with one bad field is rejected whole.
     """
     is_header = is_first_line if line_format.header else "false"
+    # The one-element array gives the fields a name, so that the line is split once for all the tests on them.
     examined = f"transform(array({_fields(line_format)}), fields -> {_rejection('fields', line_format)})[0]"
     judged = evaluate_once(lines, {"reason": f"if({is_header} OR {_is_ordinary(line_format)}, NULL, {examined})"})
     outcome = f"CASE WHEN {is_header} THEN 'header' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END"

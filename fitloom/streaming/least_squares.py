@@ -30,8 +30,8 @@ def maintain_models(rows: DataFrame, spec: ModelSpec, by: Sequence[str], workspa
     """After every batch, solve the models of the groups it touched again, and return the model table.
 
     The moments of all rows so far are kept in `<table>_moments`. They are per category level, so a level that
-    arrives late can still become the baseline. They carry the last `batch_id` in them: a repeated
-    batch is not added twice, and the models are a function of the moments, so solving twice does no harm.
+    arrives late can still become the baseline. They record the last `batch_id` added, so a repeated batch is
+    not added twice; and as the models follow from the moments, solving them twice does no harm.
     """
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
