@@ -1,7 +1,8 @@
 """Small levers on parallelism and on repeated evaluation."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,20 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions inside the block."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have. Spark's default of 200 is meant for a cluster, not one machine."""
     partitions = spark.conf.get(PARTITIONS_SETTING, "1") if runs_locally(spark) else spark.conf.get(PARTITIONS_SETTING)

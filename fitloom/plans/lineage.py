@@ -8,12 +8,16 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.plans.execution import runs_locally
+from fitloom.plans.execution import runs_locally, session_setting
+from fitloom.sources.files import remove_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOOKUP_ROWS_SETTING = "spark.fitloom.lookup.maxRows"
 DEFAULT_LOOKUP_ROWS = 100_000
 MAX_LOOKUP_BYTES = 32 * 2**20
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, measured from the first row on, keep writers and readers of very wide rows within their memory.
+_SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +47,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Evaluate a large intermediate result into a compressed table in the shared folder, and read it back.
+
+    The shuffle files that led to it are released at once, so a job of many steps needs only the disk of its
+    largest. The table gets a new folder of its own, which goes when the application ends.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    with session_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        df.write.options(**_SCRATCH_FORMAT).parquet(folder)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def lookup_limit(spark: SparkSession) -> int:
     """The most rows of per-group figures that may be broadcast."""
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS)))

@@ -32,6 +32,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, location = _resolve(spark, scratch_folder)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
