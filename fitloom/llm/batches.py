@@ -80,3 +80,8 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     for values in columns:
         changed[1:] |= values[1:] != values[:-1]
     return changed
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """The little-endian integer that starts at each place of seven or more contiguous bytes, without a copy."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

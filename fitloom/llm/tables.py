@@ -39,9 +39,14 @@ def document_key(doc_id: Column | str, text: Column | str) -> list[Column]:
 
 def attach(docs: DataFrame, results: DataFrame, doc_id: str, text: str) -> DataFrame:
     """`docs` with the columns of `results`, which has at most one row per `KEY`; null where it has none."""
-    added = [name for name in results.columns if name not in KEY]
-    kept = [F.col("_row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return _keyed_rows(docs, doc_id, text).join(results, list(KEY), "left").select(*kept, *added)
+    return unpacked(_keyed_rows(docs, doc_id, text).join(results, list(KEY), "left").drop(*KEY))
+
+
+def unpacked(results: DataFrame) -> DataFrame:
+    """The input columns that an operator kept out of its way in the struct `_row`, followed by its own."""
+    added = [name for name in results.columns if name != "_row"]
+    kept = [name for name in results.schema["_row"].dataType.names if name.lower() not in added]
+    return results.select(*(F.col("_row")[name].alias(name) for name in kept), *added)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame, doc_id: str, text: str) -> DataFrame:

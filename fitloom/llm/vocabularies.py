@@ -17,7 +17,7 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from fitloom.llm.batches import binaries, flat, joined, offsets_of, slices_by_bytes
+from fitloom.llm.batches import binaries, flat, offsets_of, slices_by_bytes
 from fitloom.llm.chunks import cut_at_word_ends
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"

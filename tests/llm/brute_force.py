@@ -1,7 +1,10 @@
 """Slow, plain statements of what the corpus operators compute."""
 
+import math
 import re
+from collections import Counter
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 
@@ -41,3 +44,75 @@ def simhash_groups(rows):
         (doc_id, own, min((n for n, other in marked if other in reach[own] and n is not None), default=None))
         for doc_id, own in marked
     ]
+
+
+def repeated_runs(rows, width):
+    """For each distinct row, the runs of bytes in a string of `width` that started earlier."""
+
+    def order(row):
+        return row[0] is None, row[0], xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63
+
+    seen, runs = set(), {}
+    for row in sorted(set(rows), key=order):
+        data, runs[row] = (row[1] or "").encode(), []
+        for start in range(len(data) - width + 1):
+            if data[start : start + width] in seen:
+                touches = runs[row] and runs[row][-1][1] >= start
+                runs[row].append((runs[row].pop()[0] if touches else start, start + width))
+            seen.add(data[start : start + width])
+    return runs
+
+
+def without(data, runs):
+    bounds = [0, *(bound for run in runs for bound in run), len(data)]
+    return b"".join(data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+
+
+def vector_groups(rows, threshold):
+    """Each row's id, its number of links, the least id within reach and whether that is its own."""
+    usable = [n for n, (_, v) in enumerate(rows) if v and None not in v and np.isfinite(v).all() and any(v)]
+    links = []
+    for length in {len(rows[n][1]) for n in usable}:
+        chosen = np.array([n for n in usable if len(rows[n][1]) == length])
+        vectors = np.array([rows[n][1] for n in chosen], float)
+        norms = np.linalg.norm(vectors, axis=1)
+        links += chosen[np.argwhere(np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1))].tolist()
+    reach, degrees = components(range(len(rows)), links), Counter(n for link in links for n in link)
+    least = [min((rows[m][0] for m in reach[n] if rows[m][0] is not None), default=None) for n in range(len(rows))]
+    return [(vec_id, degrees[n], least[n], vec_id == least[n]) for n, (vec_id, _) in enumerate(rows)]
+
+
+def identifier_spans(text):
+    def digits(value):
+        return [int(digit) for digit in re.findall("[0-9]", value)]
+
+    def luhn(value):
+        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value) == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+
+
+def unigram_scores(texts, training_texts):
+    """Each text's numbers of tokens and of known ones, the number of training tokens, and its log10 probability."""
+    counts = Counter(token for text in training_texts for token in [*words_of(text), None])
+    total = counts.total()
+    return [
+        (
+            len(tokens),
+            sum(token in counts for token in tokens),
+            total,
+            sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens),
+        )
+        for tokens in ([*words_of(text), None] for text in texts)
+    ]

@@ -7,6 +7,7 @@ _SYLLABLES = "ka lo mi ne su ra ti po ve da zu ße é ño".split()
 CLASHING_COLUMNS = (
     *("key_id", "key_hash", "_row", "_copy", "fingerprint", "component", "count", "start", "end", "spans", "kind"),
     *("id", "n_tokens", "score", "language", "Status", "block", "word", "a.b", "kept"),
+    *("host", "declared", "shares", "text_key", "edits", "tally", "row_no", "vector", "anchor", "Accepted"),
 )
 
 

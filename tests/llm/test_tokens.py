@@ -21,7 +21,7 @@ from fitloom.llm.perfect_hash import PerfectHash
 from fitloom.llm.token_counts import token_count
 from fitloom.llm.vocabularies import PieceEncoder, Tokenizer, WordEncoder
 from tests.llm.samples import prose
-from tests.support.tables import assert_same_rows, physical_plan, rows_of
+from tests.support.tables import assert_same_rows, physical_plan
 
 TRICKY_TEXT = st.text("ab'st1.é à汉😀 \n\t\r\x1c\x85   　", max_size=40)
 
@@ -67,7 +67,7 @@ def test_heap_merges_like_a_search_for_the_lowest_rank(word, merges):
 def test_cuts_never_change_the_pre_tokens(texts):
     cut, offsets = chunks.cut_at_word_ends(pa.array(texts, pa.binary()))
     for text, first, end in zip(texts, offsets, offsets[1:]):
-        found = [match for chunk in cut[first:end].to_pylist() for match in regex.findall(SPLIT_PATTERN, chunk.decode())]
+        found = [match for part in cut[first:end].to_pylist() for match in regex.findall(SPLIT_PATTERN, part.decode())]
         assert found == regex.findall(SPLIT_PATTERN, text)
 
 
