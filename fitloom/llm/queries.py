@@ -1,13 +1,20 @@
 """Each operator applied to a whole table of a corpus folder, with production settings, as a compact report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import job
 from fitloom.llm.byte_bpe import BytePairCodec
+from fitloom.llm.embedding_dedup import near_duplicate_vectors
+from fitloom.llm.language_id import identify_languages, identify_pages
+from fitloom.llm.language_profiles import LanguageProfiles
+from fitloom.llm.lm_scoring import score_documents
 from fitloom.llm.packing import pack_documents
+from fitloom.llm.personal_data import IDENTIFIERS
+from fitloom.llm.repeats import bytes_outside, find_repeats
+from fitloom.llm.sanitising import WORD, sanitise
 from fitloom.llm.simhash import near_duplicate_groups
-from fitloom.llm.tables import DOCUMENTS, utf8
+from fitloom.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, utf8
 from fitloom.llm.token_counts import token_count
 from fitloom.llm.vocabularies import TOKEN_ID, Tokenizer
 from fitloom.plans.execution import use_all_cores
@@ -17,6 +24,13 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+HELD_OUT_ONE_IN = 10
+
+
+@job
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, the least id among those it reaches, and whether it is kept."""
+    return near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir))
 
 
 @job
@@ -32,6 +46,36 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     )
 
 
+@job
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers, counted by kind, and its spans with the disclosing words as `kind:start:end`."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    identifiers = [kind.name for kind in IDENTIFIERS]
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in identifiers),
+        F.sha2(listed(of_kinds(*identifiers)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size(of_kinds(WORD.name)).cast("bigint").alias("n_terms"),
+    )
+
+
+@job
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models learnt from nine in ten of them. A null id is held out."""
+    is_held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % HELD_OUT_ONE_IN == 0
+    docs = _documents(spark, data_dir).select("doc_id", is_held_out.alias("held_out"), "text")
+    return score_documents(docs, docs.where("NOT held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 @job
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the least id among its near duplicates."""
@@ -40,6 +84,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every web page, by profiles from the documents' own labels.
+
+    A row has a `doc_id` or a `page_id`. Pages bring their markup and address; a document's source serves as its host.
+    """
+    docs = _documents(spark, data_dir)
+    profiles, verdict = LanguageProfiles(docs), ["language", "confidence", "accepted"]
+    of_docs = identify_languages(docs, profiles, host="source").select("doc_id", *verdict)
+    of_pages = identify_pages(use_all_cores(PAGES.read(spark, data_dir)), profiles).select("page_id", *verdict)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *verdict)
+
+
 @job
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and in tokens, and whether it exceeds the token limit."""
@@ -60,5 +117,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+@job
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier text, in how many runs, and a digest of the other bytes."""
+    return find_repeats(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(utf8("text")).cast("bigint").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2(bytes_outside("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(DOCUMENTS.read(spark, data_dir))
