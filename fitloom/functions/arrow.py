@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and the NumPy arrays that tasks compute on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,21 @@ def arrow_schema(columns: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
 
+def runs_of_keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, slice]]:
+    """Each run of consecutive rows with equal `keys`: their values, and the rows."""
+    codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
+    return zip(values, map(slice, starts.tolist(), [*starts[1:].tolist(), len(batch)]))
+
+
+def rows_by_value(values: pa.Array) -> dict[object, np.ndarray]:
+    """The positions of each distinct value, null included."""
+    coded = values.dictionary_encode(null_encoding="encode")
+    codes = coded.indices.to_numpy()
+    return dict(zip(coded.dictionary.to_pylist(), np.split(codes.argsort(kind="stable"), np.bincount(codes).cumsum())))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of arrays of equal length, one per matrix row. Null elements become NaN."""
     chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
@@ -39,3 +55,14 @@ def to_lists(elements: pa.Array, lengths: np.ndarray) -> pa.Array:
 def to_double_lists(matrix: np.ndarray) -> pa.Array:
     """A column with one array of doubles per matrix row."""
     return to_lists(to_doubles(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+
+
+def tolerating_nan(function: Callable) -> Callable:
+    """Silence NumPy in a task function that expects NaN and infinities. Unlike `np.errstate`, this can be pickled."""
+
+    @wraps(function)
+    def quiet(*arguments):
+        with np.errstate(all="ignore"):
+            return function(*arguments)
+
+    return quiet

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import array_of, literal, quoted
 from fitloom.functions.values import ratio
-from fitloom.models.least_squares import MAX_TERMS
 from fitloom.models.moments import scatter_pairs, summarise
-from fitloom.models.spec import INTERCEPT, ModelSpec
+from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import group_sizes, look_up
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.profiling import value_counts
-from fitloom.plans.lineage import fetch_if_small, pin
-from fitloom.sources.tables import local_table
+from fitloom.plans.lineage import pin
 
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,34 +36,33 @@ def design_layout(df: DataFrame, spec: ModelSpec) -> DataFrame:
 
     Baseline levels have no position. Keep this table to encode later data in the same way.
     """
-    complete, levels = spec.complete_cases(df), {}
-    if spec.categories:
-        # One distinct pass for all categories; each keeps its own type, so numeric codes sort as numbers.
-        one_each = complete.groupingSets([[name] for name in spec.categories], *spec.categories).count()
-        found = fetch_if_small(one_each, MAX_TERMS)
-        if found is None:
-            raise ValueError(f"the categories have more than {MAX_TERMS} levels, too many for a dense vector")
-        levels = {name: found[name].drop_null().sort().cast("string").to_pylist() for name in spec.categories}
-    terms, position = [(INTERCEPT, None, None, 1)], 1
-    for name in spec.predictors:
-        for rank, level in enumerate(levels.get(name, [None])):
-            is_baseline = level is not None and rank == 0
-            position += not is_baseline
-            terms.append((name if level is None else f"{name}={level}", name, level, None if is_baseline else position))
-    return local_table(df.sparkSession, terms, "term string, column_name string, level string, position int")
+    # Each category is sorted in its own type, so numeric codes sort as numbers.
+    listed = array_of(f"cast(sort_array(collect_set({quoted(name)})) AS array<string>)" for name in spec.categories)
+    levels = spec.complete_cases(df).agg(F.expr(f"{listed} AS _levels"))
+    return levels.selectExpr(f"posexplode({spec.terms('_levels')})").selectExpr(
+        "col.term",
+        "col.column_name",
+        "col.level",
+        "if(col.baseline, NULL, int(count_if(NOT col.baseline) OVER (ORDER BY pos))) AS position",
+    )
 
 
 def design_matrix(df: DataFrame, layout: DataFrame) -> DataFrame:
     """Add the array `features` that a `design_layout` describes, and its length `num_features`."""
-    entries = []
-    for term in sorted(layout.where("position IS NOT NULL").collect(), key=lambda term: term.position):
-        if term.column_name is None:
-            entries.append("1D")
-        elif term.level is None:
-            entries.append(f"double({quoted(term.column_name)})")
-        else:
-            entries.append(f"double(string({quoted(term.column_name)}) = {literal(term.level)})")
-    return df.selectExpr("*", f"{array_of(entries)} AS features", f"{len(entries)} AS num_features")
+    coded = layout.where("position > 1")
+    predictors = coded.groupBy("column_name").agg(F.min("position").alias("first"), F.count("level")).orderBy("first")
+    blocks = [
+        f"transform(slice(_levels, {first - 1}, {n_levels}), _level -> double(string({quoted(name)}) = _level))"
+        if n_levels
+        else f"array(double({quoted(name)}))"
+        for name, first, n_levels in predictors.collect()
+    ]
+    levels = coded.selectExpr("sort_array(collect_list(struct(position, level))).level")
+    return df.withColumn("_levels", levels.scalar()).selectExpr(
+        "* EXCEPT (_levels)",
+        f"concat({', '.join(['array(1D)', *blocks])}) AS features",
+        "size(_levels) + 1 AS num_features",
+    )
 
 
 def scale_features(df: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame:

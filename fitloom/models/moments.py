@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import aliased, array_of, literal, quoted
 from fitloom.models.spec import ModelSpec
 from fitloom.operators.joins import look_up
-from fitloom.plans.lineage import cut_lineage, pin
+from fitloom.plans.lineage import cut_and_measure, cut_lineage, pin
 
 # The estimated relative rounding error of a model's variances above which its rows are summed again.
 _MAX_ROUNDING_ERROR = 1e-10
 # Rounding error grows with the root of the rows that one task adds up, about a million at most. Small models
 # are often badly conditioned, so they are held to the standard of ten thousand rows.
 _ERROR_GROWTH = "sqrt(greatest(least(n, 1000000), 10000))"
+# So few cells are best kept in one partition, where gathering them by model takes no shuffle.
+_FEW_CELLS = 2_000
 
 
 def summarise(
@@ -37,9 +39,12 @@ def summarise(
     frequency = f"bigint({quoted(weight) if weight else 1})"
     # No value is null here; saying so removes the null checks from the generated sums.
     values = [f"coalesce(double({quoted(name)}), 0D)" for name in spec.measures]
-    cells = cut_lineage(_aggregate(rows, keys, frequency, values, origin=["0D"] * len(values)))
+    summed = _aggregate(rows, keys, frequency, values, origin=["0D"] * len(values))
+    cells, found = cut_and_measure(summed, n_cells="count(*)", n_doubtful="count_if(array_max(_excess_error) > 0)")
+    if found["n_cells"] <= _FEW_CELLS:
+        cells = cells.coalesce(1)
 
-    imprecise = _imprecise_models(cells, by, len(values), min_rows)
+    imprecise = _imprecise_models(cells, by, len(values), min_rows) if found["n_doubtful"] else None
     if imprecise is not None:
         rough_means = look_up(cells, imprecise, by, "left_semi").selectExpr(*map(quoted, keys), "means AS _origin")
         redone = _aggregate(
@@ -118,8 +123,6 @@ def _aggregate(
 
 def _imprecise_models(cells: DataFrame, by: Sequence[str], width: int, min_rows: int) -> DataFrame | None:
     """The keys of the models whose cells together have too much rounding error, or None if there are none."""
-    if cells.where("array_max(_excess_error) > 0").isEmpty():
-        return None
     worst = f"array_max({array_of(f'sum({excess})' for excess in _elements('_excess_error', width))})"
     models = cells.groupBy(*by).agg(F.expr(f"{worst} > 0 AND sum(n) >= {min_rows} AS _imprecise"))
     imprecise = models.where("_imprecise")

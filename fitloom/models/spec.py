@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fitloom.functions.sql_text import all_of, quoted
+from fitloom.functions.sql_text import all_of, literal, quoted, struct_of
 from fitloom.functions.values import is_finite
 
 INTERCEPT = "intercept"
@@ -51,6 +51,18 @@ class ModelSpec:
         levels = (f"{quoted(name)} IS NOT NULL" for name in self.categories)
         return all_of([*levels, *(is_finite(quoted(name)) for name in self.measures)])
 
+    def terms(self, levels: str) -> str:
+        """An array of (term, column_name, level, baseline) in term order, given each category's sorted `levels`."""
+
+        def described(term: str, column_name: str, level: str = "string(NULL)", baseline: str = "false") -> str:
+            return struct_of({"term": term, "column_name": column_name, "level": level, "baseline": baseline})
+
+        terms = {name: f"array({described(literal(name), literal(name))})" for name in self.predictors}
+        for position, name in enumerate(self.categories):
+            term = described(f"{literal(name + '=')} || level", literal(name), "level", "rank = 0")
+            terms[name] = f"transform({levels}[{position}], (level, rank) -> {term})"
+        return f"concat(array({described(literal(INTERCEPT), 'string(NULL)')}), {', '.join(terms.values())})"
+
     def complete_cases(self, df: DataFrame) -> DataFrame:
         """The rows that a fit can use."""
         return df.where(self.is_complete)

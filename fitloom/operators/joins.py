@@ -1,6 +1,6 @@
 """Joins of rows to per-group figures and models, merges and upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import all_of, name_list, quoted
 from fitloom.plans.lineage import pin
 
+HOT_GROUP_ROWS = 250_000
+
+GroupedQuery = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, as it does in a grouping."""
@@ -24,8 +28,13 @@ def look_up(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str =
     whole table is one group and `per_group` has at most one row.
     """
     per_group = pin(per_group)
+    return attach_per_group(rows, F.broadcast(per_group) if by and per_group.isLocal() else per_group, by, how)
+
+
+def attach_per_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """`look_up` without the measuring, for `rows` that are themselves one per group."""
     if by:
-        return join_on(rows, F.broadcast(per_group) if per_group.isLocal() else per_group, by, how)
+        return join_on(rows, per_group, by, how)
     attached = rows.withColumn("_only", per_group.selectExpr("struct(*)").scalar())
     if how != "left":
         attached = attached.where("_only IS NULL" if how == "left_anti" else "_only IS NOT NULL")
@@ -42,6 +51,17 @@ def large_groups(df: DataFrame, by: Sequence[str], more_than: int, name: str = "
     return group_sizes(df, by, name).where(f"{quoted(name)} > {more_than}")
 
 
+def in_two_ways(
+    df: DataFrame, by: Sequence[str], max_rows: int, in_a_task: GroupedQuery, distributed: GroupedQuery
+) -> DataFrame:
+    """Of two ways to the same result, take the cheap one for groups of up to `max_rows` and the other for hot ones."""
+    large = pin(large_groups(df, by, max_rows).select(*by))
+    if large.isEmpty():
+        return in_a_task(df, by)
+    ordinary, hot = (look_up(df, large, by, how) for how in ("left_anti", "left_semi"))
+    return in_a_task(ordinary, by).unionByName(distributed(hot, by))
+
+
 def merge(
     left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:

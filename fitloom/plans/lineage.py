@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.functions.sizes import row_bytes
 from fitloom.plans.execution import runs_locally, session_setting
 from fitloom.sources.files import remove_at_exit
 
@@ -18,6 +20,7 @@ MAX_LOOKUP_BYTES = 32 * 2**20
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, measured from the first row on, keep writers and readers of very wide rows within their memory.
 _SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+_too_large_to_fetch: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +50,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`cut_lineage`, and the named aggregates over all rows, which the executors take in the same pass."""
+    measured = Observation()
+    observed = df.observe(measured, *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
+    return cut_lineage(observed), measured.get
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Evaluate a large intermediate result into a compressed table in the shared folder, and read it back.
 
@@ -66,24 +76,19 @@ def lookup_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS)))
 
 
-def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of `df` when there are at most `max_rows`, else None."""
-    head = df.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
-
-
 def pin(df: DataFrame) -> DataFrame:
-    """Evaluate a result that is usually small, such as counts or models per group.
+    """Evaluate, once, a result that is usually small, such as counts or models per group.
 
-    Within the lookup limits it becomes a local relation, so `isLocal()` tells that it is safe to broadcast.
-    Beyond them it stays distributed, as a checkpoint.
+    It is measured on the executors. Within the lookup limits it is then fetched as a local relation, so `isLocal()`
+    tells that it is safe to broadcast. Beyond them it stays distributed, as a checkpoint.
     """
-    if df.isLocal():
+    if df.isLocal() or df in _too_large_to_fetch:
         return df
-    rows = fetch_if_small(df, lookup_limit(df.sparkSession))
-    if rows is None or rows.nbytes > MAX_LOOKUP_BYTES:
-        return cut_lineage(df)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    stored, size = cut_and_measure(df, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(df.schema)}), 0)")
+    if size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES:
+        return df.sparkSession.createDataFrame(stored.toArrow(), df.schema)
+    _too_large_to_fetch.add(stored)
+    return stored
 
 
 @contextmanager

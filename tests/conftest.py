@@ -40,15 +40,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def open_data_set(tmp_path_factory):
-    root, opened = Path(os.environ["TEST_DATA_DIR"]), {}
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def open_data_set(data_root, tmp_path_factory):
+    opened = {}
 
     def open_once(name):
         if name not in opened:
-            folder = root / name
+            folder = data_root / name
             if name in data_sets.DERIVED:
                 folder = tmp_path_factory.mktemp(name)
-                data_sets.derive(name, data_sets.DataSet("sf0.01", root / "sf0.01"), folder)
+                data_sets.derive(name, data_sets.DataSet("sf0.01", data_root / "sf0.01"), folder)
             elif not folder.is_dir():
                 pytest.fail(f"there is no data set {folder}")
             opened[name] = data_sets.DataSet(name, folder)

@@ -4,13 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from fitloom.jobs.abalone.tables import RINGS, SAMPLES
 from fitloom.jobs.auctions import bad_buys
 from fitloom.jobs.cars import fuel_economy
 from fitloom.jobs.census import reports
 from fitloom.jobs.patients import preparation, stored_models
+from fitloom.models.least_squares import fit_least_squares
 from fitloom.plans.execution import evaluate_once, run_together
 from fitloom.plans.lineage import LOOKUP_ROWS_SETTING, cached, pin, shared_folder
+from tests.support.executions import recorded
 from tests.support.tables import assert_same_rows, physical_plan
 
 
@@ -33,6 +37,27 @@ def test_only_results_within_the_limit_become_local(spark, configure):
     assert_same_rows(beyond, spark.range(11))
 
 
+def test_a_large_result_is_evaluated_once_however_often_it_is_pinned(spark, configure):
+    configure(LOOKUP_ROWS_SETTING, 10)
+    with recorded(spark) as work:
+        pin(pin(spark.range(11)))
+    assert work.n_jobs == 1
+
+
+@pytest.mark.parametrize("value", ["text", "array(struct(array(text)))", "map(1, binary(text))"])
+def test_wide_rows_are_measured_before_any_is_fetched(spark, monkeypatch, value):
+    monkeypatch.setattr(DataFrame, "toArrow", None)
+    assert not pin(spark.range(40).selectExpr("repeat('x', 1000000) AS text").selectExpr(value)).isLocal()
+
+
+@pytest.mark.parametrize("by", [[], ["region_no"]])
+def test_a_fit_takes_three_spark_jobs(spark, open_data_set, by):
+    samples = SAMPLES.read(spark, open_data_set("sf0.1").dir)
+    with recorded(spark) as work:
+        fit_least_squares(samples, RINGS, by).collect()
+    assert work.n_jobs <= 3
+
+
 def test_cache_is_released_after_a_failure(spark):
     df = spark.range(5)
     with pytest.raises(ZeroDivisionError), cached(df):
