@@ -4,21 +4,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import keyed_schema, to_doubles, to_lists, to_matrix
+from fitloom.functions.arrow import keyed_schema, to_doubles, to_lists, to_matrix, tolerating_nan
 from fitloom.functions.distributions import student_p_value
-from fitloom.functions.sql_text import array_of, literal, quoted, struct_of
+from fitloom.functions.sql_text import array_of, quoted, struct_of
 from fitloom.functions.values import ratio, zero_below
+from fitloom.models.absorption import solve_absorbing
 from fitloom.models.moments import scatter_matrices, summarise
-from fitloom.models.normal_equations import combine_cells, condition_number, solve
-from fitloom.models.spec import INTERCEPT, ModelSpec
+from fitloom.models.normal_equations import Estimates, combine_cells, condition_number, estimate
+from fitloom.models.spec import ModelSpec
 
 SUMMARY_COLUMNS = ("term", "estimate", "std_error", "t_value", "p_value", "n", "r_square")
 SMALLEST_P_VALUE = 1e-9
-# A model is solved as a dense matrix. A category with more levels belongs in `fit_fixed_effects`.
-MAX_TERMS = 2_000
+# A model's largest category is absorbed if it has more levels, which gives the same figures without a dense matrix.
+DUMMY_CODED_LEVELS = 50
 _MATRIX_ENTRIES_AT_ONCE = 2**22
 
 _SOLVED = (
@@ -59,7 +61,9 @@ def solve_cells(
     """`fit_least_squares` from cells that have been aggregated already."""
     gathered = _gather(cells, spec, by)
     schema = keyed_schema(gathered, [*by, "_levels"], _SOLVED)
-    solved = gathered.mapInArrow(lambda batches: (_solve_batch(b, spec, with_condition_no) for b in batches), schema)
+    solved = gathered.mapInArrow(
+        lambda batches: (_solve_batch(batch, spec, need_spare_rows, with_condition_no) for batch in batches), schema
+    )
     judged = solved.selectExpr(
         "*",
         f"size(_estimates) - {len(spec.categories)} AS n_terms",
@@ -74,7 +78,7 @@ def solve_cells(
         "n_terms",
         "if(_ok, n - n_estimated, NULL) AS df_residual",
         *(f"if(_ok, {name}, NULL) AS {name}" for name in ("n_estimated", "r_square", "rmse", "condition_no")),
-        f"transform({_term_names(spec)}, (name, i) -> {term}) AS terms",
+        f"transform({spec.terms('_levels')}, (name, i) -> {term}) AS terms",
     )
 
 
@@ -96,56 +100,44 @@ def regression_summary(models: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def _gather(cells: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
-    """One row per model: its sorted `_levels` per category, and its `_cells` with levels as ranks."""
-    slots = [f"level{position}" for position in range(len(spec.categories))]
-    moments = {name: name for name in ("n", "means", "scatter")}
-    cell = struct_of({**moments, **dict(zip(slots, map(quoted, spec.categories)))})
-    ranks = array_of(f"array_position(_{slot}, cell.{slot}) - 1" for slot in slots)
-    ranked = struct_of({**{name: f"cell.{name}" for name in moments}, "ranks": f"cast({ranks} AS array<int>)"})
+    """One row per model: its `_cells`, and its sorted `_levels` per category as text."""
+    levels = {f"level{position}": quoted(name) for position, name in enumerate(spec.categories)}
+    cell = struct_of({name: name for name in ("n", "means", "scatter")} | levels)
+    listed = array_of(f"cast(sort_array(array_distinct(_cells.{level})) AS array<string>)" for level in levels)
     return (
         cells.groupBy(*by)
         .agg(F.expr(f"collect_list({cell}) AS _cells"))
         .where("size(_cells) > 0")
-        .selectExpr("*", *(f"sort_array(array_distinct(_cells.{slot})) AS _{slot}" for slot in slots))
-        .selectExpr(
-            *map(quoted, by),
-            f"cast({array_of(f'cast(_{slot} AS array<string>)' for slot in slots)} AS array<array<string>>) AS _levels",
-            f"transform(_cells, cell -> {ranked}) AS _cells",
-        )
+        .selectExpr("*", f"cast({listed} AS array<array<string>>) AS _levels")
     )
 
 
-def _term_names(spec: ModelSpec) -> str:
-    def named(name: str) -> str:
-        if name not in spec.categories:
-            return f"array({struct_of({'term': literal(name), 'baseline': 'false'})})"
-        term = struct_of({"term": f"{literal(name + '=')} || level", "baseline": "rank = 0"})
-        return f"transform(_levels[{spec.categories.index(name)}], (level, rank) -> {term})"
-
-    return f"concat({', '.join(map(named, (INTERCEPT, *spec.predictors)))})"
-
-
-def _solve_batch(batch: pa.RecordBatch, spec: ModelSpec, with_condition_no: bool) -> pa.RecordBatch:
+@tolerating_nan
+def _solve_batch(
+    batch: pa.RecordBatch, spec: ModelSpec, need_spare_rows: bool, with_condition_no: bool
+) -> pa.RecordBatch:
     width, categories = len(spec.measures), len(spec.categories)
-    cells = batch["_cells"].flatten()
-    counts = cells.field("n").to_numpy()
-    means, scatter, ranks = (to_matrix(cells.field(name)) for name in ("means", "scatter", "ranks"))
-    n_cells = batch["_cells"].value_lengths().to_numpy()
+    cells, n_cells = batch["_cells"].flatten(), batch["_cells"].value_lengths().to_numpy()
+    counts, ranks = cells.field("n").to_numpy(), _level_ranks(cells, n_cells, categories)
+    means, scatter = (to_matrix(cells.field(name)) for name in ("means", "scatter"))
     n_levels = batch["_levels"].flatten().value_lengths().to_numpy().reshape(len(batch), categories)
     n_slots = width + n_levels.sum(axis=1)
     first_cell, first_slot = np.cumsum(n_cells) - n_cells, np.cumsum(n_slots) - n_slots
+    n = np.add.reduceat(counts, first_cell)
 
-    per_model, per_term = np.empty((4, len(batch))), np.empty((2, n_slots.sum()))
-    for models in _models_of_one_shape(n_cells, n_levels, n_slots):
+    per_model, per_term = np.zeros((4, len(batch))), np.zeros((2, n_slots.sum()))
+    for models in _models_of_one_shape(n_cells, n_levels, n_slots, n > need_spare_rows * (n_slots - categories)):
         own = first_cell[models, None] + np.arange(n_cells[models[0]])
-        design, numeric = _design(spec, means[own], ranks[own], n_levels[models[0]])
-        slots = first_slot[models, None] + np.arange(n_slots[models[0]])
-        with np.errstate(all="ignore"):
-            moments = combine_cells(counts[own], design, scatter_matrices(scatter[own].sum(axis=1), width), numeric)
-            per_model[:, models], per_term[:, slots] = _statistics(counts[own].sum(axis=1), *moments, with_condition_no)
+        moments = counts[own], means[own], scatter_matrices(scatter[own].sum(axis=1), width)
+        fit, condition_no = _estimate(spec, *moments, ranks[own], n_levels[models[0]], with_condition_no)
+        squares, spare_rows = fit.residual_squares, n[models] - fit.n_estimated
+        std_errors = np.sqrt(np.where(spare_rows > 0, squares / spare_rows, np.nan)[:, None] * fit.leverages)
+        r_square, rmse = 1 - squares / fit.total_squares, np.sqrt(squares / n[models])
+        per_model[:, models] = fit.n_estimated, r_square, rmse, condition_no
+        per_term[:, first_slot[models, None] + np.arange(n_slots[models[0]])] = fit.values, std_errors
 
     solved = {
-        "n": pa.array(np.add.reduceat(counts, first_cell)),
+        "n": pa.array(n),
         "n_estimated": pa.array(per_model[0].astype(np.int32)),
         **dict(zip(("r_square", "rmse", "condition_no"), map(to_doubles, per_model[1:]))),
         "_estimates": to_lists(to_doubles(per_term[0]), n_slots),
@@ -154,53 +146,68 @@ def _solve_batch(batch: pa.RecordBatch, spec: ModelSpec, with_condition_no: bool
     return pa.record_batch({name: batch[name] for name in batch.schema.names if name != "_cells"} | solved)
 
 
-def _models_of_one_shape(n_cells: np.ndarray, n_levels: np.ndarray, n_slots: np.ndarray) -> Iterator[np.ndarray]:
-    """Positions of models whose matrices can be stacked, in portions of bounded memory."""
-    if n_slots.max() > MAX_TERMS:
-        raise ValueError(f"a model has {n_slots.max()} terms; absorb its largest category with fit_fixed_effects")
-    shapes, shape_of = np.unique(np.column_stack([n_cells, n_levels]), axis=0, return_inverse=True)
-    for shape in range(len(shapes)):
-        models = np.flatnonzero(shape_of == shape)
+def _level_ranks(cells: pa.StructArray, n_cells: np.ndarray, categories: int) -> np.ndarray:
+    """By cell and category, how many lower levels the cell's model has."""
+    ranks, model_of = np.empty((len(cells), categories), int), np.repeat(np.arange(len(n_cells)), n_cells)
+    for category in range(categories):
+        in_batch = pc.rank(cells.field(f"level{category}"), tiebreaker="dense").to_numpy().astype(int) - 1
+        distinct, position = np.unique(model_of * len(cells) + in_batch, return_inverse=True)
+        ranks[:, category] = position - np.searchsorted(distinct, model_of * len(cells))
+    return ranks
+
+
+def _models_of_one_shape(
+    n_cells: np.ndarray, n_levels: np.ndarray, n_slots: np.ndarray, wanted: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Positions of `wanted` models whose matrices can be stacked, in portions of bounded memory."""
+    shape_of = np.unique(np.column_stack([n_cells, n_levels]), axis=0, return_inverse=True)[1]
+    for shape in np.unique(shape_of[wanted]):
+        models = np.flatnonzero(wanted & (shape_of == shape))
         entries = int(n_slots[models[0]]) * int(max(n_slots[models[0]], n_cells[models[0]]))
-        portion = max(1, _MATRIX_ENTRIES_AT_ONCE // entries)
+        is_wide = n_levels[models[0]].max(initial=0) > DUMMY_CODED_LEVELS
+        portion = 1 if is_wide else max(1, _MATRIX_ENTRIES_AT_ONCE // entries)
         yield from np.split(models, range(portion, len(models), portion))
 
 
+def _estimate(
+    spec: ModelSpec,
+    counts: np.ndarray,
+    means: np.ndarray,
+    within: np.ndarray,
+    ranks: np.ndarray,
+    n_levels: np.ndarray,
+    with_condition_no: bool,
+) -> tuple[Estimates, np.ndarray]:
+    """The estimates of stacked models, and their condition numbers, which take a column for every level."""
+    n, condition_no = counts.sum(axis=1), np.full(len(counts), np.nan)
+    if n_levels.max(initial=0) > DUMMY_CODED_LEVELS and not with_condition_no:
+        largest = n_levels.argmax()
+        design, places = _design(spec, means, ranks, n_levels * (np.arange(len(n_levels)) != largest))
+        numeric, place = [places[name] for name in spec.measures], places[spec.categories[largest]]
+        return solve_absorbing(counts[0], design[0], within[0], numeric, ranks[0, :, largest], place), condition_no
+    design, places = _design(spec, means, ranks, n_levels)
+    centre, scatter = combine_cells(counts, design, within, [places[name] for name in spec.measures])
+    fit = estimate(n, centre, scatter)
+    for model in range(len(n) if with_condition_no else 0):
+        terms = np.flatnonzero(~np.isnan(fit.values[model, 1:]))
+        condition_no[model] = condition_number(n[model], centre[model, terms], scatter[model][np.ix_(terms, terms)])
+    return fit, condition_no
+
+
 def _design(
     spec: ModelSpec, means: np.ndarray, ranks: np.ndarray, n_levels: np.ndarray
-) -> tuple[np.ndarray, list[int]]:
-    """Each cell's mean row of the design matrix with the label last, and where the measures lie in it.
+) -> tuple[np.ndarray, dict[str, int]]:
+    """Each cell's mean row of the design matrix with the label last, and where each of the spec's columns starts.
 
     A baseline keeps a column of zeros, so that it is left out like any constant term.
     """
-    blocks, numeric, position = [], [], 0
+    blocks, places = [], {}
     for name in spec.columns:
+        places[name] = sum(block.shape[2] for block in blocks)
         if name in spec.categories:
             category = spec.categories.index(name)
             rank = ranks[:, :, category, None]
             blocks.append((rank == np.arange(n_levels[category])) & (rank > 0))
         else:
-            numeric.append(position)
             blocks.append(means[:, :, spec.measures.index(name), None])
-        position += blocks[-1].shape[2]
-    return np.concatenate(blocks, axis=2), numeric
-
-
-def _statistics(n: np.ndarray, means: np.ndarray, scatter: np.ndarray, with_condition_no: bool) -> tuple[list, list]:
-    """The figures per model, and the estimates and standard errors per term with the intercept first."""
-    fit = solve(scatter, max_terms=n - 1)
-    centre, n_estimated = means[:, :-1], 1 + fit.kept.sum(axis=1)
-    residual_variance = np.where(n > n_estimated, fit.residual_squares / (n - n_estimated), np.nan)
-    intercept = means[:, -1] - (centre * fit.slopes).sum(axis=1)
-    intercept_leverage = 1 / n + np.einsum("mi,mij,mj->m", centre, fit.inverse, centre)
-    estimates = np.column_stack([intercept, np.where(fit.kept, fit.slopes, np.nan)])
-    leverages = np.column_stack([intercept_leverage, np.where(fit.kept, np.einsum("mii->mi", fit.inverse), np.nan)])
-    condition_no = np.full(len(n), np.nan)
-    if with_condition_no:
-        for model, terms in enumerate(map(np.flatnonzero, fit.kept)):
-            condition_no[model] = condition_number(n[model], means[model, terms], scatter[model][np.ix_(terms, terms)])
-    r_square = 1 - fit.residual_squares / scatter[:, -1, -1]
-    return (
-        [n_estimated, r_square, np.sqrt(fit.residual_squares / n), condition_no],
-        [estimates, np.sqrt(residual_variance[:, None] * leverages)],
-    )
+    return np.concatenate(blocks, axis=2), places

@@ -22,6 +22,16 @@ class Solution(NamedTuple):
     residual_squares: np.ndarray
 
 
+class Estimates(NamedTuple):
+    """Per term, intercept first, its value and its variance over the residuals'; both NaN for terms left out."""
+
+    values: np.ndarray
+    leverages: np.ndarray
+    n_estimated: np.ndarray
+    residual_squares: np.ndarray
+    total_squares: np.ndarray
+
+
 def combine_cells(
     counts: np.ndarray, cell_means: np.ndarray, within: np.ndarray, numeric: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +77,20 @@ def solve(scatter: np.ndarray, max_terms: np.ndarray, variances: np.ndarray | No
     )
 
 
+def estimate(n: np.ndarray, means: np.ndarray, scatter: np.ndarray) -> Estimates:
+    """`solve` with an intercept."""
+    fit, centre = solve(scatter, max_terms=n - 1), means[:, :-1]
+    intercept = means[:, -1] - (centre * fit.slopes).sum(axis=1)
+    intercept_leverage = 1 / n + np.einsum("mi,mij,mj->m", centre, fit.inverse, centre)
+    return Estimates(
+        values=np.column_stack([intercept, np.where(fit.kept, fit.slopes, np.nan)]),
+        leverages=np.column_stack([intercept_leverage, np.where(fit.kept, np.einsum("mii->mi", fit.inverse), np.nan)]),
+        n_estimated=1 + fit.kept.sum(axis=1),
+        residual_squares=fit.residual_squares,
+        total_squares=scatter[:, -1, -1],
+    )
+
+
 def condition_number(n: float, means: np.ndarray, scatter: np.ndarray) -> float:
     """Largest over smallest singular value of one model's unscaled design matrix, intercept included.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
+from fitloom.models import least_squares
 from fitloom.models.features import category_levels, design_layout, design_matrix
 from fitloom.models.fixed_effects import fit_fixed_effects, fixed_effects_terms
 from fitloom.models.least_squares import (
@@ -84,6 +85,31 @@ def test_constant_and_dependent_terms_are_left_out_in_order(spark, points):
     assert_same_rows(summary, textbook.LeastSquares(points, spec).summary())
 
 
+@pytest.mark.parametrize(
+    "predictors",
+    [
+        ("a", "code", "b"),
+        ("coded", "flat", "g", "code", "a"),
+        ("parity", "a", "coded", "code"),
+        ("code", "parity", "coded"),
+    ],
+)
+@pytest.mark.parametrize("n_rows", [120, 14])
+def test_an_absorbed_category_gives_the_figures_of_dummy_columns(spark, points, monkeypatch, predictors, n_rows):
+    monkeypatch.setattr(least_squares, "DUMMY_CODED_LEVELS", 0)
+    code = np.arange(120) % 8
+    points = points.assign(code=code, coded=np.minimum(code, 7 - code) * 0.7, parity=code % 2, flat=0.1)[:n_rows]
+    spec = ModelSpec("y", predictors, tuple(name for name in predictors if name in ("code", "g", "parity")))
+    summary = regression_summary(fit_least_squares(spark.createDataFrame(points), spec))
+    assert_same_rows(summary, textbook.LeastSquares(points, spec).summary())
+
+
+def test_a_category_may_have_tens_of_thousands_of_levels(spark):
+    rows = spark.range(75_000).selectExpr("id DIV 3 AS code", "sin(id) AS a", "cos(id) AS b", "code + 2 * a - b AS y")
+    expected = {"intercept": 0, "a": 2, "b": -1} | {f"code={code}": code for code in range(1, 25_000)}
+    assert estimates(fit_least_squares(rows, WITH_LEVELS)) == pytest.approx(expected, abs=1e-6)
+
+
 def test_degenerate_groups_do_not_fail_the_job(table):
     groups = {
         "one row": [(1.0, 2.0, 3.0)],
