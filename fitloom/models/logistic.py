@@ -1,33 +1,39 @@
 """Maximum-likelihood logistic regression, one model per table or per group.
 
 Each Newton step is one aggregation over the rows of all groups that have not converged. Passes over the
-data are what costs, so the steps start from a pilot fit on a bounded sample of each group. The pilot only
-decides where the search starts: estimates, standard errors and likelihoods come from all rows.
+data are what costs, so the steps start from a pilot fit on a bounded sample of each group, and a group's most
+extreme rows are set aside for `newton` to treat exactly. Both only shorten the search: estimates, standard errors
+and likelihoods come from all rows. As in least squares, rows are summed per combination of levels, never dummy-coded.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import arrow_schema, keyed_schema
+from fitloom.functions.arrow import arrow_schema, keyed_schema, to_matrix
 from fitloom.functions.distributions import normal_p_value
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.functions.sql_text import all_of, array_of, literal, quoted, struct_of
-from fitloom.functions.values import finite_or_null, is_finite, ratio, zero_below
+from fitloom.functions.sql_text import aliased, all_of, array_of, literal, quoted, struct_of
+from fitloom.functions.values import finite_or_null, ratio, zero_below
 from fitloom.models import newton
-from fitloom.models.least_squares import SMALLEST_P_VALUE
-from fitloom.models.moments import scatter_pairs
+from fitloom.models.least_squares import SMALLEST_P_VALUE, list_terms
+from fitloom.models.linear_scoring import predict
+from fitloom.models.moments import scatter_matrices, scatter_pairs
 from fitloom.models.spec import INTERCEPT, ModelSpec
-from fitloom.operators.joins import look_up
-from fitloom.plans.lineage import cached, cut_lineage, pin
+from fitloom.operators.joins import attach_per_group, look_up
+from fitloom.plans.lineage import cached, pin
 
 PILOT_ROWS = 100_000
+# Distinct extreme rows of a group beyond these are summed with the ordinary ones, which takes more passes.
+EXTREME_ROWS = 500
 _RUNNING = "(_search.status = 'running')"
+_EXTREME_TYPE = "array<struct<values array<double>, slots array<int>, y double, copies bigint, distance double>>"
 
 _log = logging.getLogger(__name__)
 
@@ -35,33 +41,26 @@ _log = logging.getLogger(__name__)
 def fit_logistic(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), pilot_rows: int = PILOT_ROWS) -> DataFrame:
     """One model per group, on its complete rows with label 0 or 1.
 
-    The model table has `by`, `n`, `status`, `log_likelihood` and `terms`, an array of (term, estimate,
-    std_error). Figures are null unless the status is 'ok'. It is 'no_fit' when a class is absent, a predictor
-    alone separates the classes or the predictors depend on each other, and 'not_converged' when the search
-    ran out of steps, as when several predictors separate the classes together.
+    The model table has `by`, `n`, `status`, `log_likelihood` and `terms`, named as in least squares. Figures are null
+    unless the status is 'ok'. It is 'no_fit' when no single finite fit exists: a class is absent, also from one
+    level, or the predictors separate the classes or depend on each other.
     """
-    if spec.categories:
-        raise ValueError("logistic regression takes numeric predictors; dummy-code categories first")
-    features = [f"_x{i}" for i in range(len(spec.predictors))]
+    columns = {"_y": f"double({quoted(spec.label)})"}
+    columns |= {x: f"double({quoted(name)})" for x, name in zip(_values(spec), spec.numeric)}
+    columns |= {f"_level{k}": quoted(name) for k, name in enumerate(spec.categories)}
     labelled = spec.complete_cases(df).where(f"{quoted(spec.label)} IN (0, 1)")
-    columns = (f"double({quoted(name)}) AS {alias}" for name, alias in zip(spec.columns, [*features, "_y"]))
-    with cached(labelled.selectExpr(*map(quoted, by), *columns)) as rows:
-        groups = pin(_describe_groups(rows, by, features))
-        # `pin` would evaluate a pass twice to find out again that the groups are many.
-        settle = pin if groups.isLocal() else cut_lineage
-        searches = settle(_start(rows, groups.where("_overlap"), by, features, pilot_rows))
-        for step_no in range(1, newton.MAX_STEPS + 1):
-            running, finished = searches.where(_RUNNING), searches.where(f"NOT {_RUNNING}")
-            if running.isEmpty():
-                break
-            _log.info("logistic regression of %s: Newton step %d", spec.label, step_no)
-            searches = settle(_step(rows, running, by, features).unionByName(finished))
-    return _model_table(look_up(groups, searches, by, "left"), spec, by)
+    with cached(labelled.selectExpr(*map(quoted, by), *aliased(columns))) as rows:
+        groups = pin(_describe_groups(rows, spec, by))
+        searches = _set_aside_extremes(rows, pin(_start(rows, groups, spec, by, pilot_rows)), spec, by)
+        while not searches.where(_RUNNING).isEmpty():
+            _log.info("logistic regression of %s: Newton step", spec.label)
+            searches = pin(_step(rows, searches, spec, by).unionByName(searches.where(f"NOT {_RUNNING}")))
+    return _model_table(searches.unionByName(groups.where("NOT _overlap"), allowMissingColumns=True), spec, by)
 
 
 def wald_tests(models: DataFrame) -> DataFrame:
-    """One row per model and term, with `z_value`, the two-sided `p_value` and the `odds_ratio`."""
-    terms = models.selectExpr("* EXCEPT (terms)", "inline(terms)").selectExpr(
+    """One row per model and term other than the baselines, with `z_value`, the two-sided `p_value` and `odds_ratio`."""
+    terms = list_terms(models).selectExpr(
         "*", f"{ratio('estimate', 'std_error')} AS z_value", f"{finite_or_null('exp(estimate)')} AS odds_ratio"
     )
     tested = terms.withColumn("p_value", normal_p_value("z_value"))
@@ -69,100 +68,220 @@ def wald_tests(models: DataFrame) -> DataFrame:
 
 
 def predict_probability(df: DataFrame, models: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Add the `probability` of label 1 and `pred_label`; both null without a model or with a missing predictor."""
-    estimates = models.selectExpr(*map(quoted, by), "terms.estimate AS _estimates")
-    effects = (f"_estimates[{i}] * {quoted(name)}" for i, name in enumerate(spec.predictors, start=1))
-    is_scorable = all_of(is_finite(quoted(name)) for name in spec.predictors)
-    probability = f"if({is_scorable}, 1 / (1 + exp(-(_estimates[0] + {' + '.join(effects)}))), NULL)"
-    scored = look_up(df, estimates, by, "left").selectExpr("* EXCEPT (_estimates)", f"{probability} AS probability")
-    return scored.withColumn("pred_label", F.expr("int(probability > 0.5D)"))
-
-
-def _describe_groups(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Each group's rows `n`, its `_rate` of label 1, and whether the classes `_overlap` on every feature."""
-    overlaps = all_of(
-        f"max(if(_y = {label}, {x}, NULL)) > min(if(_y != {label}, {x}, NULL))" for x in features for label in (0, 1)
+    """Add the `probability` of label 1 and `pred_label`; both null without a model, a predictor or a known level."""
+    scored = predict(df, models, spec, by).withColumnRenamed("prediction", "_log_odds")
+    return scored.selectExpr(
+        "* EXCEPT (_log_odds)", "1 / (1 + exp(-_log_odds)) AS probability", "int(probability > 0.5D) AS pred_label"
     )
-    return rows.groupBy(*by).agg(
-        F.expr("count(*) AS n"), F.expr("avg(_y) AS _rate"), F.expr(f"coalesce({overlaps}, false) AS _overlap")
+
+
+def _values(spec: ModelSpec) -> list[str]:
+    return [f"_x{i}" for i in range(len(spec.numeric))]
+
+
+def _first_slot(spec: ModelSpec, category: int) -> str:
+    """Where in a point a category's second level is. Past the last category, that is the number of terms."""
+    return " + ".join([str(1 + len(spec.numeric)), *(f"size(_levels{k}) - 1" for k in range(category))])
+
+
+def _slots(spec: ModelSpec) -> list[str]:
+    """Where in a point each of a row's levels is; -1 for a baseline."""
+    return [
+        f"if(_level{k} = _levels{k}[0], -1, {_first_slot(spec, k)} + int(array_position(_levels{k}, _level{k})) - 2)"
+        for k in range(len(spec.categories))
+    ]
+
+
+def _distance(values: Sequence[str]) -> str:
+    """How many typical deviations the furthest of the values lies from its median."""
+    each = (f"abs({value} - _median[{i}]) / _spread[{i}]" for i, value in enumerate(values))
+    return f"least(greatest({', '.join(['0D', '0D', *each])}), 1e300D)"
+
+
+def _typed_array(elements: Sequence[str], element_type: str = "double") -> str:
+    return f"cast({array_of(elements)} AS array<{element_type}>)"
+
+
+def _describe_groups(rows: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    """Each group's rows `n`, `_rate` of label 1, levels and ranges, and whether the classes `_overlap` on all those."""
+    overlaps = (
+        f"max(if(_y = {y}, {x}, NULL)) > min(if(_y != {y}, {x}, NULL))" for x in _values(spec) for y in (0, 1)
     )
+    figures = {
+        "n": "count(*)",
+        "_rate": "avg(_y)",
+        "_overlap": f"coalesce({all_of(['min(_y) < max(_y)', *overlaps])}, false)",
+        "_lows": _typed_array([f"min({x})" for x in _values(spec)]),
+        "_highs": _typed_array([f"max({x})" for x in _values(spec)]),
+        **{f"_levels{k}": f"sort_array(collect_set(_level{k}))" for k in range(len(spec.categories))},
+    }
+    return rows.groupBy(*by).agg(*map(F.expr, aliased(figures)))
 
 
-def _start(
-    rows: DataFrame, groups: DataFrame, by: Sequence[str], features: Sequence[str], pilot_rows: int
-) -> DataFrame:
-    """A search per group, from its pilot fit, or from the intercept-only model where there is none."""
-    schema = keyed_schema(rows, by, "_centre array<double>, _pilot array<double>")
+def _start(rows: DataFrame, groups: DataFrame, spec: ModelSpec, by: Sequence[str], pilot_rows: int) -> DataFrame:
+    """The groups whose classes overlap, with their sample's `_median` and `_spread` and any `_pilot` at a `_centre`."""
+    found = ("_median", "_spread", "_centre", "_pilot")
+    schema = keyed_schema(rows, by, ", ".join(f"{name} array<double>" for name in found))
 
     def fit_pilot(sample: pa.Table) -> pa.Table:
-        search = newton.pilot(np.column_stack([sample[x].to_numpy() for x in features]), sample["_y"].to_numpy())
-        point = search.point if search.status == "ok" else None
-        fitted = {"_centre": [search.centre], "_pilot": pa.array([point], pa.list_(pa.float64()))}
-        return pa.table({key: sample[key][:1] for key in by} | fitted)
+        x, n_terms = to_matrix(sample["_values"]), sample["_n_terms"][0].as_py()
+        median, spread = newton.location_and_spread(x)
+        pulled_in = np.clip(x - median, -newton.REACH * spread, newton.REACH * spread)
+        design = _design(pulled_in, to_matrix(sample["_slots"]), n_terms)
+        shift, point = newton.pilot(newton.Rows(design, 2 * sample["_y"].to_numpy() - 1, np.ones(len(x))), len(median))
+        fitted = [pa.array([values], pa.list_(pa.float64())) for values in (median, spread, median + shift, point)]
+        return pa.table([*(sample[key][:1] for key in by), *fitted], schema.names)
 
     # The draw is taken before the join, where a retried task reads the same rows in the same order.
     drawn = look_up(rows.withColumn("_draw", F.rand(DEFAULT_SEED)), groups, by)
-    sample = drawn.where(f"_draw * n < {pilot_rows}").select(*rows.columns)
-    pilots = sample.groupBy(*by).applyInArrow(fit_pilot, schema)
-    zeros = f"array_repeat(0D, {len(features)})"
-    no_slopes = f"array_prepend({zeros}, ln(_rate / (1 - _rate)))"
+    sample = drawn.where(f"_overlap AND _draw * n < {pilot_rows}").selectExpr(
+        *map(quoted, by),
+        "_y",
+        f"{_typed_array(_values(spec))} AS _values",
+        f"{_typed_array(_slots(spec), 'int')} AS _slots",
+        f"{_first_slot(spec, len(spec.categories))} AS _n_terms",
+    )
+    started = look_up(groups.where("_overlap"), sample.groupBy(*by).applyInArrow(fit_pilot, schema), by, "left")
+    unknown = {"_median": f"array_repeat(0D, {len(spec.numeric)})", "_spread": f"array_repeat(1D, {len(spec.numeric)})"}
+    return started.withColumns({name: F.coalesce(name, F.expr(default)) for name, default in unknown.items()})
+
+
+def _set_aside_extremes(rows: DataFrame, started: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    """Each group's `_extreme` rows, those beyond the distance `_cutoff`, and its first `_search`.
+
+    The others are divided by a power of two, `_scale`, that keeps their squares within the range of doubles.
+    """
+    ends = ([f"{end}[{i}]" for i in range(len(spec.numeric))] for end in ("_lows", "_highs"))
+    if started.where(f"greatest({', '.join(map(_distance, ends))}) > {newton.REACH}").isEmpty():
+        started = started.selectExpr("*", "NULL AS _cutoff", "NULL AS _extreme")
+    else:
+        started = look_up(started, _extreme_rows(look_up(rows, started, by), spec, by), by, "left")
+    slopes = f"{_first_slot(spec, len(spec.categories))} - 1"
+    no_slopes = f"array_prepend(array_repeat(0D, {slopes}), ln(_rate / (1 - _rate)))"
+    scale = "greatest(spread * sqrt(coalesce(_cutoff, 1)), -_lows[i] / 1e300, _highs[i] / 1e300)"
     search = {
         "status": "'running'",
-        "centre": f"coalesce(_centre, {zeros})",
-        "point": f"coalesce(_pilot, {no_slopes})",
+        "centre": "zip_with(coalesce(_centre, _median), _scale, (centre, scale) -> centre / scale)",
+        "point": f"coalesce(transform(_pilot, (b, i) -> b * coalesce(get(_scale, i - 1), 1)), {no_slopes})",
         "accepted": no_slopes,
         "log_likelihood": "n * (_rate * ln(_rate) + (1 - _rate) * ln(1 - _rate))",
         "std_errors": "cast(NULL AS array<double>)",
     }
-    return look_up(groups, pilots, by, "left").selectExpr(*map(quoted, by), f"{struct_of(search)} AS _search")
+    settled = {
+        "_search": f"cast({struct_of(search)} AS {newton.SEARCH_TYPE})",
+        "_extreme": f"cast(coalesce(_extreme, array()) AS {_EXTREME_TYPE})",
+        "_cutoff": f"coalesce(_cutoff, {literal(newton.REACH)})",
+    }
+    scaled = started.withColumn("_scale", F.expr(f"transform(_spread, (spread, i) -> pow(2, floor(log2({scale}))))"))
+    return pin(scaled.withColumns({name: F.expr(value) for name, value in settled.items()}))
+
+
+def _extreme_rows(rows: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    described = {"values": _typed_array(_values(spec)), "slots": _typed_array(_slots(spec), "int"), "y": "_y"}
+    distance = F.expr(_distance(_values(spec))).alias("_distance")
+    distinct = rows.where(distance > newton.REACH).groupBy(*by, F.expr(struct_of(described)).alias("_row"), distance)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("_distance")))
+    furthest = distinct.agg(F.expr("count(*) AS _copies")).withColumn("_place", place)
+    cutoff = f"max(if(_place > {EXTREME_ROWS}, _distance, {literal(newton.REACH)})) AS _cutoff"
+    return (
+        furthest.where(f"_place <= {EXTREME_ROWS + 1}")
+        .groupBy(*by)
+        .agg(F.expr(cutoff), F.expr("collect_list(struct(_row.*, _copies, _distance)) AS _extreme"))
+        .withColumn("_extreme", F.expr("filter(_extreme, row -> row._distance > _cutoff)"))
+    )
 
 
-def _step(rows: DataFrame, searches: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Evaluate every search's point on all rows of its group, and move it on."""
-    terms = range(len(features) + 1)
-    centred = (f"{x} - _search.centre[{i}] AS _z{i + 1}" for i, x in enumerate(features))
-    evaluated = look_up(rows, searches, by).selectExpr(
+def _step(rows: DataFrame, searches: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    """Evaluate every running search's point on the ordinary rows of its group, and move it on."""
+    terms, slots = range(1 + len(spec.numeric)), {f"_slot{k}": slot for k, slot in enumerate(_slots(spec))}
+    effects = [f"_search.point[{i}] * _z{i}" for i in terms] + [f"nvl(get(_search.point, {k}), 0)" for k in slots]
+    ordinary = look_up(rows, searches, by).where(f"{_RUNNING} AND {_distance(_values(spec))} <= _cutoff")
+    evaluated = ordinary.selectExpr(
         *map(quoted, by),
+        "_y",
+        *aliased(slots),
         "1D AS _z0",
-        *centred,
-        f"(2 * _y - 1) * ({' + '.join(f'_search.point[{i}] * _z{i}' for i in terms)}) AS _margin",
+        *(f"{x} / _scale[{i}] - _search.centre[{i}] AS _z{i + 1}" for i, x in enumerate(_values(spec))),
+        f"(2 * _y - 1) * ({' + '.join(effects)}) AS _margin",
         "exp(-abs(_margin)) AS _odds",
         "(2 * _y - 1) * if(_margin > 0, _odds, 1) / (1 + _odds) AS _residual",
         "_odds / (1 + _odds) / (1 + _odds) AS _weight",
     )
     totals = {
+        "slots": _typed_array([*slots], "int"),
+        "classes": "array(count_if(_y = 0), count_if(_y = 1))",
         "log_likelihood": "sum(least(_margin, 0) - log1p(_odds))",
         "gradient": array_of(f"sum(_residual * _z{i})" for i in terms),
         "information": array_of(f"sum(_weight * _z{i} * _z{j})" for i, j in scatter_pairs(len(terms))),
         "extents": array_of(f"max(if(_weight > 0, abs(_z{i}), 0))" for i in terms),
     }
-    schema = keyed_schema(rows, by, f"_search {newton.SEARCH_TYPE}")
-    search_type = arrow_schema(schema).field("_search").type
+    cells = evaluated.groupBy(*by, *slots).agg(F.expr(f"if(count(*) > 0, array({struct_of(totals)}), NULL) AS _cells"))
+    if slots:
+        cells = cells.groupBy(*by).agg(F.expr("flatten(collect_list(_cells)) AS _cells"))
+    search_type = arrow_schema(f"_search {newton.SEARCH_TYPE}").field(0).type
 
     def advance(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pairs = zip(batch["_search"].to_pylist(), batch["_totals"].to_pylist())
-        moved = [asdict(newton.advance(newton.Search(**search), **found)) for search, found in pairs]
-        return pa.record_batch({key: batch[key] for key in by} | {"_search": pa.array(moved, search_type)})
+        groups = zip(*(batch[name].to_pylist() for name in ("_search", "_cells", "_extreme", "_scale")))
+        moved = pa.array([asdict(_advance(newton.Search(**search), *rest)) for search, *rest in groups], search_type)
+        return batch.drop_columns(["_search", "_cells"]).append_column("_search", moved)
 
-    summed = evaluated.groupBy(*by).agg(F.expr(f"{struct_of(totals)} AS _totals"))
-    return look_up(summed, searches, by).mapInArrow(lambda batches: map(advance, batches), schema)
+    schema = keyed_schema(searches, searches.drop("_search").columns, f"_search {newton.SEARCH_TYPE}")
+    summed = attach_per_group(searches.where(_RUNNING), cells, by, "left")
+    return summed.mapInArrow(lambda batches: map(advance, batches), schema)
 
 
-def _model_table(groups: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
-    slopes = [f"_search.point[{i + 1}]" for i in range(len(spec.predictors))]
-    intercept = " - ".join(["_search.point[0]", *(f"{slope} * _search.centre[{i}]" for i, slope in enumerate(slopes))])
+def _advance(search: newton.Search, cells: list[dict] | None, extreme: list[dict], scale: list[float]) -> newton.Search:
+    n_terms, width = len(search.point), 1 + len(scale)
+    log_likelihood, gradient, information = 0.0, np.zeros(n_terms), np.zeros((n_terms, n_terms))
+    extents, labels = np.append(np.zeros(width), np.ones(n_terms - width)), defaultdict(set)
+    for cell in cells or ():
+        # Within a cell, the column of each of its levels is a copy of the intercept's.
+        terms = [*range(width), *(slot for slot in cell["slots"] if slot >= 0)]
+        sources = [term if term < width else 0 for term in terms]
+        log_likelihood += cell["log_likelihood"]
+        gradient[terms] += np.take(cell["gradient"], sources)
+        information[np.ix_(terms, terms)] += scatter_matrices(np.array(cell["information"]), width)[sources][:, sources]
+        extents[:width] = np.maximum(extents[:width], cell["extents"])
+        for level in enumerate(cell["slots"]):
+            labels[level].update(np.flatnonzero(cell["classes"]))
+    design = np.zeros((len(extreme), n_terms))
+    for position, row in enumerate(extreme):
+        values = np.divide([row["values"]], scale) - search.centre
+        design[position] = _design(values, np.array([row["slots"]], int), n_terms)
+        for level in enumerate(row["slots"]):
+            labels[level].add(row["y"])
+    if any(len(found) < 2 for found in labels.values()):
+        return replace(search, status="no_fit")
+    y, copies = (np.array([row[name] for row in extreme]) for name in ("y", "copies"))
+    totals = newton.Totals(log_likelihood, gradient, information, extents)
+    return newton.advance(search, totals, newton.Rows(design, 2 * y - 1, copies))
 
-    def if_fitted(figure: str) -> str:
-        return f"if(_search.status = 'ok', {figure}, NULL)"
 
-    terms = (
-        {"term": literal(name), "estimate": if_fitted(estimate), "std_error": if_fitted(f"_search.std_errors[{i}]")}
-        for i, (name, estimate) in enumerate(zip((INTERCEPT, *spec.predictors), (intercept, *slopes)))
-    )
+def _design(values: np.ndarray, slots: np.ndarray, n_terms: int) -> np.ndarray:
+    """Rows of the design matrix. Baselines mark a spare last column, which is cut off."""
+    design = np.zeros((len(values), n_terms + 1), order="F")
+    design[:, 0], design[:, 1 : 1 + values.shape[1]] = 1, values
+    np.put_along_axis(design, slots, 1, axis=1)
+    return design[:, :-1]
+
+
+def _model_table(groups: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    def term(name: str, slot: str, scale: str = "1", shift: str = "0") -> str:
+        figures = {"estimate": f"get(_search.point, {slot}) - {shift}", "std_error": f"get(_search.std_errors, {slot})"}
+        fitted = {key: f"if(_search.status = 'ok', ({value}) / {scale}, NULL)" for key, value in figures.items()}
+        return struct_of({"term": name, "baseline": f"{slot} < 0", **fitted})
+
+    centring = " + ".join(["0", *(f"_search.point[{i + 1}] * _search.centre[{i}]" for i in range(len(spec.numeric)))])
+    terms = {INTERCEPT: f"array({term(literal(INTERCEPT), '0', shift=f'({centring})')})"}
+    for i, name in enumerate(spec.numeric):
+        terms[name] = f"array({term(literal(name), str(i + 1), scale=f'_scale[{i}]')})"
+    for k, name in enumerate(spec.categories):
+        level = term(f"{literal(name + '=')} || string(level)", f"if(rank = 0, -1, {_first_slot(spec, k)} + rank - 1)")
+        terms[name] = f"transform(_levels{k}, (level, rank) -> {level})"
     return groups.selectExpr(
         *map(quoted, by),
         "n",
-        f"if({_RUNNING}, 'not_converged', coalesce(_search.status, 'no_fit')) AS status",
-        f"{if_fitted('_search.log_likelihood')} AS log_likelihood",
-        f"{array_of(map(struct_of, terms))} AS terms",
+        "coalesce(_search.status, 'no_fit') AS status",
+        "if(_search.status = 'ok', _search.log_likelihood, NULL) AS log_likelihood",
+        f"concat({', '.join(terms[name] for name in (INTERCEPT, *spec.predictors))}) AS terms",
     )

@@ -1,21 +1,31 @@
-"""The bookkeeping of one logistic regression's Newton search, between passes over its rows."""
+"""The steps of one logistic regression's search for its maximum likelihood, between passes over its rows.
 
-from collections.abc import Sequence
+A pass sums up the ordinary rows as a quadratic. No quadratic describes a row with an extreme value: Newton's method
+would move its log-odds by about one per pass, and they may have to move by hundreds. Such rows therefore enter every
+step exactly, and the many small steps that they need are taken here instead of on the cluster.
+"""
+
+import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.models.moments import scatter_matrices
+from fitloom.functions.arrow import tolerating_nan
 
-MAX_STEPS = 100
-# Converged when a step would change the linear predictor of no row that carries weight by more than this.
+# Values further from the median than this many typical deviations are extreme.
+REACH = 1e4
+# Converged when a step would change the log-odds of no row that carries weight by more than this.
 _TOLERANCE = 1e-7
+# Steps below this that have stopped shrinking are rounding error.
+_STALLED = 1e-4
 # Predictors depend on each other when the scaled information matrix has a larger condition number.
 _MAX_CONDITION = 1e10
 # A log-likelihood counts as worse only beyond this relative rounding error.
 _LIKELIHOOD_NOISE = 1e-9
-# The pilot pulls in values further than this many interdecile ranges from the median.
-_PILOT_REACH = 100
+# Enough to cross the whole range of doubles, by halving and then by log-odds of one.
+_EXACT_STEPS = 5_000
+_PILOT_STEPS = 60
 
 SEARCH_TYPE = (
     "struct<status string, centre array<double>, point array<double>, accepted array<double>, "
@@ -27,7 +37,8 @@ SEARCH_TYPE = (
 class Search:
     """The `point` to evaluate next, and the best one `accepted` so far with its likelihood and standard errors.
 
-    Points are coefficients for the predictors minus `centre`, with the intercept first.
+    Points are coefficients with the intercept first, then for the scaled numeric predictors minus `centre`, then for
+    the levels.
     """
 
     status: str
@@ -38,69 +49,133 @@ class Search:
     std_errors: list[float] | None = None
 
 
-def advance(
-    search: Search, log_likelihood: float, gradient: Sequence, information: Sequence, extents: Sequence
-) -> Search:
-    """One safeguarded step, given the totals at the search's point and each term's largest absolute value."""
+class Totals(NamedTuple):
+    """The ordinary rows at one point. `extents` has each term's largest absolute value among those with weight."""
+
+    log_likelihood: float
+    gradient: np.ndarray
+    information: np.ndarray
+    extents: np.ndarray
+
+
+class Rows(NamedTuple):
+    """Rows of the design matrix, with a `sign` of 1 or -1 for their label and the `copies` that each stands for."""
+
+    design: np.ndarray
+    sign: np.ndarray
+    copies: np.ndarray
+
+    def margins(self, point: np.ndarray) -> np.ndarray:
+        """The log-odds of each row's own label."""
+        return self.sign * (self.design @ point)
+
+    def log_likelihood(self, point: np.ndarray) -> float:
+        """Of all the rows together."""
+        margins = self.margins(point)
+        return self.copies @ (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins))))
+
+
+class _Maximum(NamedTuple):
+    """The covariance of the `point` is `factor.T @ factor`, which may itself be too small for doubles."""
+
+    point: np.ndarray
+    log_likelihood: float
+    factor: np.ndarray
+
+
+@tolerating_nan
+def advance(search: Search, totals: Totals, extreme: Rows) -> Search:
+    """One safeguarded step from the search's point."""
     point, accepted = np.array(search.point), np.array(search.accepted)
-    if not log_likelihood >= search.log_likelihood * (1 + _LIKELIHOOD_NOISE):
+    log_likelihood = totals.log_likelihood + extreme.log_likelihood(point)
+    if _is_worse(log_likelihood, search.log_likelihood):
         # A pilot that is worse than no slopes at all is given up; a later step that overshot is halved.
         return replace(search, point=(accepted if search.std_errors is None else (point + accepted) / 2).tolist())
-    matrix = scatter_matrices(np.array(information), len(point))
-    covariance = _invert(matrix)
-    if covariance is None:
+    best = _maximise(point, totals, extreme, _EXACT_STEPS)
+    # With a likelihood above one half every row is on its own side, so the classes are separated.
+    if best is None or log_likelihood > -math.log(2):
         return replace(search, status="no_fit")
-    step = covariance @ gradient
+    change, last_change = np.abs([best.point - point, point - accepted]) @ totals.extents
+    has_converged = change < _TOLERANCE or 0 < last_change <= change < _STALLED
     # The centre follows the rows that carry the weight, which keeps the matrix well conditioned.
-    drift = matrix[0, 1:] / matrix[0, 0]
-    recentre, uncentre = _shift(drift), _shift(np.negative(search.centre))
+    drift = np.nan_to_num(totals.information[0, 1 : 1 + len(search.centre)] / totals.information[0, 0])
+    recentre, uncentre = (_shift(by, len(point)) for by in (drift, np.negative(search.centre)))
     return Search(
-        status="ok" if np.abs(step) @ extents < _TOLERANCE else "running",
+        status="ok" if has_converged else "running",
         centre=(search.centre + drift).tolist(),
-        point=(recentre @ (point + step)).tolist(),
+        point=(recentre @ best.point).tolist(),
         accepted=(recentre @ point).tolist(),
-        log_likelihood=log_likelihood,
-        std_errors=np.sqrt(np.diag(uncentre @ covariance @ uncentre.T)).tolist(),
+        log_likelihood=best.log_likelihood if has_converged else log_likelihood,
+        std_errors=np.hypot.reduce(np.abs(best.factor @ uncentre.T), axis=0).tolist(),
     )
 
 
-def pilot(x: np.ndarray, y: np.ndarray) -> Search:
-    """The whole search on a sample. Extreme values are pulled in first, as they would stall the steps."""
-    low, median, high = np.quantile(x, [0.1, 0.5, 0.9], axis=0, method="nearest")
-    reach = np.where(high > low, _PILOT_REACH * (high - low), np.inf)
-    x, sign = np.clip(x, median - reach, median + reach), 2 * y - 1
-    origin = [0.0] * (x.shape[1] + 1)
-    search = Search("running", median.tolist(), origin, origin, -np.inf)
-    for _ in range(MAX_STEPS):
-        with np.errstate(all="ignore"):
-            design = np.vstack([np.ones(len(y)), (x - search.centre).T])
-            margin = sign * np.einsum("t,tr->r", search.point, design)
-            odds = np.exp(-np.abs(margin))
-            search = advance(
-                search,
-                log_likelihood=(np.minimum(margin, 0) - np.log1p(odds)).sum(),
-                gradient=np.einsum("tr,r->t", design, sign * np.where(margin > 0, odds, 1) / (1 + odds)),
-                information=np.einsum("sr,tr->st", design * (odds / (1 + odds) ** 2), design)[
-                    np.triu_indices(len(design))
-                ],
-                extents=np.abs(design * (odds > 0)).max(axis=1),
-            )
-        if search.status != "running":
-            break
-    return search
-
-
-def _invert(information: np.ndarray) -> np.ndarray | None:
-    with np.errstate(all="ignore"):
-        scale = np.outer(np.sqrt(np.diag(information)), np.sqrt(np.diag(information)))
-        scaled = information / scale
-    if not np.isfinite(scaled).all() or np.linalg.cond(scaled) > _MAX_CONDITION:
+def location_and_spread(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's median, and the typical deviation of the values that differ from it."""
+    median = np.quantile(x, 0.5, axis=0, method="lower")
+    gaps = np.abs(x - median).T
+    return median, np.array([np.quantile(own[own > 0], 0.5, method="lower") if own.any() else 1.0 for own in gaps])
+
+
+@tolerating_nan
+def pilot(sample: Rows, n_numeric: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """A centre among the rows that carry the weight, and the sample's fit around it, if one is within easy reach."""
+    zeros = np.zeros(sample.design.shape[1])
+    best = _maximise(zeros, Totals(0.0, zeros, np.diag(zeros), zeros), sample, _PILOT_STEPS)
+    if best is None:
+        return np.zeros(n_numeric), None
+    weights = 1 / np.cosh(sample.margins(best.point) / 2) ** 2
+    centre = weights @ sample.design[:, 1 : 1 + n_numeric] / weights.sum()
+    return centre, _shift(centre, len(zeros)) @ best.point
+
+
+def _maximise(start: np.ndarray, totals: Totals, rows: Rows, max_steps: int) -> _Maximum | None:
+    """The maximum of the quadratic that `totals` give around `start` plus the exact log-likelihood of `rows`."""
+
+    def likelihood(at: np.ndarray) -> float:
+        quadratic = (at - start) @ (totals.gradient - totals.information @ (at - start) / 2)
+        return totals.log_likelihood + quadratic + rows.log_likelihood(at)
+
+    point, reached, length = start, likelihood(start), 1.0
+    for _ in range(max_steps):
+        margins = rows.margins(point)
+        odds = np.exp(-np.abs(margins))
+        factor = _inverse_factor(totals.information, rows.design.T * (np.sqrt(rows.copies * odds) / (1 + odds)))
+        if factor is None:
+            return None
+        residuals = rows.copies * rows.sign * np.where(margins > 0, odds, 1) / (1 + odds)
+        step = factor @ (totals.gradient - totals.information @ (point - start) + residuals @ rows.design) @ factor
+        change = max(np.abs(step) @ totals.extents, np.abs(rows.design @ step).max(where=odds > 0, initial=0))
+        length = min(1.0, 4 * length)
+        while _is_worse(trial := likelihood(point + length * step), reached) and length:
+            length /= 2
+        point, reached = point + length * step, trial
+        if change < _TOLERANCE:
+            return _Maximum(point, reached, factor)
+    return None
+
+
+def _inverse_factor(information: np.ndarray, roots: np.ndarray) -> np.ndarray | None:
+    """F such that F'F inverts `information + roots @ roots.T`, found without overflow; None if terms are dependent."""
+    scale = np.maximum(np.sqrt(np.diag(information)), np.abs(roots).max(axis=1, initial=0))
+    information, roots = information / scale / scale[:, None], roots / scale[:, None]
+    with_intercept = information[0] + roots @ roots[0]
+    centring = _shift(-with_intercept[1:] / with_intercept[0], len(scale)).T
+    roots = centring @ roots
+    centred = centring @ information @ centring.T + roots @ roots.T
+    spread = np.sqrt(np.diag(centred))
+    correlations = centred / spread / spread[:, None]
+    if not np.isfinite(correlations).all() or np.linalg.cond(correlations) > _MAX_CONDITION:
         return None
-    return np.linalg.inv(scaled) / scale
+    return np.linalg.inv(np.linalg.cholesky(correlations)) @ (centring / spread[:, None] / scale)
+
+
+def _is_worse(log_likelihood: float, than: float) -> bool:
+    return not log_likelihood >= than - _LIKELIHOOD_NOISE * abs(than)
 
 
-def _shift(by: np.ndarray) -> np.ndarray:
+def _shift(by: np.ndarray, n_terms: int) -> np.ndarray:
     """The matrix that re-expresses coefficients for a centre moved `by` so much."""
-    matrix = np.eye(len(by) + 1)
-    matrix[0, 1:] = by
+    matrix = np.eye(n_terms)
+    matrix[0, 1 : 1 + len(by)] = by
     return matrix
