@@ -9,8 +9,8 @@ from fitloom.jobs.abalone.preparation import site_samples
 from fitloom.jobs.abalone.tables import BY_SITE
 from fitloom.models.resistant_line import ResistantLine
 from fitloom.operators.joins import look_up
-from fitloom.operators.routines import describe_models, register_model_function, score_by_group
-from fitloom.plans.lineage import cut_lineage
+from fitloom.operators.model_functions import register_model_function, register_model_table_function
+from fitloom.operators.routines import describe_models, score_rows
 from fitloom.sources.workspace import Workspace
 
 LINE = ResistantLine(x="shell_weight", y="rings", key="sample_id")
@@ -19,12 +19,10 @@ _SMALLEST_ERROR = 1e-9
 _REGION_ERRORS = f"""
     SELECT region_no, count(*) AS n_samples, count(error) AS n_scored,
            avg(error) AS mean_error, avg(abs(error)) AS mean_absolute_error
-    FROM (
-        SELECT region_no, {finite_or_null("rings")} - predict_rings(model, shell_weight) AS error
-        FROM {{samples}} LEFT JOIN {{models}} USING (site_id)
-    )
+    FROM (SELECT region_no, {finite_or_null("rings")} - predict_rings(site_id, shell_weight) AS error FROM {{samples}})
     GROUP BY region_no
 """
+_LINE_TERMS = "SELECT site_id, term, estimate FROM {models}, LATERAL line_terms(model)"
 
 
 @job
@@ -42,23 +40,32 @@ def score_samples(spark: SparkSession, data_dir: str, output_dir: str | None = N
     samples = site_samples(spark, data_dir).select(*BY_SITE, LINE.key, LINE.x, LINE.y)
     models = _save_lines(workspace, samples)
     schema = "sample_id bigint, prediction double, error double"
-    scored = workspace.save(
-        "predictions", score_by_group(samples, models, BY_SITE, LINE.score_points, schema, split_large_groups=True)
-    )
+    scored = workspace.save("predictions", score_rows(samples, models, BY_SITE, LINE.score_points, schema))
     site_errors = scored.groupBy(*BY_SITE).agg(F.expr(zero_below("avg(error)", _SMALLEST_ERROR)).alias("site_mae"))
-    return look_up(scored, cut_lineage(site_errors), BY_SITE).select("sample_id", *BY_SITE, "prediction", "site_mae")
+    return look_up(scored, site_errors, BY_SITE).select("sample_id", *BY_SITE, "prediction", "site_mae")
 
 
 @job
 def region_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per region, how far the rings lie from their sites' lines, computed in SQL.
 
-    Afterwards any SQL in the session can call `predict_rings(model, shell_weight)` on the stored lines.
+    Afterwards any SQL in the session can call `predict_rings(site_id, shell_weight)` on the stored lines.
     """
     samples = site_samples(spark, data_dir)
     models = _save_lines(Workspace.for_job(spark, "abalone_lines", output_dir), samples)
-    register_model_function(spark, "predict_rings", LINE.predict)
-    return spark.sql(_REGION_ERRORS, samples=samples, models=models)
+    register_model_function("predict_rings", models, "site_id", LINE.predict, {LINE.x: "double"})
+    return spark.sql(_REGION_ERRORS, samples=samples)
+
+
+@job
+def line_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The intercept and the slope of every site that has a line, as two rows, listed in SQL.
+
+    Afterwards any SQL in the session can join stored lines with `LATERAL line_terms(model)`.
+    """
+    models = _save_lines(Workspace.for_job(spark, "abalone_lines", output_dir), site_samples(spark, data_dir))
+    register_model_table_function(spark, "line_terms", LINE.terms, "term string, estimate double")
+    return spark.sql(_LINE_TERMS, models=models)
 
 
 def _save_lines(workspace: Workspace, samples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.values import is_finite
@@ -54,6 +55,22 @@ def _add_purchase(history: SimpleNamespace, purchase: tuple) -> SimpleNamespace:
     return history
 
 
+def _add_purchases(history: SimpleNamespace, purchases: tuple) -> SimpleNamespace:
+    costs = purchases.vehbcost
+    weights = (1 - SMOOTHING) ** np.arange(len(costs))[::-1]
+    weights[1:] *= SMOOTHING
+    runs = (np.diff(np.flatnonzero(np.concatenate([[True], purchases.isbadbuy != 1, [True]]))) - 1).tolist()
+    later = SimpleNamespace(
+        n=len(costs),
+        first_cost=costs[0],
+        smoothed_cost=weights @ costs,
+        opening_run=runs[0],
+        closing_run=runs[-1],
+        longest_run=max(runs),
+    )
+    return _join_histories(history, later) if history.n else later
+
+
 def _join_histories(earlier: SimpleNamespace, later: SimpleNamespace) -> SimpleNamespace:
     carried_over = (1 - SMOOTHING) ** later.n * (earlier.smoothed_cost - later.first_cost)
     return SimpleNamespace(
@@ -69,6 +86,7 @@ def _join_histories(earlier: SimpleNamespace, later: SimpleNamespace) -> SimpleN
 HISTORY = Fold(
     start=_empty_history,
     step=_add_purchase,
+    step_many=_add_purchases,
     merge=_join_histories,
     finish=lambda history: (history.n, history.smoothed_cost, history.longest_run),
     schema="n bigint, smoothed_cost double, longest_bad_run bigint",

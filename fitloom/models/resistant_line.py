@@ -6,6 +6,7 @@ the intercept is the median of what the slope leaves over all points.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import all_of, literal, quoted
 from fitloom.functions.values import is_finite, ratio
-from fitloom.operators.joins import group_sizes, look_up
+from fitloom.operators.joins import HOT_GROUP_ROWS, group_sizes, in_two_ways, look_up
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.quantiles import exact_quantiles
-from fitloom.operators.routines import MAX_GROUP_ROWS, fit_by_group
+from fitloom.operators.routines import as_models, fit_by_group
 from fitloom.plans.lineage import pin
 
 
@@ -32,11 +33,14 @@ class ResistantLine:
     y: str
     key: str
 
-    def fit(self, df: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-        """A table of pickled models, one per group that has a point with both coordinates."""
+    def fit(self, df: DataFrame, by: Sequence[str], max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+        """A table of pickled models, one per group that has a point with both coordinates.
+
+        Medians cannot be merged, so a group of more than `max_rows` gets the same line from distributed ranks.
+        """
         has_both = all_of(is_finite(quoted(name)) for name in (self.x, self.y))
         points = df.where(has_both).select(*by, self.key, self.x, self.y)
-        return fit_by_group(points, by, self.fit_points, self.fit_large_groups, max_rows)
+        return in_two_ways(points, by, max_rows, partial(fit_by_group, routine=self.fit_points), self._fit_by_ranks)
 
     def fit_points(self, points: pd.DataFrame) -> dict:
         """The model of one group."""
@@ -49,8 +53,7 @@ class ResistantLine:
         slope = (np.median(y[high]) - np.median(y[low])) / run
         return {"n": len(x), "slope": float(slope), "intercept": float(np.median(y - slope * x))}
 
-    def fit_large_groups(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The same models from distributed ranks and exact medians."""
+    def _fit_by_ranks(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
         x, y = quoted(self.x), quoted(self.y)
         # The low third has side -1 and the high third 1, so that summing side times median subtracts them.
         side = "CASE WHEN row_no <= group_rows DIV 3 THEN -1 WHEN row_no > group_rows - group_rows DIV 3 THEN 1 END"
@@ -60,7 +63,7 @@ class ResistantLine:
         rise, run = (f"sum(if(_axis = {literal(axis)}, _side * _median, 0))" for axis in (self.y, self.x))
         slopes = pin(medians.groupBy(*by).agg(F.expr(f"{ratio(rise, run)} AS slope")))
         intercepts = exact_quantiles(look_up(points, slopes, by), f"{y} - slope * {x}", {"intercept": 0.5}, by)
-        return look_up(look_up(group_sizes(points, by, "n"), slopes, by, "left"), intercepts, by, "left")
+        return as_models(look_up(look_up(group_sizes(points, by, "n"), slopes, by, "left"), intercepts, by, "left"), by)
 
     def score_points(self, model: dict, points: pd.DataFrame) -> dict:
         """Each point's key, `prediction` and absolute `error`; no rows when the model has no line."""
@@ -70,6 +73,11 @@ class ResistantLine:
         error = abs(_nan_if_missing(points[self.y].to_numpy(float)) - prediction)
         return {self.key: points[self.key].to_numpy(), "prediction": prediction, "error": error}
 
+    @staticmethod
+    def terms(model: dict) -> list[dict]:
+        """The `term` and `estimate` of the line's intercept and slope; none when the model has no line."""
+        return [{"term": term, "estimate": model[term]} for term in ("intercept", "slope") if model[term] is not None]
+
     @staticmethod
     def predict(model: dict, x: np.ndarray) -> np.ndarray:
         """The line's height at each x; NaN where x is missing or the model has no line."""

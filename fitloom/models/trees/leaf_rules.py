@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import name_list, quoted
 from fitloom.functions.values import is_finite
 from fitloom.models.trees.spec import NODE_DEPTH
-from fitloom.operators.joins import join_on
-from fitloom.operators.routines import MAX_GROUP_ROWS, apply_by_group
+from fitloom.operators.joins import HOT_GROUP_ROWS, in_two_ways, join_on
+from fitloom.operators.routines import apply_by_group
 
 _RULE_COLUMNS = {
     "node_no": "bigint",
@@ -23,7 +24,7 @@ _RULE_COLUMNS = {
 }
 
 
-def leaf_rules(nodes: DataFrame, by: Sequence[str], max_nodes: int = MAX_GROUP_ROWS) -> DataFrame:
+def leaf_rules(nodes: DataFrame, by: Sequence[str], max_nodes: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per leaf and feature tested above it, the range (`greater_than`, `at_most`] that leads to the leaf.
 
     A leaf counts only when all its ancestors exist and have a feature and a finite threshold. Trees of more
@@ -31,7 +32,8 @@ def leaf_rules(nodes: DataFrame, by: Sequence[str], max_nodes: int = MAX_GROUP_R
     """
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _RULE_COLUMNS.items())
     trees = nodes.select(*by, "node_no", "feature", "threshold", "node_class").where("node_no >= 1")
-    return apply_by_group(trees, by, _rules_of_tree, schema, for_large_groups=_rules_by_joins, max_rows=max_nodes)
+    in_a_task = partial(apply_by_group, routine=_rules_of_tree, schema=schema)
+    return in_two_ways(trees, by, max_nodes, in_a_task, _rules_by_joins)
 
 
 def _rules_of_tree(tree: pd.DataFrame) -> pd.DataFrame:

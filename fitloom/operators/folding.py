@@ -4,7 +4,7 @@ import itertools
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import itemgetter
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import arrow_schema, keyed_schema
+from fitloom.functions.arrow import arrow_schema, keyed_schema, runs_of_keys
 from fitloom.operators.placement import in_total_order
 
 _GROUPS_PER_BATCH = 10_000
@@ -24,6 +24,7 @@ class Fold:
     """`start()` makes a state, `step(state, row)` the next one, and `finish(state)` the values of `schema`.
 
     `merge(earlier, later)` is optional: the state after two consecutive runs of rows, given each run's own.
+    So is `step_many(state, rows)`: the state after several rows, which come as a named tuple of NumPy arrays.
     """
 
     start: Callable[[], Any]
@@ -31,6 +32,7 @@ class Fold:
     finish: Callable[[Any], tuple]
     schema: str
     merge: Callable[[Any, Any], Any] | None = None
+    step_many: Callable[[Any, tuple], Any] | None = None
 
 
 def fold_by_group(df: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
@@ -41,33 +43,33 @@ def fold_by_group(df: DataFrame, by: Sequence[str], order: Sequence[str], fold:
     """
     if not by:
         raise ValueError("a fold needs a group key; add a constant column to fold a whole table")
-    columns = [name for name in df.columns if name not in by]
+    read = partial(_keyed_arrays if fold.step_many else _keyed_rows, columns=df.drop(*by).columns)
 
     def fold_rows(rows: Iterable[tuple]) -> Any:
-        return reduce(fold.step, rows, fold.start())
+        return reduce(fold.step_many or fold.step, rows, fold.start())
 
     if fold.merge is None:
         in_order = df.repartition(*by).sortWithinPartitions(*by, *order)
-        return _reduce_runs(in_order, by, columns, lambda rows: fold.finish(fold_rows(rows)), fold.schema)
+        return _reduce_runs(in_order, by, read, lambda rows: fold.finish(fold_rows(rows)), fold.schema)
 
     def merge_runs(runs: Iterable[tuple]) -> tuple:
         return fold.finish(reduce(fold.merge, (cloudpickle.loads(run.state) for run in runs)))
 
     ranges = in_total_order(df, [*by, *order])
-    states = _reduce_runs(ranges, by, columns, lambda rows: (cloudpickle.dumps(fold_rows(rows)),), "state binary")
+    states = _reduce_runs(ranges, by, read, lambda rows: (cloudpickle.dumps(fold_rows(rows)),), "state binary")
     in_order = states.withColumn("_run", F.spark_partition_id()).repartition(*by).sortWithinPartitions(*by, "_run")
-    return _reduce_runs(in_order, by, ["state"], merge_runs, fold.schema)
+    return _reduce_runs(in_order, by, partial(_keyed_rows, columns=["state"]), merge_runs, fold.schema)
 
 
 def _reduce_runs(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], reducer: Callable[[Iterable[tuple]], tuple], schema: str
+    df: DataFrame, by: Sequence[str], read: Callable, reducer: Callable[[Iterable[tuple]], tuple], schema: str
 ) -> DataFrame:
     """Reduce each run of consecutive rows with equal keys in a partition to one row."""
     result = keyed_schema(df, by, schema)
     batch_schema = arrow_schema(result)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = itertools.groupby(_keyed_rows(batches, by, columns), itemgetter(0))
+        runs = itertools.groupby(read(batches, by), itemgetter(0))
         reduced = ((*key, *reducer(map(itemgetter(1), run))) for key, run in runs)
         while rows := list(itertools.islice(reduced, _GROUPS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=batch_schema)
@@ -83,6 +85,15 @@ def _keyed_rows(batches: Iterator[pa.RecordBatch], by: Sequence[str], columns: S
         yield from zip(keys, map(make_row, *(_values(batch[name]) for name in columns)))
 
 
+def _keyed_arrays(batches: Iterator[pa.RecordBatch], by: Sequence[str], columns: Sequence[str]) -> Iterator[tuple]:
+    """Pairs of a key and the other columns of consecutive rows that have it. Null numbers are NaN."""
+    make_rows = namedtuple("Rows", columns, rename=True)
+    for batch in batches:
+        arrays = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
+        for key, rows in runs_of_keys(batch, by):
+            yield key, make_rows(*(array[rows] for array in arrays))
+
+
 def _values(column: pa.Array) -> list:
     """A column as Python values; numbers go by way of NumPy, which avoids an Arrow scalar per value."""
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)

@@ -1,90 +1,91 @@
 """Running a user's own Python routine on each group: to fit a model, to score with it or to make rows.
 
-A routine sees a group as a pandas DataFrame, so the group has to fit a task. Group sizes are therefore
-counted first. A group beyond the limit is never handed over whole: it takes the way that the caller gave
-for large groups, and without one the job stops before any routine runs.
+The kind of routine decides how it is run, and its results never depend on the size of a group:
+
+* A routine on *whole groups* always sees all rows of a group as one pandas DataFrame, so they have to fit a task.
+* A fit with a `merge` always runs on the rows where they lie, and only its partial models are shuffled.
+* A scorer of *single rows* gets any rows of a group at a time, so a large group is spread over many tasks.
 
 Models are pickled. Unpickling runs code, so use only model tables that you trust.
 """
 
-import functools
+import itertools
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrow import arrow_schema, keyed_schema
-from fitloom.functions.sql_text import name_list
+from fitloom.functions.arrow import arrow_schema, keyed_schema, runs_of_keys
 from fitloom.operators.joins import large_groups, look_up
 from fitloom.plans.execution import task_count
-from fitloom.plans.lineage import cut_lineage, pin
+from fitloom.plans.lineage import pin
 
-MAX_GROUP_ROWS = 250_000
-_MODELS_KEPT_PER_TASK = 1_024
+PIECE_ROWS = 125_000
 _MODEL = "model binary"
 
-GroupedQuery = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-class GroupTooLarge(ValueError):
-    """A group exceeds the rows that a routine may be handed, and no other way was given."""
+Scorer = Callable[[Any, pd.DataFrame], pd.DataFrame | dict]
 
 
 def apply_by_group(
-    df: DataFrame,
-    by: Sequence[str],
-    routine: Callable[[pd.DataFrame], pd.DataFrame | dict],
-    schema: str,
-    for_large_groups: GroupedQuery | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
+    df: DataFrame, by: Sequence[str], routine: Callable[[pd.DataFrame], pd.DataFrame | dict], schema: str
 ) -> DataFrame:
-    """The rows of the declared `schema` that `routine` makes from each group, after the group's keys.
+    """The rows of the declared `schema` that `routine` makes from each whole group, after the group's keys.
 
-    The routine returns a pandas DataFrame or a dict of columns. `for_large_groups(rows, by)` computes the
-    same with DataFrame operations for the groups over `max_rows`.
+    The routine returns a pandas DataFrame or a dict of columns.
     """
     declared = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return _keyed_rows(group, by, routine(group.to_pandas(use_threads=False)), declared)
 
-    rows, large_rows = _separate_large(df, by, max_rows, allowed=for_large_groups is not None)
     # A fixed number of partitions: adaptive execution would merge them by bytes, though the cost is computation.
-    groups = rows.repartition(task_count(df.sparkSession), *by).groupBy(*by)
-    result = groups.applyInArrow(run, keyed_schema(df, by, schema))
-    return result if large_rows is None else result.unionByName(for_large_groups(large_rows.drop("_group_rows"), by))
+    groups = df.repartition(task_count(df.sparkSession), *by).groupBy(*by)
+    return groups.applyInArrow(run, keyed_schema(df, by, schema))
 
 
 def fit_by_group(
     df: DataFrame,
     by: Sequence[str],
     routine: Callable[[pd.DataFrame], Any],
-    for_large_groups: GroupedQuery | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
+    merge: Callable[[Any, Any], Any] | None = None,
 ) -> DataFrame:
     """One row per group, with whatever `routine` returns for it in the binary column `model`.
 
-    `for_large_groups(rows, by)` returns one row per group over `max_rows`; its other columns, as a dict, are
-    the model.
+    `merge(a, b)` gives the model of two sets of rows together, in either order. With it no group is held in memory.
     """
+    if merge is None:
+        return apply_by_group(df, by, lambda group: {"model": [cloudpickle.dumps(routine(group))]}, _MODEL)
+    schema = keyed_schema(df, by, _MODEL)
+    declared = arrow_schema(schema)
+
+    def merged(parts: DataFrame, model_of: Callable[[pa.RecordBatch], Any]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            models = ((key, model_of(batch[rows])) for batch in batches for key, rows in runs_of_keys(batch, by))
+            for key, own in itertools.groupby(models, itemgetter(0)):
+                model = cloudpickle.dumps(reduce(merge, map(itemgetter(1), own)))
+                yield pa.record_batch([[value] for value in (*key, model)], schema=declared)
+
+        return parts.sortWithinPartitions(*by).mapInArrow(run, schema)
+
+    partial = merged(df, lambda rows: routine(rows.to_pandas(use_threads=False))).repartition(*by)
+    return merged(partial, lambda rows: reduce(merge, map(cloudpickle.loads, rows["model"].to_pylist())))
+
 
-    def fit(group: pd.DataFrame) -> dict:
-        return {"model": [cloudpickle.dumps(routine(group))]}
+def as_models(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Models that were fitted with DataFrame operations, one per row: its other columns, as a dict, are the `model`."""
 
     def pickle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         pickled = [cloudpickle.dumps(row) for row in batch.drop_columns(list(by)).to_pylist()]
         return batch.select(by).append_column("model", pa.array(pickled, pa.binary()))
 
-    def fit_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        fitted = for_large_groups(rows, keys)
-        return fitted.mapInArrow(lambda batches: map(pickle_rows, batches), keyed_schema(fitted, keys, _MODEL))
-
-    return apply_by_group(df, by, fit, _MODEL, fit_large if for_large_groups else None, max_rows)
+    return fitted.mapInArrow(lambda batches: map(pickle_rows, batches), keyed_schema(fitted, by, _MODEL))
 
 
 def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], schema: str) -> DataFrame:
@@ -100,82 +101,38 @@ def describe_models(models: DataFrame, routine: Callable[[Any], list[dict]], sch
     return models.mapInArrow(lambda batches: map(describe, batches), keyed_schema(models, keys, schema))
 
 
-def score_by_group(
-    df: DataFrame,
-    models: DataFrame,
-    by: Sequence[str],
-    routine: Callable[[Any, pd.DataFrame], pd.DataFrame | dict],
-    schema: str,
-    split_large_groups: bool = False,
-    max_rows: int = MAX_GROUP_ROWS,
+def score_by_group(df: DataFrame, models: DataFrame, by: Sequence[str], routine: Scorer, schema: str) -> DataFrame:
+    """The rows that `routine(model, rows)` makes for each whole group; groups without a model drop out."""
+    rows, models = (side.withColumn("_piece", F.lit(0)) for side in (df, models.select(*by, "model")))
+    return _score_pieces(rows, models, by, routine, schema)
+
+
+def score_rows(
+    df: DataFrame, models: DataFrame, by: Sequence[str], routine: Scorer, schema: str, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
-    """The rows that `routine(model, rows)` makes for each group; groups without a model drop out.
+    """`score_by_group` for a routine that treats each row on its own. It gets about `piece_rows` at most at a time.
 
-    With `split_large_groups`, which suits a routine that treats each row on its own, a group over `max_rows`
-    is handed over in random pieces of about half that.
+    A row's piece follows from its values, and a model travels once per piece, not with every row.
     """
-    declared = arrow_schema(schema)
+    large, n_pieces = pin(large_groups(df, by, piece_rows, "_rows")), f"int(ceil(coalesce(_rows, 1) / {piece_rows}))"
+    hashed = look_up(df.withColumn("_piece", F.xxhash64(F.struct("*").cast("string"))), large, by, "left")
+    rows = hashed.withColumn("_piece", F.expr(f"if(_rows IS NULL, 0, int(pmod(_piece, {n_pieces})))"))
+    copies = look_up(models.select(*by, "model"), large, by, "left")
+    copies = copies.withColumn("_piece", F.expr(f"explode(sequence(0, {n_pieces} - 1))"))
+    return _score_pieces(rows.drop("_rows"), copies.drop("_rows"), by, routine, schema)
 
-    def score(group: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(group) or not len(stored):
-            return _keyed_rows(group, by, {name: [] for name in declared.names}, declared)
-        model = cloudpickle.loads(stored["model"][0].as_py())
-        return _keyed_rows(
-            group, by, routine(model, group.drop_columns("_piece").to_pandas(use_threads=False)), declared
-        )
-
-    rows, large_rows = _separate_large(df, by, max_rows, allowed=split_large_groups)
-    rows, models = (side.withColumn("_piece", F.lit(0)) for side in (rows, models.select(*by, "model")))
-    if large_rows is not None:
-        pieces, piece_models = _cut_into_pieces(large_rows, models, by, max_rows / 2)
-        rows, models = rows.unionByName(pieces), models.unionByName(piece_models)
-    rows, models = (
-        side.repartition(task_count(df.sparkSession), *by, "_piece").groupBy(*by, "_piece") for side in (rows, models)
-    )
-    return rows.cogroup(models).applyInArrow(score, keyed_schema(df, by, schema))
-
-
-def register_model_function(
-    spark: SparkSession, name: str, routine: Callable[..., np.ndarray], return_type: str = "double"
-) -> None:
-    """Let SQL call `name(model, column, ...)`, where `model` is a stored model that the query has joined on.
-
-    `routine(model, *columns)` gets NumPy arrays with all rows of a batch that share a model, and a task keeps
-    the models it has unpickled. A null model gives null.
-    """
 
-    def call(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        load = functools.lru_cache(_MODELS_KEPT_PER_TASK)(cloudpickle.loads)
-        for models, *columns in batches:
-            arrays, results = [column.to_numpy() for column in columns], np.full(len(models), None)
-            for model, rows in models.groupby(models, sort=False).indices.items():
-                results[rows] = routine(load(model), *(array[rows] for array in arrays))
-            yield pd.Series(results)
-
-    spark.udf.register(name, F.pandas_udf(call, return_type))
-
-
-def _separate_large(
-    df: DataFrame, by: Sequence[str], max_rows: int, allowed: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups within the limit and, if there are any, those of the others with `_group_rows`."""
-    large = pin(large_groups(df, by, max_rows, "_group_rows"))
-    example = large.first()
-    if example is None:
-        return df, None
-    if not allowed:
-        raise GroupTooLarge(f"the group with {name_list(by)} = {example[:-1]} has {example[-1]} rows, over {max_rows}")
-    return look_up(df, large, by, "left_anti"), look_up(df, large, by)
-
-
-def _cut_into_pieces(
-    large_rows: DataFrame, models: DataFrame, by: Sequence[str], piece_rows: float
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with a `_piece` from 1, checkpointed so that it is drawn only once, and a model for each piece."""
-    piece = f"1 + int(rand() * ceil(_group_rows / {piece_rows})) AS _piece"
-    pieces = cut_lineage(large_rows.selectExpr("* EXCEPT (_group_rows)", piece))
-    counted = look_up(models, pieces.groupBy(*by).agg(F.max("_piece").alias("_pieces")), by)
-    return pieces, counted.selectExpr("* EXCEPT (_piece, _pieces)", "explode(sequence(1, _pieces)) AS _piece")
+def _score_pieces(rows: DataFrame, models: DataFrame, by: Sequence[str], routine: Scorer, schema: str) -> DataFrame:
+    declared, tasks = arrow_schema(schema), task_count(rows.sparkSession)
+
+    def score(piece: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(piece) or not len(stored):
+            return _keyed_rows(piece, by, {name: [] for name in declared.names}, declared)
+        model, own_rows = cloudpickle.loads(stored["model"][0].as_py()), piece.drop_columns("_piece")
+        return _keyed_rows(piece, by, routine(model, own_rows.to_pandas(use_threads=False)), declared)
+
+    left, right = (side.repartition(tasks, *by, "_piece").groupBy(*by, "_piece") for side in (rows, models))
+    return left.cogroup(right).applyInArrow(score, keyed_schema(rows, by, schema))
 
 
 def _keyed_rows(group: pa.Table, by: Sequence[str], rows: pd.DataFrame | dict, declared: pa.Schema) -> pa.Table:

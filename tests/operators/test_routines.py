@@ -3,14 +3,15 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
-import pytest
 
 from fitloom.jobs.auctions.buyers import HISTORY
 from fitloom.models.resistant_line import ResistantLine
 from fitloom.operators.folding import Fold, fold_by_group
-from fitloom.operators.routines import GroupTooLarge, apply_by_group, describe_models, fit_by_group, score_by_group
-from tests.support.tables import assert_same_rows
+from fitloom.operators.model_functions import register_model_function
+from fitloom.operators.routines import apply_by_group, describe_models, fit_by_group, score_by_group, score_rows
+from tests.support.tables import assert_same_rows, physical_plan
 
 ROWS = [("big", v) for v in range(60)] + [(None, 1), (None, 3), ("one", 9)]
 
@@ -29,23 +30,55 @@ def test_models_are_any_python_objects(table):
     assert set(map(tuple, listed.collect())) == {("big", 0), ("big", 1), (None, 1), ("one", 1)}
 
 
-def test_a_large_group_is_never_handed_over_whole(table):
-    with pytest.raises(GroupTooLarge, match="60 rows"):
-        fit_by_group(table("g string, v int", ROWS), ["g"], len, max_rows=59)
+def test_routines_on_whole_groups_see_all_rows_of_a_large_one(spark):
+    rows = spark.range(250_003).selectExpr("least(id, 2) AS g", "id AS v")
+    models = fit_by_group(rows, ["g"], len)
+    seen = score_by_group(rows, models, ["g"], lambda n, group: {"n": [n], "scored": [len(group)]}, "n int, scored int")
+    assert set(map(tuple, seen.collect())) == {(0, 1, 1), (1, 1, 1), (2, 250_001, 250_001)}
 
 
-def test_large_groups_are_scored_in_pieces_and_groups_without_a_model_drop_out(table):
+def test_a_fit_with_a_merge_never_holds_a_whole_group(table, configure):
+    def fit(rows):
+        return {"total": int(rows["v"].sum()), "most_rows": len(rows)}
+
+    def merge(a, b):
+        return {"total": a["total"] + b["total"], "most_rows": max(a["most_rows"], b["most_rows"])}
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    models = fit_by_group(table("g string, v int", ROWS), ["g"], fit, merge)
+    found = describe_models(models, lambda model: [model], "total int, most_rows int").collect()
+    assert {row.g: row.total for row in found} == {"big": 1770, None: 4, "one": 9}
+    assert max(row.most_rows for row in found) == 7
+
+
+def test_single_rows_are_scored_in_pieces_and_groups_without_a_model_drop_out(table):
     def centre(mean, group):
         return pd.DataFrame({"centred": group["v"] - mean, "piece_rows": len(group)})
 
     rows = table("g string, v int", ROWS)
     models = fit_by_group(rows.where("g IS DISTINCT FROM 'one'"), ["g"], lambda group: group["v"].mean())
-    scored = score_by_group(
-        rows, models, ["g"], centre, "centred double, piece_rows int", split_large_groups=True, max_rows=40
-    )
+    schema = "centred double, piece_rows int"
+    scored, again = (score_rows(df, models, ["g"], centre, schema, 20) for df in (rows, rows.repartition(5)))
     expected = [{"g": g, "centred": v - {"big": 29.5, None: 2.0}[g]} for g, v in ROWS if g != "one"]
     assert_same_rows(scored.drop("piece_rows"), expected)
     assert scored.where("piece_rows > 40").isEmpty()
+    assert_same_rows(scored, again)
+
+
+def test_a_large_model_does_not_travel_with_the_rows(spark):
+    models = fit_by_group(spark.range(1), ["id"], lambda group: np.arange(650_000.0))
+    register_model_function("entry_of", models, "id", lambda table, at: table[at % len(table)], {"at": "bigint"})
+    total = spark.sql("SELECT sum(entry_of(id * 0, id)) FROM range(1000000)")
+    assert "Join" not in physical_plan(total)
+    assert total.first()[0] == sum(range(650_000)) + sum(range(350_000))
+
+
+def test_sql_scores_with_broadcast_and_with_joined_models(table, either_lookup):
+    rows = table("g string, v int", ROWS)
+    models = fit_by_group(rows.where("g IS DISTINCT FROM 'one'"), ["g"], lambda group: group["v"].mean())
+    register_model_function("centred", models, "g", lambda mean, v: v - mean, {"v": "double"})
+    expected = [{"g": g, "found": v - 29.5 if g == "big" else None} for g, v in ROWS]
+    assert_same_rows(rows.selectExpr("g", "centred(g, v) AS found"), expected)
 
 
 def test_resistant_lines_are_the_same_in_one_task_and_distributed(table):
@@ -70,13 +103,14 @@ def test_a_fold_sees_rows_in_order_across_batches(table, configure):
     assert_same_rows(found, expected)
 
 
-def test_merging_runs_equals_folding_in_one_go(table, many_partitions):
+def test_merging_runs_and_batch_steps_equal_folding_row_by_row(table, many_partitions, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     rng = random.Random(3)
     labels = {1: [1] * 150, 2: [0] * 20 + [1] * 130 + [None] + [1] * 50, 3: rng.choices([0, 1, 1, None], k=90), 4: [1]}
     purchases = [
         (buyer, refid, rng.uniform(1, 9), label) for buyer in labels for refid, label in enumerate(labels[buyer])
     ]
     rows = table("byrno bigint, refid bigint, vehbcost double, isbadbuy int", purchases)
-    assert_same_rows(
-        *(fold_by_group(rows, ["byrno"], ["refid"], fold) for fold in (HISTORY, replace(HISTORY, merge=None)))
-    )
+    row_by_row = fold_by_group(rows, ["byrno"], ["refid"], replace(HISTORY, merge=None, step_many=None))
+    for fold in (HISTORY, replace(HISTORY, merge=None), replace(HISTORY, step_many=None)):
+        assert_same_rows(fold_by_group(rows, ["byrno"], ["refid"], fold), row_by_row)
