@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import name_list
 from fitloom.jobs import job
 from fitloom.jobs.land_cover.tables import COVER, FEATURES, PATCHES, STORED_FORESTS, UNLABELED_PATCHES
 from fitloom.models.metrics import confusion_counts
 from fitloom.models.trees.importance import permutation_importance
-from fitloom.models.trees.voting import vote
+from fitloom.models.trees.voting import register_vote_function, vote
 from fitloom.plans.execution import use_all_cores
 
+_COVER_MAP = f"""
+    SELECT pred_label, count(*) AS n_patches, avg(elevation) AS mean_elevation
+    FROM (SELECT elevation, predict_cover(:forest_id, {name_list(FEATURES)}) AS pred_label FROM {{patches}})
+    GROUP BY pred_label
+"""
+
 
 @job
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +40,15 @@ def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = STORED_FORESTS.read(spark, data_dir)
     first = nodes.where("node_no = 1").agg(F.min("forest_id")).first()[0]
     return permutation_importance(PATCHES.read(spark, data_dir), nodes.where(F.col("forest_id") == first), COVER, "id")
+
+
+@job
+def cover_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unlabelled rows the newest forest assigns to each cover, and how high they lie, computed in SQL.
+
+    Afterwards any SQL in the session can call `predict_cover(forest_id, elevation, aspect, ...)`.
+    """
+    nodes = STORED_FORESTS.read(spark, data_dir)
+    register_vote_function("predict_cover", nodes, FEATURES, "forest_id")
+    newest = nodes.where("node_no = 1").agg(F.max("forest_id")).first()[0] or 0
+    return spark.sql(_COVER_MAP, {"forest_id": newest}, patches=use_all_cores(UNLABELED_PATCHES.read(spark, data_dir)))

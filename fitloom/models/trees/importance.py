@@ -1,22 +1,24 @@
 """Which features a forest relies on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import literal, quoted
+from fitloom.functions.arrow import to_matrix
 from fitloom.functions.values import ratio
 from fitloom.models.trees.forest import Bagging, labelled_vectors
+from fitloom.models.trees.linked import Forests
 from fitloom.models.trees.spec import NODE_ROWS, ClassifierSpec
-from fitloom.models.trees.voting import vote_on_vectors
+from fitloom.models.trees.voting import tally, voters_of, winners
 from fitloom.operators.sampling import with_random_neighbour
 from fitloom.plans.execution import task_count
 from fitloom.plans.lineage import cut_lineage
 from fitloom.sources.tables import local_table
 
-# In place of a feature's position: the row as it is.
-_NONE = -1
+_HIT_COUNTS = "_position int, n bigint, n_correct bigint, _lost bigint"
 
 
 def impurity_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -32,42 +34,33 @@ def permutation_importance(
 ) -> DataFrame:
     """Per `feature`: `n`, `n_correct`, `n_correct_shuffled` and the `accuracy_drop` when it is shuffled.
 
-    A usable row takes the feature from the next row in a repeatable random order, and is scored again only
-    for the features in which that row differs. With `bagging`, trees vote only on rows they were not grown on.
+    A usable row takes the feature from the next row in a repeatable random order. Its task scores it again for each
+    feature in which that row differs, and returns only counts. With `bagging`, trees vote only on rows they were not
+    grown on.
     """
     paired = with_random_neighbour(cut_lineage(labelled_vectors(df, spec, key)), key, ["_features"])
     paired = paired.repartition(task_count(df.sparkSession), key)
     if bagging:
-        paired = paired.withColumn("_voters", F.expr(bagging.left_out))
-    votes = vote_on_vectors(_variants(paired), nodes, spec.features)
+        paired, nodes = bagging.out_of_bag(paired, nodes)
+    forests, width = Forests(nodes, spec.features), len(spec.features)
 
-    hits = votes.selectExpr(quoted(key), "_position", f"int(pred_label <=> {quoted(spec.label)}) AS _hit")
-    unshuffled_hit = f"max(if(_position = {_NONE}, _hit, 0)) OVER (PARTITION BY {quoted(key)})"
-    totals = (
-        hits.selectExpr("_position", "_hit", f"_hit - {unshuffled_hit} AS _change")
-        .unionByName(_feature_list(df.sparkSession, spec.features), allowMissingColumns=True)
-        .groupBy("_position")
-        .agg(F.expr("count(_hit) AS _rows"), F.expr("sum(_hit) AS _hits"), F.expr("sum(_change) AS _change"))
-    )
-    per_feature = totals.selectExpr(
-        f"get({literal(spec.features)}, _position) AS feature",
-        f"sum(if(_position = {_NONE}, _rows, 0)) OVER () AS n",
-        f"sum(if(_position = {_NONE}, _hits, 0)) OVER () AS n_correct",
-        "n_correct + coalesce(_change, 0) AS n_correct_shuffled",
-        f"{ratio('n_correct - n_correct_shuffled', 'n')} AS accuracy_drop",
-    )
-    return per_feature.where("feature IS NOT NULL")
+    def count_hits(block: pa.RecordBatch) -> Iterator[list]:
+        x, others, voters = to_matrix(block["_features"]), to_matrix(block["neighbour"].field(0)), voters_of(block)
+        changed, features = np.nonzero(x != others)
+        rows = np.append(np.arange(len(x)), changed)
+        variants = x[rows]
+        variants[np.arange(len(x), len(rows)), features] = others[changed, features]
+        votes = tally(dict(forests)[()], len(forests.classes), variants, None if voters is None else voters[rows])
+        hits = (np.asarray(winners(votes[0], forests.classes)) == block[spec.label].to_numpy()[rows]).astype(int)
+        lost = np.bincount(features, hits[changed] - hits[len(x) :], width)
+        yield [np.arange(width), np.full(width, len(x)), np.full(width, hits[: len(x)].sum()), lost]
 
-
-def _variants(paired: DataFrame) -> DataFrame:
-    """Each row as it is, and once for each `_position` at which its neighbour has another value to put in."""
-    differs = f"i = {_NONE} OR _features[i] != neighbour._features[i]"
-    positions = F.expr(f"explode(filter(sequence({_NONE}, size(_features) - 1), i -> {differs}))")
-    swapped = f"""if(_position = {_NONE}, _features, concat(
-        slice(_features, 1, _position),
-        slice(neighbour._features, _position + 1, 1),
-        slice(_features, _position + 2, size(_features))))"""
-    return paired.withColumn("_position", positions).withColumn("_features", F.expr(swapped)).drop("neighbour")
+    counts = forests.map_blocks(paired, count_hits, _HIT_COUNTS, width + 1)
+    totals = counts.unionByName(_feature_list(df.sparkSession, spec.features), allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n", "n_correct", "_lost"))
+    shuffled = "n_correct - _lost AS n_correct_shuffled", f"{ratio('_lost', 'n')} AS accuracy_drop"
+    per_feature = totals.groupBy("_position").agg(F.max("feature").alias("feature"), *sums)
+    return per_feature.selectExpr("feature", "n", "n_correct", *shuffled)
 
 
 def _feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:

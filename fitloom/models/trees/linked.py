@@ -1,156 +1,149 @@
-"""Forests as linked arrays, which tasks walk Arrow batches of rows through, and how they reach the tasks.
+"""Forests as linked arrays, which tasks walk blocks of rows through, and how they reach the tasks.
 
-A task gets a list of forests. A forest has its `key` (the values of the columns that tell forests apart),
-the sorted `classes` and its `trees` by number. A lone forest, without key columns, exists even without trees.
+The rows never move. Forests that fit a task are broadcast. Larger ones are stored in walking order, every executor
+fetches those files once, and a task streams them past each block of its rows. A tree arrives as one or more *parts*
+of consecutive nodes, so not even a single tree has to fit in memory.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fitloom.functions.arrow import arrow_schema
+from fitloom.functions.arrow import arrow_schema, runs_of_keys
 from fitloom.functions.sql_text import quoted
 from fitloom.models.trees.spec import feature_position, rows_per_task
-from fitloom.operators.joins import group_sizes, look_up
-from fitloom.operators.ordering import running_totals
-from fitloom.operators.sampling import replicate
+from fitloom.operators.placement import in_total_order
+from fitloom.plans.lineage import store
 
 TASK_NODES_SETTING = "spark.fitloom.trees.maxNodesPerTask"
-# A linked node takes 27 bytes.
+# A linked node takes 28 bytes.
 DEFAULT_TASK_NODES = 2_000_000
 # Rows that have stopped step in place, which is cheaper than sorting them out after every step.
 _STEPS_AT_ONCE = 4
-_ROWS_AT_ONCE = 10_000
-
-ForestTask = Callable[[Iterable[pa.RecordBatch], list[SimpleNamespace]], Iterator[pa.RecordBatch]]
-
-
-def all_trees_fit(nodes: DataFrame) -> bool:
-    """Whether one task can hold all the nodes."""
-    return nodes.count() <= _nodes_per_task(nodes)
-
-
-def each_tree_fits(nodes: DataFrame, forest: Sequence[str]) -> bool:
-    """Whether one task can hold any one tree."""
-    return nodes.groupBy(*forest, "tree_no").count().where(f"count > {_nodes_per_task(nodes)}").isEmpty()
-
-
-def with_all_trees(
-    rows: DataFrame,
-    nodes: DataFrame,
-    features: Sequence[str],
-    forest: Sequence[str],
-    task: ForestTask,
-    schema: StructType,
-) -> DataFrame:
-    """Run `task` on the rows where they lie, with the forests broadcast. Check `all_trees_fit` first."""
-    linked = _link_forests(_encoded(nodes, features, forest).toArrow(), forest)
-    forests = rows.sparkSession.sparkContext.broadcast(linked)
-    return rows.mapInArrow(lambda batches: task(batches, forests.value), schema)
-
-
-def with_bundles_of_trees(
-    rows: DataFrame,
-    nodes: DataFrame,
-    features: Sequence[str],
-    forest: Sequence[str],
-    task: ForestTask,
-    schema: StructType,
-) -> DataFrame:
-    """Run `task` on each block of rows with each bundle of whole trees. Check `each_tree_fits` first.
-
-    Blocks and bundles are sized for a task, so a row is shuffled once per bundle instead of once per tree.
-    """
-    bundles, bundled_nodes = _bundle_trees(_encoded(nodes, features, forest), forest)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(rows.count() / rows_per_task(rows.sparkSession, features)), cores // bundles, 1)
-    # The partition is part of the hash, so that equal rows do not all fall into one block.
-    block = f"pmod(hash(_features, spark_partition_id()), {blocks})"
-    row_copies = replicate(rows, bundles, "_copy").selectExpr("*", f"(_copy - 1) * {blocks} + {block} AS _task")
-    node_copies = replicate(bundled_nodes, blocks, "_copy").selectExpr("*", f"_bundle * {blocks} + _copy - 1 AS _task")
-    no_result = arrow_schema(schema).empty_table()
-
-    def run(own_rows: pa.Table, own_nodes: pa.Table) -> pa.Table:
-        if not len(own_rows) or not len(own_nodes):
-            return no_result
-        results = list(task(own_rows.to_batches(_ROWS_AT_ONCE), _link_forests(own_nodes, forest)))
-        return pa.Table.from_batches(results) if results else no_result
-
-    left, right = (
-        side.repartitionById(bundles * blocks, "_task").groupBy("_task") for side in (row_copies, node_copies)
-    )
-    return left.cogroup(right).applyInArrow(run, schema)
-
-
-def descend(tree: SimpleNamespace, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The position in the tree's arrays of the node where each of the given rows of `x` stops."""
-    stops, walking = np.empty(len(rows), int), np.arange(len(rows))
-    row_start, at = rows * x.shape[1], np.zeros(len(rows), int)
+_ROWS_IN_CACHE = 10_000
+
+Tree = tuple[int, Iterator[SimpleNamespace]]
+
+
+class Forests:
+    """The trees with a root in `nodes`, as tasks read them. The columns `keys` tell forests apart."""
+
+    def __init__(self, nodes: DataFrame, features: Sequence[str], keys: Sequence[str] = ()):
+        spark, order = nodes.sparkSession, [*keys, "tree_no", "node_no"]
+        tested = f"smallint(coalesce({feature_position(features)}, -1)) AS tested"
+        encoded = nodes.where("node_no >= 1").selectExpr(*map(quoted, order), tested, "threshold", "node_class")
+        n_nodes, self.classes = encoded.selectExpr("count(*)", "sort_array(collect_set(node_class))").first()
+        self._keys, self._task_rows = list(keys), rows_per_task(spark, features)
+        self._task_nodes = max(1, int(spark.conf.get(TASK_NODES_SETTING, str(DEFAULT_TASK_NODES))))
+        self._broadcast, self._file_names = None, []
+        if n_nodes <= self._task_nodes:
+            in_order = encoded.toArrow().sort_by([(name, "ascending") for name in order]).combine_chunks()
+            self._broadcast = spark.sparkContext.broadcast([*self._link(in_order.to_batches())])
+        else:
+            for file in sorted(store(in_total_order(encoded, order), "forest").inputFiles()):
+                spark.sparkContext.addFile(file)
+                self._file_names.append(file.rpartition("/")[2])
+
+    def __iter__(self) -> Iterator[tuple[tuple, Iterator[Tree]]]:
+        """Each forest's key values and its trees. A lone forest, without keys, exists even without trees."""
+        files = (pq.ParquetFile(SparkFiles.get(name)) for name in self._file_names)
+        batches = (batch for file in files for batch in file.iter_batches(self._task_nodes, use_threads=False))
+        parts = self._broadcast.value if self._broadcast else self._link(batches)
+        for key, own in groupby(parts, attrgetter("key")) if self._keys else [((), parts)]:
+            yield key, groupby(own, attrgetter("tree_no"))
+
+    def map_blocks(
+        self,
+        rows: DataFrame,
+        task: Callable[[pa.RecordBatch], Iterable[list]],
+        schema: StructType | str,
+        vectors_per_row: int = 1,
+    ) -> DataFrame:
+        """The columns that `task` yields for each block of `rows`. Streamed trees are worth larger blocks."""
+        declared, size = arrow_schema(schema), max(1, self._task_rows // vectors_per_row)
+        size = min(size, _ROWS_IN_CACHE) if self._broadcast else size
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, size):
+                yield from (pa.record_batch(columns, declared.names).cast(declared) for columns in task(block))
+
+        return rows.mapInArrow(run, schema)
+
+    def _link(self, batches: Iterable[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+        rooted, position_type = None, np.min_scalar_type(len(self.classes))
+        for batch in batches:
+            for tree, rows in runs_of_keys(batch, [*self._keys, "tree_no"]):
+                node_no, tested, thresholds, node_class = map(np.asarray, batch[rows].columns[-4:])
+                if node_no[0] == 1 or tree == rooted:
+                    rooted = tree
+                    yield SimpleNamespace(
+                        key=tree[:-1],
+                        tree_no=tree[-1],
+                        node_no=node_no,
+                        splits=tested >= 0,
+                        tested=np.maximum(tested, 0),
+                        thresholds=thresholds,
+                        children=_children(node_no, tested >= 0),
+                        class_of=np.searchsorted(self.classes, node_class).astype(position_type),
+                    )
+
+
+def stops(parts: Iterator[SimpleNamespace], x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the node at which each of the given rows of `x` stops in a tree, and its class's position."""
+    part = next(parts)
+    at, inside = _descend(part, x, rows, np.zeros(len(rows), int)), np.arange(len(rows))
+    node_no, class_of, wanted = part.node_no.take(at), part.class_of.take(at), np.zeros(len(rows), int)
+    for following in parts:
+        values = x[rows[inside], part.tested[at]]
+        wanted[inside] = (2 * node_no[inside] + (values > part.thresholds[at])) * (part.splits[at] & ~np.isnan(values))
+        part, (entries, exists) = following, _find(following.node_no, wanted)
+        inside = np.flatnonzero(exists)
+        at = _descend(part, x, rows[inside], entries[inside])
+        node_no[inside], class_of[inside] = part.node_no[at], part.class_of[at]
+    return node_no, class_of
+
+
+def _descend(part: SimpleNamespace, x: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The last position in the part's arrays that each row reaches from the one it is `at`."""
+    reached, walking, row_start = np.empty(len(rows), int), np.arange(len(rows)), rows * x.shape[1]
     while len(walking):
         for _ in range(_STEPS_AT_ONCE):
-            before, values = at, x.take(row_start + tree.tested.take(at))
-            at = tree.children.take(at + at + (values > tree.thresholds.take(at))).astype(int)
+            before, values = at, x.take(row_start + part.tested.take(at))
+            at = part.children.take(at + at + (values > part.thresholds.take(at))).astype(int)
             if x.dtype.kind == "f":
                 np.copyto(at, before, where=np.isnan(values))
-        stops[walking] = at
+        reached[walking] = at
         moved = np.flatnonzero(at != before)
         walking, row_start, at = walking.take(moved), row_start.take(moved), at.take(moved)
-    return stops
-
-
-def _nodes_per_task(nodes: DataFrame) -> int:
-    return int(nodes.sparkSession.conf.get(TASK_NODES_SETTING, str(DEFAULT_TASK_NODES)))
-
-
-def _bundle_trees(nodes: DataFrame, forest: Sequence[str]) -> tuple[int, DataFrame]:
-    """The number of bundles, and the nodes with their `_bundle`. A bundle exceeds the limit by at most one tree."""
-    tree, n_nodes = [*forest, "tree_no"], max(nodes.count(), 1)
-    bundles = math.ceil(n_nodes / _nodes_per_task(nodes))
-    sizes = running_totals(group_sizes(nodes, tree, "_size"), {"_nodes": "_size"}, order=tree)
-    bundle = f"int((_nodes - _size) * {bundles} DIV {n_nodes}) AS _bundle"
-    return bundles, look_up(nodes, sizes.selectExpr(*map(quoted, tree), bundle), tree)
-
-
-def _encoded(nodes: DataFrame, features: Sequence[str], forest: Sequence[str]) -> DataFrame:
-    tested = f"smallint(coalesce({feature_position(features)}, -1)) AS tested"
-    reachable = nodes.where("node_no >= 1")
-    return reachable.selectExpr(*map(quoted, forest), "tree_no", "node_no", tested, "threshold", "node_class")
-
-
-def _link_forests(nodes: pa.Table, forest: Sequence[str]) -> list[SimpleNamespace]:
-    tree_key = [*forest, "tree_no"]
-    numbered = nodes.select(tree_key).append_column("row", pa.array(np.arange(len(nodes))))
-    trees = numbered.group_by(tree_key).aggregate([("row", "list")])
-    node_no, tested, threshold, node_class = (
-        nodes[name].to_numpy() for name in ("node_no", "tested", "threshold", "node_class")
-    )
-    classes = np.unique(node_class)
-    forests = {} if forest else {(): SimpleNamespace(key={}, classes=classes, trees={})}
-    for position in range(len(trees)):
-        own = trees["row_list"][position].values.to_numpy()
-        own = own[np.argsort(node_no[own], kind="stable")]
-        if node_no[own[0]] != 1:
-            continue
-        key = {name: trees[name][position] for name in forest}
-        owner = forests.setdefault(tuple(key.values()), SimpleNamespace(key=key, classes=classes, trees={}))
-        owner.trees[trees["tree_no"][position].as_py()] = SimpleNamespace(
-            node_no=node_no[own],
-            tested=np.maximum(tested[own], 0),
-            thresholds=threshold[own],
-            children=_children(node_no[own], tested[own] >= 0),
-            class_of=np.searchsorted(classes, node_class[own]).astype(np.min_scalar_type(len(classes))),
-        )
-    return list(forests.values())
+    return reached
 
 
 def _children(node_no: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """The positions of each node's two children, side by side; its own position where a walk stops."""
-    wanted = 2 * node_no[:, None] + [0, 1]
+    found, exists = _find(node_no, 2 * node_no[:, None] + [0, 1])
+    return np.where(splits[:, None] & exists, found, np.arange(len(node_no))[:, None]).astype(np.int32).ravel()
+
+
+def _find(node_no: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found = np.minimum(np.searchsorted(node_no, wanted), len(node_no) - 1)
-    leads_on = splits[:, None] & (node_no[found] == wanted)
-    return np.where(leads_on, found, np.arange(len(node_no))[:, None]).astype(np.int32).ravel()
+    return found, node_no[found] == wanted
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `size`, joining small ones."""
+    waiting = []
+    for piece in (batch[first : first + size] for batch in batches for first in range(0, len(batch), size)):
+        if sum(map(len, waiting)) + len(piece) > size:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(piece)
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -16,7 +16,7 @@ from fitloom.models.trees.spec import TASK_VALUES_SETTING, ClassifierSpec, Growt
 from fitloom.models.trees.voting import vote
 from fitloom.models.trees.walk import predict_with_trees
 from tests.support import textbook
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, physical_plan, rows_of
 
 FEATURES = ("a", "b", "twin", "flag")
 TWO_CLASSES = ClassifierSpec("y", FEATURES, (0, 1))
@@ -24,7 +24,7 @@ THREE_CLASSES = ClassifierSpec("kind", FEATURES, (2, 5, 9))
 PRUNED = GrowthRule("entropy", balanced=True, min_split=20, min_leaf=7, max_depth=30, complexity=0.01)
 RANDOM = GrowthRule(features_per_split=2)
 BAGGING = forest.Bagging("id", trees=4)
-WAYS = ("joins", "bundles", "broadcast")
+WAYS = ("streamed by nodes", "streamed in parts", "broadcast")
 
 NODE_SCHEMA = "tree_no int, node_no bigint, feature string, threshold double, node_class int"
 # Made up for the tests: trees that are damaged in every way that stops a walk.
@@ -181,6 +181,27 @@ def test_rows_are_counted_at_every_node_they_pass(table, configure, task_nodes):
     assert_same_rows(forest.rows_per_node(rows, nodes, ["a", "b"]), expected)
 
 
+def test_rows_outside_a_bounded_pool_train_no_tree_and_get_every_vote(spark, points):
+    rows = spark.createDataFrame(points)
+    bagging = BAGGING.bounded(100, rows)
+    assert BAGGING.bounded(500, rows) == BAGGING.bounded(None, rows) == BAGGING
+    pool, nodes = rows.where(bagging.in_pool), forest.fit_forest(rows, THREE_CLASSES, RANDOM, bagging)
+    assert 70 < pool.count() < 130
+    assert_same_rows(nodes, forest.fit_forest(pool, THREE_CLASSES, RANDOM, BAGGING))
+    others = forest.out_of_bag_votes(rows, nodes, THREE_CLASSES, bagging).join(pool, "id", "left_anti")
+    assert [row.n_trees for row in others.collect()] == [BAGGING.trees] * (500 - pool.count())
+
+
+def test_rows_stay_in_place_when_a_forest_is_too_large_to_broadcast(spark, points, configure):
+    rows = spark.createDataFrame(points)
+    nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, BAGGING)
+    drops = rows_of(importance.permutation_importance(rows, nodes, THREE_CLASSES, "id", BAGGING))
+    configure(TASK_NODES_SETTING, 50)
+    configure(TASK_VALUES_SETTING, 400)
+    assert "Exchange" not in physical_plan(vote(rows, nodes, FEATURES, ["id"]))
+    assert_same_rows(importance.permutation_importance(rows, nodes, THREE_CLASSES, "id", BAGGING), drops)
+
+
 def test_planted_features_outrank_noise(spark, points):
     rows, bagging = spark.createDataFrame(points), replace(BAGGING, trees=20)
     nodes = forest.fit_forest(rows, THREE_CLASSES, RANDOM, bagging)
