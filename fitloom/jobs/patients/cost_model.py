@@ -9,7 +9,14 @@ from fitloom.jobs.patients.tables import COST, COST_MODELS, patients_with_cost
 from fitloom.models.least_squares import fit_least_squares, regression_summary
 from fitloom.models.linear_scoring import predict
 from fitloom.models.metrics import regression_metrics
-from fitloom.models.registry import TERM_COLUMNS, coefficient_table, create_registry, register_model, stored_models
+from fitloom.models.registry import (
+    TERM_COLUMNS,
+    coefficient_table,
+    create_registry,
+    register_model,
+    run_key_of,
+    stored_models,
+)
 from fitloom.models.resampling import cross_validate
 from fitloom.plans.lineage import pin
 from fitloom.sources.workspace import Workspace
@@ -80,12 +87,11 @@ def register_new_model(
     """Fit on all patients with a cost, append the model to the registry `cost_models` and return the registry.
 
     The first run in a workspace sets the registry up from the stored models. A retry under the same
-    `run_key`, by default the data folder, adds nothing.
+    `run_key`, by default a digest of the fitted rows, adds nothing.
     """
     workspace = Workspace.for_job(spark, "patient_registry", output_dir)
     if not workspace.exists(REGISTRY):
         create_registry(workspace, REGISTRY, COST_MODELS.read(spark, data_dir))
-    register_model(
-        workspace, REGISTRY, fit_least_squares(patients_with_cost(spark, data_dir), COST), run_key or data_dir
-    )
+    patients = COST.complete_cases(patients_with_cost(spark, data_dir)).select(*COST.columns)
+    register_model(workspace, REGISTRY, fit_least_squares(patients, COST), run_key or run_key_of(patients))
     return workspace.read(REGISTRY).select(*TERM_COLUMNS)

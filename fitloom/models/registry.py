@@ -26,6 +26,12 @@ def create_registry(workspace: Workspace, table: str, terms: DataFrame | None =
     return workspace.save(table, terms.selectExpr(*TERM_COLUMNS, "string(NULL) AS run_key"))
 
 
+def run_key_of(training_rows: DataFrame) -> str:
+    """A key that depends on the rows' values, and not on their order or on the files that hold them."""
+    n_rows, digest = training_rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38)))").first()
+    return f"{n_rows} rows with digest {digest}"
+
+
 def register_model(workspace: Workspace, table: str, model: DataFrame, run_key: str) -> int:
     """Append one fitted model under the highest id plus 1 and return that id. An empty `model` adds nothing.
 

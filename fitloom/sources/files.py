@@ -1,8 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing, suppress
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if it is absent, or unreadable because it is being overwritten."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        with suppress(Py4JJavaError), closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode(errors="replace")
+    return ""
+
+
 def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     file_system, location = _resolve(spark, scratch_folder)

@@ -18,6 +18,7 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _VERSIONS = "v" + "[0-9]" * 8
 _COMPLETE = "_SUCCESS"
 _DROPPED = "_DROPPED"
+_POINTER = "_CURRENT"
 
 _log = logging.getLogger(__name__)
 
@@ -30,6 +31,9 @@ class Workspace:
     finished, and a table can be replaced by a query on itself. Nothing is ever deleted; `superseded` lists
     what a retention job may remove. A table must have one writer at a time.
 
+    From its second version on, a table has a pointer file that names the latest, so that readers and writers need not
+    list them all. It is set before the write, and is trusted only if that write has finished.
+
     With a `schema`, the tables are also registered under it in Spark's catalog, for SQL users.
     """
 
@@ -51,7 +55,7 @@ class Workspace:
 
     def save(self, table: str, df: DataFrame) -> DataFrame:
         """Create or replace a table, whole or not at all, and return its rows read back."""
-        folder = self._next_folder(table)
+        folder = self._claim_folder(table)
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         _log.info("saved %s in %s", table, folder)
         if self.schema:
@@ -87,7 +91,7 @@ class Workspace:
     def drop(self, table: str) -> None:
         """Make a table cease to exist, if it does."""
         if self.exists(table):
-            files.touch(self.spark, f"{self._next_folder(table)}/{_DROPPED}")
+            files.touch(self.spark, f"{self._claim_folder(table)}/{_DROPPED}")
         if self.schema:
             self._unregister(table)
 
@@ -113,7 +117,7 @@ class Workspace:
 
     def folder(self, table: str) -> str | None:
         """The folder that holds a table's current files."""
-        markers = self._find(f"{table}/{_VERSIONS}/{{{_COMPLETE},{_DROPPED}}}")
+        markers = self._find_latest(table, f"/{{{_COMPLETE},{_DROPPED}}}")
         if not markers or markers[-1].endswith(_DROPPED):
             return None
         return markers[-1].removesuffix(f"/{_COMPLETE}")
@@ -123,11 +127,20 @@ class Workspace:
         current = self.folder(table)
         return [folder for folder in self._find(f"{table}/{_VERSIONS}") if folder != current]
 
-    def _next_folder(self, table: str) -> str:
+    def _claim_folder(self, table: str) -> str:
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} is not a table name: use lower-case letters, digits and underscores")
-        taken = self._find(f"{table}/{_VERSIONS}")
-        return f"{self.location}/{table}/v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
+        taken = self._find_latest(table)
+        version = f"v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
+        if taken:
+            files.write_note(self.spark, f"{self.location}/{table}/{_POINTER}", version)
+        return f"{self.location}/{table}/{version}"
+
+    def _find_latest(self, table: str, inside: str = "") -> list[str]:
+        """The matches of a pattern `inside` the version that the pointer names, or failing that inside any."""
+        latest = files.read_note(self.spark, f"{self.location}/{table}/{_POINTER}")
+        pointed_at = self._find(f"{table}/{latest}{inside}") if re.fullmatch(_VERSIONS, latest) else []
+        return pointed_at or self._find(f"{table}/{_VERSIONS}{inside}")
 
     def _find(self, pattern: str) -> list[str]:
         return files.find(self.spark, self.location, pattern)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from fitloom.sources import files
 from fitloom.sources.workspace import Workspace
 
 
@@ -30,6 +31,20 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, workspace):
     assert workspace.save("numbers", spark.range(2)).count() == 2
 
 
+def test_versions_are_listed_only_when_the_pointer_is_damaged(spark, workspace, monkeypatch):
+    for size in (1, 2):
+        workspace.save("numbers", spark.range(size))
+    patterns, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *arguments: patterns.append(arguments[-1]) or find(*arguments))
+    workspace.save("numbers", spark.range(3))
+    assert workspace.read("numbers").count() == 3
+    assert "[0-9]" not in "".join(patterns)
+    # Made up for the test: a pointer whose write was cut short.
+    files.write_note(spark, f"{workspace.location}/numbers/_CURRENT", "v000")
+    assert workspace.read("numbers").count() == 3
+    assert workspace.save("numbers", spark.range(4)).count() == workspace.read("numbers").count() == 4
+
+
 def test_appends_match_columns_by_name(spark, workspace):
     workspace.save("pairs", spark.sql("SELECT 1 AS a, 2 AS b"))
     assert spark.table(f"{workspace.schema}.pairs").count() == 1
