@@ -10,8 +10,8 @@ from tests.llm.samples import AWKWARD_ROWS, CLASHING_COLUMNS
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def corpus_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import re
 from fitloom.llm import queries
 from fitloom.llm.sanitising import sanitise
 from tests.llm import brute_force
+from tests.support.executions import recorded
 from tests.support.tables import rows_of
 
 TRICKY_TEXTS = [
@@ -70,14 +71,9 @@ def test_the_threshold_applies_to_the_share_of_information(documents):
 
 
 def test_corpus_report_runs_no_python(spark, corpus_dir, corpus):
-    executions = spark._jsparkSession.sharedState().statusStore()
-    spark.range(1).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    first = executions.executionsList().last().executionId()
-    found = {row["doc_id"]: row for row in rows_of(queries.personal_data_spans(spark, corpus_dir))}
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    for execution in range(first, executions.executionsList().last().executionId() + 1):
-        assert not re.search("Python|Pandas|Arrow", executions.execution(execution).get().physicalPlanDescription())
+    with recorded(spark) as work:
+        found = {row["doc_id"]: row for row in rows_of(queries.personal_data_spans(spark, corpus_dir))}
+    assert "Window" in work.plans and not re.search("Python|Pandas|Arrow", work.plans)
     assert len(found) == len(corpus)
     for doc_id, text in corpus:
         spans, row = brute_force.identifier_spans(text), found[doc_id]
