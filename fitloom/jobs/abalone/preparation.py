@@ -1,4 +1,4 @@
-"""Loading shellfish samples, and packing them into arrays per site."""
+"""Loading and describing shellfish samples, and packing them into arrays per site."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from fitloom.jobs import job
 from fitloom.jobs.abalone.tables import BY_SITE, MEASURES, RINGS, SAMPLE_LINES, SAMPLES
 from fitloom.operators.packing import pack_columns, pack_matrix, unpack_columns, unpack_matrix
 from fitloom.operators.placement import spread_evenly
+from fitloom.operators.profiling import table_summary
 from fitloom.plans.lineage import cut_lineage
 from fitloom.sources.delimited import loaded_records, rejected_lines, with_inferred_types
 from fitloom.sources.text_files import parse_files
@@ -45,6 +46,12 @@ def load_untyped_files(spark: SparkSession, folder: str, output_dir: str | None
     return samples.agg(F.expr(rows_of(describe(i, *column) for i, column in enumerate(samples.dtypes, start=1))))
 
 
+@job
+def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the samples, numbers and text alike: counts, extremes, mode and, for numbers, quartiles."""
+    return table_summary(SAMPLES.read(spark, data_dir))
+
+
 @job
 def packed_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, block_rows: int | None = None

@@ -1,16 +1,21 @@
-"""Decision trees that tell bad buys from good ones, one per state: training new ones and using stored ones."""
+"""Telling bad buys from good ones: by new or stored decision trees, one per state, and by their odds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import name_list
 from fitloom.functions.values import zero_below
 from fitloom.jobs import job
-from fitloom.jobs.auctions.preparation import large_states, save_clean_table
+from fitloom.jobs.auctions.preparation import SMALL_STATE_ROWS, large_states, save_clean_table
 from fitloom.jobs.auctions.tables import BAD_BUY, BY_STATE, PURCHASES, STATE_TREES, clean, with_tree_features
+from fitloom.models.logistic import fit_logistic, wald_tests
 from fitloom.models.metrics import class_recall, confusion_counts, full_confusion
+from fitloom.models.spec import ModelSpec
 from fitloom.models.trees.growth import fit_trees
 from fitloom.models.trees.leaf_rules import leaf_rules
 from fitloom.models.trees.spec import GrowthRule
 from fitloom.models.trees.splits import screen_features
+from fitloom.models.trees.voting import register_vote_function
 from fitloom.models.trees.walk import predict_with_trees
 from fitloom.operators.joins import drop_copies, group_sizes, look_up
 from fitloom.operators.placement import spread_evenly
@@ -22,8 +27,16 @@ from fitloom.sources.workspace import Workspace
 # About one purchase in nine is bad, so without balanced classes a tree would call them all good.
 TREE_RULE = GrowthRule("entropy", balanced=True, min_split=20, min_leaf=7, max_depth=30, complexity=0.01)
 TRAIN_SHARE = 0.8
+BAD_BUY_ODDS = ModelSpec(BAD_BUY.label, ("vehicleage", "auction", "vehodo"), categories=("auction",))
 _SMALLEST_GAIN = 1e-9
 
+_FLAGGED_BY_AUCTION = f"""
+    SELECT auction, count(*) AS n_purchases, count(pred_label) AS n_scored, count_if(pred_label = 1) AS n_flagged,
+           count_if(pred_label = 1 AND isbadbuy = 1) AS n_flagged_bad
+    FROM (SELECT *, predict_bad_buy(vnst, {name_list(BAD_BUY.features)}) AS pred_label FROM {{purchases}})
+    GROUP BY auction
+"""
+
 
 @job
 def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,13 +46,11 @@ def train_and_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     workspace = Workspace.for_job(spark, "auction_trees", output_dir)
     cleaned = save_clean_table(workspace, PURCHASES.read(spark, data_dir))
-    rows = _training_rows(with_tree_features(cleaned), large_states(cleaned))
-    trees, _ = workspace.save_all(
-        {
-            "state_trees": fit_trees(rows, BAD_BUY, TREE_RULE, BY_STATE),
-            "class_counts": group_sizes(cleaned, [BAD_BUY.label], "n"),
-        }
-    )
+    counts = pin(group_sizes(cleaned, [*BY_STATE, BAD_BUY.label], "n"))
+    by_state, by_class = (counts.groupBy(key).agg(F.sum("n").alias("n")) for key in (*BY_STATE, BAD_BUY.label))
+    rows = _training_rows(with_tree_features(cleaned), by_state.dropna().where(f"n > {SMALL_STATE_ROWS}"))
+    grown = fit_trees(rows, BAD_BUY, TREE_RULE, BY_STATE)
+    trees, _ = workspace.save_all({"state_trees": grown, "class_counts": by_class})
     predictions = workspace.save("predictions", spread_evenly(score(rows, trees)))
     modelled = trees.where("node_no = 1").select(*BY_STATE)
     return full_confusion(confusion_counts(predictions, BY_STATE), modelled, BAD_BUY.classes)
@@ -97,6 +108,25 @@ def stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaf_rules(STATE_TREES.read(spark, data_dir), BY_STATE)
 
 
+@job
+def flagged_by_auction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per auction house, how many clean purchases the stored trees flag and how many of those are bad, in SQL.
+
+    Afterwards any SQL in the session can call `predict_bad_buy(vnst, vehyear, vehicleage, ...)`.
+    """
+    register_vote_function("predict_bad_buy", STATE_TREES.read(spark, data_dir), BAD_BUY.features, "vnst")
+    purchases = with_tree_features(clean(use_all_cores(PURCHASES.read(spark, data_dir))))
+    return spark.sql(_FLAGGED_BY_AUCTION, purchases=purchases)
+
+
+@job
+def odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of a bad buy on the car's age and mileage and on the auction house, with Wald tests."""
+    return wald_tests(fit_logistic(PURCHASES.read(spark, data_dir), BAD_BUY_ODDS)).select(
+        "term", "estimate", "std_error", "z_value", "p_value", "odds_ratio", "n", "log_likelihood", "status"
+    )
+
+
 def score(rows: DataFrame, trees: DataFrame, *keep: str, how: str = "inner") -> DataFrame:
     """Each purchase's label beside the node and class that its state's tree leads it to."""
     scored = predict_with_trees(rows, trees, BAD_BUY.features, BY_STATE, how)

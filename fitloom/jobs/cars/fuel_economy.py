@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import name_list
 from fitloom.jobs import job
 from fitloom.jobs.cars.preparation import with_car_ids
 from fitloom.jobs.cars.tables import BY_STYLE, CAR_FEED, CAR_LINES, CAR_SPECS, FUEL_ECONOMY
 from fitloom.jobs.deliveries import DELIVERY_LINES, LINE_ORIGIN, parse_feed
 from fitloom.models.metrics import regression_metrics
 from fitloom.models.moments import pool, summarise
-from fitloom.models.ridge import fit_ridge, predict_ridge, solve_ridge
+from fitloom.models.ridge import fit_ridge, predict_ridge, register_ridge_scorer, solve_ridge
 from fitloom.operators.joins import look_up, upsert
 from fitloom.operators.placement import together_by
 from fitloom.plans.execution import run_together
@@ -19,6 +20,15 @@ from fitloom.sources.workspace import Workspace
 
 MODEL_TABLE = "ridge_models"
 
+_MAKE_ERRORS = f"""
+    SELECT make, count(*) AS n_cars, count(surplus) AS n_scored, avg(surplus) AS mean_surplus
+    FROM (
+        SELECT make, highway_mpg - predict_mpg(body_style, {name_list(FUEL_ECONOMY.predictors)}) AS surplus
+        FROM {{cars}}
+    )
+    GROUP BY make
+"""
+
 
 def fit_styles(cars: DataFrame) -> DataFrame:
     """One ridge model per non-null body style."""
@@ -53,6 +63,17 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("car_id", *BY_STYLE, FUEL_ECONOMY.label, "prediction")
 
 
+@job
+def make_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make, by how many miles per gallon its cars beat what their engines predict, computed in SQL.
+
+    Afterwards any SQL in the session can call `predict_mpg(body_style, bore, stroke, ...)`.
+    """
+    cars = CAR_SPECS.read(spark, data_dir)
+    register_ridge_scorer("predict_mpg", fit_styles(cars), FUEL_ECONOMY, "body_style")
+    return spark.sql(_MAKE_ERRORS, cars=cars)
+
+
 @job
 def refresh_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the delivered cars to the table `cars` and refit only the body styles that gained a complete one.

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.functions.arrow import keyed_schema, to_double_lists, to_doubles, to_lists, to_matrix
-from fitloom.functions.sql_text import quoted, struct_of
+from fitloom.functions.sql_text import array_of, literal, quoted, struct_of
 from fitloom.functions.values import finite_or_null
+from fitloom.models.linear_scoring import register_sql_scorer
 from fitloom.models.moments import scatter_matrices, summarise
-from fitloom.models.spec import ModelSpec
+from fitloom.models.spec import INTERCEPT, ModelSpec
 from fitloom.operators.joins import look_up
 
 DEFAULT_PENALTIES = tuple(step / 100 for step in range(51))
@@ -19,6 +20,7 @@ _SINGULAR = 1e-9
 # Residual squares under this share of the label's count as an exact fit.
 _EXACT_FIT = 1e-9
 
+_SLOPES = "zip_with(best.coefficients, scales, (coefficient, scale) -> coefficient / scale)"
 _STEP = "struct<step_no int, penalty double, df double, gcv double, r_square double, coefficients array<double>>"
 _MODEL = (
     "n bigint, status string, label_mean double, means array<double>, scales array<double>, "
@@ -58,14 +60,24 @@ def predict_ridge(
 
     Rows of groups without a usable model drop out, or with `how='left'` get a null prediction.
     """
-    slopes = "zip_with(best.coefficients, scales, (coefficient, scale) -> coefficient / scale)"
-    model = struct_of({"label_mean": "label_mean", "means": "means", "slopes": slopes})
+    model = struct_of({"label_mean": "label_mean", "means": "means", "slopes": _SLOPES})
     usable = models.where("status = 'ok'").selectExpr(*map(quoted, by), f"{model} AS _model")
     effects = (f"_model.slopes[{i}] * ({quoted(name)} - _model.means[{i}])" for i, name in enumerate(spec.predictors))
     prediction = finite_or_null(" + ".join(["_model.label_mean", *effects]))
     return look_up(df, usable, by, how).selectExpr("* EXCEPT (_model)", f"{prediction} AS prediction")
 
 
+def register_ridge_scorer(name: str, models: DataFrame, spec: ModelSpec, key: str) -> None:
+    """Define the session's SQL function `name(key, <predictors in order>)`; null for a key without a usable model."""
+    at_the_means = (f"_slopes[{i}] * means[{i}]" for i in range(len(spec.predictors)))
+    estimates = {INTERCEPT: " - ".join(["label_mean", *at_the_means])}
+    estimates |= {predictor: f"_slopes[{i}]" for i, predictor in enumerate(spec.predictors)}
+    terms = array_of(struct_of({"term": literal(term), "estimate": value}) for term, value in estimates.items())
+    usable = models.where("status = 'ok'").dropna(subset=key)
+    linear = usable.selectExpr(quoted(key), f"{_SLOPES} AS _slopes", f"{terms} AS terms")
+    register_sql_scorer(name, linear, spec, dict.fromkeys(spec.predictors, "double"), key)
+
+
 def _fit_batch(cells: pa.RecordBatch, by: Sequence[str], width: int, penalties: np.ndarray) -> pa.RecordBatch:
     n, means = cells["n"].to_numpy(), to_matrix(cells["means"])
     scatter = scatter_matrices(to_matrix(cells["scatter"]), width)

@@ -8,15 +8,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fitloom.functions.sql_text import aliased, array_of, literal, quoted, rows_of
 from fitloom.functions.values import declared_or_null, finite_or_null, ratio
 from fitloom.operators.quantiles import read_quantiles, sorted_distribution
+from fitloom.sources.tables import local_table
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # Sketch sizes: ranks are off by at most 0.1%, and distinct counts have a standard error of 0.8%.
 _QUANTILE_ACCURACY = 1_000
 _DISTINCT_SKETCH_BITS = 14
+_NULLS = "coalesce(sum(if(value IS NULL, n, 0)), 0)"
+_TABLE_SUMMARY = (
+    "column_no int, column_name string, data_type string, n_rows bigint, n_missing bigint, n_distinct bigint, "
+    "min_text string, max_text string, most_frequent string, mean_value double, sample_variance double, "
+    "min_value double, q1 double, q2 double, q3 double, max_value double"
+)
 
 
 def value_counts(df: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -25,6 +33,28 @@ def value_counts(df: DataFrame, values: Sequence[str]) -> DataFrame:
     return stacked.groupBy("position", "value").agg(F.expr("count(*) AS n"))
 
 
+def table_summary(df: DataFrame) -> DataFrame:
+    """One row per column of any type: its counts, and its extremes and most frequent value as text.
+
+    Numeric columns also have the figures of `numeric_summary`. Others are compared as text, and only null is missing.
+    """
+    types = {field.name: field.dataType for field in df.schema}
+    numeric = [name for name in types if isinstance(types[name], NumericType)]
+    summary = layout = local_table(df.sparkSession, [], _TABLE_SUMMARY)
+    if numeric:
+        as_text = {"min_text": "min_value", "max_text": "max_value", "most_frequent": "most_frequent"}
+        spelt = {name: F.expr(f"regexp_replace(string({value}), '[.]0$', '')") for name, value in as_text.items()}
+        summary = summary.unionByName(numeric_summary(df.selectExpr(*map(quoted, numeric))).withColumns(spelt), True)
+    if len(numeric) < len(types):
+        counts = {"n_rows": "coalesce(sum(n), 0)", "n_missing": _NULLS}
+        summary = summary.unionByName(_text_profile(df.drop(*numeric), counts), True)
+    placed = {
+        "column_no": f"int(array_position({literal(types)}, column_name))",
+        "data_type": f"{literal([data_type.simpleString() for data_type in types.values()])}[column_no - 1]",
+    }
+    return summary.drop(*placed).selectExpr("*", *aliased(placed)).select(layout.columns)
+
+
 def numeric_summary(df: DataFrame) -> DataFrame:
     """Per numeric column: counts, mean, sample variance, extremes, exact quartiles and the most frequent value."""
     entries = (
@@ -57,18 +87,7 @@ def numeric_summary(df: DataFrame) -> DataFrame:
 
 def text_summary(df: DataFrame, sentinel: str) -> DataFrame:
     """Per column, as text: nulls, values equal to `sentinel`, distinct values, extremes, mode and longest length."""
-    commonest = "min(if(value IS NULL, NULL, struct(-n AS rarity, value)))"
-    figures = {
-        "n_null": "coalesce(sum(if(value IS NULL, n, 0)), 0)",
-        "n_sentinel": f"sum(if(value = {literal(sentinel)}, n, 0))",
-        "n_distinct": "count(value)",
-        "min_text": "min(value)",
-        "max_text": "max(value)",
-        "most_frequent": f"{commonest}.value",
-        "n_most_frequent": f"-{commonest}.rarity",
-        "max_length": "max(length(value))",
-    }
-    return _per_column(value_counts(df, _as_text(df.columns)), df.columns, figures).drop("position")
+    return _text_profile(df, {"n_null": _NULLS, "n_sentinel": f"sum(if(value = {literal(sentinel)}, n, 0))"})
 
 
 def approximate_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -168,6 +187,20 @@ def check_rows(df: DataFrame, checks: Mapping[str, str], by: Sequence[str] = ())
     return outcomes.groupBy(*by).agg(F.expr(rows_of(tallies)))
 
 
+def _text_profile(df: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    commonest = "min(if(value IS NULL, NULL, struct(-n AS rarity, value)))"
+    figures = {
+        **counts,
+        "n_distinct": "count(value)",
+        "min_text": "min(value)",
+        "max_text": "max(value)",
+        "most_frequent": f"{commonest}.value",
+        "n_most_frequent": f"-{commonest}.rarity",
+        "max_length": "max(length(value))",
+    }
+    return _per_column(value_counts(df, _as_text(df.columns)), df.columns, figures).drop("position")
+
+
 def _approximate_distinct(value: str) -> str:
     """Unlike `approx_count_distinct`, this sketch is exact for small counts and stays compact at high precision."""
     return f"hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_DISTINCT_SKETCH_BITS}))"
