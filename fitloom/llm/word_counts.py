@@ -33,9 +33,8 @@ class WordCounts:
         partial_counts = docs.select(utf8(text).alias("text")).mapInArrow(_count, "word binary, n bigint")
         self.counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         self.n_tokens, self.n_distinct = self.counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        short = self.counts.where(F.length("word") <= MAX_FREQUENT_BYTES).where("n > 1")
-        frequent = short.orderBy(F.desc("n")).limit(frequent_words).toArrow().combine_chunks()
-        self._frequent = docs.sparkSession.sparkContext.broadcast(frequent)
+        frequent = _most_frequent(self.counts.where(F.length("word") <= MAX_FREQUENT_BYTES), frequent_words)
+        self._frequent = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     def tally_function(self) -> Callable[[pa.Array], pa.Array]:
         """An Arrow function from texts to their `TALLY`: the frequent words summed up, and the `others` listed."""
@@ -61,6 +60,16 @@ class WordCounts:
         )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` words, from a histogram of the counts. A top-k would send k rows of every task to just one."""
+    magnitude = F.floor(8 * F.log2("n")).alias("magnitude")
+    n_words = 0
+    for bound, size in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if (n_words := n_words + size) > limit:
+            return counts.where(magnitude > bound)
+    return counts
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and where each text's tokens start."""
     closed = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" ").view(pa.string())
