@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.language_id import identify_languages
-from fitloom.llm.language_profiles import LanguageProfiles
+from fitloom.llm.language_profiles import UNDETERMINED, LanguageProfiles
 from fitloom.llm.packing import pack_documents
 from fitloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE
 from fitloom.llm.repeats import remove_repeats
@@ -22,9 +22,12 @@ from fitloom.plans.lineage import store
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the identified language. Documents without letters, or in no known language for sure, go.
 
-    The profiles come from the labels of `docs`, so without any label no document stays.
+    The profiles come from the labels of `docs`. Without any label there is nothing to judge by, and all documents stay.
     """
-    identified = identify_languages(docs, LanguageProfiles(docs), host="source").where("accepted")
+    profiles = LanguageProfiles(docs)
+    if profiles.languages == [UNDETERMINED]:
+        return _as_documents(docs)
+    identified = identify_languages(docs, profiles, host="source").where("accepted")
     return _as_documents(identified.withColumn("lang", F.col("language")))
 
 

@@ -24,7 +24,7 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") fo
 
 def language_code(tag: Column | str) -> Column:
     """The language of a tag such as `pt-BR` in lower case, or null if it names none."""
-    code = F.regexp_substr(F.lower(F.trim(column(tag))), F.lit("^[a-z]{2,3}(?![a-z])"))
+    code = F.regexp_substr(F.lower(F.trim(column(tag))), F.lit("^[a-z]{2,8}(?![a-z])"))
     return F.nullif(code, F.lit(UNDETERMINED))
 
 

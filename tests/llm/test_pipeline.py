@@ -8,7 +8,7 @@ import corpus_pipeline
 from fitloom.llm.tables import DOCUMENTS
 from fitloom.plans.lineage import store
 from tests.llm.samples import AWKWARD_ROWS, prose
-from tests.support.tables import rows_of
+from tests.support.tables import assert_same_rows, rows_of
 
 
 def test_every_stage_takes_effect(spark, table, tokenizer_dir, tmp_path):
@@ -43,3 +43,8 @@ def test_stages_pass_on_the_columns_of_documents(spark, documents, rows):
         assert all(row["n_chars"] == len(row["text"]) for row in rows_of(docs))
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.where("start = 0").count() == docs.count() >= len(rows) // 3
+
+
+def test_a_corpus_without_labels_loses_no_document_to_language_identification(spark, table):
+    docs = table(DOCUMENTS.ddl, [(1, "text", None, None, 4), (2, None, None, None, None)])
+    assert_same_rows(corpus_pipeline.keep_identified(spark, docs, ""), docs)
