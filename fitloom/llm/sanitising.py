@@ -36,7 +36,8 @@ def sanitise(
 
     A span has a `kind`, which is `term` for a disclosing word, and a `start` and exclusive `end` in code points.
     In the sanitised text an identifier becomes `[EMAIL]` and so on, a generalised word `abc*` and a removed one `*`.
-    A term and an entity must meet in `min_support` different texts, since one meeting says nothing about a rare word.
+    A rare word meets an entity once by chance. So a term counts only if they meet in `min_support` different texts, or
+    if it stands right beside the identifier, as a name does.
     A null or empty text has no spans and stays as it is. Equal texts get equal results, whatever their ids.
     """
     valid = F.make_valid_utf8(whole_text(text))
@@ -44,9 +45,10 @@ def sanitise(
     mentioning = keyed.where(mentions_any(F.col("text"), kinds)).groupBy("text_key", "text")
     texts = store(mentioning.agg(F.expr("count(*) AS copies")), "personal-texts")
     identifiers = store(find_spans(texts.drop("copies"), kinds), "identifiers")
-    meetings = _meetings(texts, identifiers, min_support)
-    shares = _disclosure(meetings, keyed.select("text"), min_support)
-    risky = meetings.join(shares.where(F.col("share") >= max_disclosure), ["entity", "term"])
+    mentions = _mentions(texts, identifiers)
+    beside = _terms(mentions.selectExpr("text_key", "entity_docs", "copies AS both", "context AS text"))
+    suspects = beside.unionByName(_recurring_terms(texts, mentions, min_support))
+    risky = _with_disclosure(suspects, keyed.select("text")).where(F.col("share") >= max_disclosure)
     terms = _term_spans(texts, store(risky.select("text_key", "term").distinct(), "disclosing-terms"), len(kinds))
     spans = identifiers.withColumn("mask", F.expr("concat('[', upper(kind), ']')")).unionByName(terms)
     found = keyed.drop("text").join(store(_per_text(spans), "personal-spans"), "text_key", "left")
@@ -71,33 +73,38 @@ def _terms(texts: DataFrame) -> DataFrame:
     return exploded.drop("text", "words").dropna(subset="term")
 
 
-def _meetings(texts: DataFrame, identifiers: DataFrame, min_support: int) -> DataFrame:
-    """One row for each text, `entity` and `term` that could meet often enough, with the `entity_docs` in all.
+def _mentions(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Each identifier with its text's `copies`, and its `entity` with that one's `entity_docs` and `support` in texts.
 
     Entities that occur in exactly the same texts are disclosed alike and count as one. That keeps near copies of a
     long list of addresses from pairing every address with every word.
     """
-    mentions = identifiers.select("text_key", "kind", "identity").distinct().join(texts.drop("text"), "text_key")
-    entities = mentions.groupBy("kind", "identity").agg(
+    mentions = identifiers.select("text_key", "kind", "identity", "context").join(texts.drop("text"), "text_key")
+    per_entity = mentions.drop("context").distinct().groupBy("kind", "identity")
+    entities = per_entity.agg(
         F.expr("count(*) AS support"),
         F.expr("sum(copies) AS entity_docs"),
         F.expr("bit_xor(xxhash64(text_key)) AS entity"),
     )
-    recurring = mentions.join(store(entities.where(F.col("support") >= min_support), "entities"), ["kind", "identity"])
+    return store(mentions.join(store(entities, "entities"), ["kind", "identity"]), "mentions")
+
+
+def _recurring_terms(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
+    """The terms of each text that meet one of its entities often enough, and the documents that hold `both`."""
+    recurring = mentions.where(F.col("support") >= min_support)
     per_text = recurring.groupBy("text_key").agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
-    terms = _terms(texts.join(per_text, "text_key"))
-    return store(terms.select("*", F.inline("entities")).drop("entities"), "meetings")
+    terms, pair = _terms(texts.join(per_text, "text_key")), ["entity", "term"]
+    meetings = store(terms.select("*", F.inline("entities")).drop("entities"), "meetings")
+    counts = meetings.groupBy(pair).agg(F.expr("count(*) AS support"), F.expr("sum(copies) AS both"))
+    frequent = store(counts.where(F.col("support") >= min_support), "frequent-pairs")
+    return meetings.join(frequent, pair).select("text_key", "term", "entity_docs", "both")
 
 
-def _disclosure(meetings: DataFrame, corpus: DataFrame, min_support: int) -> DataFrame:
-    """The `share` of each `entity` that a `term` discloses. An entity in every document holds no information."""
-    n_docs = corpus.count()
-    pairs = meetings.groupBy("entity", "entity_docs", "term").agg(
-        F.expr("count(*) AS n"), F.expr("sum(copies) AS both")
-    )
+def _with_disclosure(suspects: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add the `share` of the entity that the `term` discloses; null for an entity that every document holds."""
     term_docs = store(_terms(corpus).groupBy("term").agg(F.expr("count(*) AS term_docs")), "term-counts")
-    share = 1 - F.try_divide(F.log(F.col("term_docs") / F.col("both")), F.log(n_docs / F.col("entity_docs")))
-    return pairs.where(F.col("n") >= min_support).join(term_docs, "term").select("entity", "term", share.alias("share"))
+    share = 1 - F.try_divide(F.log(F.col("term_docs") / F.col("both")), F.log(corpus.count() / F.col("entity_docs")))
+    return suspects.join(term_docs, "term").withColumn("share", share)
 
 
 def _term_spans(texts: DataFrame, risky: DataFrame, kind_no: int) -> DataFrame:

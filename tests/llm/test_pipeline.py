@@ -1,4 +1,4 @@
-"""The corpus pipeline on documents with planted faults. The address in one of them is made up for the test."""
+"""The corpus pipeline on documents with planted faults. The name and the address are made up for the test."""
 
 import numpy as np
 import pytest
@@ -20,7 +20,7 @@ def test_every_stage_takes_effect(spark, table, tokenizer_dir, tmp_path):
         20: clean[11],
         21: clean[12] + " end",
         22: f"{prose(31, 200)}[{passage}]{prose(32, 200)}",
-        23: f"{prose(33, 100)} ann@mail.example {prose(34, 100)}",
+        23: f"{prose(33, 100)}{' ka' * 12} Ann ann@mail.example {'lo ' * 12}{prose(34, 100)}",
     }
     rows = [(n, text, "xx" if n < 20 else None, "web", 0) for n, text in (clean | planted).items()]
     table(DOCUMENTS.ddl, rows).write.parquet(DOCUMENTS.path(tmp_path))
@@ -30,7 +30,7 @@ def test_every_stage_takes_effect(spark, table, tokenizer_dir, tmp_path):
         doc_id: tokenizer.decode(np.frombuffer(b"".join(ids), "<u4")[:-1])
         for doc_id, ids in pieces.groupby("doc_id")["token_ids"]
     }
-    mended = {22: planted[22].replace(passage, ""), 23: planted[23].replace("ann@mail.example", "[EMAIL]")}
+    mended = {22: planted[22].replace(passage, ""), 23: planted[23].replace("Ann ann@mail.example", "* [EMAIL]")}
     assert texts == clean | mended
 
 

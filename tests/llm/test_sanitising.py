@@ -40,18 +40,18 @@ def test_identifiers_in_awkward_and_random_texts(documents, rows):
 
 
 def test_disclosing_words_are_generalised_or_removed(documents):
+    far = "the " * 9
     texts = [
         "Zyxwell the harpist: zed@a.example 😀 ZYXWELL",
-        "ask the harpist Zyxwell once at Zed@A.example",
-        "the Quill +1 10.20.30.40 4",
-        "the Quill +1 10.20.30.40 4",
+        f"ask the harpist Zyxwell once at {far}Zed@A.example",
+        *[f"the Quill {far}+1 10.20.30.40 4 Ombudsman"] * 2,
         *(f"the harbour {n}" for n in range(30)),
     ]
     found = rows_of(sanitise(documents([*enumerate(texts)])).orderBy("doc_id"))
     assert [row["sanitised"] for row in found] == [
         "* the har*: [EMAIL] 😀 *",
-        "ask the har* * once at [EMAIL]",
-        *["the Quill [PHONE]"] * 2,
+        f"ask the har* * once at {far}[EMAIL]",
+        *[f"the Quill {far}[PHONE] *"] * 2,
         *texts[4:],
     ]
     assert [tuple(span.values()) for span in found[0]["spans"]] == [
