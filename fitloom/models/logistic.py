@@ -141,7 +141,8 @@ def _start(rows: DataFrame, groups: DataFrame, spec: ModelSpec, by: Sequence[str
         f"{_typed_array(_slots(spec), 'int')} AS _slots",
         f"{_first_slot(spec, len(spec.categories))} AS _n_terms",
     )
-    started = look_up(groups.where("_overlap"), sample.groupBy(*by).applyInArrow(fit_pilot, schema), by, "left")
+    pilots = sample.groupBy(*by).applyInArrow(fit_pilot, schema)
+    started = attach_per_group(groups.where("_overlap"), pilots, by, "left")
     unknown = {"_median": f"array_repeat(0D, {len(spec.numeric)})", "_spread": f"array_repeat(1D, {len(spec.numeric)})"}
     return started.withColumns({name: F.coalesce(name, F.expr(default)) for name, default in unknown.items()})
 
@@ -155,7 +156,7 @@ def _set_aside_extremes(rows: DataFrame, started: DataFrame, spec: ModelSpec, by
     if started.where(f"greatest({', '.join(map(_distance, ends))}) > {newton.REACH}").isEmpty():
         started = started.selectExpr("*", "NULL AS _cutoff", "NULL AS _extreme")
     else:
-        started = look_up(started, _extreme_rows(look_up(rows, started, by), spec, by), by, "left")
+        started = attach_per_group(started, _extreme_rows(look_up(rows, started, by), spec, by), by, "left")
     slopes = f"{_first_slot(spec, len(spec.categories))} - 1"
     no_slopes = f"array_prepend(array_repeat(0D, {slopes}), ln(_rate / (1 - _rate)))"
     scale = "greatest(spread * sqrt(coalesce(_cutoff, 1)), -_lows[i] / 1e300, _highs[i] / 1e300)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import all_of, name_list, quoted
-from fitloom.plans.lineage import pin
+from fitloom.plans.lineage import pin, weigh
 
 HOT_GROUP_ROWS = 250_000
 
@@ -27,8 +27,8 @@ def look_up(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str =
     nothing. Otherwise the join shuffles and adaptive execution splits the hot partitions. With no `by` the
     whole table is one group and `per_group` has at most one row.
     """
-    per_group = pin(per_group)
-    return attach_per_group(rows, F.broadcast(per_group) if by and per_group.isLocal() else per_group, by, how)
+    per_group, is_small = weigh(per_group)
+    return attach_per_group(rows, F.broadcast(per_group) if by and is_small else per_group, by, how)
 
 
 def attach_per_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

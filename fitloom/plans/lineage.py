@@ -20,7 +20,7 @@ MAX_LOOKUP_BYTES = 32 * 2**20
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, measured from the first row on, keep writers and readers of very wide rows within their memory.
 _SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
-_too_large_to_fetch: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_is_small: weakref.WeakKeyDictionary[DataFrame, bool] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,19 +76,27 @@ def lookup_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, str(DEFAULT_LOOKUP_ROWS)))
 
 
+def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Evaluate `df` into a checkpoint, unless it is one of these or local, and tell whether it may be broadcast.
+
+    The executors measure its rows and bytes in the same pass, so nothing is fetched unchecked.
+    """
+    if df.isLocal():
+        return df, True
+    if df not in _is_small:
+        df, size = cut_and_measure(df, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(df.schema)}), 0)")
+        _is_small[df] = size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES
+    return df, _is_small[df]
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Evaluate, once, a result that is usually small, such as counts or models per group.
 
-    It is measured on the executors. Within the lookup limits it is then fetched as a local relation, so `isLocal()`
-    tells that it is safe to broadcast. Beyond them it stays distributed, as a checkpoint.
+    Within the lookup limits it becomes a local relation, so `isLocal()` tells that it is safe to broadcast and
+    filtering it takes no Spark job. Beyond them it stays distributed, as a checkpoint.
     """
-    if df.isLocal() or df in _too_large_to_fetch:
-        return df
-    stored, size = cut_and_measure(df, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(df.schema)}), 0)")
-    if size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES:
-        return df.sparkSession.createDataFrame(stored.toArrow(), df.schema)
-    _too_large_to_fetch.add(stored)
-    return stored
+    stored, is_small = weigh(df)
+    return df.sparkSession.createDataFrame(stored.toArrow(), df.schema) if is_small and not df.isLocal() else stored
 
 
 @contextmanager
