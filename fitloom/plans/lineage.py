@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,7 +19,8 @@ MAX_LOOKUP_BYTES = 32 * 2**20
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, measured from the first row on, keep writers and readers of very wide rows within their memory.
 _SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
-_is_small: weakref.WeakKeyDictionary[DataFrame, bool] = weakref.WeakKeyDictionary()
+# The attribute under which a weighed checkpoint remembers whether it is small.
+_VERDICT = "_fitloom_is_small"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,10 +83,10 @@ def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     """
     if df.isLocal():
         return df, True
-    if df not in _is_small:
+    if _VERDICT not in vars(df):
         df, size = cut_and_measure(df, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(df.schema)}), 0)")
-        _is_small[df] = size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES
-    return df, _is_small[df]
+        vars(df)[_VERDICT] = size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES
+    return df, vars(df)[_VERDICT]
 
 
 def pin(df: DataFrame) -> DataFrame:
