@@ -11,22 +11,23 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fitloom.llm.batches import eight_bytes_at, offsets_of, ranges
+from fitloom.llm.batches import changes, eight_bytes_at, offsets_of, ranges
 from fitloom.llm.hashing import GOLDEN
 
 SLOT_CELLS = 16
 _PRIOR_COUNT = 0.3
 _STEPS_PER_LOGIT = 16
-_MAX_LOGIT = 12.0
+_MAX_LOGIT = 12
+_MAP_STEPS_PER_LOGIT = 4
 # At first the longest context with an opinion weighs most, and each step away from it leaves this share.
 _WEIGHT_DECAY = 0.4
 _MIXER_RATE, _PRIOR_INFORMATION = 5.0, 400.0
 _MAP_RATE, _PRIOR_BYTES = 2.0, 256
 # Room after a table's last slot for its lower half bytes, rounded up to keep the tables easy to divide.
 _SPARE_SLOTS = 64
-_FIRST_BLOCK, _LONGEST_BLOCK, _BYTES_AT_ONCE = 64, 2048, 8192
-# For each of a text's first places, the bytes of its last eight that do not lie before the text.
-_INSIDE_TEXT = np.array([2**64 - 2 ** (56 - 8 * place) for place in range(8)], np.uint64)
+_FIRST_BLOCK, _LONGEST_BLOCK, _BYTES_AT_ONCE = 64, 2048, 32_768
+# Masks for a byte with none, one, ... and seven of the bytes before it.
+_LAST_BYTES = np.array([2**64 - 2 ** (56 - 8 * n_before) for n_before in range(8)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,12 @@ class ContextMixer:
         return len(self.orders) * SLOT_CELLS * (2**self.slot_bits + _SPARE_SLOTS)
 
     def count(self, data: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
-        """Add the texts between the offsets to the `n_cells` counters."""
-        for _, _, _, recent in _blocks(data, offsets[:-1], np.diff(offsets), _BYTES_AT_ONCE):
-            np.add.at(counts, self._cells(recent).ravel(), counts.dtype.type(1))
+        """Add the texts between the offsets to the `n_cells` counters. Equal contexts and bytes are hashed once."""
+        recent, times = np.unique(_recent_bytes(data, offsets) & _LAST_BYTES[self.orders[-1]], return_counts=True)
+        for first in range(0, len(recent), _BYTES_AT_ONCE):
+            chosen = slice(first, first + _BYTES_AT_ONCE)
+            for cells in self._cells(recent[chosen]).reshape(2 * len(self.orders), -1):
+                np.add.at(counts, cells, times[chosen])
 
     def bits(self, data: np.ndarray, offsets: np.ndarray, predictions: np.ndarray) -> np.ndarray:
         """The negative binary logarithm of each text's probability, given the `bit_predictions` of the counters.
@@ -59,12 +63,10 @@ class ContextMixer:
         """
         n_texts, n_predictors = len(offsets) - 1, len(self.orders)
         mixer, corrections, nats = _GatedMixer(n_texts, n_predictors), _AdaptiveMap(n_texts), np.zeros(n_texts)
-        for texts, sizes, n_read, recent in _blocks(data, offsets[:-1], np.diff(offsets), _FIRST_BLOCK):
+        for texts, sizes, n_read, recent in _blocks(_recent_bytes(data, offsets), offsets):
             steps = predictions.take(self._cells(recent)).view(np.int8).reshape(n_predictors, -1, 4)
             inputs, lanes = steps.transpose(2, 0, 1).astype(np.float32, "C"), np.repeat(np.arange(len(texts)), sizes)
-            refined = corrections.refine(mixer.mix(inputs, texts, lanes), texts, lanes, n_read)
-            per_byte = np.log(refined.prod(axis=0)).reshape(2, -1).sum(axis=0)
-            nats[texts] -= np.add.reduceat(per_byte, offsets_of(sizes)[:-1], dtype=np.float64)
+            nats[texts] += corrections.costs(mixer.mix(inputs, texts, lanes), texts, lanes, n_read)
         return nats / np.log(2)
 
     def _cells(self, recent: np.ndarray) -> np.ndarray:
@@ -96,10 +98,13 @@ class _GatedMixer:
         halves = (lanes * shape[1] + [[0], [shape[1] // 2]]).ravel()
         gates = halves + (inputs[0] != 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
         selected = (weights / _STEPS_PER_LOGIT).reshape(len(weights), -1).take(gates, axis=1, mode="wrap")
-        mixed = np.einsum("bpk,pk->bk", inputs, selected).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        slopes = np.einsum("bpk,bk->pk", inputs, (1 / _STEPS_PER_LOGIT) / (1 + np.exp(mixed)))
+        mixed = np.einsum("bpk,pk->bk", inputs, selected)
+        errors = np.exp(mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed))
+        errors += 1
+        slopes = np.einsum("bpk,bk->pk", inputs, np.divide(1 / _STEPS_PER_LOGIT, errors, out=errors))
+        runs = np.flatnonzero(changes(gates))
         *pulls, information = (
-            np.bincount(gates, values, weights[0].size).reshape(shape)
+            np.bincount(gates[runs], np.add.reduceat(values, runs), weights[0].size).reshape(shape)
             for values in (*slopes, np.einsum("pk,pk->k", slopes, slopes))
         )
         self._information[texts] += information
@@ -111,16 +116,24 @@ class _AdaptiveMap:
     """For each text and level of confidence, by how much the mixer has turned out too bold or too shy there."""
 
     def __init__(self, n_texts: int):
-        self._corrections = np.zeros((n_texts, int(_MAX_LOGIT) + 1), np.float32)
+        self._corrections = np.zeros((n_texts, _MAX_LOGIT), np.float32)
 
-    def refine(self, mixed: np.ndarray, texts: np.ndarray, lanes: np.ndarray, n_read: int) -> np.ndarray:
-        """The final probabilities of the mixed log-odds. The corrections then learn from them."""
-        corrections, sides = self._corrections[texts], np.sign(mixed)
-        levels = np.abs(mixed).astype(np.int32) + np.tile(lanes * corrections.shape[1], 2)
-        refined = 1 / (1 + np.exp(-mixed - sides * corrections.take(levels)))
-        misses = np.bincount(levels.ravel(), (sides * (1 - refined)).ravel(), corrections.size)
-        self._corrections[texts] += misses.reshape(corrections.shape) * (_MAP_RATE / (n_read + _PRIOR_BYTES))
-        return refined
+    def costs(self, mixed: np.ndarray, texts: np.ndarray, lanes: np.ndarray, n_read: int) -> np.ndarray:
+        """What each text's bits cost, in nats, once their mixed log-odds are corrected. The corrections then learn.
+
+        The log-odds are rounded to a grid, so both follow from how many bits were right and wrong at each step of it.
+        """
+        n_steps = _MAX_LOGIT * _MAP_STEPS_PER_LOGIT
+        steps = np.rint(mixed * _MAP_STEPS_PER_LOGIT).astype(np.int32).reshape(-1, len(lanes))
+        steps += (lanes * (2 * n_steps + 1) + n_steps).astype(np.int32)
+        counts = np.bincount(steps.ravel(), minlength=len(texts) * (2 * n_steps + 1)).reshape(len(texts), -1)
+        wrong, undecided, right = counts[:, n_steps - 1 :: -1], counts[:, n_steps], counts[:, n_steps + 1 :]
+        grid = np.arange(1, n_steps + 1) / _MAP_STEPS_PER_LOGIT
+        refined = grid + self._corrections[texts].repeat(_MAP_STEPS_PER_LOGIT, axis=1)
+        chances = 1 / (1 + np.exp(-refined))
+        surplus = (right - (right + wrong) * chances).reshape(len(texts), _MAX_LOGIT, -1).sum(axis=2)
+        self._corrections[texts] += surplus * (_MAP_RATE / (n_read + _PRIOR_BYTES))
+        return undecided * np.log(2) + (wrong * refined - (right + wrong) * np.log(chances)).sum(axis=1)
 
 
 def bit_predictions(counts: np.ndarray) -> np.ndarray:
@@ -133,22 +146,25 @@ def bit_predictions(counts: np.ndarray) -> np.ndarray:
     return np.stack(planes, axis=1).view(np.uint32).ravel()
 
 
-def _blocks(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first_block: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
-    """The next block of several texts at a time: the texts, their blocks' sizes, where blocks end, and their bytes.
+def _recent_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte as the highest of an integer that also holds the seven before it in its text."""
+    recent = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), data])).copy()
+    n_first = np.minimum(np.diff(offsets), 7)
+    recent[ranges(offsets[:-1], n_first)] &= _LAST_BYTES[ranges(0, n_first)]
+    return recent
+
+
+def _blocks(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+    """The next block of several texts at a time: the texts, their blocks' sizes, where blocks end, and their values.
 
-    Each byte is the highest of an integer that also holds the seven before it. Blocks grow with the text behind them.
+    Blocks grow with the text behind them, as there is less and less to learn.
     """
-    last_eight = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), data]))
+    lengths = np.diff(offsets)
     unread, n_read = np.flatnonzero(lengths), 0
     while len(unread):
-        end = n_read + max(first_block, min(n_read // 2, _LONGEST_BLOCK))
+        end = n_read + max(_FIRST_BLOCK, min(n_read // 2, _LONGEST_BLOCK))
         sizes = np.minimum(lengths[unread], end) - n_read
         cuts = 1 + np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _BYTES_AT_ONCE))
         for texts, own_sizes in zip(np.split(unread, cuts), np.split(sizes, cuts)):
-            recent = last_eight[ranges(starts[texts] + n_read, own_sizes)]
-            if n_read == 0:
-                recent &= _INSIDE_TEXT.take(ranges(0, own_sizes), mode="clip")
-            yield texts, own_sizes, end, recent
+            yield texts, own_sizes, end, values.take(ranges(offsets[texts] + n_read, own_sizes))
         unread, n_read = unread[lengths[unread] > end], end

@@ -18,7 +18,7 @@ from fitloom.llm.word_counts import FREQUENT_WORDS, TALLY, WordCounts
 # No UTF-8 text holds this byte.
 END_OF_TEXT = 0xFF
 _PAGES = 64
-_TASKS_PER_SUBTOTAL = 256
+_TASKS_PER_SUBTOTAL = 128
 _PAGE_COUNTS = "page bigint, cells binary, counts binary"
 
 
@@ -39,8 +39,10 @@ def score_documents(
     tally = words.tally_function()
 
     def start() -> Callable[[pa.Array], pa.Array]:
+        # NumPy puts its own large arrays on huge pages, which makes random reads cheaper.
+        tables = predictions.value.copy()
         return lambda texts: pa.StructArray.from_arrays(
-            [mixer.bits(*_with_end_marks(texts), predictions.value), tally(texts)], ["bits", "tally"]
+            [mixer.bits(*_with_end_marks(texts), tables), tally(texts)], ["bits", "tally"]
         )
 
     measured = docs.select(
@@ -64,14 +66,11 @@ def train_predictors(docs: DataFrame, mixer: ContextMixer, text: Column | str =
     page_cells = mixer.n_cells // _PAGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(mixer.n_cells, np.int64)
+        counts = np.zeros(mixer.n_cells, np.int64)
         for batch in batches:
-            # A batch cannot overflow 32 bits, and narrow counters stay in the processor's cache.
-            counts = np.zeros(mixer.n_cells, np.uint32)
             for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
                 mixer.count(*_with_end_marks(batch["text"][rows]), counts)
-            totals += counts
-        yield from (_sparse(*page) for page in enumerate(totals.reshape(_PAGES, -1)) if page[1].any())
+        yield from (_sparse(*page) for page in enumerate(counts.reshape(_PAGES, -1)) if page[1].any())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(page_cells, np.int64)
