@@ -20,7 +20,7 @@ _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.ena
 # Small row groups, measured from the first row on, keep writers and readers of very wide rows within their memory.
 _SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 # The attribute under which a weighed checkpoint remembers whether it is small.
-_VERDICT = "_fitloom_is_small"
+_IS_SMALL = "_fitloom_is_small"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,10 +83,10 @@ def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     """
     if df.isLocal():
         return df, True
-    if _VERDICT not in vars(df):
+    if _IS_SMALL not in vars(df):
         df, size = cut_and_measure(df, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(df.schema)}), 0)")
-        vars(df)[_VERDICT] = size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES
-    return df, vars(df)[_VERDICT]
+        vars(df)[_IS_SMALL] = size["n_rows"] <= lookup_limit(df.sparkSession) and size["n_bytes"] <= MAX_LOOKUP_BYTES
+    return df, vars(df)[_IS_SMALL]
 
 
 def pin(df: DataFrame) -> DataFrame:
