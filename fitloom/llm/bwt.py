@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from fitloom.llm.batches import changes, offsets_of
+from fitloom.llm.batches import changes, offsets_of, ranges
 
 SYMBOL = np.dtype("<u2")
 END = 0
@@ -39,27 +39,27 @@ class Shards:
         Rows that agree so far form a *block*. A pass puts the symbol before each suffix in front of it, which carries
         the order by h symbols over to the order by h + 1 without comparing any suffixes.
         """
-        rows = np.argsort(self._first_symbols, kind="stable")
-        place_of, firsts = _inverse(rows), self._first_symbols[rows]
-        common = np.where(changes(firsts) | (firsts == END), 0, depth).astype(np.int32)
-        split = np.arange(len(rows))
+        split = np.argsort(self._first_symbols, kind="stable")
+        place_of, firsts = _inverse(split).astype(np.int32), self._first_symbols[split]
+        common = np.where(changes(firsts) | (firsts == END), 0, depth).astype(np.min_scalar_type(depth))
+        blocks = np.cumsum(common == 0, dtype=np.int32)
         for known in range(1, depth):
-            if not len(split):
+            before = self.symbols.take(split)
+            by_symbol = before.argsort(kind="stable")[np.count_nonzero(before == END) :]
+            moved, blocks = self._longer.take(split.take(by_symbol)), blocks.take(by_symbol)
+            # The moved rows share out the places that they hold already.
+            place_of[moved] = places = np.sort(place_of.take(moved))
+            was_first = common.take(places) < depth
+            parted = np.flatnonzero(changes(blocks) & ~was_first)
+            if not len(parted):
                 break
-            sources, blocks = rows[split], np.cumsum(common[split] < depth, dtype=np.int32)
-            before = self.symbols[sources]
-            by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
-            moved = self._longer[sources[by_symbol]]
-            places = np.sort(place_of[moved])
-            rows[places], place_of[moved] = moved, places
-            was_first = common[places] < depth
-            parted = np.flatnonzero(changes(blocks[by_symbol]) & ~was_first)
-            common[places[parted]] = known
-            old_blocks = np.cumsum(was_first)
-            is_split = np.zeros(len(places) + 1, bool)
-            is_split[old_blocks[parted]] = True
-            split = places[is_split[old_blocks]]
-        return rows, common
+            common[places.take(parted)] = known
+            old_starts = np.flatnonzero(np.append(was_first, True))
+            after = np.searchsorted(old_starts, parted)
+            after = after[changes(after)]
+            again = ranges(old_starts[after - 1], old_starts[after] - old_starts[after - 1])
+            split, blocks = moved.take(again), blocks.take(again)
+        return _inverse(place_of.astype(np.int64)), common
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
         """For each row the number of its string, counted through all shards, and the length of its suffix."""

@@ -53,9 +53,10 @@ def find_repeats(
     anchors = firsts.groupBy("anchor").agg(F.expr("count(*) AS n"), F.expr("sum(end - start) AS n_bytes"))
     anchors = store(anchors.where("n > 1"), "anchors")
     is_crowded = F.col("n_bytes") > max_anchor_bytes
-    _, crowded = _fold_copies(_windows(firsts.join(anchors.where(is_crowded), "anchor"), min_bytes))
-    merged = _merged_repeats(firsts, anchors.where(~is_crowded), min_bytes)
-    found = attach(docs, store(_maximal_runs(copies.union(crowded).union(merged)), "repeats"), doc_id, text)
+    spans = copies.union(_merged_repeats(firsts, anchors.where(~is_crowded), min_bytes))
+    if not anchors.where(is_crowded).isEmpty():
+        spans = spans.union(_fold_copies(_windows(firsts.join(anchors.where(is_crowded), "anchor"), min_bytes))[1])
+    found = attach(docs, store(_maximal_runs(spans), "repeats"), doc_id, text)
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
