@@ -90,7 +90,9 @@ def advance(search: Search, totals: Totals, extreme: Rows) -> Search:
     log_likelihood = totals.log_likelihood + extreme.log_likelihood(point)
     if _is_worse(log_likelihood, search.log_likelihood):
         # A pilot that is worse than no slopes at all is given up; a later step that overshot is halved.
-        return replace(search, point=(accepted if search.std_errors is None else (point + accepted) / 2).tolist())
+        retreat = (accepted if search.std_errors is None else (point + accepted) / 2).tolist()
+        can_move = retreat != search.point and np.isfinite(retreat).all()
+        return replace(search, point=retreat) if can_move else replace(search, status="no_fit")
     best = _maximise(point, totals, extreme, _EXACT_STEPS)
     # With a likelihood above one half every row is on its own side, so the classes are separated.
     if best is None or log_likelihood > -math.log(2):

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrow import arrow_schema, keyed_schema, runs_of_keys
+from fitloom.functions.sql_text import name_list
 from fitloom.operators.joins import large_groups, look_up
 from fitloom.plans.execution import task_count
 from fitloom.plans.lineage import pin
@@ -115,8 +116,8 @@ def score_rows(
     A row's piece follows from its values, and a model travels once per piece, not with every row.
     """
     large, n_pieces = pin(large_groups(df, by, piece_rows, "_rows")), f"int(ceil(coalesce(_rows, 1) / {piece_rows}))"
-    hashed = look_up(df.withColumn("_piece", F.xxhash64(F.struct("*").cast("string"))), large, by, "left")
-    rows = hashed.withColumn("_piece", F.expr(f"if(_rows IS NULL, 0, int(pmod(_piece, {n_pieces})))"))
+    piece = f"if(_rows IS NULL, 0, pmod(hash(string(struct({name_list(df.columns)}))), {n_pieces}))"
+    rows = look_up(df, large, by, "left").withColumn("_piece", F.expr(piece))
     copies = look_up(models.select(*by, "model"), large, by, "left")
     copies = copies.withColumn("_piece", F.expr(f"explode(sequence(0, {n_pieces} - 1))"))
     return _score_pieces(rows.drop("_rows"), copies.drop("_rows"), by, routine, schema)
