@@ -7,6 +7,7 @@ columns of the documents. Odd rows are treated as `fitloom.llm` describes, and f
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.batches import use_small_transfers
 from fitloom.llm.language_id import identify_languages
 from fitloom.llm.language_profiles import UNDETERMINED, LanguageProfiles
 from fitloom.llm.packing import pack_documents
@@ -24,6 +25,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     The profiles come from the labels of `docs`. Without any label there is nothing to judge by, and all documents stay.
     """
+    use_small_transfers(spark)
     profiles = LanguageProfiles(docs)
     if profiles.languages == [UNDETERMINED]:
         return _as_documents(docs)

@@ -4,12 +4,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.tables import utf8
 
 BATCH_BYTES = 4 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 15 * 2**20
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Send Python only a few batches of text at a time, which saves memory on both sides, unless a size is set."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
 def text_function(

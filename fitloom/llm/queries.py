@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import job
+from fitloom.llm.batches import use_small_transfers
 from fitloom.llm.byte_bpe import BytePairCodec
 from fitloom.llm.embedding_dedup import near_duplicate_vectors
 from fitloom.llm.language_id import identify_languages, identify_pages
@@ -69,6 +70,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under models learnt from nine in ten of them. A null id is held out."""
+    use_small_transfers(spark)
     is_held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % HELD_OUT_ONE_IN == 0
     docs = _documents(spark, data_dir).select("doc_id", is_held_out.alias("held_out"), "text")
     return score_documents(docs, docs.where("NOT held_out")).select(
@@ -91,10 +93,10 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     A row has a `doc_id` or a `page_id`. Pages bring their markup and address; a document's source serves as its host.
     """
     docs = _documents(spark, data_dir)
-    profiles, verdict = LanguageProfiles(docs), ["language", "confidence", "accepted"]
-    of_docs = identify_languages(docs, profiles, host="source").select("doc_id", *verdict)
-    of_pages = identify_pages(use_all_cores(PAGES.read(spark, data_dir)), profiles).select("page_id", *verdict)
-    return of_docs.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *verdict)
+    profiles, outcome = LanguageProfiles(docs), ["language", "confidence", "accepted"]
+    of_docs = identify_languages(docs, profiles, host="source").select("doc_id", *outcome)
+    of_pages = identify_pages(use_all_cores(PAGES.read(spark, data_dir)), profiles).select("page_id", *outcome)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *outcome)
 
 
 @job
