@@ -1,20 +1,23 @@
 """The cost of a text in bits, by online logistic mixing of bit predictors (Mahoney, 2005).
 
-Each *predictor* hashes the last few bytes to a slot of its table, which counts the half bytes that followed in
-training and so gives the log-odds of each next bit. A mixer adds up those log-odds under the set of weights that a
-gate selects, and an adaptive map corrects the sum for how well such confidence has held so far. Weights and map start
-afresh for each text and learn from it block by block, so a score depends on no other text that is scored.
+Each *predictor* has a *slot* of its own for every context of the last few bytes, and one more for each upper half byte
+after it. A slot counts the half bytes that followed in training and so gives the log-odds of each next bit; a context
+that never occurred has no opinion. A mixer adds up those log-odds under the set of weights that a gate selects, and an
+adaptive map corrects the sum for how well such confidence has held so far. Weights and map start afresh for each text
+and learn from it block by block, so a score depends on no other text that is scored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from fitloom.llm.batches import changes, eight_bytes_at, offsets_of, ranges
-from fitloom.llm.hashing import GOLDEN
 
 SLOT_CELLS = 16
+SLOT_NODES = SLOT_CELLS - 1
 _PRIOR_COUNT = 0.3
 _STEPS_PER_LOGIT = 16
 _MAX_LOGIT = 12
@@ -23,62 +26,120 @@ _MAP_STEPS_PER_LOGIT = 4
 _WEIGHT_DECAY = 0.4
 _MIXER_RATE, _PRIOR_INFORMATION = 5.0, 400.0
 _MAP_RATE, _PRIOR_BYTES = 2.0, 256
-# Room after a table's last slot for its lower half bytes, rounded up to keep the tables easy to divide.
-_SPARE_SLOTS = 64
 _FIRST_BLOCK, _LONGEST_BLOCK, _BYTES_AT_ONCE = 64, 2048, 32_768
 # Masks for a byte with none, one, ... and seven of the bytes before it.
 _LAST_BYTES = np.array([2**64 - 2 ** (56 - 8 * n_before) for n_before in range(8)], np.uint64)
+# For each half byte, the nodes of a slot's binary tree that decide its four bits, and -1 where the bit is set.
+_NODES = np.array([[(SLOT_CELLS + half >> 4 - bit) - 1 for bit in range(4)] for half in range(SLOT_CELLS)])
+_SIGNS = np.array([[1 - 2 * (half >> 3 - bit & 1) for bit in range(4)] for half in range(SLOT_CELLS)], np.int8)
+_NO_SLOT = 2**63 - 1
+
+
+class SlotTable(NamedTuple):
+    """Slots by ascending key with their `bit_predictions`, and a last row without an opinion for all other keys."""
+
+    keys: np.ndarray
+    predictions: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, predictions: np.ndarray) -> "SlotTable":
+        """Build the table from slots in any order, which may repeat."""
+        distinct, rows = np.unique(keys, return_index=True)
+        return cls(np.append(distinct, _NO_SLOT), np.pad(predictions[rows], ((0, 1), (0, 0))))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's row, or -1."""
+        rows = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[rows] == keys, rows, -1)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """One predictor of 2 ** `slot_bits` slots for each of the ascending context lengths in `orders`, in bytes."""
+    """One predictor for each of the ascending context lengths in `orders`, in bytes."""
 
     orders: tuple[int, ...] = (1, 2, 3, 5)
-    slot_bits: int = 17
 
     def __post_init__(self) -> None:
         are_ascending = [*self.orders] == [order for order in range(1, 8) if order in self.orders]
-        if not (self.orders and are_ascending and 8 <= self.slot_bits <= 20):
-            raise ValueError("need ascending orders from 1 to 7 and from 8 to 20 slot bits")
+        if not (self.orders and are_ascending):
+            raise ValueError("need ascending orders from 1 to 7")
 
-    @property
-    def n_cells(self) -> int:
-        """The number of counters in all tables."""
-        return len(self.orders) * SLOT_CELLS * (2**self.slot_bits + _SPARE_SLOTS)
+    def grams(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each byte of the texts between the offsets together with its longest context, as one integer."""
+        return _recent_bytes(data, offsets) & _LAST_BYTES[self.orders[-1]]
 
-    def count(self, data: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
-        """Add the texts between the offsets to the `n_cells` counters. Equal contexts and bytes are hashed once."""
-        recent, times = np.unique(_recent_bytes(data, offsets) & _LAST_BYTES[self.orders[-1]], return_counts=True)
-        for first in range(0, len(recent), _BYTES_AT_ONCE):
-            chosen = slice(first, first + _BYTES_AT_ONCE)
-            for cells in self._cells(recent[chosen]).reshape(2 * len(self.orders), -1):
-                np.add.at(counts, cells, times[chosen])
+    def cells(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By gram, predictor and half of the byte: the key of the slot, and the half byte that counts in it."""
+        keys, halves = zip(*(_cells(grams, order) for order in self.orders))
+        return np.stack(keys).transpose(2, 0, 1), np.stack(halves).transpose(2, 0, 1)
 
-    def bits(self, data: np.ndarray, offsets: np.ndarray, predictions: np.ndarray) -> np.ndarray:
-        """The negative binary logarithm of each text's probability, given the `bit_predictions` of the counters.
+    def bits(self, data: np.ndarray, offsets: np.ndarray, *tables: SlotTable) -> np.ndarray:
+        """The negative binary logarithm of each text's probability.
+
+        Each trained slot that the texts read must be in exactly one of the `tables`.
+        """
+        grams, codes = self._distinct_grams(data, offsets)
+        return self._mixed_bits(self._look_up(grams, tables)[0], codes, offsets, np.diff(offsets))
+
+    def bits_or_missing(
+        self, data: np.ndarray, offsets: np.ndarray, table: SlotTable
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From a part of the model: the `bits`, the keys that it lacks text after text, and their number per text.
+
+        The bits of a text for which a key is lacking are NaN.
+        """
+        grams, codes = self._distinct_grams(data, offsets)
+        opinions, is_missing = self._look_up(grams, [table])
+        places = np.flatnonzero(is_missing.any(axis=(1, 2))[codes])
+        texts, lacking = _distinct_pairs(np.searchsorted(offsets, places, "right") - 1, codes[places])
+        wanted = is_missing[lacking]
+        texts, keys = _distinct_pairs(texts.repeat(wanted.sum(axis=(1, 2))), self.cells(grams[lacking])[0][wanted])
+        n_missing = np.bincount(texts, minlength=len(offsets) - 1)
+        bits = self._mixed_bits(opinions, codes, offsets, np.where(n_missing, 0, np.diff(offsets)))
+        return np.where(n_missing, np.nan, bits), keys, n_missing
+
+    def _distinct_grams(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different `grams`, and each byte's position among them."""
+        coded = pa.array(self.grams(data, offsets)).dictionary_encode()
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+    def _look_up(self, grams: np.ndarray, tables: Sequence[SlotTable]) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the `cells`, the log-odds in favour of its four bits, a byte each, and if no table has it."""
+        shape = len(grams), len(self.orders), 2
+        opinions, is_missing = np.empty(shape, np.uint32), np.empty(shape, bool)
+        ascending, runs = np.argsort(grams), np.empty(len(grams), np.intp)
+        in_order = grams[ascending]
+        for predictor, order in enumerate(self.orders):
+            # Sorted grams that agree in a shorter context are neighbours, and are looked up once.
+            is_new = changes(in_order & _LAST_BYTES[order])
+            keys, halves = _cells(in_order[is_new], order)
+            steps, is_absent = np.zeros((*keys.shape, 4), np.int8), np.ones(keys.shape, bool)
+            for table in tables:
+                rows = table.find(keys)
+                steps += table.predictions.take(rows[..., None] * SLOT_NODES + _NODES.take(halves, axis=0))
+                is_absent &= rows < 0
+            steps *= _SIGNS.take(halves, axis=0)
+            runs[ascending] = np.cumsum(is_new) - 1
+            opinions[:, predictor] = steps.view(np.uint32)[..., 0].T.take(runs, axis=0)
+            is_missing[:, predictor] = is_absent.T.take(runs, axis=0)
+        return opinions, is_missing
+
+    def _mixed_bits(
+        self, opinions: np.ndarray, codes: np.ndarray, offsets: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The cost of the first `lengths` bytes of each text, whose `codes` are rows of the `opinions`.
 
         All log-odds are turned towards the bit that came. Gate and map treat both directions alike, so this tells
         them nothing.
         """
-        n_texts, n_predictors = len(offsets) - 1, len(self.orders)
+        n_texts, n_predictors = len(lengths), len(self.orders)
         mixer, corrections, nats = _GatedMixer(n_texts, n_predictors), _AdaptiveMap(n_texts), np.zeros(n_texts)
-        for texts, sizes, n_read, recent in _blocks(_recent_bytes(data, offsets), offsets):
-            steps = predictions.take(self._cells(recent)).view(np.int8).reshape(n_predictors, -1, 4)
+        for texts, sizes, n_read, rows in _blocks(codes, offsets, lengths):
+            steps = opinions.take(rows, axis=0).transpose(1, 2, 0).copy().view(np.int8).reshape(n_predictors, -1, 4)
             inputs, lanes = steps.transpose(2, 0, 1).astype(np.float32, "C"), np.repeat(np.arange(len(texts)), sizes)
             nats[texts] += corrections.costs(mixer.mix(inputs, texts, lanes), texts, lanes, n_read)
         return nats / np.log(2)
 
-    def _cells(self, recent: np.ndarray) -> np.ndarray:
-        """Per predictor, the cells of all upper half bytes and then of all lower ones, whose slots follow theirs."""
-        byte, context = (recent >> 56).view(np.int64), recent << 8
-        within, table_cells = np.stack([byte >> 4, byte + SLOT_CELLS]), self.n_cells // len(self.orders)
-        cells = np.empty((len(self.orders), *within.shape), np.int64)
-        for predictor, order in enumerate(self.orders):
-            slots = (context >> 64 - 8 * order) * GOLDEN >> 64 - self.slot_bits
-            np.add(slots.view(np.int64) * SLOT_CELLS + predictor * table_cells, within, out=cells[predictor])
-        return cells
-
 
 class _GatedMixer:
     """For each text, one set of weights per half of a byte and number of predictors that have an opinion."""
@@ -137,13 +198,28 @@ class _AdaptiveMap:
 
 
 def bit_predictions(counts: np.ndarray) -> np.ndarray:
-    """For each counter of whole slots, the log-odds in favour of the four bits of its half byte, a byte each."""
-    planes = []
+    """For each slot's row of counters, the log-odds of a zero bit at the nodes of its binary tree, level by level."""
+    levels = []
     for bit in range(4):
-        branches = np.log(counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + _PRIOR_COUNT)
-        steps = np.clip(np.rint((branches - branches[:, ::-1]) * _STEPS_PER_LOGIT), -127, 127).astype(np.int8)
-        planes.append(np.repeat(steps, 8 >> bit))
-    return np.stack(planes, axis=1).view(np.uint32).ravel()
+        branches = np.log(counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) + _PRIOR_COUNT)
+        levels.append(np.rint((branches[..., 0] - branches[..., 1]) * _STEPS_PER_LOGIT))
+    return np.hstack(levels).clip(-127, 127).astype(np.int8)
+
+
+def _cells(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots' keys and the half bytes, in one row for the upper halves and one for the lower.
+
+    A key holds the order in 3 bits, the whole context in 56, and in 5 the upper half byte if it is known already.
+    """
+    byte, context = (grams >> 56).view(np.int64), (grams << 8) >> 64 - 8 * order
+    keys = (context << 5 | np.uint64(order << 61)).view(np.int64)
+    return np.stack([keys, keys | SLOT_CELLS | byte >> 4]), np.stack([byte >> 4, byte & 15])
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ascending = np.lexsort((seconds, firsts))
+    kept = ascending[changes(firsts[ascending], seconds[ascending])]
+    return firsts[kept], seconds[kept]
 
 
 def _recent_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,12 +230,13 @@ def _recent_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return recent
 
 
-def _blocks(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+def _blocks(
+    values: np.ndarray, offsets: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
     """The next block of several texts at a time: the texts, their blocks' sizes, where blocks end, and their values.
 
     Blocks grow with the text behind them, as there is less and less to learn.
     """
-    lengths = np.diff(offsets)
     unread, n_read = np.flatnonzero(lengths), 0
     while len(unread):
         end = n_read + max(_FIRST_BLOCK, min(n_read // 2, _LONGEST_BLOCK))

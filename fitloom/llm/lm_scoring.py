@@ -1,7 +1,7 @@
 """Scoring how typical of a corpus each text is, by a context-mixing model and by a unigram model to compare it with."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +9,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrow import to_lists, to_matrix
 from fitloom.functions.sql_text import quoted
-from fitloom.llm.batches import BATCH_BYTES, flat, slices_by_bytes, text_function
-from fitloom.llm.context_mixing import ContextMixer, bit_predictions
+from fitloom.llm.batches import BATCH_BYTES, binaries, flat, slices_by_bytes, text_function
+from fitloom.llm.context_mixing import SLOT_CELLS, SLOT_NODES, ContextMixer, SlotTable, bit_predictions
 from fitloom.llm.tables import unpacked, utf8
-from fitloom.llm.word_counts import FREQUENT_WORDS, TALLY, WordCounts
+from fitloom.llm.word_counts import FREQUENT_WORDS, TALLY, WordCounts, most_frequent
+from fitloom.plans.lineage import store
 
 # No UTF-8 text holds this byte.
 END_OF_TEXT = 0xFF
-_PAGES = 64
-_TASKS_PER_SUBTOTAL = 128
-_PAGE_COUNTS = "page bigint, cells binary, counts binary"
+FREQUENT_SLOTS = 2**20
 
 
 def score_documents(
@@ -28,83 +28,104 @@ def score_documents(
     mixer: ContextMixer = ContextMixer(),
     text: str = "text",
     frequent_words: int = FREQUENT_WORDS,
+    frequent_slots: int = FREQUENT_SLOTS,
 ) -> DataFrame:
     """`docs` with scores in place of the text, under models learnt from every row of `training`, repeats included.
 
     `score` is the mixer's log10 probability of the text's bytes and an end mark, and `bits_per_byte` their mean cost.
     `WordCounts.settle` names the other columns. A null or empty text is just its end. Without training rows every
-    byte costs eight bits.
+    byte costs eight bits. `frequent_words` and `frequent_slots` bound what is broadcast and change no result: the rest
+    of both models is joined to the texts that need it.
     """
-    predictions, words = train_predictors(training, mixer, text), WordCounts(training, text, frequent_words)
+    slots, words = train_predictors(training, mixer, text), WordCounts(training, text, frequent_words)
+    common = most_frequent(slots, frequent_slots).select("slot", "predictions").toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(_table(*(part.combine_chunks() for part in common.columns)))
     tally = words.tally_function()
 
-    def start() -> Callable[[pa.Array], pa.Array]:
-        # NumPy puts its own large arrays on huge pages, which makes random reads cheaper.
-        tables = predictions.value.copy()
-        return lambda texts: pa.StructArray.from_arrays(
-            [mixer.bits(*_with_end_marks(texts), tables), tally(texts)], ["bits", "tally"]
-        )
+    def measure(texts: pa.Array) -> pa.Array:
+        bits, keys, n_missing = mixer.bits_or_missing(*_with_end_marks(texts), frequent.value)
+        missing = to_lists(pa.array(keys), n_missing)
+        return pa.StructArray.from_arrays([bits, missing, tally(texts)], ["bits", "missing", "tally"])
 
+    found = text_function(text, lambda: measure, f"struct<bits: double, missing: array<bigint>, tally: {TALLY}>")
     measured = docs.select(
-        F.struct("*").withField(quoted(text), F.lit("")).alias("_row"),
-        (F.octet_length(utf8(text)) + 1).alias("n_bytes"),
-        text_function(text, start, f"struct<bits: double, tally: {TALLY}>").alias("found"),
-    ).select(
+        F.struct("*").withField(quoted(text), F.lit("")).alias("_row"), utf8(text).alias("text"), found.alias("found")
+    ).selectExpr(
+        "_row", "octet_length(text) + 1 AS n_bytes", "if(size(found.missing) > 0, text, NULL) AS text", "found.*"
+    )
+    scored = _with_all_bits(measured, mixer, slots, frequent).select(
         "_row",
-        (F.col("found.bits") * -math.log10(2)).alias("score"),
-        (F.col("found.bits") / F.col("n_bytes")).alias("bits_per_byte"),
-        "found.tally",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        "tally",
     )
-    return unpacked(words.settle(measured)).drop(text)
+    return unpacked(words.settle(scored)).drop(text)
 
 
-def train_predictors(docs: DataFrame, mixer: ContextMixer, text: Column | str = "text") -> Broadcast:
-    """The mixer's predictions after counting all of `docs`: four bytes for each of its `n_cells`, whatever the corpus.
+def train_predictors(docs: DataFrame, mixer: ContextMixer, text: Column | str = "text") -> DataFrame:
+    """A table of every `slot` that occurs in `docs`, with how often it does, `n`, and its `predictions`.
 
-    Each task counts its own texts. Its counters are added up page by page, in two steps so that no task hears from all.
+    Only the longest contexts are counted in the texts. The counts of all slots follow from their totals.
     """
-    page_cells = mixer.n_cells // _PAGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(mixer.n_cells, np.int64)
         for batch in batches:
             for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
-                mixer.count(*_with_end_marks(batch["text"][rows]), counts)
-        yield from (_sparse(*page) for page in enumerate(counts.reshape(_PAGES, -1)) if page[1].any())
+                grams, times = np.unique(mixer.grams(*_with_end_marks(batch["text"][rows])), return_counts=True)
+                yield pa.record_batch({"gram": grams.view(np.int64), "n": times})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(page_cells, np.int64)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            np.add.at(totals, flat(batch["cells"])[0].view(np.int32), flat(batch["counts"])[0].view(np.int64))
-        return totals
+            keys, halves = mixer.cells(batch["gram"].to_numpy().view(np.uint64))
+            times = batch["n"].to_numpy().repeat(2 * len(mixer.orders))
+            yield pa.record_batch({"slot": keys.ravel(), "half": halves.ravel(), "n": times})
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            counts = to_matrix(batch["counts"])
+            predictions = binaries(bit_predictions(counts).ravel(), np.arange(len(counts) + 1) * SLOT_NODES)
+            yield pa.record_batch({"slot": batch["slot"], "n": counts.sum(axis=1), "predictions": predictions})
+
+    counters = (F.expr(f"sum(if(half = {half}, n, 0))") for half in range(SLOT_CELLS))
+    slots = (
+        docs.select(utf8(text).alias("text"))
+        .mapInArrow(count, "gram bigint, n bigint")
+        .groupBy("gram")
+        .agg(F.sum("n").alias("n"))
+        .mapInArrow(spread, "slot bigint, half bigint, n bigint")
+        .groupBy("slot")
+        .agg(F.array(*counters).alias("counts"))
+        .mapInArrow(predict, "slot bigint, n bigint, predictions binary")
+    )
+    return store(slots, "slots")
 
-    def subtotal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sparse(key[0].as_py(), add_up(batches))
 
-    def predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"page": [key[0]], "predictions": [bit_predictions(add_up(batches)).tobytes()]})
+def _with_all_bits(measured: DataFrame, mixer: ContextMixer, slots: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Fill in the `bits` of each `text` with `missing` slots. One that is not among all `slots` was never seen."""
 
-    pages = (
-        docs.select(utf8(text).alias("text"))
-        .mapInArrow(count, _PAGE_COUNTS)
-        .withColumn("part", F.expr(f"spark_partition_id() DIV {_TASKS_PER_SUBTOTAL}"))
-        .groupBy("page", "part")
-        .applyInArrow(subtotal, _PAGE_COUNTS)
-        .groupBy("page")
-        .applyInArrow(predict, "page bigint, predictions binary")
-        .toArrow()
+    @F.arrow_udf("double")
+    def bits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rare in batches:
+            for part in slices_by_bytes(texts, BATCH_BYTES):
+                fetched = _table(*rare[part].flatten().flatten())
+                yield pa.array(mixer.bits(*_with_end_marks(texts[part]), frequent.value, fetched))
+
+    rows = store(measured.withColumn("row_no", F.monotonically_increasing_id()), "measured-texts")
+    rare_slots = (
+        rows.select("row_no", F.explode("missing").alias("slot"))
+        .join(slots, "slot")
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("slot", "predictions")).alias("rare"))
     )
-    predictions = np.zeros((_PAGES, page_cells), np.uint32)
-    for page, values in zip(pages["page"].to_pylist(), pages["predictions"]):
-        predictions[page] = np.frombuffer(values.as_buffer(), np.uint32)
-    return docs.sparkSession.sparkContext.broadcast(predictions.ravel())
+    waiting = rows.where("size(missing) > 0").join(store(rare_slots, "rare-slots"), "row_no", "left")
+    finished = waiting.withColumn("bits", bits("text", "rare")).drop("rare")
+    return rows.where("size(missing) = 0").unionByName(finished).drop("row_no", "text", "missing")
+
+
+def _table(keys: pa.Array, predictions: pa.Array) -> SlotTable:
+    return SlotTable.of(keys.to_numpy(), flat(predictions)[0].view(np.int8).reshape(-1, SLOT_NODES))
 
 
 def _with_end_marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat(texts)
     return np.insert(data, offsets[1:], END_OF_TEXT), offsets + np.arange(len(offsets))
-
-
-def _sparse(page: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts != 0).astype(np.int32)
-    return pa.record_batch({"page": [page], "cells": [cells.tobytes()], "counts": [counts[cells].tobytes()]})

@@ -33,7 +33,7 @@ class WordCounts:
         partial_counts = docs.select(utf8(text).alias("text")).mapInArrow(_count, "word binary, n bigint")
         self.counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         self.n_tokens, self.n_distinct = self.counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        frequent = _most_frequent(self.counts.where(F.length("word") <= MAX_FREQUENT_BYTES), frequent_words)
+        frequent = most_frequent(self.counts.where(F.length("word") <= MAX_FREQUENT_BYTES), frequent_words)
         self._frequent = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     def tally_function(self) -> Callable[[pa.Array], pa.Array]:
@@ -60,8 +60,8 @@ class WordCounts:
         )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` words, from a histogram of the counts. A top-k would send k rows of every task to just one."""
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, from a histogram of their `n`. A top-k would send k rows of every task to just one."""
     magnitude = F.floor(8 * F.log2("n")).alias("magnitude")
     n_words = 0
     for bound, size in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):

@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -11,20 +12,41 @@ import pytest
 
 from fitloom.llm import queries
 from fitloom.llm.batches import flat
-from fitloom.llm.context_mixing import ContextMixer, bit_predictions
+from fitloom.llm.context_mixing import SLOT_CELLS, ContextMixer, SlotTable, bit_predictions
+from fitloom.llm.hashing import GOLDEN
 from fitloom.llm.lm_scoring import score_documents, train_predictors
 from tests.llm import brute_force
 from tests.llm.samples import AWKWARD_ROWS, prose
 from tests.support.tables import assert_same_rows, rows_of
 
-MIXER = ContextMixer(slot_bits=12)
+MIXER = ContextMixer()
 BASELINE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
 def trained(texts):
-    counts = np.zeros(MIXER.n_cells, np.int64)
-    MIXER.count(*flat(pa.array(texts, pa.binary())), counts)
-    return bit_predictions(counts)
+    keys, halves = MIXER.cells(MIXER.grams(*flat(pa.array(texts, pa.binary()))))
+    slots, places = np.unique(keys.ravel(), return_inverse=True)
+    counts = np.zeros((len(slots), SLOT_CELLS), np.int64)
+    np.add.at(counts, (places, halves.ravel()), 1)
+    return SlotTable.of(slots, bit_predictions(counts))
+
+
+def blurred(training, texts):
+    """Partly misleading predictions for `texts`, as if all contexts of a predictor had to share 4,096 slots."""
+
+    def shared_cells(part):
+        keys, halves = map(np.ravel, MIXER.cells(MIXER.grams(*flat(pa.array(part, pa.binary())))))
+        places = ((keys >> 5 & 2**56 - 1).view(np.uint64) * GOLDEN >> 52).view(np.int64)
+        return keys, (keys >> 61 & 7) * 2**13 + places + np.maximum((keys & 31) - 15, 0), halves
+
+    counts = np.zeros((2**16, SLOT_CELLS), np.int64)
+    np.add.at(counts, shared_cells(training)[1:], 1)
+    keys, places, _ = shared_cells(texts)
+    return SlotTable.of(keys, bit_predictions(counts)[places])
+
+
+def with_ends(rows):
+    return [(text or "").encode() + b"\xff" for _, text in rows]
 
 
 def bits(texts, predictions):
@@ -44,15 +66,52 @@ def test_the_next_bytes_probabilities_add_up_to_one(length):
 
 
 def test_the_mixer_learns_within_a_text_and_forgets_between_texts():
-    predictions, foreign = trained([prose(1, 5000)]), prose(3, 300)[::-1].encode()
+    foreign = prose(3, 300)[::-1].encode()
+    predictions = blurred([prose(1, 5000)], [foreign * 2])
     once, four_times, five_times, again = bits([foreign, foreign * 4, foreign * 5, foreign], predictions)
     assert five_times - four_times < 0.97 * once
     assert again == pytest.approx(once, rel=1e-6)
 
 
+def test_each_repetition_is_cheaper_under_exact_predictions():
+    foreign = prose(3, 300)[::-1].encode()
+    first, second, third = np.diff(bits([foreign * n for n in range(4)], trained([prose(1, 5000)])))
+    assert third < second < first
+
+
 def test_counting_in_many_tasks_equals_counting_in_one(documents):
-    expected = trained([(text or "").encode() + b"\xff" for _, text in AWKWARD_ROWS])
-    assert (train_predictors(documents(AWKWARD_ROWS), MIXER).value == expected).all()
+    expected = trained(with_ends(AWKWARD_ROWS))
+    found = train_predictors(documents(AWKWARD_ROWS), MIXER).toArrow().sort_by("slot")
+    assert found["slot"].to_pylist() == expected.keys[:-1].tolist()
+    assert b"".join(found["predictions"].to_pylist()) == expected.predictions[:-1].tobytes()
+
+
+def test_every_context_has_counters_of_its_own(documents):
+    rows, orders, expected = AWKWARD_ROWS[:12] + [(0, prose(1, 2000))], (1, 3, 4, 7), Counter()
+    for text in with_ends(rows):
+        padded = bytes(7) + text
+        for place in range(7, len(padded)):
+            for upper_half in (None, padded[place] >> 4):
+                expected.update((padded[place - order : place], upper_half) for order in orders)
+    found = train_predictors(documents(rows), ContextMixer(orders)).toArrow()
+    assert sorted(found["n"].to_pylist()) == sorted(expected.values())
+
+
+def test_other_contexts_do_not_change_a_score(documents):
+    # Random letters, made up for the test. The noise has 400,000 contexts, and none that the scored text reads.
+    draw, mixer = random.Random(1), ContextMixer(orders=(5,))
+    scored = documents([(1, "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=2000)))])
+    noise = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=400_000))
+    little, much = (score_documents(scored, documents([(2, text)]), mixer).first() for text in (noise[:5], noise))
+    assert much["score"] == pytest.approx(little["score"], rel=1e-9)
+
+
+@pytest.mark.parametrize("frequent_slots", [0, 5000, 10**6])
+def test_slots_that_are_not_broadcast_count_alike(documents, frequent_slots):
+    rows = [*enumerate(text for _, text in AWKWARD_ROWS)]
+    found = score_documents(documents(rows), documents(rows[1::2]), MIXER, frequent_slots=frequent_slots)
+    expected = bits(with_ends(rows), trained(with_ends(rows[1::2]))) * -math.log10(2)
+    assert [row["score"] for row in found.orderBy("doc_id").collect()] == pytest.approx(expected.tolist(), rel=1e-6)
 
 
 @pytest.mark.parametrize("frequent_words", [5, 10**5])
