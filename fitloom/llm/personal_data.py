@@ -6,8 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 32
-
 
 class Kind(NamedTuple):
     """A kind of span: the leftmost, non-overlapping matches of a Java `pattern` that pass a check.
@@ -60,11 +58,10 @@ def mentions_any(text: Column, kinds: Sequence[Kind]) -> Column:
 
 
 def find_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """The spans in rows of a unique `text_key` and a `text`: their `kind`, `kind_no`, `identity`, `context` and place.
+    """The spans in rows of a unique `text_key` and a `text`: their `kind`, `kind_no`, `identity` and place.
 
     `start` and the exclusive `end` count code points, `byte_start` and `byte_end` UTF-8 bytes. They are running sums
-    over a text's matches and the gaps between them, so the work is linear however many matches it has. The context is
-    `CONTEXT_CHARS` of the gap on either side.
+    over a text's matches and the gaps between them, so the work is linear however many matches it has.
     """
     text, value, kind_no = F.col("text"), F.col("value"), F.col("kind_no")
 
@@ -72,12 +69,12 @@ def find_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         return F.coalesce(*(F.when(kind_no == number, choose(kind)) for number, kind in enumerate(kinds)))
 
     matches = F.array(*(kind.matches(text) for kind in kinds))
-    before, after = (F.slice("gaps", first, F.size("values")) for first in (1, 2))
+    before = F.slice("gaps", 1, F.size("values"))
     found = (
         texts.select("*", F.posexplode(matches).alias("kind_no", "values"))
         .where("size(values) > 0")
         .withColumn("gaps", by_kind(lambda kind: F.split(text, kind.pattern)))
-        .select("text_key", "kind_no", F.posexplode(F.arrays_zip("values", before.alias("gap"), after.alias("next"))))
+        .select("text_key", "kind_no", F.posexplode(F.arrays_zip("values", before.alias("gap"))))
         .selectExpr("*", "col.values AS value", "length(col.gap) AS gap", "octet_length(col.gap) AS byte_gap")
     )
     so_far = Window.partitionBy("text_key", "kind_no").orderBy("pos")
@@ -91,7 +88,6 @@ def find_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         "kind_no",
         by_kind(lambda kind: F.lit(kind.name)).alias("kind"),
         by_kind(lambda kind: kind.identity(value)).alias("identity"),
-        F.expr(f"concat(right(col.gap, {CONTEXT_CHARS}), ' ', left(col.next, {CONTEXT_CHARS})) AS context"),
         (F.col("end") - F.length(value)).alias("start"),
         "end",
         (F.col("byte_end") - F.octet_length(value)).alias("byte_start"),

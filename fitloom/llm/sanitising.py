@@ -20,7 +20,6 @@ from fitloom.llm.tables import column, unpacked, whole_text
 from fitloom.plans.lineage import store
 
 MAX_DISCLOSURE = 0.95
-MIN_SUPPORT = 2
 GENERAL_LETTERS = 3
 WORD = Kind("term", r"[\p{L}\p{M}\p{N}]++")
 
@@ -29,15 +28,13 @@ def sanitise(
     docs: DataFrame,
     kinds: Sequence[Kind] = IDENTIFIERS,
     max_disclosure: float = MAX_DISCLOSURE,
-    min_support: int = MIN_SUPPORT,
     text: str = "text",
 ) -> DataFrame:
     """`docs` with their `spans`, by kind and then start, and the `sanitised` text.
 
     A span has a `kind`, which is `term` for a disclosing word, and a `start` and exclusive `end` in code points.
     In the sanitised text an identifier becomes `[EMAIL]` and so on, a generalised word `abc*` and a removed one `*`.
-    A rare word meets an entity once by chance. So a term counts only if they meet in `min_support` different texts, or
-    if it stands right beside the identifier, as a name does.
+    Every word of a text with an identifier is scored, wherever it stands, so one that no other text holds is masked.
     A null or empty text has no spans and stays as it is. Equal texts get equal results, whatever their ids.
     """
     valid = F.make_valid_utf8(whole_text(text))
@@ -46,8 +43,7 @@ def sanitise(
     texts = store(mentioning.agg(F.expr("count(*) AS copies")), "personal-texts")
     identifiers = store(find_spans(texts.drop("copies"), kinds), "identifiers")
     mentions = _mentions(texts, identifiers)
-    beside = _terms(mentions.selectExpr("text_key", "entity_docs", "copies AS both", "context AS text"))
-    suspects = beside.unionByName(_recurring_terms(texts, mentions, min_support))
+    suspects = _lone_terms(texts, mentions).unionByName(_recurring_terms(texts, mentions))
     risky = _with_disclosure(suspects, keyed.select("text")).where(F.col("share") >= max_disclosure)
     terms = _term_spans(texts, store(risky.select("text_key", "term").distinct(), "disclosing-terms"), len(kinds))
     spans = identifiers.withColumn("mask", F.expr("concat('[', upper(kind), ']')")).unionByName(terms)
@@ -79,9 +75,8 @@ def _mentions(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     Entities that occur in exactly the same texts are disclosed alike and count as one. That keeps near copies of a
     long list of addresses from pairing every address with every word.
     """
-    mentions = identifiers.select("text_key", "kind", "identity", "context").join(texts.drop("text"), "text_key")
-    per_entity = mentions.drop("context").distinct().groupBy("kind", "identity")
-    entities = per_entity.agg(
+    mentions = identifiers.select("text_key", "kind", "identity").distinct().join(texts.drop("text"), "text_key")
+    entities = mentions.groupBy("kind", "identity").agg(
         F.expr("count(*) AS support"),
         F.expr("sum(copies) AS entity_docs"),
         F.expr("bit_xor(xxhash64(text_key)) AS entity"),
@@ -89,15 +84,20 @@ def _mentions(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     return store(mentions.join(store(entities, "entities"), ["kind", "identity"]), "mentions")
 
 
-def _recurring_terms(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """The terms of each text that meet one of its entities often enough, and the documents that hold `both`."""
-    recurring = mentions.where(F.col("support") >= min_support)
+def _lone_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms of each text that has an entity to itself. Only its copies hold the entity, and they hold `both`."""
+    terms = _terms(texts.join(mentions.where("support = 1"), "text_key", "left_semi"))
+    return terms.selectExpr("text_key", "term", "copies AS entity_docs", "copies AS both")
+
+
+def _recurring_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms of each text for each entity that it shares with another, and the documents that hold `both`."""
+    recurring = mentions.where("support > 1")
     per_text = recurring.groupBy("text_key").agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
     terms, pair = _terms(texts.join(per_text, "text_key")), ["entity", "term"]
     meetings = store(terms.select("*", F.inline("entities")).drop("entities"), "meetings")
-    counts = meetings.groupBy(pair).agg(F.expr("count(*) AS support"), F.expr("sum(copies) AS both"))
-    frequent = store(counts.where(F.col("support") >= min_support), "frequent-pairs")
-    return meetings.join(frequent, pair).select("text_key", "term", "entity_docs", "both")
+    counts = store(meetings.groupBy(pair).agg(F.expr("sum(copies) AS both")), "pair-counts")
+    return meetings.join(counts, pair).select("text_key", "term", "entity_docs", "both")
 
 
 def _with_disclosure(suspects: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -118,12 +118,20 @@ def _term_spans(texts: DataFrame, risky: DataFrame, kind_no: int) -> DataFrame:
 
 
 def _per_text(spans: DataFrame) -> DataFrame:
-    """Each text's `spans`, without words inside identifiers, and its `edits`: the bytes to keep before each mask."""
+    """Each text's `spans`, without words inside identifiers, and its `edits`: the bytes to keep before each mask.
+
+    A word that overlaps an identifier is removed, since its first letters could be part of that.
+    """
     in_order = Window.partitionBy("text_key").orderBy("start", F.desc("end"), "kind_no")
-    covered = F.zeroifnull(F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    marked = spans.withColumn("covered", covered).where(f"byte_end > covered OR kind != '{WORD.name}'")
+    earlier, is_word = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("kind") == WORD.name
+    end, covered = F.col("byte_end"), F.zeroifnull(F.max("byte_end").over(earlier))
+    is_masked = end > F.zeroifnull(F.max(F.when(~is_word, end)).over(earlier))
+    overlaps = (F.col("byte_start") < covered) | (F.lead("byte_start").over(in_order) < end)
+    mask = F.when(is_word & overlaps, "*").otherwise(F.col("mask"))
+    marked = spans.withColumns({"covered": covered, "is_masked": is_masked, "mask": mask})
+    marked = marked.where(F.col("is_masked") | ~is_word)
     listed = F.sort_array(F.collect_list(F.struct("kind_no", F.struct("kind", "start", "end").alias("span"))))
-    edit = F.when(F.expr("byte_end > covered"), F.struct("covered", "byte_start", "byte_end", "mask"))
+    edit = F.when(F.col("is_masked"), F.struct("covered", "byte_start", "byte_end", "mask"))
     return marked.groupBy("text_key").agg(listed.span.alias("spans"), F.sort_array(F.collect_list(edit)).alias("edits"))
 
 

@@ -103,6 +103,18 @@ def identifier_spans(text):
     ]
 
 
+def without_own_words(text, other_texts):
+    """A text in which each word that no other text holds is cut to a start that others share, or else removed."""
+    known = {word for other in other_texts for word in re.findall(r"\w+", other.lower())}
+    starts = {word[:3] for word in known if len(word) > 3}
+
+    def mask(match):
+        word = match[0].lower()
+        return match[0] if word in known else f"{word[:3]}*" if len(word) > 3 and word[:3] in starts else "*"
+
+    return re.sub(r"\w+", mask, text)
+
+
 def unigram_scores(texts, training_texts):
     """Each text's numbers of tokens and of known ones, the number of training tokens, and its log10 probability."""
     counts = Counter(token for text in training_texts for token in [*words_of(text), None])

@@ -7,6 +7,7 @@ import tokenizers
 import corpus_pipeline
 from fitloom.llm.tables import DOCUMENTS
 from fitloom.plans.lineage import store
+from tests.llm import brute_force
 from tests.llm.samples import AWKWARD_ROWS, prose
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -30,7 +31,10 @@ def test_every_stage_takes_effect(spark, table, tokenizer_dir, tmp_path):
         doc_id: tokenizer.decode(np.frombuffer(b"".join(ids), "<u4")[:-1])
         for doc_id, ids in pieces.groupby("doc_id")["token_ids"]
     }
-    mended = {22: planted[22].replace(passage, ""), 23: planted[23].replace("Ann ann@mail.example", "* [EMAIL]")}
+    mended = {22: planted[22].replace(passage, "")}
+    others = (clean | mended).values()
+    before, after = (brute_force.without_own_words(part, others) for part in planted[23].split("Ann ann@mail.example"))
+    mended[23] = f"{before}* [EMAIL]{after}"
     assert texts == clean | mended
 
 

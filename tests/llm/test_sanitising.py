@@ -50,8 +50,8 @@ def test_disclosing_words_are_generalised_or_removed(documents):
     found = rows_of(sanitise(documents([*enumerate(texts)])).orderBy("doc_id"))
     assert [row["sanitised"] for row in found] == [
         "* the har*: [EMAIL] 😀 *",
-        f"ask the har* * once at {far}[EMAIL]",
-        *[f"the Quill {far}[PHONE] *"] * 2,
+        f"* the har* * * * {far}[EMAIL]",
+        *[f"the * {far}[PHONE] *"] * 2,
         *texts[4:],
     ]
     assert [tuple(span.values()) for span in found[0]["spans"]] == [
@@ -62,6 +62,17 @@ def test_disclosing_words_are_generalised_or_removed(documents):
     ]
 
 
+def test_a_name_is_masked_at_any_distance_from_its_identifier(documents):
+    expected = {
+        f"Zyxwell {'the ' * 500}a@b.example": f"* {'the ' * 500}[EMAIL]",
+        f"c@d.example {'the ' * 7}Quillfeather": f"[EMAIL] {'the ' * 7}*",
+        "the 4111111111111111Vex": "the *[CARD]",
+        **{f"the harbour 411{n}": f"the harbour 411{n}" for n in range(30)},
+    }
+    found = rows_of(sanitise(documents([*enumerate(expected)])))
+    assert {row["text"]: row["sanitised"] for row in found} == expected
+
+
 def test_the_threshold_applies_to_the_share_of_information(documents):
     # "oboe" is in 4 of 32 documents and the address in 2 of those: log(8) of its log(16), or three quarters.
     texts = ["oboe a@b.example", "oboe, a@b.example", "oboe 1", "oboe 2", *(f"other {n}" for n in range(28))]
