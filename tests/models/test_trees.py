@@ -1,6 +1,7 @@
 """Trees and forests: the distributed ways give exactly what the one-task ways and a plain recursion give."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.models.trees import forest, importance
+from fitloom.models.trees import forest, importance, subtree
 from fitloom.models.trees.growth import fit_trees
 from fitloom.models.trees.leaf_rules import leaf_rules
 from fitloom.models.trees.linked import TASK_NODES_SETTING
@@ -80,6 +81,35 @@ def test_pruned_trees_equal_a_plain_recursion(spark, points, configure, task_row
     assert_same_rows(fit_trees(rows, TWO_CLASSES, PRUNED, ["g"]).drop("gain"), expected)
 
 
+def branch_nodes(x, classes, rule):
+    root = subtree.root_branch(np.bincount(classes), 1, rule)
+    levels = subtree.grow_branch(x, classes, np.ones(len(x), np.int32), root, rule)
+    return subtree.Level(*map(np.concatenate, zip(*levels)))
+
+
+def test_finishing_a_branch_takes_less_extra_memory_than_its_rows():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 5_000, (1_000_000, 14), np.int32)
+    classes = ((x[:, 2] > 1_000) & (x[:, 9] > 3_000)).astype(np.int32)
+    tracemalloc.start()
+    try:
+        nodes = branch_nodes(x, classes, PRUNED)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nodes.feature.tolist() == [9, -1, 2, -1, -1]
+    assert peak < x.nbytes
+
+
+@pytest.mark.parametrize("rule", [PRUNED, RANDOM, GrowthRule()])
+@pytest.mark.parametrize("values_at_once", [1, 100, 1_500])
+def test_a_branch_does_not_depend_on_the_pieces_of_the_search(points, monkeypatch, rule, values_at_once):
+    x, classes = points[list(FEATURES)].to_numpy(), points["y"].to_numpy()
+    whole = branch_nodes(x.copy(), classes, rule)
+    monkeypatch.setattr(subtree, "_VALUES_AT_ONCE", values_at_once)
+    np.testing.assert_equal(branch_nodes(x.copy(), classes, rule), whole)
+
+
 def test_a_forest_does_not_depend_on_how_much_fits_a_task(spark, points, configure, either_lookup):
     rows = spark.createDataFrame(points)
     in_tasks = rows_of(forest.fit_forest(rows, THREE_CLASSES, RANDOM, BAGGING))
