@@ -2,8 +2,9 @@
 
 import pytest
 
-from fitloom.operators.joins import large_groups, latest_per_key, look_up, merge, upsert
+from fitloom.operators.joins import drop_copies, large_groups, latest_per_key, look_up, merge, upsert
 from fitloom.plans.lineage import LOOKUP_ROWS_SETTING
+from tests.support.executions import recorded
 from tests.support.tables import assert_same_rows, physical_plan
 
 
@@ -53,3 +54,42 @@ def test_the_latest_change_replaces_the_whole_row(table, either_lookup):
     changes = table("id int, v string, file int, line int", [(2, "first", 1, 9), (2, None, 2, 1), (3, "new", 1, 1)])
     merged = upsert(target, latest_per_key(changes, ["id"], ["file", "line"]), ["id"])
     assert_same_rows(merged, [{"id": 1, "v": "kept"}, {"id": 2, "v": None}, {"id": 3, "v": "new"}])
+
+
+@pytest.mark.parametrize(
+    ("target_key", "changed_key"),
+    [
+        ("int(id)", "id"),
+        ("nullif(id, 0)", "nullif(id, 0)"),
+        ("double(id)", "-double(-id)"),
+        ("collate('a' || id, 'UTF8_LCASE')", "collate('A' || id, 'UTF8_LCASE')"),
+    ],
+)
+def test_a_change_finds_every_key_that_equals_its_own(spark, configure, target_key, changed_key):
+    configure(LOOKUP_ROWS_SETTING, 0)
+    target = spark.range(30).selectExpr(f"{target_key} AS key", "id", "'old' AS v")
+    changes = spark.range(10).selectExpr(f"{changed_key} AS key", "id", "'new' AS v")
+    expected = [{"id": number, "v": "new" if number < 10 else "old"} for number in range(30)]
+    assert_same_rows(upsert(target, changes, ["key"]).drop("key"), expected)
+
+
+def test_copies_are_dropped_under_any_key(table):
+    rows = table("id int, v string", [(1, "a"), *[(2, "b")] * 5, *[(None, "c")] * 2])
+    assert_same_rows(drop_copies(rows, "id"), [{"id": 1, "v": "a"}, {"id": 2, "v": "b"}, {"id": None, "v": "c"}])
+    assert drop_copies(rows.where("id = 1"), "id").count() == 1
+    assert drop_copies(rows.where("false"), "id").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "combine",
+    [lambda rows, some: drop_copies(rows.union(some), "id"), lambda rows, some: upsert(rows, some, ["id"])],
+    ids=["drop_copies", "upsert"],
+)
+def test_rows_without_a_copy_or_a_change_are_not_shuffled(spark, configure, combine):
+    configure(LOOKUP_ROWS_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(5_000).selectExpr("id", "transform(sequence(1, 100), n -> xxhash64(id, n)) AS payload")
+    with recorded(spark) as work:
+        found = combine(rows, rows.where("id % 50 = 0")).toArrow()
+    assert found.sort_by("id").to_pylist() == rows.toArrow().to_pylist()
+    assert 0 < work.shuffled_bytes < found.nbytes / 5

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The physical plans of all queries, as one text, and the number of their Spark jobs."""
+    """The physical plans of all queries, as one text, the number of their Spark jobs and the bytes they shuffled."""
 
     plans: str = ""
     n_jobs: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -25,8 +26,12 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return history.executionsList().last().executionId()
 
-    work, before = Work(), mark()
+    def shuffled_so_far() -> int:
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    work, before, shuffled_before = Work(), mark(), shuffled_so_far()
     yield work
     for execution in (history.execution(number).get() for number in range(before + 1, mark())):
         work.plans += execution.physicalPlanDescription()
         work.n_jobs += execution.jobs().size()
+    work.shuffled_bytes = shuffled_so_far() - shuffled_before
