@@ -18,6 +18,8 @@ from fitloom.llm.batches import changes, eight_bytes_at, offsets_of, ranges
 
 SLOT_CELLS = 16
 SLOT_NODES = SLOT_CELLS - 1
+# The bits of a key that all slots of one context share.
+CONTEXT_MASK = -2 * SLOT_CELLS
 _PRIOR_COUNT = 0.3
 _STEPS_PER_LOGIT = 16
 _MAX_LOGIT = 12
@@ -84,19 +86,20 @@ class ContextMixer:
     def bits_or_missing(
         self, data: np.ndarray, offsets: np.ndarray, table: SlotTable
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From a part of the model: the `bits`, the keys that it lacks text after text, and their number per text.
+        """From a part of the model: the `bits`, the contexts that it lacks text after text, and how many per text.
 
-        The bits of a text for which a key is lacking are NaN.
+        A text names a context once, however many of its slots are lacking, and then has NaN bits.
         """
         grams, codes = self._distinct_grams(data, offsets)
         opinions, is_missing = self._look_up(grams, [table])
         places = np.flatnonzero(is_missing.any(axis=(1, 2))[codes])
         texts, lacking = _distinct_pairs(np.searchsorted(offsets, places, "right") - 1, codes[places])
-        wanted = is_missing[lacking]
-        texts, keys = _distinct_pairs(texts.repeat(wanted.sum(axis=(1, 2))), self.cells(grams[lacking])[0][wanted])
+        wanted = is_missing[lacking].any(axis=2)
+        contexts = self.cells(grams[lacking])[0][..., 0][wanted]
+        texts, contexts = _distinct_pairs(texts.repeat(wanted.sum(axis=1)), contexts)
         n_missing = np.bincount(texts, minlength=len(offsets) - 1)
         bits = self._mixed_bits(opinions, codes, offsets, np.where(n_missing, 0, np.diff(offsets)))
-        return np.where(n_missing, np.nan, bits), keys, n_missing
+        return np.where(n_missing, np.nan, bits), contexts, n_missing
 
     def _distinct_grams(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different `grams`, and each byte's position among them."""

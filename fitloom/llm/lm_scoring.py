@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrow import to_lists, to_matrix
 from fitloom.functions.sql_text import quoted
 from fitloom.llm.batches import BATCH_BYTES, binaries, flat, slices_by_bytes, text_function
-from fitloom.llm.context_mixing import SLOT_CELLS, SLOT_NODES, ContextMixer, SlotTable, bit_predictions
+from fitloom.llm.context_mixing import CONTEXT_MASK, SLOT_CELLS, SLOT_NODES, ContextMixer, SlotTable, bit_predictions
 from fitloom.llm.tables import unpacked, utf8
 from fitloom.llm.word_counts import FREQUENT_WORDS, TALLY, WordCounts, most_frequent
 from fitloom.plans.lineage import store
@@ -38,13 +38,16 @@ def score_documents(
     of both models is joined to the texts that need it.
     """
     slots, words = train_predictors(training, mixer, text), WordCounts(training, text, frequent_words)
-    common = most_frequent(slots, frequent_slots).select("slot", "predictions").toArrow()
+    broadcast_slots = most_frequent(slots, frequent_slots)
+    least = broadcast_slots.agg(F.min("n")).first()[0]
+    rare_slots = slots if least is None else slots.where(F.col("n") < least)
+    common = broadcast_slots.select("slot", "predictions").toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(_table(*(part.combine_chunks() for part in common.columns)))
     tally = words.tally_function()
 
     def measure(texts: pa.Array) -> pa.Array:
-        bits, keys, n_missing = mixer.bits_or_missing(*_with_end_marks(texts), frequent.value)
-        missing = to_lists(pa.array(keys), n_missing)
+        bits, contexts, n_missing = mixer.bits_or_missing(*_with_end_marks(texts), frequent.value)
+        missing = to_lists(pa.array(contexts), n_missing)
         return pa.StructArray.from_arrays([bits, missing, tally(texts)], ["bits", "missing", "tally"])
 
     found = text_function(text, lambda: measure, f"struct<bits: double, missing: array<bigint>, tally: {TALLY}>")
@@ -53,7 +56,7 @@ def score_documents(
     ).selectExpr(
         "_row", "octet_length(text) + 1 AS n_bytes", "if(size(found.missing) > 0, text, NULL) AS text", "found.*"
     )
-    scored = _with_all_bits(measured, mixer, slots, frequent).select(
+    scored = _with_all_bits(measured, mixer, rare_slots, frequent).select(
         "_row",
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
@@ -100,8 +103,11 @@ def train_predictors(docs: DataFrame, mixer: ContextMixer, text: Column | str =
     return store(slots, "slots")
 
 
-def _with_all_bits(measured: DataFrame, mixer: ContextMixer, slots: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Fill in the `bits` of each `text` with `missing` slots. One that is not among all `slots` was never seen."""
+def _with_all_bits(measured: DataFrame, mixer: ContextMixer, rare_slots: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Fill in the `bits` of each `text` with `missing` contexts. A slot that is not frequent or rare was never seen.
+
+    A context's rare slots lie in one row, so the join gives at most one row per predictor and byte of a text.
+    """
 
     @F.arrow_udf("double")
     def bits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -111,13 +117,16 @@ def _with_all_bits(measured: DataFrame, mixer: ContextMixer, slots: DataFrame, f
                 yield pa.array(mixer.bits(*_with_end_marks(texts[part]), frequent.value, fetched))
 
     rows = store(measured.withColumn("row_no", F.monotonically_increasing_id()), "measured-texts")
-    rare_slots = (
-        rows.select("row_no", F.explode("missing").alias("slot"))
-        .join(slots, "slot")
+    contexts = rare_slots.groupBy(F.col("slot").bitwiseAND(CONTEXT_MASK).alias("context")).agg(
+        F.collect_list(F.struct("slot", "predictions")).alias("slots")
+    )
+    answers = (
+        rows.select("row_no", F.explode("missing").alias("context"))
+        .join(contexts, "context")
         .groupBy("row_no")
-        .agg(F.collect_list(F.struct("slot", "predictions")).alias("rare"))
+        .agg(F.flatten(F.collect_list("slots")).alias("rare"))
     )
-    waiting = rows.where("size(missing) > 0").join(store(rare_slots, "rare-slots"), "row_no", "left")
+    waiting = rows.where("size(missing) > 0").join(store(answers, "rare-slots"), "row_no", "left")
     finished = waiting.withColumn("bits", bits("text", "rare")).drop("rare")
     return rows.where("size(missing) = 0").unionByName(finished).drop("row_no", "text", "missing")
 

@@ -106,6 +106,19 @@ def test_other_contexts_do_not_change_a_score(documents):
     assert much["score"] == pytest.approx(little["score"], rel=1e-9)
 
 
+def test_a_text_asks_once_for_each_context_that_is_not_broadcast():
+    known, texts = b"the cat sat", [b"the cat sat", b"the cat ran, the cat SAT", b"", prose(2, 300).encode()]
+
+    def slots(text):
+        padded = bytes(7) + text
+        return {(padded[at - order : at], padded[at] >> 4) for at in range(7, len(padded)) for order in MIXER.orders}
+
+    expected = [len({context for context, _ in slots(text) - slots(known)}) for text in texts]
+    costs, asked, n_asked = MIXER.bits_or_missing(*flat(pa.array(texts)), trained([known]))
+    assert n_asked.tolist() == expected and len(asked) == sum(expected)
+    assert np.isnan(costs).tolist() == [False, True, False, True]
+
+
 @pytest.mark.parametrize("frequent_slots", [0, 5000, 10**6])
 def test_slots_that_are_not_broadcast_count_alike(documents, frequent_slots):
     rows = [*enumerate(text for _, text in AWKWARD_ROWS)]
